@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, rating_changes, title_changes
-from lakemart.functions.dates import utc_month
+from lakemart.functions.dates import in_utc_month, utc_month
 from lakemart.functions.measures import total
 from lakemart.plans.serving_rules import TITLE_RULES, UNKNOWN
+from lakemart.runtime import settle
 from lakemart.schemas import GENRE_ROLLUP, RATING_COLUMNS, Layout
 from lakemart.sources.state import START, BatchFolders, KeyedState
 from lakemart.sources.tables import Table
@@ -66,7 +67,7 @@ class IncrementalRollup:
         news = rating_changes(rating_feed).select("tconst", F.lit(None).cast(_PLACE).alias("place"), _rating())
         if title_feed is not None:
             news = news.unionByName(title_changes(title_feed).select("tconst", _place()), allowMissingColumns=True)
-        news = news.groupBy("tconst").agg(F.max("place").alias("place"), F.max("rating").alias("rating"))
+        news = settle(news.groupBy("tconst").agg(F.max("place").alias("place"), F.max("rating").alias("rating")))
         known = self._facts.before(batch_id, news).selectExpr("tconst", "place AS old_place", "rating AS old_rating")
         winners = {name: F.greatest(name, f"old_{name}") for name in ("place", "rating")}
         facts = self._facts.update(batch_id, news.join(known, "tconst", "left").withColumns(winners))
@@ -89,7 +90,8 @@ def apply_by_month(rollup: IncrementalRollup, title_feed: DataFrame, rating_feed
     arrivals = title_feed.select(arrival).union(rating_feed.select(arrival)).distinct()
     months: list[date] = sorted(month for (month,) in arrivals.collect())
     for batch_id, month in enumerate(months):
-        rollup.apply(batch_id, title_feed.where(arrival == month), rating_feed.where(arrival == month))
+        arrived = in_utc_month("received_at", month)
+        rollup.apply(batch_id, title_feed.where(arrived), rating_feed.where(arrived))
     batch_month = F.get(F.lit(months).cast("array<date>"), F.col("batch_id").cast("int"))
     return rollup.after_batches(range(len(months))).select(batch_month.alias("batch_month"), *GENRE_ROLLUP.columns)
 

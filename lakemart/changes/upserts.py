@@ -7,6 +7,7 @@ the changes behind them, so their merges need every change of an id that they ar
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,13 +87,12 @@ def upsert_episodes(
         .where("series_changed OR self_changed")
         .select(*links.columns)
     )
-    new_rows = settle(
-        enrich_episodes(
-            settle(apply_changes(outdated, link_news, "episode_tconst")),
-            apply_changes(titles, title_news, "tconst"),
-            apply_changes(ratings, rating_news, "tconst"),
-        )
+    inputs = (
+        apply_changes(outdated, link_news, "episode_tconst"),
+        apply_changes(titles.select("tconst", "primary_title", "start_year", "decade"), title_news, "tconst"),
+        apply_changes(ratings, rating_news, "tconst"),
     )
+    new_rows = settle(enrich_episodes(*run_together(lake.spark, *(partial(settle, rows) for rows in inputs))))
     changed = new_rows.select("episode_tconst").union(link_news.where("removed").select("episode_tconst"))
     return merge(lake.episodes, "episode_tconst", changed, new_rows)
 

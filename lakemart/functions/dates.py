@@ -1,11 +1,11 @@
 """UTC calendar units of a timestamp, whatever the session's time zone is."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemart.functions import ColumnOrName
+from lakemart.functions import ColumnOrName, as_column
 from lakemart.functions.buckets import period_start
 
 
@@ -35,3 +35,10 @@ def utc_week(instant: ColumnOrName) -> Column:
 def utc_month(instant: ColumnOrName) -> Column:
     """The first day of the instant's month."""
     return F.trunc(utc_day(instant), "month")
+
+
+def in_utc_month(instant: ColumnOrName, month: date) -> Column:
+    """Whether the instant lies in the month, as a range by which Parquet can skip row groups."""
+    start = datetime(month.year, month.month, 1, tzinfo=UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return (as_column(instant) >= start) & (as_column(instant) < end)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.buckets import log_band
 from lakemart.learning.evaluation import Estimates, evaluate, held_out
-from lakemart.learning.regression import with_estimate
-from lakemart.operators.skew import spread_join
+from lakemart.learning.regression import clue, with_estimate
+from lakemart.operators.skew import lookup
 from lakemart.runtime import settle_and_measure
 from lakemart.schemas import RATING_SCALE
 
@@ -21,7 +21,7 @@ def predict_ratings(titles: DataFrame, episodes: DataFrame) -> Estimates:
     """A rating for every wide title, measured against always predicting the mean of the training titles."""
     rating = _within("average_rating", RATING_SCALE)
     rows, training = _examples(titles, episodes, "average_rating", rating, length=log_band("runtime_minutes", 1.4))
-    estimated = with_estimate(rows, "tconst", group_prior_rows=2.0, default=sum(RATING_SCALE) / 2)
+    estimated = with_estimate(rows, "tconst", _clues(), group_prior_rows=2.0, default=sum(RATING_SCALE) / 2)
     predicted = estimated.withColumn("predicted_rating", _clamped(F.col("estimate"), RATING_SCALE))
 
     truth = F.when(F.col("held_out"), rating)
@@ -41,13 +41,18 @@ def impute_runtimes(titles: DataFrame, episodes: DataFrame) -> Estimates:
     The model works on the logarithm, since types, genres and series change a runtime by a factor.
     """
     minutes = _within("runtime_minutes", PLAUSIBLE_RUNTIMES)
-    rows, _ = _examples(titles, episodes, "runtime_minutes", F.ln(minutes))
+    rows, _ = _examples(titles, episodes, "runtime_minutes", F.ln(minutes), length=F.lit(0))
+    rows = rows.withColumn("title_type", F.col("attributes.title_type"))
+    estimated = with_estimate(rows, "tconst", _clues(), group_prior_rows=0.3, default=log(_RUNTIME_WITHOUT_EXAMPLES))
+
     # An exact median keeps one count per value, and there are only 600 values.
     median = F.median(F.when(~F.col("held_out"), minutes)).alias("type_median")
-    with_baseline = spread_join(rows, rows.groupBy("title_type").agg(median), "title_type", ["tconst"])
-    with_baseline = with_baseline.withColumn("type_median", F.coalesce("type_median", rows.select(median).scalar()))
-    estimated = with_estimate(with_baseline, "tconst", group_prior_rows=0.3, default=log(_RUNTIME_WITHOUT_EXAMPLES))
-    imputed = estimated.withColumn("estimated_minutes", _clamped(F.exp("estimate"), PLAUSIBLE_RUNTIMES))
+    imputed = lookup(estimated, rows.groupBy("title_type").agg(median), "title_type", ["tconst"]).withColumns(
+        {
+            "estimated_minutes": _clamped(F.exp("estimate"), PLAUSIBLE_RUNTIMES),
+            "type_median": F.coalesce("type_median", rows.select(median).scalar()),
+        }
+    )
 
     truth = F.when(F.col("held_out"), minutes)
     return evaluate(
@@ -60,32 +65,31 @@ def impute_runtimes(titles: DataFrame, episodes: DataFrame) -> Estimates:
     )
 
 
-def clue(name: str, value: Column | str) -> Column:
-    """A named value as one text. Not knowing the value is a clue too."""
-    return F.concat_ws("=", F.lit(name), value)
-
-
 def _examples(
-    titles: DataFrame, episodes: DataFrame, target: str, label: Column, **more: Column
+    titles: DataFrame, episodes: DataFrame, target: str, label: Column, length: Column
 ) -> tuple[DataFrame, dict]:
     """Rows for :func:`with_estimate`, in which held-out titles have no label, and the mean of the labels."""
     links = episodes.selectExpr("episode_tconst AS tconst", "parent_tconst")
-    plain = F.array(*(clue(name, value) for name, value in {"type": "title_type", "decade": "decade", **more}.items()))
-    genres = F.transform(F.sort_array("genres"), lambda genre: clue("genre", genre))
-    # Episodes get coefficients of their own, or one long series would set those of its genres for every movie.
-    scope = F.when(F.isnull("parent_tconst"), "title ").otherwise("episode ")
+    is_episode = F.isnotnull("parent_tconst").alias("is_episode")
     rows = titles.join(links, "tconst", "left").select(
         "tconst",
-        "title_type",
         target,
         held_out(),
-        F.transform(F.concat(plain, genres), lambda text: F.concat(scope, text)).alias("clues"),
+        F.struct(is_episode, "title_type", "decade", "genres", length.alias("length")).alias("attributes"),
         F.coalesce("parent_tconst", "tconst").alias("group"),
         F.when(~held_out(), label).alias("label"),
     )
     return settle_and_measure(rows, mean=F.avg("label"))
 
 
+def _clues() -> Column:
+    plain = F.array(*(clue(name, f"attributes.{name}") for name in ("title_type", "decade", "length")))
+    genres = F.transform("attributes.genres", lambda genre: clue("genre", genre))
+    # Episodes get coefficients of their own, or one long series would set those of its genres for every movie.
+    scope = F.when(F.col("attributes.is_episode"), "episode ").otherwise("title ")
+    return F.transform(F.concat(plain, genres), lambda text: F.concat(scope, text))
+
+
 def _within(name: str, limits: tuple[int, int]) -> Column:
     return F.when(F.col(name).between(*limits), F.col(name).cast("double"))
 

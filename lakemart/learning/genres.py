@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from lakemart.functions.buckets import log_band
 from lakemart.functions.measures import row_count
 from lakemart.functions.text import words
-from lakemart.learning.attributes import clue
 from lakemart.learning.evaluation import Estimates, evaluate, held_out
+from lakemart.learning.regression import clue
 from lakemart.operators.dedupe import keep_greatest
-from lakemart.operators.skew import spread_join
+from lakemart.operators.skew import lookup, spread_join
 from lakemart.runtime import settle, settle_and_measure
 from lakemart.schemas import EPISODE_TYPE
 
+# A clue that moves a genre's share by less than this says nothing about it and stays out of the model.
+_LEAST_PULL = 0.03
+
 
 def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     """A genre for every clean title but episodes, measured against always suggesting the commonest one.
@@ -38,7 +41,8 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     fallback = F.lit(commonest.genre if commonest else None).cast("string")
 
     asked = works.select("tconst", F.explode("clues").alias("clue"))
-    votes = spread_join(asked, _pulls(training, entries, shares, prior_titles), "clue", ["tconst"], "inner")
+    answered = spread_join(asked, _pulls(training, entries, shares, prior_titles), "clue", ["tconst"], "inner")
+    votes = answered.repartition("tconst").select("tconst", F.inline("pulls"))
     # Cutting the last digits keeps the order of summation from deciding between equal scores.
     scores = votes.groupBy("tconst", "genre").agg(F.expr("bigint((max(share) + sum(pull)) * 1e9) AS score"))
     best = keep_greatest(scores, ["tconst"], prefer=["score"])
@@ -58,10 +62,12 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
 
 
 def _pulls(training: DataFrame, entries: DataFrame, shares: DataFrame, prior_titles: float) -> DataFrame:
-    """Per clue and genre seen together: the genre's overall ``share`` and how far the clue pulls it from there."""
+    """Per clue, the genres it tells about: their overall ``share`` and how far the clue pulls them from there."""
     each_clue = F.explode("clues").alias("clue")
     together = entries.select("genre", each_clue).groupBy("clue", "genre").agg(row_count().alias("together"))
     uses = training.select(each_clue).groupBy("clue").agg(row_count().alias("uses"))
-    counted = spread_join(settle(together.join(uses, "clue")), shares, "genre", ["clue"])
     pull = F.expr("together - uses * share") / (F.col("uses") + prior_titles)
-    return counted.select("clue", "genre", "share", pull.alias("pull"))
+    pulls = lookup(together, shares, "genre", ["clue"]).join(uses, "clue").withColumn("pull", pull)
+    # A clue's pulls add up to no more than a title has genres, so few can be this strong.
+    telling = pulls.where(F.abs("pull") >= _LEAST_PULL)
+    return telling.groupBy("clue").agg(F.collect_list(F.struct("genre", "share", "pull")).alias("pulls"))

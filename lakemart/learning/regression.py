@@ -1,12 +1,13 @@
-"""A linear model over categorical clues, with an effect of its own for each group."""
+"""A linear model over categorical attributes, with an effect of its own for each group."""
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import ColumnOrName
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import spread_join
+from lakemart.operators.skew import lookup, spread_join
 from lakemart.runtime import settle_and_measure
 
 # The model has a coefficient for this many of the commonest clues, so that one pass can solve it.
@@ -14,35 +15,46 @@ _COEFFICIENTS = 512
 _RIDGE_ROWS = 10.0
 
 
-def with_estimate(rows: DataFrame, key: str, group_prior_rows: float, default: float) -> DataFrame:
-    """Add ``estimate`` to rows that have a set of ``clues``, a ``group`` or null, and a ``label`` to learn or null.
+def clue(name: str, value: ColumnOrName) -> Column:
+    """A named value as one text. Not knowing the value is a clue too."""
+    return F.concat(F.lit(f"{name}="), F.concat_ws("", value))
 
-    A ridge regression on the clues comes first. Each group then gets the mean of what that leaves
-    unexplained in its labelled rows, shrunk as if it had ``group_prior_rows`` more with nothing left.
-    Unseen clues and groups add nothing, and without any label the estimate is ``default``.
-    ``rows`` are read twice: settle them if they are costly.
+
+def with_estimate(rows: DataFrame, key: str, clues: Column, group_prior_rows: float, default: float) -> DataFrame:
+    """Add ``estimate`` to rows that have a struct of ``attributes``, a ``group`` and a ``label`` to learn or null.
+
+    A ridge regression on ``clues``, a list of texts made from the attributes, comes first. Each group
+    then gets the mean of what that leaves unexplained in its labelled rows, shrunk as if it had
+    ``group_prior_rows`` more with nothing left. Unseen clues and groups add nothing, and without any
+    label the estimate is ``default``. ``rows`` are read several times: settle them if they are costly.
     """
-    explained, measured = settle_and_measure(_with_linear_estimate(rows, default), rows=row_count())
+    explained = lookup(rows, _linear_estimates(rows, clues, default), "attributes", [key]).drop("attributes")
     effects = (
-        explained.dropna(subset=["group", "label"])
+        explained.dropna(subset="label")
         .groupBy("group")
         .agg((F.expr("sum(label - estimate)") / (row_count() + group_prior_rows)).alias("effect"))
     )
-    adjusted = spread_join(explained, effects, "group", [key], known_rows=measured["rows"])
+    adjusted = spread_join(explained, effects, "group", [key], keys_from=rows)
     return adjusted.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
 
 
-def _with_linear_estimate(rows: DataFrame, default: float) -> DataFrame:
-    # Rows with the same clues are one weighted example, which gives the same fit from far fewer.
-    examples = rows.dropna(subset="label").groupBy("clues").agg(F.avg("label").alias("label"), row_count().alias("rows"))
-    examples, measured = settle_and_measure(examples, rows=F.sum("rows"))
-    uses = examples.select(F.explode("clues").alias("clue"), "rows").groupBy("clue").agg(F.sum("rows").alias("rows"))
-    vocabulary = [use.clue for use in uses.orderBy(F.desc("rows"), "clue").limit(_COEFFICIENTS).collect()]
-    if not vocabulary:
-        return rows.withColumn("estimate", F.lit(default)).drop("clues")
+def _linear_estimates(rows: DataFrame, clues: Column, default: float) -> DataFrame:
+    """One ``estimate`` per combination of ``attributes``. Each is one weighted example, which gives the same fit."""
+    combinations = rows.groupBy("attributes").agg(F.avg("label").alias("label"), F.count("label").alias("labelled"))
+    combinations, measured = settle_and_measure(combinations.withColumn("clues", clues), labelled=F.sum("labelled"))
+    if not measured["labelled"]:
+        return combinations.select("attributes", F.lit(default).alias("estimate"))
 
+    examples = combinations.where("labelled > 0")
+    uses = examples.withColumn("clue", F.explode("clues")).groupBy("clue").agg(F.sum("labelled").alias("uses"))
+    vocabulary = [use.clue for use in uses.orderBy(F.desc("uses"), "clue").limit(_COEFFICIENTS).collect()]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features", binary=True)
     regression = LinearRegression(
-        weightCol="rows", predictionCol="estimate", solver="normal", standardization=False, regParam=_RIDGE_ROWS / measured["rows"]
+        weightCol="labelled",
+        predictionCol="estimate",
+        solver="normal",
+        standardization=False,
+        regParam=_RIDGE_ROWS / measured["labelled"],
     )
-    return regression.fit(encoder.transform(examples)).transform(encoder.transform(rows)).drop("clues", "features")
+    model = regression.fit(encoder.transform(examples))
+    return model.transform(encoder.transform(combinations)).select("attributes", "estimate")

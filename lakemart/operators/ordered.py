@@ -65,7 +65,7 @@ class OrderedGroups:
         def in_overlapping_blocks(hot: DataFrame) -> DataFrame:
             size = max(hot_rows(hot.sparkSession), reach)
             first, own, last = (F.expr(f"(_place + {step}) div {size}") for step in (-reach, 0, reach))
-            blocks = hot.withColumn("_block", F.explode(F.sequence(first, last)))
+            blocks = self._spread(hot.withColumn("_block", F.explode(F.sequence(first, last))), "_block")
             window = Window.partitionBy(*self.keys, "_block").orderBy("_place")
             return blocks.withColumns(dict(columns(window))).where(F.col("_block") == own).drop("_block")
 
@@ -82,7 +82,7 @@ class OrderedGroups:
             piece = [*self.keys, "_piece"]
             summaries = hot.groupBy(*piece).agg(aggregate(value).alias("_carry"))
             carries = summaries.withColumn("_carry", aggregate(F.col("_carry")).over(_earlier_pieces(self.keys)))
-            own = hot.withColumn(name, running(Window.partitionBy(*piece).orderBy("_place")))
+            own = self._spread(hot, "_piece").withColumn(name, running(Window.partitionBy(*piece).orderBy("_place")))
             carried = own.join(F.broadcast(carries), piece)
             return carried.withColumn(name, combine(F.col(name), F.col("_carry"))).drop("_carry")
 
@@ -97,6 +97,10 @@ class OrderedGroups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def _spread(self, hot: DataFrame, part: str) -> DataFrame:
+        """A fixed number of tasks, or adaptive execution would pack the parts of a group together again."""
+        return hot.repartition(task_count(hot.sparkSession), *self.keys, part)
+
     def _next(self, ordinary: DataFrame, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         return replace(self, ordinary=ordinary, hot=None if self.hot is None else step(self.hot))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.runtime import task_count
+from lakemart.runtime import settle_and_measure, task_count
 
 HOT_ROWS_SETTING = "spark.lakemart.hotGroupRows"
 DEFAULT_HOT_ROWS = 20_000
@@ -14,6 +14,9 @@ DEFAULT_HOT_ROWS = 20_000
 # Salted shares land on tasks by hash; several per task even out the collisions.
 _SHARES_PER_TASK = 8
 
+# A lookup table is broadcast up to this many times the rows of a hot group, by default 200,000.
+_BROADCAST_SHARES = 10
+
 
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is spread over several tasks."""
@@ -42,16 +45,22 @@ def spread_join(
     how: str = "left",
     *,
     share_rows: int | None = None,
+    keys_from: DataFrame | None = None,
     known_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(table, key, how)``, with each hot key of ``rows`` shared out over many tasks.
 
-    The rows of a hot key are salted by a hash of ``spread_by``, columns that tell them apart, in
-    shares of about ``share_rows``, and its rows in ``table`` are repeated for each share. Only keys
+    The rows of a hot key are salted, and its rows in ``table`` are repeated for each salt. Only keys
     that ``rows`` asks for are taken from ``table``, which often leaves few enough for Spark to
     broadcast. Adaptive execution cannot do this job: it gives up on a skewed join as soon as one
-    side comes straight from an aggregate. ``known_rows``, the size of ``rows`` if it has been
-    counted, saves the search for hot keys when there can be none.
+    side comes straight from an aggregate.
+
+    Args:
+        spread_by: Columns that tell the rows of one key apart. Their hash is the salt.
+        share_rows: A lower size of a share than the session's, for joins that multiply rows.
+        keys_from: A cheaper frame than ``rows`` to count the keys in; it must have all of them.
+        known_rows: The size of ``rows``, if it has been counted. It saves the search for hot keys
+            when there can be none.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated rows of the table")
@@ -62,11 +71,21 @@ def spread_join(
 
     most_shares = F.lit(_SHARES_PER_TASK * task_count(spark))
     shares = F.least(F.ceil(F.col("_size") / share_rows), most_shares)
-    sizes = group_sizes(rows.where(F.isnotnull(key)), [key])
-    repeated = table.join(sizes, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    sizes = group_sizes((rows if keys_from is None else keys_from).where(F.isnotnull(key)), [key])
+    # Spark underestimates aggregates. The hint keeps it from broadcasting a row for every key.
+    wanted = table.join(sizes.hint("merge"), key)
+    repeated = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
 
     # Rows without a key match nothing, so they can go anywhere.
     row_shares = F.when(F.isnull(key), most_shares).when(F.isnull("_size"), 1).otherwise(shares)
     salted = rows.join(F.broadcast(hottest(sizes, [key], share_rows)), key, "left")
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), row_shares))
     return salted.drop("_size").join(repeated.drop("_size"), [key, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left join with a narrow table that is usually small. It is counted first, and broadcast only if it is."""
+    table, measured = settle_and_measure(table, rows=row_count())
+    if measured["rows"] <= _BROADCAST_SHARES * hot_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), key, "left")
+    return spread_join(rows, table, key, spread_by)

@@ -26,18 +26,15 @@ def with_own_name(episodes: DataFrame, titles: DataFrame) -> DataFrame:
     return episodes.join(in_role(titles, "episode_tconst", episode_title="primary_title"), "episode_tconst", "left")
 
 
-def with_series(episodes: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add the parent's name, first year and decade. A series with very many episodes is spread over tasks."""
-    series = in_role(
-        titles, "parent_tconst", series_title="primary_title", series_start_year="start_year", decade="decade"
-    )
-    return spread_join(episodes, series, "parent_tconst", spread_by=["episode_tconst"])
-
-
 def enrich_episodes(episodes: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each episode with its own name and rating and with its series, whose decade it takes.
+    """Each episode with its own name and rating and with the name, first year and decade of its series.
 
-    The two joins on the episode's own id come first: they reuse the partitioning that cleaning left.
+    The two joins on the episode's own id come first, as they reuse the partitioning that cleaning
+    left. In the third, a series with very many episodes is spread over tasks.
     """
     described = with_own_name(with_own_rating(episodes, ratings), titles)
-    return with_series(described, titles).selectExpr(*LAKE_EPISODES.columns)
+    series = in_role(
+        titles, "parent_tconst", series_title="primary_title", series_start_year="start_year", decade="decade"
+    )
+    wide = spread_join(described, series, "parent_tconst", spread_by=["episode_tconst"], keys_from=episodes)
+    return wide.selectExpr(*LAKE_EPISODES.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.measures import names_where, row_count, total
 from lakemart.functions.parsing import present
+from lakemart.operators.skew import group_sizes, spread_join
 from lakemart.plans.clean import REQUIRED_FIELDS, blank_to_null, number_parsers
 from lakemart.plans.dump import Dump
 from lakemart.schemas import DATASETS, Dataset
@@ -71,15 +72,18 @@ def rejected_numbers(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The ids with several rows: how many, how many different ones, and the columns in which they disagree."""
-    variants = blank_to_null(raw, dataset).groupBy(*dataset.columns).agg(row_count().alias("copies"))
+    rows = blank_to_null(raw, dataset).withColumn("id", F.coalesce("tconst", F.lit("")))
+    # Most ids are unique. Finding the others on the id alone leaves few rows to compare column by column.
+    repeated_ids = group_sizes(rows, ["id"]).where("_size > 1").select("id")
+    variants = rows.groupBy("id", *dataset.columns).agg(row_count().alias("copies"))
+    variants = spread_join(variants, repeated_ids, "id", dataset.columns, "inner", keys_from=rows)
     disagreements = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, row_count() - 1)
         for name in dataset.columns
         if name != "tconst"
     }
-    ids = variants.groupBy("tconst").agg(
+    return variants.groupBy("tconst").agg(
         F.sum("copies").alias("copies"),
         row_count().alias("variants"),
         names_where(disagreements).alias("differing_columns"),
     )
-    return ids.where("copies > 1")

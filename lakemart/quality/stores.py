@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import spread_join
+from lakemart.operators.skew import lookup
 from lakemart.plans.serving_rules import COUNT_RANGE, TITLE_RULES, YEAR_RANGE
+from lakemart.runtime import settle
 from lakemart.schemas import LAKE_TITLES
 
 # The serving tables' columns that are declared non-null, and the limits of those declared unsigned.
@@ -70,26 +71,23 @@ def overwrite_impact(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     partition = F.struct(*LAKE_TITLES.partition_by)
     details = F.struct(*(name for name in LAKE_TITLES.columns if name != "tconst"))
+    delivered = settle(delivered)
     old = stored.select("tconst", details.alias("old"), partition.alias("old_partition"))
-    new = delivered.select("tconst", details.alias("new"))
-    differing = old.join(new, "tconst", "full").where("NOT old <=> new")
-    sides = differing.selectExpr(
-        "tconst", "old_partition", "new IS NOT NULL AS delivered", "new.title_type", "new.decade"
-    )
+    sides = old.join(delivered.select("tconst", details.alias("new")), "tconst", "full").where("NOT old <=> new")
 
     replaced = delivered.select(partition.alias("old_partition"), F.lit(True).alias("replaced")).distinct()
     effect = (
         F.when(F.isnull("old_partition"), "added")
-        .when(F.col("replaced") & F.col("delivered"), "changed")
+        .when(F.col("replaced") & F.isnotnull("new"), "changed")
         .when(F.col("replaced"), "lost")
-        .when(F.col("delivered"), "doubled")
+        .when(F.isnotnull("new"), "doubled")
     )
-    effects = spread_join(sides, replaced, "old_partition", spread_by=["tconst"]).withColumn("effect", effect)
+    effects = lookup(sides, replaced, "old_partition", spread_by=["tconst"]).withColumn("effect", effect)
     return effects.dropna(subset="effect").selectExpr(
         "tconst",
         "effect",
         "old_partition.title_type AS old_title_type",
         "old_partition.decade AS old_decade",
-        "title_type AS new_title_type",
-        "decade AS new_decade",
+        "new.title_type AS new_title_type",
+        "new.decade AS new_decade",
     )

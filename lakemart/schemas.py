@@ -121,10 +121,13 @@ LAKE_EPISODES = Layout(
         **RATING_COLUMNS,
     },
     partition_by=("decade",),
+    sort_by=("episode_tconst",),
 )
 
 SERVING_TITLES = replace(LAKE_TITLES, columns={**LAKE_TITLES.columns, "is_adult": "int", "has_rating": "int"})
-SERVING_EPISODES = replace(LAKE_EPISODES, sort_by=("parent_tconst", "season_number", "episode_number"))
+SERVING_EPISODES = replace(
+    LAKE_EPISODES, sort_by=("parent_tconst", "season_number", "episode_number", "episode_tconst")
+)
 GENRE_ROLLUP = Layout(
     "genre_decade_stats",
     {"genre": "string", "decade": "int", "title_count": "bigint", "avg_rating": "float", "total_votes": "bigint"},

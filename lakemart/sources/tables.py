@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
+from lakemart.runtime import task_count
 from lakemart.schemas import Layout
 from lakemart.sources.folders import Folder
 
@@ -103,11 +104,15 @@ class Table:
         return written
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, but share out a partition that holds much of the table."""
         partition_by, sort_by = self.layout.partition_by, self.layout.sort_by
         if not partition_by:
             return rows.orderBy(*sort_by) if sort_by else rows
-        if self.layout.gather:
-            # Unlike repartition, rebalance splits a partition that holds much of the table over many tasks.
+        if self.layout.gather and sort_by:
+            # Ranges give each file its own span of keys, so a lookup reads one file per partition.
+            # The hash scatters the many small partitions among the large ones.
+            rows = rows.repartitionByRange(task_count(self.spark), F.xxhash64(*partition_by), *sort_by)
+        elif self.layout.gather:
             rows = rows.hint("rebalance", *partition_by)
         return rows.sortWithinPartitions(*partition_by, *sort_by)
 
