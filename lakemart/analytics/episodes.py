@@ -1,6 +1,6 @@
 """Analyses of episodes within their series. No series is ever sorted or held by a single task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
@@ -44,11 +44,12 @@ def series_rating_slope(episodes: DataFrame, min_episodes: int = 10) -> DataFram
     """Per series, the least-squares line through the ratings of its numbered, rated episodes in viewing order."""
     numbered = in_viewing_order(episodes.dropna(subset=["season_number", "episode_number", "average_rating"])).rows()
     point, varies = ("average_rating", "sequence_no"), _ratings_vary()
+    explained = F.try_divide(F.regr_sxy(*point) ** 2, F.regr_sxx(*point) * F.regr_syy(*point))
     lines = numbered.groupBy("parent_tconst").agg(
         row_count().alias("rated_count"),
         F.when(varies, F.regr_slope(*point)).otherwise(0.0).alias("slope"),
         F.when(varies, F.regr_intercept(*point)).otherwise(F.min("average_rating")).alias("intercept"),
-        F.when(varies, F.try_divide(F.regr_sxy(*point) ** 2, F.regr_sxx(*point) * F.regr_syy(*point))).alias("r_squared"),
+        F.when(varies, explained).alias("r_squared"),
     )
     return lines.where(F.col("rated_count") >= min_episodes)
 
@@ -68,5 +69,5 @@ def episode_outliers(episodes: DataFrame, min_episodes: int = 10, min_z_score: f
     return scored.where(F.abs("z_score") >= min_z_score)
 
 
-def _ratings_vary():
+def _ratings_vary() -> Column:
     return F.min("average_rating") < F.max("average_rating")

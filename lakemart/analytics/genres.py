@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import row_count
+from lakemart.functions.measures import pooled_rating, rating_sums, row_count
 from lakemart.operators.ranking import top_per_group
 from lakemart.runtime import settle, settle_and_measure
 from lakemart.schemas import MOVIE_TYPE
@@ -57,11 +57,7 @@ def genre_pairs(titles: DataFrame) -> DataFrame:
     sets = (
         titles.where("size(genres) > 0")
         .groupBy(F.sort_array(F.array_distinct("genres")).alias("genres"))
-        .agg(
-            row_count().alias("titles"),
-            F.count("average_rating").alias("rated"),
-            F.sum("average_rating").alias("rating_sum"),
-        )
+        .agg(row_count().alias("titles"), *rating_sums())
     )
     sets, measured = settle_and_measure(sets, titles=F.sum("titles"))
     firsts = sets.select("*", F.posexplode("genres").alias("offset", "genre_a"))
@@ -69,7 +65,7 @@ def genre_pairs(titles: DataFrame) -> DataFrame:
     pairs = (
         firsts.withColumn("genre_b", F.expr("explode(slice(genres, offset + 2, size(genres)))"))
         .groupBy("genre_a", "genre_b")
-        .agg(F.sum("titles").alias("title_count"), F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"))
+        .agg(F.sum("titles").alias("title_count"), pooled_rating().alias("avg_rating"))
     )
     counted = pairs.join(singles, "genre_a").join(singles.toDF("genre_b", "titles_b"), "genre_b")
     lift = F.col("title_count").cast("double") * F.lit(measured["titles"]) / F.expr("titles_a * titles_b")

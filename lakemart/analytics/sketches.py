@@ -51,6 +51,6 @@ def common_names(titles: DataFrame, min_share: float = 0.002) -> DataFrame:
     One pass fills a frequent-items sketch, whose counts are off by less than a fifth of ``min_share``.
     """
     listed, tracked = ceil(2 / min_share), ceil(20 / min_share)
-    summary = titles.selectExpr(f"approx_top_k(primary_title, {listed}, {tracked}) AS names", "count(1) AS total_titles")
-    names = summary.select(F.inline("names"), "total_titles").toDF("primary_title", "estimated_count", "total_titles")
+    summary = titles.selectExpr(f"approx_top_k(primary_title, {listed}, {tracked}) AS names", "count(1) AS titles")
+    names = summary.select(F.inline("names"), "titles").toDF("primary_title", "estimated_count", "total_titles")
     return names.where(F.col("estimated_count") >= F.col("total_titles") * (0.75 * min_share))

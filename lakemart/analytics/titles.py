@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import row_count, total
+from lakemart.functions.measures import rating_sums, row_count, total
 from lakemart.operators.skew import spread_join
 
 
@@ -21,15 +21,8 @@ def catalog_subtotals(titles: DataFrame) -> DataFrame:
 
 def yearly_rating_trend(titles: DataFrame, moving_years: int = 5) -> DataFrame:
     """Releases and ratings by type and year, with the mean over all titles of the last calendar years."""
-    years = (
-        titles.dropna(subset="start_year")
-        .groupBy("title_type", "start_year")
-        .agg(
-            row_count().alias("title_count"),
-            F.count("average_rating").alias("rated_count"),
-            F.sum("average_rating").alias("rating_sum"),
-        )
-    )
+    dated = titles.dropna(subset="start_year")
+    years = dated.groupBy("title_type", "start_year").agg(row_count().alias("title_count"), *rating_sums())
     by_year = Window.partitionBy("title_type").orderBy(F.col("start_year").cast("bigint"))
     recent = by_year.rangeBetween(1 - moving_years, Window.currentRow)
     return years.withColumns(

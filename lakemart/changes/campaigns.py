@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import latest
+from lakemart.functions.buckets import clamped
 from lakemart.functions.dates import micros, time_slot
 from lakemart.functions.measures import row_count
 from lakemart.operators.intervals import number_runs
+from lakemart.plans.enrich import in_role
 from lakemart.schemas import RATING_SCALE
 
 # A published rating is off by up to half its last digit, and single votes scatter by about two points.
@@ -55,8 +57,8 @@ def vote_campaigns(
     """
     periods = _periods(changes, ratings, rules.pause)
     feed_span = changes.select(F.unix_micros(F.max("changed_at")) - F.unix_micros(F.min("changed_at"))).scalar()
-    measured = _with_lean(_with_surge(periods, feed_span, rules.pause).where(F.col("votes_added") >= max(rules.min_votes, 1)))
-    flagged = measured.where(
+    busy = _with_surge(periods, feed_span, rules.pause).where(F.col("votes_added") >= max(rules.min_votes, 1))
+    flagged = _with_lean(busy).where(
         (F.abs("rating_shift") >= rules.min_shift)
         & (F.col("lean") >= rules.min_lean)
         & (F.col("z_score") >= rules.min_z_score)
@@ -80,10 +82,35 @@ def vote_campaigns(
     )
 
 
+def without_campaigns(campaigns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per title in ``campaigns``: its latest rating and votes, and both after the campaigns' votes are taken out.
+
+    Where no votes would be left, the rating from before the first campaign stands.
+    """
+    titles = campaigns.groupBy("tconst", "primary_title").agg(
+        row_count().alias("campaign_count"),
+        F.sum("votes_added").alias("campaign_votes"),
+        F.sum(F.col("votes_added") * F.col("added_mean")).alias("campaign_points"),
+        F.min_by("rating_before", "started_at").alias("first_rating"),
+    )
+    current = titles.join(latest(changes.where(_is_plausible()), "tconst"), "tconst")
+    other_votes = F.greatest(F.col("num_votes") - F.col("campaign_votes"), F.lit(0))
+    other_points = F.col("average_rating").cast("double") * F.col("num_votes") - F.col("campaign_points")
+    other_mean = clamped(F.try_divide(other_points, other_votes), RATING_SCALE)
+    return current.select(
+        *("tconst", "primary_title", "campaign_count", "campaign_votes", "average_rating", "num_votes"),
+        F.when(other_votes > 0, other_mean).otherwise(F.col("first_rating")).alias("adjusted_rating"),
+        other_votes.alias("adjusted_votes"),
+    )
+
+
+def _is_plausible() -> Column:
+    return F.col("average_rating").between(*RATING_SCALE) & (F.col("num_votes") > 0)
+
+
 def _periods(changes: DataFrame, ratings: DataFrame, pause: timedelta) -> DataFrame:
     """Each title's periods of activity, with its last reading in them and the one before them."""
-    plausible = F.col("average_rating").between(*RATING_SCALE) & (F.col("num_votes") > 0)
-    readings = changes.where(plausible).distinct().withColumn("slot", time_slot("changed_at", pause))
+    readings = changes.where(_is_plausible()).distinct().withColumn("slot", time_slot("changed_at", pause))
     slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at"), change_count=row_count())
     runs = number_runs(slots.withColumn("ended_at", F.col("changed_at")), ["tconst"], pause)
     periods = runs.groupBy("tconst", "run").agg(
@@ -93,7 +120,7 @@ def _periods(changes: DataFrame, ratings: DataFrame, pause: timedelta) -> DataFr
         F.max_by("average_rating", "slot").alias("average_rating"),
         F.max_by("num_votes", "slot").alias("num_votes"),
     )
-    dumped = ratings.where(plausible).selectExpr("tconst", "average_rating AS rating_before", "num_votes AS votes_before")
+    dumped = in_role(ratings.where(_is_plausible()), "tconst", rating_before="average_rating", votes_before="num_votes")
     in_order = Window.partitionBy("tconst").orderBy("run")
     before = {
         "rating_before": F.coalesce(F.lag("average_rating").over(in_order), "rating_before"),
@@ -112,11 +139,11 @@ def _with_surge(periods: DataFrame, feed_span: Column, pause: timedelta) -> Data
 
 
 def _with_lean(periods: DataFrame) -> DataFrame:
-    lowest, highest = (F.lit(float(end)) for end in RATING_SCALE)
+    lowest, highest = RATING_SCALE
     before, added = F.col("rating_before").cast("double"), F.col("votes_added")
     shift = F.col("average_rating").cast("double") - before
     leverage = F.col("num_votes") / added
-    added_mean = F.greatest(lowest, F.least(highest, before + shift * leverage))
+    added_mean = clamped(before + shift * leverage, RATING_SCALE)
     distance = F.abs(added_mean - before)
     certain_distance = F.least(distance, (F.abs(shift) - 2 * _RATING_ERROR) * leverage)
     return periods.withColumns(

@@ -6,12 +6,13 @@ columns, and one without an id is ignored. The functions here do not remove such
 jobs lose them for free when they pick the latest change.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.dedupe import keep_greatest
-from lakemart.plans.clean import blank_to_null, typed_episode, typed_rating, typed_title
-from lakemart.schemas import BASICS, EPISODES, RATINGS, Dataset
+from lakemart.plans.clean import EPISODE_FIELDS, RATING_FIELDS, TITLE_FIELDS, blank_to_null, typed
+from lakemart.schemas import BASICS, EPISODES, RATING_UPDATES, RATINGS, TITLE_UPDATES, Dataset
+from lakemart.sources.tables import read_input
 
 CHANGE_ORDER = ("changed_at", "update_id")
 
@@ -19,19 +20,27 @@ CHANGE_ORDER = ("changed_at", "update_id")
 def title_changes(feed: DataFrame) -> DataFrame:
     """Clean titles with their change order; ``removed`` marks deletions and changes without a name."""
     removed = F.expr("deleted OR primarytitle IS NULL").alias("removed")
-    return _with_id(feed, BASICS).select("tconst", *CHANGE_ORDER, removed, *typed_title())
+    return _with_id(feed, BASICS).select("tconst", *CHANGE_ORDER, removed, *typed(TITLE_FIELDS))
 
 
 def episode_changes(feed: DataFrame) -> DataFrame:
     """Clean episodes with their change order; ``removed`` marks deletions and changes without a parent."""
     removed = F.expr("deleted OR parenttconst IS NULL").alias("removed")
     episode_id = F.col("tconst").alias("episode_tconst")
-    return _with_id(feed, EPISODES).select(episode_id, *CHANGE_ORDER, removed, *typed_episode())
+    return _with_id(feed, EPISODES).select(episode_id, *CHANGE_ORDER, removed, *typed(EPISODE_FIELDS))
 
 
 def rating_changes(feed: DataFrame) -> DataFrame:
     """Clean ratings with their change order. A rating is never removed, but it can change to null."""
-    return _with_id(feed, RATINGS).select("tconst", *CHANGE_ORDER, *typed_rating())
+    return _with_id(feed, RATINGS).select("tconst", *CHANGE_ORDER, *typed(RATING_FIELDS))
+
+
+def read_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return title_changes(read_input(spark, data_dir, TITLE_UPDATES))
+
+
+def read_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_changes(read_input(spark, data_dir, RATING_UPDATES))
 
 
 def latest(changes: DataFrame, *keys: str, **measures: Column) -> DataFrame:

@@ -45,9 +45,12 @@ def catalog_diff(titles: DataFrame, changes: DataFrame) -> DataFrame:
         new.join(old, "tconst", "left")
         .where("NOT old <=> new")
         .withColumn("change_kind", kind)
-        .withColumn("changed_columns", names_where(differs))
-        .selectExpr(
-            "tconst", "change_kind", "changed_columns", "old.primary_title AS old_title", "new.primary_title AS new_title"
+        .select(
+            "tconst",
+            "change_kind",
+            names_where(differs).alias("changed_columns"),
+            F.col("old.primary_title").alias("old_title"),
+            F.col("new.primary_title").alias("new_title"),
         )
     )
 
@@ -112,8 +115,8 @@ def _states(changes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def _dumped_states(titles: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    as_changes = titles.selectExpr("*", "false AS removed", "timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id")
-    return _states(as_changes, columns)
+    timeless = titles.selectExpr("*", "false AS removed", "timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id")
+    return _states(timeless, columns)
 
 
 def _in_time_order(states: DataFrame) -> OrderedGroups:

@@ -3,24 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.changes import activity, campaigns, history, upserts
-from lakemart.changes.feeds import rating_changes, title_changes
+from lakemart.changes.feeds import read_rating_changes, read_title_changes
 from lakemart.changes.rollup import IncrementalRollup, apply_by_month
 from lakemart.plans.dump import Dump
-from lakemart.plans.queries import lake_with_episodes, lake_with_titles
+from lakemart.plans.scratch import lake_with_episodes, lake_with_titles
 from lakemart.runtime import scratch_folder
-from lakemart.schemas import EPISODE_UPDATES, RATING_UPDATES, TITLE_UPDATES
+from lakemart.schemas import FEEDS, RATING_UPDATES, TITLE_UPDATES
 from lakemart.sources.tables import Table, read_input
 
-FEEDS = (TITLE_UPDATES, EPISODE_UPDATES, RATING_UPDATES)
-
-
-def read_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return title_changes(read_input(spark, data_dir, TITLE_UPDATES))
-
-
-def read_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_changes(read_input(spark, data_dir, RATING_UPDATES))
-
 
 def upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's titles after new, edited and deleted ones have been merged in."""
@@ -34,7 +24,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored title's rating, and the time it was given, after the newest ratings have been merged in."""
     lake = lake_with_titles(spark, Dump.from_tables(spark, data_dir))
     upserts.upsert_ratings(lake, read_input(spark, data_dir, RATING_UPDATES))
-    titles = upserts.merged_titles(lake).read()
+    titles = lake.merged_titles.read()
     return titles.select("tconst", "title_type", "decade", "average_rating", "num_votes", "has_rating", "rated_at")
 
 
@@ -42,7 +32,8 @@ def upsert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's episodes after all three feeds have been merged in."""
     dump = Dump.from_tables(spark, data_dir)
     lake = lake_with_episodes(spark, dump)
-    upserts.upsert_episodes(lake, dump.titles, dump.ratings, *(read_input(spark, data_dir, feed) for feed in FEEDS))
+    feeds = [read_input(spark, data_dir, feed) for feed in FEEDS]
+    upserts.upsert_episodes(lake, dump.dated_names, dump.ratings, *feeds)
     return lake.episodes.read()
 
 
@@ -50,7 +41,7 @@ def incremental_genre_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre rollup after each month's batch of title and rating changes."""
     dump, rollup = Dump.from_tables(spark, data_dir), IncrementalRollup(spark, scratch_folder(spark, "rollup"))
     rollup.start(dump.titles, dump.ratings)
-    return apply_by_month(rollup, read_input(spark, data_dir, TITLE_UPDATES), read_input(spark, data_dir, RATING_UPDATES))
+    return apply_by_month(rollup, *(read_input(spark, data_dir, feed) for feed in (TITLE_UPDATES, RATING_UPDATES)))
 
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +73,7 @@ def ratings_with_title_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten titles that gained most votes."""
     dump = Dump.from_tables(spark, data_dir)
-    return activity.weekly_vote_gainers(read_rating_changes(spark, data_dir), dump.ratings, dump.titles)
+    return activity.weekly_vote_gainers(read_rating_changes(spark, data_dir), dump.ratings, dump.title_names)
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +84,10 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_vote_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles and periods whose rating was moved by a surge of one-sided votes."""
     dump = Dump.from_tables(spark, data_dir)
-    return campaigns.vote_campaigns(read_rating_changes(spark, data_dir), dump.ratings, dump.titles)
+    return campaigns.vote_campaigns(read_rating_changes(spark, data_dir), dump.ratings, dump.title_names)
+
+
+def campaign_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rating of each title that had a vote campaign, with and without the campaigns' votes."""
+    dump, changes = Dump.from_tables(spark, data_dir), read_rating_changes(spark, data_dir)
+    return campaigns.without_campaigns(campaigns.vote_campaigns(changes, dump.ratings, dump.title_names), changes)

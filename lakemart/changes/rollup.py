@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, rating_changes, title_changes
 from lakemart.functions.dates import in_utc_month, utc_month
 from lakemart.functions.measures import total
 from lakemart.plans.serving_rules import TITLE_RULES, UNKNOWN
-from lakemart.runtime import settle
 from lakemart.schemas import GENRE_ROLLUP, RATING_COLUMNS, Layout
 from lakemart.sources.state import START, BatchFolders, KeyedState
 from lakemart.sources.tables import Table
@@ -51,8 +50,8 @@ class IncrementalRollup:
             return
         rows = titles if ratings is None else titles.join(ratings, "tconst", "full").dropna(subset="tconst")
         dumped = rows.withColumns({"removed": F.lit(False), **dict.fromkeys(CHANGE_ORDER, F.lit(None))})
-        facts = dumped.select("tconst", _place(), _rating()).withColumns(dict.fromkeys(("old_place", "old_rating"), F.lit(None)))
-        self._commit(START, _entries(self._facts.start_with(facts), "place", "rating", sign=1))
+        facts = dumped.select("tconst", _place(), _rating()).selectExpr("*", "NULL AS old_place", "NULL AS old_rating")
+        self._commit(START, _entries(self._facts.start_with(facts), "place", "rating"))
 
     def apply(self, batch_id: int, title_feed: DataFrame | None, rating_feed: DataFrame) -> None:
         """Apply the raw feed rows of batch 0, 1, 2 and so on. Applying a batch again changes nothing."""
@@ -67,13 +66,13 @@ class IncrementalRollup:
         news = rating_changes(rating_feed).select("tconst", F.lit(None).cast(_PLACE).alias("place"), _rating())
         if title_feed is not None:
             news = news.unionByName(title_changes(title_feed).select("tconst", _place()), allowMissingColumns=True)
-        news = settle(news.groupBy("tconst").agg(F.max("place").alias("place"), F.max("rating").alias("rating")))
-        known = self._facts.before(batch_id, news).selectExpr("tconst", "place AS old_place", "rating AS old_rating")
-        winners = {name: F.greatest(name, f"old_{name}") for name in ("place", "rating")}
-        facts = self._facts.update(batch_id, news.join(known, "tconst", "left").withColumns(winners))
+        stored = self._facts.versions(batch_id, news.select("tconst").distinct())
+        known = stored.selectExpr(*news.columns, "place AS old_place", "rating AS old_rating")
+        titles = known.unionByName(news, allowMissingColumns=True).groupBy("tconst")
+        facts = self._facts.update(batch_id, titles.agg(*(F.max(name).alias(name) for name in known.columns[1:])))
 
-        corrections = _entries(facts, "old_place", "old_rating", sign=-1).union(_entries(facts, "place", "rating", sign=1))
-        self._commit(batch_id, self._tallies.read([last]).drop("batch_id").union(corrections))
+        taken_back, added = _entries(facts, "old_place", "old_rating", sign=-1), _entries(facts, "place", "rating")
+        self._commit(batch_id, self._tallies.read([last]).drop("batch_id").union(taken_back).union(added))
 
     def after_batches(self, batch_ids: range) -> DataFrame:
         """The whole rollup as it stood after each of these batches, with their ``batch_id``."""
@@ -96,18 +95,18 @@ def apply_by_month(rollup: IncrementalRollup, title_feed: DataFrame, rating_feed
     return rollup.after_batches(range(len(months))).select(batch_month.alias("batch_month"), *GENRE_ROLLUP.columns)
 
 
-def _place():
+def _place() -> Column:
     """Where a title counts. One that is removed, or that the serving table would refuse, has no genres."""
     genres = F.when(~F.col("removed") & TITLE_RULES.fits(), F.col("genres"))
     decade = F.coalesce("decade", F.lit(UNKNOWN))
     return F.struct(*CHANGE_ORDER, decade.alias("decade"), genres.alias("genres")).alias("place")
 
 
-def _rating():
+def _rating() -> Column:
     return F.struct(*CHANGE_ORDER, *RATING_COLUMNS).alias("rating")
 
 
-def _entries(facts: DataFrame, place: str, rating: str, sign: int) -> DataFrame:
+def _entries(facts: DataFrame, place: str, rating: str, sign: int = 1) -> DataFrame:
     return facts.where(f"{rating}.average_rating IS NOT NULL").selectExpr(
         f"explode({place}.genres) AS genre",
         f"{place}.decade",

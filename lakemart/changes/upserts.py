@@ -6,34 +6,37 @@ the changes behind them, so their merges need every change of an id that they ar
 ``lakemart.streaming`` has the jobs that take a feed in any pieces.
 """
 
-from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import apply_changes, episode_changes, latest, rating_changes, title_changes
 from lakemart.operators.merge import merge
 from lakemart.operators.skew import spread_join
+from lakemart.plans.dump import Dump
 from lakemart.plans.enrich import enrich_episodes, in_role
 from lakemart.plans.lake import Lake
 from lakemart.runtime import run_together, settle
-from lakemart.schemas import LAKE_TITLES, RATING_COLUMNS, TITLE_COLUMNS
-from lakemart.sources.tables import Table
+from lakemart.schemas import FEEDS, RATING_COLUMNS, RATING_ORIGIN, TITLE_COLUMNS
+from lakemart.sources.tables import read_input
 
-# Which change a title's rating comes from. Files that lack these columns read as null: the dump's rating.
-RATING_ORIGIN = {"rated_at": "timestamp", "rating_update_id": "bigint"}
-MERGED_TITLES = replace(LAKE_TITLES, columns={**LAKE_TITLES.columns, **RATING_ORIGIN})
 
-
-def merged_titles(lake: Lake) -> Table:
-    """The lake's titles together with the origin of their ratings."""
-    return Table(lake.spark, lake.folder, MERGED_TITLES)
+def upsert_lake(spark: SparkSession, raw_dir: str, feed_dir: str, lake_dir: str) -> dict[str, int]:
+    """Merge the three feeds into a lake that was built from ``raw_dir``; return the rows written per merge."""
+    lake, dump = Lake(spark, lake_dir), Dump.from_files(spark, raw_dir)
+    titles, ratings = run_together(spark, lambda: settle(dump.titles), lambda: settle(dump.ratings))
+    title_feed, episode_feed, rating_feed = (read_input(spark, feed_dir, feed) for feed in FEEDS)
+    return {
+        "titles": upsert_titles(lake, title_feed, ratings),
+        "ratings": upsert_ratings(lake, rating_feed),
+        "episodes": upsert_episodes(lake, titles, ratings, title_feed, episode_feed, rating_feed),
+    }
 
 
 def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
     """Add, replace and remove titles. They take their rating from ``ratings``, unless a newer one was merged."""
-    table = merged_titles(lake)
+    table = lake.merged_titles
     rating = F.struct(*RATING_ORIGIN, *RATING_COLUMNS)
     no_origin = {name: F.lit(None).cast(kind) for name, kind in RATING_ORIGIN.items()}
     dumped = ratings.withColumns(no_origin).select("tconst", rating.alias("dumped"))
@@ -47,8 +50,8 @@ def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
 
 def upsert_ratings(lake: Lake, rating_feed: DataFrame) -> int:
     """Give the stored titles their newest rating and votes, nulls included. An older change overrides nothing."""
-    table = merged_titles(lake)
-    change = F.struct(F.col("changed_at").alias("rated_at"), F.col("update_id").alias("rating_update_id"), *RATING_COLUMNS)
+    table = lake.merged_titles
+    change = F.struct(F.expr("changed_at AS rated_at"), F.expr("update_id AS rating_update_id"), *RATING_COLUMNS)
     deciding = settle(latest(rating_changes(rating_feed), "tconst").select("tconst", change.alias("incoming")))
     stored = table.read().withColumn("stored", F.struct(*RATING_ORIGIN, *RATING_COLUMNS))
 

@@ -23,6 +23,12 @@ def log_band(number: ColumnOrName, ratio: float) -> Column:
     return F.floor(F.ln(number) / log(ratio))
 
 
+def clamped(number: ColumnOrName, limits: tuple[float, float]) -> Column:
+    """The number, or the nearer limit if it lies outside them; null for null."""
+    number, (lowest, highest) = as_column(number), limits
+    return F.when(number.isNotNull(), F.greatest(F.lit(float(lowest)), F.least(F.lit(float(highest)), number)))
+
+
 def range_label(number: ColumnOrName, below: Mapping[int, str], otherwise: str) -> Column:
     """The label of the least limit in ``below`` that the number stays under; null for null."""
     number = as_column(number)

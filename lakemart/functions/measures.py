@@ -22,6 +22,16 @@ def display_mean(number: ColumnOrName) -> Column:
     return F.round(F.avg(number), 2)
 
 
+def rating_sums() -> list[Column]:
+    """The aggregates ``rated_count`` and ``rating_sum``, from which the mean of several groups can be had."""
+    return [F.count("average_rating").alias("rated_count"), F.sum("average_rating").alias("rating_sum")]
+
+
+def pooled_rating() -> Column:
+    """The mean rating of all rows behind groups that carry :func:`rating_sums`; null if none is rated."""
+    return F.try_divide(F.sum("rating_sum"), F.sum("rated_count"))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of those names whose condition is true, in the given order."""
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))

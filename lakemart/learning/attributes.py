@@ -5,7 +5,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.buckets import log_band
+from lakemart.functions.buckets import clamped, log_band
 from lakemart.learning.evaluation import Estimates, evaluate, held_out
 from lakemart.learning.regression import clue, with_estimate
 from lakemart.operators.skew import lookup
@@ -22,7 +22,7 @@ def predict_ratings(titles: DataFrame, episodes: DataFrame) -> Estimates:
     rating = _within("average_rating", RATING_SCALE)
     rows, training = _examples(titles, episodes, "average_rating", rating, length=log_band("runtime_minutes", 1.4))
     estimated = with_estimate(rows, "tconst", _clues(), group_prior_rows=2.0, default=sum(RATING_SCALE) / 2)
-    predicted = estimated.withColumn("predicted_rating", _clamped(F.col("estimate"), RATING_SCALE))
+    predicted = estimated.withColumn("predicted_rating", clamped(F.col("estimate"), RATING_SCALE))
 
     truth = F.when(F.col("held_out"), rating)
     return evaluate(
@@ -49,7 +49,7 @@ def impute_runtimes(titles: DataFrame, episodes: DataFrame) -> Estimates:
     median = F.median(F.when(~F.col("held_out"), minutes)).alias("type_median")
     imputed = lookup(estimated, rows.groupBy("title_type").agg(median), "title_type", ["tconst"]).withColumns(
         {
-            "estimated_minutes": _clamped(F.exp("estimate"), PLAUSIBLE_RUNTIMES),
+            "estimated_minutes": clamped(F.exp("estimate"), PLAUSIBLE_RUNTIMES),
             "type_median": F.coalesce("type_median", rows.select(median).scalar()),
         }
     )
@@ -92,8 +92,3 @@ def _clues() -> Column:
 
 def _within(name: str, limits: tuple[int, int]) -> Column:
     return F.when(F.col(name).between(*limits), F.col(name).cast("double"))
-
-
-def _clamped(value: Column, limits: tuple[int, int]) -> Column:
-    lowest, highest = (F.lit(float(limit)) for limit in limits)
-    return F.greatest(lowest, F.least(highest, value))

@@ -61,7 +61,7 @@ def _solve_directly(cells: DataFrame, years: list[int], penalty: float) -> np.nd
         system = np.zeros((size, size + 1))
         for batch in batches:
             counts, excess = np.zeros((2, batch.num_rows, size))
-            places = batch["years"].value_parent_indices(), np.searchsorted(years, batch["years"].flatten())
+            places = batch["year"].value_parent_indices(), np.searchsorted(years, batch["year"].flatten())
             counts[places], excess[places] = batch["episodes"].flatten(), batch["excess"].flatten()
             shrunk = counts / (counts.sum(axis=1, keepdims=True) + penalty)
             system += np.column_stack([np.diag(counts.sum(axis=0)), excess.sum(axis=0)])
@@ -70,7 +70,7 @@ def _solve_directly(cells: DataFrame, years: list[int], penalty: float) -> np.nd
         yield pa.record_batch({"place": filled, "value": system.flat[filled]})
 
     # A series has at most one cell per year, so its lists are as short as ``years``.
-    lists = (F.collect_list(name).alias(alias) for name, alias in zip(("year", "episodes", "excess"), ("years", "episodes", "excess")))
+    lists = (F.collect_list(name).alias(name) for name in ("year", "episodes", "excess"))
     parts = cells.groupBy("parent_tconst").agg(*lists).mapInArrow(partial_system, "place bigint, value double")
     summed = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     system = np.zeros((size, size + 1))
@@ -88,8 +88,9 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         return left.agg(F.expr("sum(value - episodes * taken) AS left"), (F.sum("episodes") + penalty).alias("scale"))
 
     norms = {"fit": F.expr("sum(residual * residual / scale)"), "error": F.expr("max(abs(residual / scale))")}
-    state = left_to_years(cells.withColumn("value", F.col("excess")))
-    state, now = settle_and_measure(state.selectExpr("year", "scale", "0D AS effect", "left AS residual", "0D AS step"), **norms)
+    right_side = left_to_years(cells.withColumn("value", F.col("excess")))
+    state = right_side.selectExpr("year", "scale", "0D AS effect", "left AS residual", "0D AS step")
+    state, now = settle_and_measure(state, **norms)
     momentum = 0.0
     while now["error"] > _TOLERANCE:
         state = state.withColumn("step", F.expr("residual / scale") + momentum * F.col("step"))
@@ -98,7 +99,8 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         state = state.join(pushed, "year").withColumn("push", F.col("left") + penalty * F.col("step")).drop("left")
         state, along = settle_and_measure(state, curvature=F.expr("sum(step * push)"))
         length, before = now["fit"] / along["curvature"], now
-        moved = {"effect": F.col("effect") + length * F.col("step"), "residual": F.col("residual") - length * F.col("push")}
-        state, now = settle_and_measure(state.withColumns(moved), **norms)
+        state = state.withColumn("effect", F.col("effect") + length * F.col("step"))
+        state = state.withColumn("residual", F.col("residual") - length * F.col("push"))
+        state, now = settle_and_measure(state, **norms)
         momentum = now["fit"] / before["fit"]
     return state.select("year", "effect")

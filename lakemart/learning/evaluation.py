@@ -29,7 +29,9 @@ def held_out() -> Column:
     return F.right("tconst", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out")
 
 
-def evaluate(rows: DataFrame, shown: list[str], metric: str, tested: Column, model: Column, baseline: Column) -> Estimates:
+def evaluate(
+    rows: DataFrame, shown: list[str], metric: str, tested: Column, model: Column, baseline: Column
+) -> Estimates:
     """Compute ``rows`` once, take the three aggregates in the same pass and report them in the log."""
     rows, measured = settle_and_measure(rows, tested=tested, model=model, baseline=baseline)
     estimates = Estimates(rows.select(*shown), metric, **measured)

@@ -21,7 +21,8 @@ def forecast_votes(changes: DataFrame, horizon: timedelta = timedelta(hours=336)
     activity are expected to reach the median share of their pace that such titles reached then.
     The error is measured on titles with ``busy_changes`` or more, against forecasting no change.
     """
-    readings = changes.where("num_votes >= 0").selectExpr("tconst", "unix_micros(changed_at) AS at", "update_id", "num_votes")
+    counted = changes.where("num_votes >= 0")
+    readings = counted.selectExpr("tconst", "unix_micros(changed_at) AS at", "update_id", "num_votes")
     start, end = readings.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
     ahead = micros(horizon)
     cutoff = end - ahead

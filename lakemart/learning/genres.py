@@ -1,6 +1,6 @@
 """Suggesting a genre from the words of a title's names and from its type, decade and length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.buckets import log_band
@@ -46,13 +46,13 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     # Cutting the last digits keeps the order of summation from deciding between equal scores.
     scores = votes.groupBy("tconst", "genre").agg(F.expr("bigint((max(share) + sum(pull)) * 1e9) AS score"))
     best = keep_greatest(scores, ["tconst"], prefer=["score"])
-    suggested = works.drop("clues").join(best, "tconst", "left").withColumn("suggested_genre", F.coalesce("genre", fallback))
+    suggested = works.drop("clues").join(best, "tconst", "left")
 
-    def hit_rate(genre):
+    def hit_rate(genre: Column) -> Column:
         return F.avg(F.when(F.expr("held_out AND labelled"), F.array_contains("genres", genre).cast("int")))
 
     return evaluate(
-        suggested,
+        suggested.withColumn("suggested_genre", F.coalesce("genre", fallback)),
         ["tconst", "held_out", "labelled", "suggested_genre"],
         "Hit rate of the suggested genre",
         tested=F.count_if(F.expr("held_out AND labelled")),

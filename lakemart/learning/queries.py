@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.changes.queries import read_rating_changes
+from lakemart.changes.feeds import read_rating_changes
 from lakemart.learning import attributes, effects, forecast, genres, segments
 from lakemart.plans.dump import Dump
 
@@ -37,4 +37,4 @@ def forecast_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_series_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' rating without the rating level of the years in which it aired."""
     dump = Dump.from_tables(spark, data_dir)
-    return effects.adjusted_series_ratings(dump.episode_ratings, dump.titles)
+    return effects.adjusted_series_ratings(dump.episode_ratings, dump.dated_names)

@@ -1,5 +1,7 @@
 """Sorting series into segments by quality, consistency and length."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -42,7 +44,9 @@ def cluster_series(episodes: DataFrame, segments: int = 5, min_episodes: int = 5
         for axis, mean, spread in zip(axes, measured["means"], measured["spreads"])
     ]
     points = series.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(attempts))
+    # The default solver fails on fewer distinct points than segments.
+    trainers = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row") for seed in range(attempts))
+    fits = (partial(trainer.fit, points) for trainer in trainers)
     model = min(run_together(series.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
 
     centres = model.clusterCenters()

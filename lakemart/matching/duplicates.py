@@ -1,9 +1,12 @@
 """Movies that may be one film entered under two ids."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import plain_name
+from lakemart.matching.families import cluster_by_name
 from lakemart.operators.similarity import PAIRING_SHARE_ROWS, similar_texts
 from lakemart.operators.skew import spread_join
 from lakemart.runtime import settle
@@ -30,8 +33,25 @@ def near_duplicate_movies(titles: DataFrame, min_similarity: float = 0.7) -> Dat
     name_pairs = similar_names(movies, min_similarity).union(namesakes)
 
     # Only now do names turn back into movies, so these joins make next to no row that is not returned.
-    halves = settle(spread_join(movies.toDF("one", "a"), name_pairs, "a", ["one"], "inner", share_rows=PAIRING_SHARE_ROWS))
-    pairs = spread_join(halves, movies.toDF("other", "b"), "b", ["one"], "inner", share_rows=PAIRING_SHARE_ROWS)
+    pair_up = partial(spread_join, spread_by=["one"], how="inner", share_rows=PAIRING_SHARE_ROWS)
+    halves = settle(pair_up(movies.toDF("one", "a"), name_pairs, "a"))
+    pairs = pair_up(halves, movies.toDF("other", "b"), "b")
     return pairs.where("a != b OR one < other").selectExpr(
         "least(one, other) AS tconst_a", "greatest(one, other) AS tconst_b", "a.block AS start_year", "similarity"
     )
+
+
+def duplicate_movie_groups(titles: DataFrame, min_similarity: float = 0.7) -> DataFrame:
+    """Each movie that has a near duplicate, with the least id and the size of its group.
+
+    Groups are linked by the pairs of :func:`near_duplicate_movies`, but those are never formed: a
+    million copies of one film give a million rows here, not half a trillion.
+    """
+
+    def as_text(name: str) -> str:
+        return f"concat({name}.block, ' ', {name}.text) AS {name}"
+
+    movies = settle(movie_names(titles))
+    links = similar_names(movies, min_similarity).selectExpr(as_text("a"), as_text("b"))
+    clusters = cluster_by_name(movies.selectExpr("tconst", as_text("name")), links)
+    return clusters.where("cluster_size > 1").toDF("tconst", "group_id", "group_size")

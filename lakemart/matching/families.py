@@ -34,12 +34,14 @@ def title_alias_clusters(titles: DataFrame) -> DataFrame:
 def cluster_by_name(titles: DataFrame, name_links: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Cluster the titles whose ``name`` is equal or connected by links between names ``a`` and ``b``.
 
-    Returns each ``tconst`` with the least id of its cluster and the cluster's size. A title without a name stands alone.
+    Returns each ``tconst`` with its cluster's least id and size. A title without a name stands alone.
     """
     families = connected_components(name_links).toDF("name", "family")
-    members = spread_join(titles.select("tconst", "name"), families, "name", ["tconst"], known_rows=known_rows)
-    members, measured = settle_and_measure(members.selectExpr("tconst", "coalesce(family, name) AS family"), rows=row_count())
+    linked = spread_join(titles.select("tconst", "name"), families, "name", ["tconst"], known_rows=known_rows)
+    members = linked.selectExpr("tconst", "coalesce(family, name) AS family")
+    members, measured = settle_and_measure(members, rows=row_count())
     clusters = members.groupBy("family").agg(F.min("tconst").alias("least_id"), row_count().alias("titles"))
-    return spread_join(members, clusters.where("titles > 1"), "family", ["tconst"], known_rows=measured["rows"]).selectExpr(
+    labelled = spread_join(members, clusters.where("titles > 1"), "family", ["tconst"], known_rows=measured["rows"])
+    return labelled.selectExpr(
         "tconst", "coalesce(least_id, tconst) AS cluster_id", "coalesce(titles, 1) AS cluster_size"
     )

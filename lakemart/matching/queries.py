@@ -11,10 +11,15 @@ def near_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.near_duplicate_movies(Dump.from_tables(spark, data_dir).titles)
 
 
+def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that have near duplicates, in groups that can each be merged under one id."""
+    return duplicates.duplicate_movie_groups(Dump.from_tables(spark, data_dir).titles)
+
+
 def episode_root_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that each episode really belongs to, also if it is filed under other episodes."""
     dump = Dump.from_tables(spark, data_dir)
-    return families.episode_root_series(dump.episodes, dump.titles)
+    return families.episode_root_series(dump.episodes, dump.title_names)
 
 
 def title_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def facets(titles: DataFrame) -> DataFrame:
 def similar_titles(titles: DataFrame, count: int = 10) -> DataFrame:
     """Each movie's and series' ``count`` most similar ones, with what they share. Ties go to more votes."""
     described, measured = settle_and_measure(facets(titles), rows=row_count())
-    traits = _traits(_with_word_rarity(described, measured["rows"]), by_word=True).union(_traits(described, by_word=False))
+    worded = _with_word_rarity(described, measured["rows"])
+    traits = _traits(worded, by_word=True).union(_traits(described, by_word=False))
     nearest = settle(nearest_by_traits(settle(traits), count))
 
     named = spread_join(nearest, in_role(described, "neighbour", similar_title="primary_title"), "neighbour", ["item"])

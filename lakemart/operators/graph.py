@@ -1,6 +1,6 @@
 """Chains and components of any length, in a number of passes that grows with the logarithm of that length."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -90,7 +90,7 @@ def _unite_in_one_task(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader = {}
 
-        def find(node):
+        def find(node: Hashable) -> Hashable:
             while leader.setdefault(node, node) != node:
                 leader[node] = leader[leader[node]]
                 node = leader[node]

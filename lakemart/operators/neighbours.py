@@ -19,7 +19,7 @@ def nearest_by_traits(traits: DataFrame, count: int) -> DataFrame:
     holders beat every other holder for anyone who has the trait, so the others cannot win through it.
     And a trait with that many holders fills an item's list, so its weaker traits cannot add to it.
     """
-    leaders = top_per_group(traits.select("trait", "item", "popularity"), ["trait"], [F.desc("popularity"), "item"], count + 1)
+    leaders = top_per_group(traits.drop("score", "kind"), ["trait"], [F.desc("popularity"), "item"], count + 1)
     holder = F.struct(F.col("item").alias("neighbour"), "popularity")
     shortlists = leaders.groupBy("trait").agg(F.collect_list(holder).alias("holders")).where("size(holders) > 1")
 

@@ -49,9 +49,10 @@ class OrderedGroups:
 
         hot = rows.join(F.broadcast(hot_keys), list(keys), "left_semi")
         ranged = hot.repartitionByRange(task_count(spark), *keys, *order).sortWithinPartitions(*keys, *order)
+        counted = ranged.withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         # Settling fixes the pieces for good: they stay the same if a later task has to run again.
-        pieces = settle(ranged.withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-        ordinary = rows.join(F.broadcast(hot_keys), list(keys), "left_anti")
+        pieces = settle(counted)
+        ordinary = rows.join(F.broadcast(hot_keys), list(keys), "left_anti").select(*rows.columns)
         return cls(keys, order, ordinary, _number_across_pieces(pieces, keys))
 
     def with_position(self, name: str) -> "OrderedGroups":
@@ -64,7 +65,9 @@ class OrderedGroups:
 
         def in_overlapping_blocks(hot: DataFrame) -> DataFrame:
             size = max(hot_rows(hot.sparkSession), reach)
-            first, own, last = (F.expr(f"(_place + {step}) div {size}") for step in (-reach, 0, reach))
+            # Each group starts counting at another task.
+            start = F.pmod(F.hash(*self.keys), F.lit(task_count(hot.sparkSession)))
+            first, own, last = (start + F.expr(f"int((_place + {step}) div {size})") for step in (-reach, 0, reach))
             blocks = self._spread(hot.withColumn("_block", F.explode(F.sequence(first, last))), "_block")
             window = Window.partitionBy(*self.keys, "_block").orderBy("_place")
             return blocks.withColumns(dict(columns(window))).where(F.col("_block") == own).drop("_block")
@@ -98,8 +101,8 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def _spread(self, hot: DataFrame, part: str) -> DataFrame:
-        """A fixed number of tasks, or adaptive execution would pack the parts of a group together again."""
-        return hot.repartition(task_count(hot.sparkSession), *self.keys, part)
+        """Deal the parts out in turn: hashing would double some up, and adaptive execution would merge them."""
+        return hot.repartitionById(task_count(hot.sparkSession), part)
 
     def _next(self, ordinary: DataFrame, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         return replace(self, ordinary=ordinary, hot=None if self.hot is None else step(self.hot))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import row_count
 from lakemart.functions.text import jaccard, trigrams
 from lakemart.operators.skew import group_sizes, spread_join
-from lakemart.runtime import settle
+from lakemart.runtime import settle, task_count
 
 # In a join that multiplies rows, a key is hot long before it has many of them.
 PAIRING_SHARE_ROWS = 256
@@ -21,7 +21,8 @@ def similar_texts(texts: DataFrame, min_similarity: float, bands: int = 24, band
     0.14 percent at 0.7, and less than one in 100,000 from 0.8. No bucket is capped; a large one is
     spread over tasks. Returns ``block``, ``text_a``, ``text_b`` and ``similarity``.
     """
-    buckets = settle(_signatures(texts, bands, band_hashes)).selectExpr("block", "text", "size", "explode(buckets) AS bucket")
+    signatures = settle(_signatures(texts, bands, band_hashes))
+    buckets = signatures.selectExpr("block", "text", "size", "explode(buckets) AS bucket")
     shared = settle(buckets.join(group_sizes(buckets, ["bucket"]).where("_size > 1"), "bucket", "left_semi"))
     met = spread_join(
         shared.toDF("bucket", "block", "text_a", "size_a"),
@@ -32,15 +33,18 @@ def similar_texts(texts: DataFrame, min_similarity: float, bands: int = 24, band
         share_rows=PAIRING_SHARE_ROWS,
     )
     sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= min_similarity
-    candidates = met.where(F.expr("block = block_b AND text_a < text_b") & sizes_allow).select("block", "text_a", "text_b")
+    candidates = met.where(F.expr("block = block_b AND text_a < text_b") & sizes_allow)
     # Settling keeps Spark from moving the costly check before the distinct, where it would run once per band.
-    checked = settle(candidates.distinct()).withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
+    pairs = settle(candidates.select("block", "text_a", "text_b").distinct())
+    checked = pairs.withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
     return checked.where(F.col("similarity") >= min_similarity)
 
 
 def _signatures(texts: DataFrame, bands: int, band_hashes: int) -> DataFrame:
     """Each text's number of trigrams and its bucket in every band. Aggregating keeps the hashing in generated code."""
-    hashed = texts.withColumn("trigram", F.explode(trigrams("text"))).withColumn("trigram", F.xxhash64("trigram"))
+    # Short rows that take much work: sized by their bytes, they would go to too few tasks.
+    spread = texts.repartition(task_count(texts.sparkSession), "block", "text")
+    hashed = spread.withColumn("trigram", F.explode(trigrams("text"))).withColumn("trigram", F.xxhash64("trigram"))
 
     def bucket(band: int) -> str:
         minima = (f"min(xxhash64({band * band_hashes + number}, trigram))" for number in range(band_hashes))

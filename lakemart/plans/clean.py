@@ -1,10 +1,11 @@
 """From raw text rows to one typed row per id.
 
-Copies of an id are resolved on the raw text, before anything is parsed or filtered. The ``typed_*``
-column lists hold the parsing alone, so that the change feeds read their rows by the same rules.
+Copies of an id are resolved on the raw text, before anything is parsed or filtered. The ``*_FIELDS``
+tables hold the parsing alone, so that the change feeds read their rows by the same rules.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,74 +16,84 @@ from lakemart.functions.parsing import decimal_number, flag, present, split_list
 from lakemart.operators.dedupe import keep_greatest
 from lakemart.schemas import BASICS, EPISODES, RATINGS, Dataset
 
-# The raw fields without which a row is of no use.
-REQUIRED_FIELDS = {BASICS.name: ("tconst", "primarytitle"), RATINGS.name: (), EPISODES.name: ("parenttconst",)}
 
+class Parsed(NamedTuple):
+    """Where a clean column comes from: a raw field and the function that reads it."""
 
-def blank_to_null(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Make the dataset's empty fields and null tokens null; other columns pass through."""
-    return raw.withColumns({name: present(name) for name in dataset.columns})
-
-
-def surviving_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """One raw row per id, if it has the required fields. A copy that has them beats one that does not."""
-    required = REQUIRED_FIELDS[dataset.name]
-    rows = blank_to_null(raw, dataset).selectExpr(*dataset.columns)
-    # Filtering first gives the same rows and a smaller shuffle, because null is the lowest value.
-    complete = rows.dropna(subset=list(required)) if required else rows
-    return keep_greatest(complete, ["tconst"], prefer=[name for name in required if name != "tconst"])
-
-
-def number_parsers(dataset: Dataset) -> dict[str, Callable[[ColumnOrName], Column]]:
-    """The dataset's numeric fields, each with the function that parses it."""
-    whole, decimal = dataset.whole_numbers, dataset.decimal_numbers
-    return dict.fromkeys(decimal, decimal_number) | dict.fromkeys(whole, whole_number)
-
-
-def typed_title() -> list[Column]:
-    """The columns of a clean title, but for its id, from the raw ones."""
-    start_year = whole_number("startyear")
-    return _named(
-        title_type=F.col("titletype"),
-        primary_title=F.col("primarytitle"),
-        original_title=F.col("originaltitle"),
-        is_adult=flag("isadult"),
-        start_year=start_year,
-        end_year=whole_number("endyear"),
-        runtime_minutes=whole_number("runtimeminutes"),
-        genres=split_list("genres"),
-        decade=decade_of(start_year),
-    )
+    field: str
+    parse: Callable[[str], Column] = F.col
 
 
-def typed_rating() -> list[Column]:
-    """The columns of a clean rating, but for its id, from the raw ones."""
-    return _named(average_rating=decimal_number("averagerating"), num_votes=whole_number("numvotes"))
+TITLE_FIELDS = {
+    "title_type": Parsed("titletype"),
+    "primary_title": Parsed("primarytitle"),
+    "original_title": Parsed("originaltitle"),
+    "is_adult": Parsed("isadult", flag),
+    "start_year": Parsed("startyear", whole_number),
+    "end_year": Parsed("endyear", whole_number),
+    "runtime_minutes": Parsed("runtimeminutes", whole_number),
+    "genres": Parsed("genres", split_list),
+    "decade": Parsed("startyear", lambda field: decade_of(whole_number(field))),
+}
+RATING_FIELDS = {
+    "average_rating": Parsed("averagerating", decimal_number),
+    "num_votes": Parsed("numvotes", whole_number),
+}
+EPISODE_FIELDS = {
+    "parent_tconst": Parsed("parenttconst"),
+    "season_number": Parsed("seasonnumber", whole_number),
+    "episode_number": Parsed("episodenumber", whole_number),
+}
 
 
-def typed_episode() -> list[Column]:
-    """The columns of a clean episode, but for its id, from the raw ones."""
-    return _named(
-        parent_tconst=F.col("parenttconst"),
-        season_number=whole_number("seasonnumber"),
-        episode_number=whole_number("episodenumber"),
-    )
+def clean_titles(raw: DataFrame, columns: Collection[str] = tuple(TITLE_FIELDS)) -> DataFrame:
+    """One typed row per title that has an id and a name, with its genre list and decade.
 
-
-def clean_titles(raw: DataFrame) -> DataFrame:
-    """One typed row per title that has an id and a name, with its genre list and decade."""
-    return surviving_rows(raw, BASICS).select("tconst", *typed_title())
+    Asking for fewer ``columns`` gives the same titles and values, from a narrower scan and shuffle.
+    """
+    fields = {name: TITLE_FIELDS[name] for name in columns}
+    return _surviving_rows(raw, BASICS, fields).select("tconst", *typed(fields))
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """One typed row per id. Rows without an id are kept as one, and ranges are not checked."""
-    return surviving_rows(raw, RATINGS).select("tconst", *typed_rating())
+    return _surviving_rows(raw, RATINGS, RATING_FIELDS).select("tconst", *typed(RATING_FIELDS))
 
 
 def clean_episodes(raw: DataFrame) -> DataFrame:
     """One typed row per episode that names a parent, whether or not that title exists."""
-    return surviving_rows(raw, EPISODES).select(F.col("tconst").alias("episode_tconst"), *typed_episode())
+    episode_id = F.col("tconst").alias("episode_tconst")
+    return _surviving_rows(raw, EPISODES, EPISODE_FIELDS).select(episode_id, *typed(EPISODE_FIELDS))
+
+
+def typed(fields: Mapping[str, Parsed]) -> list[Column]:
+    """The clean columns, as expressions over the raw ones."""
+    return [parse(field).alias(name) for name, (field, parse) in fields.items()]
 
 
-def _named(**columns: Column) -> list[Column]:
-    return [value.alias(name) for name, value in columns.items()]
+def blank_to_null(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Make the dataset's empty fields and null tokens null; other columns pass through."""
+    return raw.withColumns({name: present(name) for name in dataset.columns})
+
+
+def number_parsers(dataset: Dataset) -> dict[str, Callable[[ColumnOrName], Column]]:
+    """The dataset's numeric fields, each with the function that parses it."""
+    return {
+        field: parse
+        for field, parse in (TITLE_FIELDS | RATING_FIELDS | EPISODE_FIELDS).values()
+        if field in dataset.columns and parse in (whole_number, decimal_number)
+    }
+
+
+def _surviving_rows(raw: DataFrame, dataset: Dataset, fields: Mapping[str, Parsed]) -> DataFrame:
+    """Each id's greatest copy by its required fields and then the others, if it has the required ones.
+
+    Fields that rank after the last wanted one only decide between copies that agree on all wanted
+    fields, so they are not read. Spark cannot prune them by itself.
+    """
+    ranking = [name for name in dict.fromkeys([*dataset.required, *dataset.columns]) if name != "tconst"]
+    last_wanted = max(ranking.index(parsed.field) for parsed in fields.values())
+    rows = blank_to_null(raw, dataset)
+    # Filtering first gives the same rows and a smaller shuffle, because null is the lowest value.
+    complete = rows.dropna(subset=list(dataset.required)) if dataset.required else rows
+    return keep_greatest(complete.selectExpr("tconst", *ranking[: last_wanted + 1]), ["tconst"])

@@ -1,11 +1,10 @@
 """Rewriting the small files that appends leave behind into few sorted ones."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
+from lakemart.plans.lake import Lake
 from lakemart.runtime import scratch_folder, settle, task_count
 from lakemart.sources.tables import Table
 
@@ -28,16 +27,25 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     wanted = before.withColumn("wanted", F.ceil(F.col("bytes") / file_bytes)).where("files >= 2 * wanted")
     if partitions := table.partitions_of(wanted.select("partition.*")):
         rows = table.read().where(table.within(partitions))
-        as_arranged = replace(table.layout, gather=False)
-        staged = Table(table.spark, scratch_folder(table.spark, "compaction"), as_arranged)
+        staged = Table(table.spark, scratch_folder(table.spark, "compaction"), table.layout).without_gathering()
         staged.replace(_one_task_per_file(table, rows, wanted))
         _check_same_rows(table, rows, staged.read())
-        Table(table.spark, table.root, as_arranged).replace_partitions(staged.read())
+        table.without_gathering().replace_partitions(staged.read())
 
     after = _file_census(table).selectExpr("partition", "files AS files_after")
     return before.selectExpr("partition", "files AS files_before").join(after, "partition")
 
 
+def compact_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Compact both tables of a lake and count each partition's files before and after."""
+    lake = Lake(spark, lake_dir)
+    titles, episodes = (
+        compact(table).select(F.lit(table.layout.name).alias("table_name"), "partition.*", "*").drop("partition")
+        for table in (lake.merged_titles, lake.episodes)
+    )
+    return titles.unionByName(episodes, allowMissingColumns=True)
+
+
 def compact_titles(titles: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Compact a titles table and describe each partition afterwards: rows, id range, votes and files."""
     files = compact(titles, file_bytes)
@@ -54,7 +62,7 @@ def compact_titles(titles: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     return contents.join(files, "partition").select("partition.*", "*").drop("partition")
 
 
-def _partition(table: Table):
+def _partition(table: Table) -> Column:
     return F.struct(*table.layout.partition_by).alias("partition")
 
 

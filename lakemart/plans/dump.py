@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.plans.clean import clean_episodes, clean_ratings, clean_titles
 from lakemart.plans.enrich import enrich_episodes, enrich_titles, with_own_rating
 from lakemart.plans.serving_rules import EPISODE_RULES, TITLE_RULES
-from lakemart.schemas import BASICS, EPISODES, RATINGS, Dataset
+from lakemart.schemas import BASICS, DUMP_LINES, EPISODES, RATINGS, Dataset
 from lakemart.sources.delimited import parse_lines, read_export
 from lakemart.sources.tables import read_input
 
@@ -34,6 +34,11 @@ class Dump:
         """A dump whose unparsed lines are kept in one table."""
         return cls(lambda dataset: parse_lines(lines, dataset))
 
+    @classmethod
+    def from_line_table(cls, spark: SparkSession, data_dir: str) -> "Dump":
+        """A dump whose unparsed lines are kept as Parquet, in ``dump_lines``."""
+        return cls.from_lines(read_input(spark, data_dir, DUMP_LINES))
+
     @cached_property
     def titles(self) -> DataFrame:
         return clean_titles(self.raw(BASICS))
@@ -46,6 +51,23 @@ class Dump:
     def episodes(self) -> DataFrame:
         return clean_episodes(self.raw(EPISODES))
 
+    @cached_property
+    def title_types(self) -> DataFrame:
+        return clean_titles(self.raw(BASICS), ["title_type"])
+
+    @cached_property
+    def title_names(self) -> DataFrame:
+        return clean_titles(self.raw(BASICS), ["primary_title"])
+
+    @cached_property
+    def dated_names(self) -> DataFrame:
+        """The name, first year and decade of each clean title: all that an episode shows of one."""
+        return clean_titles(self.raw(BASICS), ["primary_title", "start_year", "decade"])
+
+    @cached_property
+    def episode_ids(self) -> DataFrame:
+        return self.episodes.select("episode_tconst")
+
     @cached_property
     def episode_ratings(self) -> DataFrame:
         """The clean episodes with their own rating, for jobs that need no names."""
@@ -57,7 +79,7 @@ class Dump:
 
     @cached_property
     def wide_episodes(self) -> DataFrame:
-        return enrich_episodes(self.episodes, self.titles, self.ratings)
+        return enrich_episodes(self.episodes, self.dated_names, self.ratings)
 
     @cached_property
     def serving_titles(self) -> DataFrame:

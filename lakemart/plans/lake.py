@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
 from lakemart.plans.dump import Dump
+from lakemart.plans.enrich import enrich_episodes, enrich_titles
 from lakemart.runtime import run_together
-from lakemart.schemas import LAKE_EPISODES, LAKE_TITLES
+from lakemart.schemas import LAKE_EPISODES, LAKE_TITLES, MERGED_TITLES
 from lakemart.sources.tables import Table
 
 
 class Lake:
-    """The two tables of a lake folder."""
+    """The two tables of a lake folder. ``merged_titles`` are the same titles with the origin of their ratings."""
 
     def __init__(self, spark: SparkSession, lake_dir: str):
         self.spark = spark
         self.folder = lake_dir
         self.titles = Table(spark, lake_dir, LAKE_TITLES)
+        self.merged_titles = Table(spark, lake_dir, MERGED_TITLES)
         self.episodes = Table(spark, lake_dir, LAKE_EPISODES)
 
     def write(self, dump: Dump) -> dict[str, int]:
@@ -27,18 +29,17 @@ class Lake:
         stopped anywhere is finished by starting it again.
         """
         # Both tables need these two. Caching parses them once and keeps their partitioning for the joins.
-        shared = [frame.persist(StorageLevel.MEMORY_AND_DISK) for frame in (dump.titles, dump.ratings)]
-        wide_titles, wide_episodes = dump.wide_titles, dump.wide_episodes
+        titles, ratings = (frame.persist(StorageLevel.MEMORY_AND_DISK) for frame in (dump.titles, dump.ratings))
         try:
-            titles, episodes = run_together(
+            written = run_together(
                 self.spark,
-                lambda: self.titles.replace_partitions(wide_titles),
-                lambda: self.episodes.replace_partitions(wide_episodes),
+                lambda: self.titles.replace_partitions(enrich_titles(titles, ratings)),
+                lambda: self.episodes.replace_partitions(enrich_episodes(dump.episodes, titles, ratings)),
             )
         finally:
-            for frame in shared:
-                frame.unpersist()
-        return {"titles": titles, "episodes": episodes}
+            titles.unpersist()
+            ratings.unpersist()
+        return dict(zip(("titles", "episodes"), written))
 
     def summary(self) -> DataFrame:
         """Rows, rated rows and votes of every stored partition."""

@@ -1,8 +1,10 @@
 """Loading one lake table into its serving table."""
 
+import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.conform import Conformance
 from lakemart.runtime import run_together
-from lakemart.schemas import Layout
+from lakemart.sources.folders import Folder
 from lakemart.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,8 @@ STEP_BYTES = 1 << 40
 
 @dataclass(frozen=True)
 class LoadReport:
+    """The rows that a load stored and those that it set aside."""
+
     loaded: int = 0
     refused: int = 0
 
@@ -28,67 +32,94 @@ class LoadReport:
         return LoadReport(self.loaded + other.loaded, self.refused + other.refused)
 
 
+class Ledger:
+    """For each loaded partition, a fingerprint of the lake files it was made from. Entries are only ever added."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Folder(spark, folder)
+
+    def loaded(self) -> dict[str, int]:
+        entries = (json.loads(self._folder.read_note(name)) for name in self._entries())
+        return {tag: fingerprint for entry in entries for tag, fingerprint in entry.items()}
+
+    def enter(self, fingerprints: dict[str, int]) -> None:
+        self._folder.add_note(f"{len(self._entries()):09d}.json", json.dumps(fingerprints))
+
+    def _entries(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".json")]
+
+
 class ServingTable(Table):
-    """A serving table with its rules, the rows it refused and the ledger of the lake files it has loaded."""
+    """A serving table with its rules, the rows it refused and the ledger of what it has loaded."""
 
     def __init__(self, spark: SparkSession, serving_dir: str, rules: Conformance):
         super().__init__(spark, serving_dir, rules.target)
         self.rules = rules
         self.refused = Table(spark, f"{self.root}/refused", replace(rules.target, sort_by=()))
-        self.ledger = Table(spark, f"{self.root}/_loaded", Layout(rules.target.name, {"path": "string"}))
+        self.ledger = Ledger(spark, f"{self.root}/_loaded/{rules.target.name}")
 
     def create(self) -> "ServingTable":
         self.refused.create()
-        self.ledger.create()
-        return super().create()
+        super().create()
+        return self
 
     def load(self, source: Table, step_bytes: int = STEP_BYTES, max_steps: int | None = None) -> LoadReport:
         """Bring the table level with the lake table ``source``, loading only what is missing.
 
-        A serving partition is due when one of its lake files is not in the ledger. Each step replaces
-        some due partitions whole and then enters their files. Unfinished writes are invisible, and a
-        step that was cut short is simply done again, so no restart loses or doubles a row.
-        ``max_steps`` ends the sitting early; the next call goes on from there.
+        A serving partition is due when its lake files are not those in the ledger. Each step replaces
+        some due partitions whole and then enters them. Unfinished writes are invisible, and a step
+        that was cut short is simply done again, so no restart loses or doubles a row. The lake has
+        the same partitions, so the rows need no shuffle. ``max_steps`` ends the sitting early; the
+        next call goes on from there.
         """
         self.create()
-        rows = source.read()
-        missing = self.rules.convert(source.files()).join(self.ledger.read(), "path", "left_anti")
-        due = missing.groupBy(self.partition_tag().alias("tag")).agg(F.sum("length").alias("bytes")).collect()
-
+        accepted, refused = self.split(source.read())
         report = LoadReport()
-        for partitions in islice(_steps(due, step_bytes), max_steps):
-            accepted, refused = (part.where(self.within(partitions)) for part in self.split(rows))
-            report += self._both(
-                lambda: self.rewrite_partitions(partitions, accepted),
-                lambda: self.refused.rewrite_partitions(partitions, refused),
+        for step in islice(_steps(self._due(source), step_bytes), max_steps):
+            in_step = self.within(step)
+            report += self._write_both(
+                partial(self.without_gathering().rewrite_partitions, step, accepted.where(in_step)),
+                partial(self.refused.rewrite_partitions, step, refused.where(in_step)),
             )
-            self.ledger.append(missing.where(self.within(partitions)).hint("rebalance"))
+            self.ledger.enter(step)
         return report
 
-    def add(self, lake_rows: DataFrame) -> LoadReport:
-        """Append a further delivery. Nothing is merged: a row that is delivered twice is stored twice."""
+    def add(self, source: Table) -> LoadReport:
+        """Append the lake table of a further delivery. Nothing is merged: a row delivered twice is stored twice."""
         self.create()
-        accepted, refused = self.split(lake_rows)
-        return self._both(lambda: self.append(accepted), lambda: self.refused.append(refused))
+        accepted, refused = self.split(source.read())
+        return self._write_both(
+            partial(self.without_gathering().append, accepted), partial(self.refused.append, refused)
+        )
 
     def split(self, lake_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows for this table and those to set aside, both in serving form."""
         return self.rules.accepted(lake_rows), self.rules.convert(self.rules.refused(lake_rows))
 
-    def _both(self, write_accepted, write_refused) -> LoadReport:
+    def _due(self, source: Table) -> list[Row]:
+        """The ``tag``, ``bytes`` and ``fingerprint`` of each partition that has to be loaded."""
+        partitions = (
+            self.rules.convert(source.files())
+            .groupBy(self.partition_tag().alias("tag"))
+            .agg(F.sum("length").alias("bytes"), F.bit_xor(F.xxhash64("path", "length")).alias("fingerprint"))
+        )
+        loaded = self.ledger.loaded()
+        return [partition for partition in partitions.collect() if loaded.get(partition.tag) != partition.fingerprint]
+
+    def _write_both(self, write_accepted: Callable[[], int], write_refused: Callable[[], int]) -> LoadReport:
         report = LoadReport(*run_together(self.spark, write_accepted, write_refused))
         log.info("Loaded %d rows into %s and refused %d", report.loaded, self.path, report.refused)
         return report
 
 
-def _steps(due: list[Row], step_bytes: int) -> Iterator[list[str]]:
-    """The due partitions, largest first, in lists that end once they reach ``step_bytes``."""
-    step, size = [], 0
+def _steps(due: Iterable[Row], step_bytes: int) -> Iterator[dict[str, int]]:
+    """The due partitions' fingerprints by tag, largest first, in steps that end once they reach ``step_bytes``."""
+    step, size = {}, 0
     for partition in sorted(due, key=lambda partition: (-partition.bytes, partition.tag)):
-        step.append(partition.tag)
+        step[partition.tag] = partition.fingerprint
         size += partition.bytes
         if size >= step_bytes:
             yield step
-            step, size = [], 0
+            step, size = {}, 0
     if step:
         yield step

@@ -1,6 +1,6 @@
 """Tables derived from the serving titles, which answer genre questions and searches without a full scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
@@ -71,7 +71,7 @@ def search_titles(titles: DataFrame, genre: str, min_rating: float, min_votes: i
     return matches.select("tconst", *_PARTITION_COLUMNS, "primary_title", "genres", *RATING_COLUMNS)
 
 
-def _reaches(genre: str, rating: str, min_rating: float, votes: str, min_votes: int):
+def _reaches(genre: str, rating: str, min_rating: float, votes: str, min_votes: int) -> Column:
     # Compared as a double, a stored 7.1 would fall short of the limit 7.1.
     rating_limit = F.lit(min_rating).cast("float")
     return F.array_contains("genres", genre) & (F.col(rating) >= rating_limit) & (F.col(votes) >= min_votes)

@@ -4,53 +4,17 @@ A job that stores tables does so in a new scratch folder and returns what it rea
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakemart.functions.measures import row_count, total
 from lakemart.plans import reports, serving
 from lakemart.plans.dump import Dump
-from lakemart.plans.lake import Lake
+from lakemart.plans.scratch import lake_with_episodes, lake_with_titles, new_lake, new_store, store_with_titles
 from lakemart.plans.serving import ServingStore
-from lakemart.runtime import run_together, scratch_folder
-from lakemart.schemas import DUMP_LINES
-from lakemart.sources.tables import read_input
+from lakemart.runtime import run_together
 
 # The series that reports follow season by season unless they are given another.
 FEATURED_SERIES = "tc0000007"
 
 
-def later_delivery(spark: SparkSession, data_dir: str) -> Dump:
-    """The export that came after the full dump, from the table of its lines."""
-    return Dump.from_lines(read_input(spark, data_dir, DUMP_LINES))
-
-
-def new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
-
-
-def new_store(spark: SparkSession) -> ServingStore:
-    return ServingStore(spark, scratch_folder(spark, "serving"))
-
-
-def lake_with_titles(spark: SparkSession, dump: Dump) -> Lake:
-    lake = new_lake(spark)
-    lake.titles.replace_partitions(dump.wide_titles)
-    return lake
-
-
-def lake_with_episodes(spark: SparkSession, dump: Dump) -> Lake:
-    lake = new_lake(spark)
-    lake.episodes.replace_partitions(dump.wide_episodes)
-    return lake
-
-
-def store_with_titles(spark: SparkSession, data_dir: str) -> ServingStore:
-    """A new serving store whose titles were loaded by way of a new lake."""
-    store = new_store(spark)
-    store.titles.load(lake_with_titles(spark, Dump.from_tables(spark, data_dir)).titles)
-    return store
-
-
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per title, with a genre list and a decade."""
     return Dump.from_tables(spark, data_dir).titles
@@ -79,7 +43,7 @@ def lake_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's titles after a later delivery has replaced the partitions it has rows for."""
     lake = lake_with_titles(spark, Dump.from_tables(spark, data_dir))
-    lake.titles.replace_partitions(later_delivery(spark, data_dir).wide_titles)
+    lake.titles.replace_partitions(Dump.from_line_table(spark, data_dir).wide_titles)
     return lake.titles.read()
 
 
@@ -93,7 +57,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving titles, loaded from the lake and read back."""
-    return store_with_titles(spark, data_dir).titles.read()
+    return store_with_titles(spark, Dump.from_tables(spark, data_dir)).titles.read()
 
 
 def serving_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,22 +72,12 @@ def resume_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, store = lake_with_episodes(spark, Dump.from_tables(spark, data_dir)), new_store(spark)
     store.episodes.load(lake.episodes, step_bytes=1, max_steps=1)
     ServingStore(spark, store.folder).episodes.load(lake.episodes)
-    return (
-        store.episodes.read()
-        .groupBy("decade")
-        .agg(
-            row_count().alias("row_count"),
-            F.count_distinct("episode_tconst").alias("episode_count"),
-            F.count_distinct("parent_tconst").alias("series_count"),
-            F.count("average_rating").alias("rated_count"),
-            total("num_votes").alias("total_votes"),
-        )
-    )
+    return reports.episodes_by_decade(store.episodes.read())
 
 
 def genre_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rollup of rated titles by genre and decade."""
-    store = store_with_titles(spark, data_dir)
+    store = store_with_titles(spark, Dump.from_tables(spark, data_dir))
     store.refresh_rollup()
     return store.rollup.read()
 
@@ -132,25 +86,26 @@ def append_serving_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup after a later delivery's titles have been appended to a loaded store."""
 
     def loaded_store() -> ServingStore:
-        store = store_with_titles(spark, data_dir)
+        store = store_with_titles(spark, Dump.from_tables(spark, data_dir))
         store.refresh_rollup()
         return store
 
-    store, lake = run_together(spark, loaded_store, lambda: lake_with_titles(spark, later_delivery(spark, data_dir)))
+    delivery = Dump.from_line_table(spark, data_dir)
+    store, lake = run_together(spark, loaded_store, lambda: lake_with_titles(spark, delivery))
     store.append_titles(lake)
     return store.rollup.read()
 
 
 def title_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of titles by genre."""
-    store = store_with_titles(spark, data_dir)
+    store = store_with_titles(spark, Dump.from_tables(spark, data_dir))
     store.refresh_title_genres()
     return store.title_genres.read()
 
 
 def partition_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summaries by which a search can skip partitions of the serving titles."""
-    store = store_with_titles(spark, data_dir)
+    store = store_with_titles(spark, Dump.from_tables(spark, data_dir))
     store.refresh_statistics()
     return store.statistics.read()
 
@@ -159,7 +114,7 @@ def title_search(
     spark: SparkSession, data_dir: str, genre: str = "Drama", min_rating: float = 7, min_votes: int = 100
 ) -> DataFrame:
     """The stored serving titles of one genre that reach a rating and a number of votes."""
-    return store_with_titles(spark, data_dir).search(genre, min_rating, min_votes)
+    return store_with_titles(spark, Dump.from_tables(spark, data_dir)).search(genre, min_rating, min_votes)
 
 
 def type_decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.buckets import range_label
-from lakemart.functions.measures import display_mean, row_count
+from lakemart.functions.measures import display_mean, row_count, total
 from lakemart.operators.ranking import top_per_group
 from lakemart.plans.serving_rules import UNKNOWN
 from lakemart.schemas import MOVIE_TYPE
@@ -79,6 +79,17 @@ def runtime_buckets(titles: DataFrame) -> DataFrame:
     return _rated_titles_by(labelled, "runtime_bucket").orderBy(F.desc("avg_rating"), "runtime_bucket")
 
 
+def episodes_by_decade(episodes: DataFrame) -> DataFrame:
+    """Rows, different episodes and series, rated rows and votes of each decade; a doubled load shows here."""
+    return episodes.groupBy("decade").agg(
+        row_count().alias("row_count"),
+        F.count_distinct("episode_tconst").alias("episode_count"),
+        F.count_distinct("parent_tconst").alias("series_count"),
+        F.count("average_rating").alias("rated_count"),
+        total("num_votes").alias("total_votes"),
+    )
+
+
 def _rated_titles_by(titles: DataFrame, *keys: str) -> DataFrame:
     groups = titles.where("has_rating = 1").groupBy(*keys)
     return groups.agg(display_mean("average_rating").alias("avg_rating"), row_count().alias("title_count"))

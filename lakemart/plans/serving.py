@@ -1,6 +1,7 @@
 """The serving store: typed, sorted tables and the rollup that reports and dashboards read."""
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class ServingStore:
 
     def append_titles(self, lake: Lake) -> LoadReport:
         """Add the titles of a further lake to the stored ones and rebuild the rollup over all of them."""
-        report = self.titles.add(lake.titles.read())
+        report = self.titles.add(lake.titles)
         stored, _ = run_together(self.spark, self.titles.read().count, self.refresh_rollup)
         log.info("%s now holds %d rows", self.titles.path, stored)
         return report
@@ -65,7 +66,13 @@ class ServingStore:
             titles = titles.where(self.titles.within(self.titles.partitions_of(promising)))
         return marts.search_titles(titles, genre, min_rating, min_votes)
 
-    def sql(self, statement: str, **parameters: object) -> DataFrame:
+    def declare(self, database: str) -> None:
+        """Make the three tables known to Spark's catalog, so that other applications can query them by name."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        for table in (self.titles, self.episodes, self.rollup):
+            table.declare(database)
+
+    def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run Spark SQL over ``titles``, ``episodes`` and ``genre_decade_stats``, binding ``:name`` markers."""
         for table in (self.titles, self.episodes, self.rollup):
             table.read().createOrReplaceTempView(table.layout.name)
@@ -88,20 +95,25 @@ class ServingStore:
         return reduce(DataFrame.union, [*loaded, measure(self.rollup, "total_votes")])
 
 
-def build_marts(spark: SparkSession, lake_dir: str, serving_dir: str, append: bool = False) -> dict[str, LoadReport]:
+def build_marts(
+    spark: SparkSession, lake_dir: str, serving_dir: str, append: bool = False, database: str | None = None
+) -> dict[str, LoadReport]:
     """Load both lake tables into ``serving_dir`` and rebuild the rollup; return what each table took.
 
     The store is brought level with the lake, so the job can be restarted or repeated at will.
     With ``append`` the lake is instead a further delivery, whose rows are added to the stored ones.
+    With ``database`` the tables are also declared in Spark's catalog.
     """
     lake, store = Lake(spark, lake_dir), ServingStore(spark, serving_dir).create()
 
     def load(target: ServingTable, source: Table) -> LoadReport:
-        return target.add(source.read()) if append else target.load(source)
+        return target.add(source) if append else target.load(source)
 
     (titles, rollup), episodes = run_together(
         spark,
         lambda: (load(store.titles, lake.titles), LoadReport(store.refresh_rollup())),
         lambda: load(store.episodes, lake.episodes),
     )
+    if database:
+        store.declare(database)
     return {"titles": titles, "episodes": episodes, GENRE_ROLLUP.name: rollup}

@@ -1,6 +1,6 @@
 """Checks across the clean tables: links that lead nowhere and holes in the episode numbering."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import names_where, row_count
@@ -47,12 +47,11 @@ def numbering_faults(episodes: DataFrame) -> DataFrame:
         1, lambda window: {"number_before": F.lag("episode_number", 1, 0).over(window)}
     )
 
-    def fault(kind: str, first: str, last: str, count: str):
+    def fault(kind: str, first: str, last: str, count: str) -> Column:
         values = {"first_number": first, "last_number": last, "episode_count": count}
         return F.struct(F.lit(kind).alias("kind"), *(F.expr(value).alias(name) for name, value in values.items()))
 
-    faults = F.array(
-        F.when(F.expr("episode_number - number_before > 1"), fault("gap", "number_before + 1", "episode_number - 1", "0L")),
-        F.when(F.expr("uses > 1"), fault("repeat", "episode_number", "episode_number", "uses")),
-    )
+    gap = fault("gap", "number_before + 1", "episode_number - 1", "0L")
+    repeat = fault("repeat", "episode_number", "episode_number", "uses")
+    faults = F.array(F.when(F.expr("episode_number - number_before > 1"), gap), F.when(F.expr("uses > 1"), repeat))
     return steps.rows().select(*season, F.inline(F.array_compact(faults)))

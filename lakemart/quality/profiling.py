@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import names_where, row_count, total
 from lakemart.functions.parsing import present
 from lakemart.operators.skew import group_sizes, spread_join
-from lakemart.plans.clean import REQUIRED_FIELDS, blank_to_null, number_parsers
+from lakemart.plans.clean import blank_to_null, number_parsers
 from lakemart.plans.dump import Dump
 from lakemart.schemas import DATASETS, Dataset
 
@@ -25,7 +25,7 @@ def over_all_tables(dump: Dump, check: Callable[[DataFrame, Dataset], DataFrame]
 
 def cleaning_row_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Account for every raw row: dropped as a repeat of its id, filtered out as incomplete, or kept."""
-    complete = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS[dataset.name])]))
+    complete = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in dataset.required)]))
     ids = (
         blank_to_null(raw, dataset)
         .groupBy("tconst")
@@ -73,7 +73,7 @@ def rejected_numbers(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The ids with several rows: how many, how many different ones, and the columns in which they disagree."""
     rows = blank_to_null(raw, dataset).withColumn("id", F.coalesce("tconst", F.lit("")))
-    # Most ids are unique. Finding the others on the id alone leaves few rows to compare column by column.
+    # Exact copies are merged first. Most ids are unique, which leaves few rows to compare column by column.
     repeated_ids = group_sizes(rows, ["id"]).where("_size > 1").select("id")
     variants = rows.groupBy("id", *dataset.columns).agg(row_count().alias("copies"))
     variants = spread_join(variants, repeated_ids, "id", dataset.columns, "inner", keys_from=rows)

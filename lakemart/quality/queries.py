@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.plans.dump import Dump
-from lakemart.plans.queries import lake_with_titles, later_delivery, new_store
+from lakemart.plans.enrich import enrich_episodes
+from lakemart.plans.scratch import lake_with_titles, new_store
 from lakemart.quality import integrity, profiling, stores
 from lakemart.quality.quarantine import Quarantine
 from lakemart.runtime import scratch_folder
@@ -41,7 +42,7 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links among titles, ratings and episodes that lead nowhere or to the wrong kind of title."""
     dump = Dump.from_tables(spark, data_dir)
-    return integrity.broken_links(dump.titles, dump.ratings, dump.episodes)
+    return integrity.broken_links(dump.title_types, dump.ratings, dump.episodes)
 
 
 def episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake values that do not fit the serving tables' non-null and unsigned columns."""
     dump = Dump.from_tables(spark, data_dir)
-    return stores.serving_violations(dump.wide_titles, dump.wide_episodes)
+    return stores.serving_violations(dump.wide_titles, enrich_episodes(dump.episodes, dump.titles, dump.ratings))
 
 
 def lake_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +65,5 @@ def lake_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwrite_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that writing the later delivery over the lake would add, change, lose or leave doubled."""
-    stored, delivered = Dump.from_tables(spark, data_dir), later_delivery(spark, data_dir)
+    stored, delivered = Dump.from_tables(spark, data_dir), Dump.from_line_table(spark, data_dir)
     return stores.overwrite_impact(stored.wide_titles, delivered.wide_titles)

@@ -1,11 +1,14 @@
 -- uses: raw_cells, clean_titles, clean_ratings, clean_episodes
-SELECT table_name, raw_rows, raw_rows - ids AS repeat_rows, ids - kept_rows AS filtered_rows, kept_rows
+SELECT
+    table_name,
+    count(id) AS raw_rows,
+    count(id) - count(DISTINCT id) AS repeat_rows,
+    count(DISTINCT id) - kept_rows AS filtered_rows,
+    kept_rows
 FROM (
-    SELECT table_name, count(*) AS raw_rows, count(DISTINCT coalesce(cell, '')) AS ids
-    FROM raw_cells WHERE column_name = 'tconst' GROUP BY table_name
-)
-JOIN (
     SELECT 'title_basics' AS table_name, count(*) AS kept_rows FROM clean_titles
     UNION ALL SELECT 'title_ratings', count(*) FROM clean_ratings
     UNION ALL SELECT 'title_episodes', count(*) FROM clean_episodes
-) USING (table_name)
+)
+LEFT JOIN (SELECT table_name, coalesce(cell, '') AS id FROM raw_cells WHERE column_name = 'tconst') USING (table_name)
+GROUP BY table_name, kept_rows

@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Small shuffles still feed several tasks, which share the cost of opening a file per partition.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -43,19 +46,19 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and not (current and Folder(spark, named).holds(current)):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="lakemart-"))
+        context.setCheckpointDir(_new_folder(spark, f"file://{tempfile.gettempdir()}", "lakemart"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}").create()
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return folder.path
+    return _new_folder(spark, shared_folder(spark), label)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -76,3 +79,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = Folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}").create()
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder.path

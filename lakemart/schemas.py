@@ -25,13 +25,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class Dataset:
-    """One of the three tab-separated exports that make up a dump."""
+    """One of a dump's three tab-separated exports. A row is of no use without its ``required`` fields."""
 
     name: str
     file_name: str
     layout: Layout
-    whole_numbers: tuple[str, ...]
-    decimal_numbers: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -50,20 +49,18 @@ BASICS = Dataset(
         "title_basics",
         _text("tconst titletype primarytitle originaltitle isadult startyear endyear runtimeminutes genres"),
     ),
-    whole_numbers=("startyear", "endyear", "runtimeminutes"),
+    required=("tconst", "primarytitle"),
 )
 RATINGS = Dataset(
     "ratings",
     "title.ratings.tsv.gz",
     Layout("title_ratings", _text("tconst averagerating numvotes")),
-    whole_numbers=("numvotes",),
-    decimal_numbers=("averagerating",),
 )
 EPISODES = Dataset(
     "episodes",
     "title.episode.tsv.gz",
     Layout("title_episodes", _text("tconst parenttconst seasonnumber episodenumber")),
-    whole_numbers=("seasonnumber", "episodenumber"),
+    required=("parenttconst",),
 )
 DATASETS = (BASICS, RATINGS, EPISODES)
 
@@ -89,6 +86,7 @@ def _feed(name: str, dataset: Dataset, **flags: str) -> Layout:
 TITLE_UPDATES = _feed("title_updates", BASICS, deleted="boolean")
 EPISODE_UPDATES = _feed("episode_updates", EPISODES, deleted="boolean")
 RATING_UPDATES = _feed("rating_updates", RATINGS)
+FEEDS = (TITLE_UPDATES, EPISODE_UPDATES, RATING_UPDATES)
 
 TITLE_COLUMNS = {
     "tconst": "string",
@@ -121,13 +119,15 @@ LAKE_EPISODES = Layout(
         **RATING_COLUMNS,
     },
     partition_by=("decade",),
-    sort_by=("episode_tconst",),
+    sort_by=("parent_tconst", "season_number", "episode_number"),
 )
 
+# Which change a title's rating comes from. Files that lack these columns read as null: the dump's rating.
+RATING_ORIGIN = {"rated_at": "timestamp", "rating_update_id": "bigint"}
+MERGED_TITLES = replace(LAKE_TITLES, columns={**LAKE_TITLES.columns, **RATING_ORIGIN})
+
 SERVING_TITLES = replace(LAKE_TITLES, columns={**LAKE_TITLES.columns, "is_adult": "int", "has_rating": "int"})
-SERVING_EPISODES = replace(
-    LAKE_EPISODES, sort_by=("parent_tconst", "season_number", "episode_number", "episode_tconst")
-)
+SERVING_EPISODES = LAKE_EPISODES
 GENRE_ROLLUP = Layout(
     "genre_decade_stats",
     {"genre": "string", "decade": "int", "title_count": "bigint", "avg_rating": "float", "total_votes": "bigint"},

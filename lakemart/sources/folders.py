@@ -13,6 +13,13 @@ class Folder:
         self.hadoop_path = self._new_path(self.path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    def holds(self, path: str) -> bool:
+        """Whether ``path`` lies somewhere below this folder."""
+        return Folder(self._spark, path).absolute_path().startswith(self.absolute_path().rstrip("/") + "/")
+
     def create(self) -> "Folder":
         self.file_system.mkdirs(self.hadoop_path)
         return self

@@ -64,26 +64,25 @@ class KeyedState:
     def start_with(self, rows: DataFrame) -> DataFrame:
         return self._snapshots.write(START, rows)
 
-    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as the batches before this one left them, of all keys or of those in ``keys``."""
+    def versions(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows written before this batch and since the last snapshot, of all keys or of the distinct ``keys``."""
         snapshot = self._snapshots.last_complete(before=batch_id)
         versions = self._changes.read(range(0 if snapshot is None else snapshot + 1, batch_id))
         if snapshot is not None:
             versions = versions.union(self._snapshots.read([snapshot]))
-        if keys is not None:
-            versions = versions.join(keys.select(self.key), self.key, "left_semi")
-        return keep_greatest(versions, [self.key], prefer=["batch_id"]).drop("batch_id")
+        return versions if keys is None else versions.join(keys.select(self.key), self.key, "left_semi")
+
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """The newest of each key's :meth:`versions`: its row as the batches before this one left it."""
+        return keep_greatest(self.versions(batch_id, keys), [self.key], prefer=["batch_id"]).drop("batch_id")
 
     def update(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Record a batch's new rows, at most one per key, and return them as stored."""
         stored = self._changes.write(batch_id, rows)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshots.write(batch_id, keep_greatest(self._with(batch_id, stored), [self.key], ["_new"]))
+        if (batch_id + 1) % self.snapshot_every == 0 and self._snapshots.last_complete() != batch_id:
+            self._snapshots.write(batch_id, self.before(batch_id + 1))
         return stored
 
-    def _with(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        return self.before(batch_id).withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-
 
 class ChangeLog:
     """Changes filed by the UTC week of their ``changed_at``, so that a batch opens only the weeks it concerns."""
@@ -91,7 +90,8 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         filed = {**layout.columns, "week": "date", "batch_id": "bigint"}
-        self._table = Table(spark, root, replace(layout, columns=filed, partition_by=("week", "batch_id")))
+        by_week = replace(layout, columns=filed, partition_by=("week", "batch_id"), gather=False)
+        self._table = Table(spark, root, by_week)
 
     def weeks(self) -> set[date]:
         """The Mondays of the weeks that have changes."""
@@ -111,8 +111,9 @@ class ChangeLog:
 
         A repeated delivery has the time of the first, so that is all of the log there is to search.
         """
+        changes = changes.distinct()
         repeats = self.before(batch_id, weeks).join(changes, "update_id", "left_semi")
-        self.append(batch_id, changes.distinct().join(repeats, "update_id", "left_anti"))
+        self.append(batch_id, changes.join(repeats, "update_id", "left_anti"))
         return self._read(weeks).where(f"batch_id = {batch_id}").drop("week", "batch_id")
 
     def _read(self, weeks: set[date]) -> DataFrame:
@@ -120,11 +121,15 @@ class ChangeLog:
         return _read_folders(self.spark, self._table.path, names, self._table.layout.columns)
 
 
-def weeks_around(rows: DataFrame, instant: str, back: timedelta = timedelta(), ahead: timedelta = timedelta()) -> set[date]:
+def weeks_around(
+    rows: DataFrame, instant: str, back: timedelta = timedelta(), ahead: timedelta = timedelta()
+) -> set[date]:
     """The UTC weeks from ``back`` before to ``ahead`` after any row's instant; the calendar bounds their number."""
     spans = rows.select(utc_week(shifted(instant, -back)), utc_week(shifted(instant, ahead))).toDF("first", "last")
     return {
-        first + timedelta(days=days) for first, last in spans.distinct().collect() for days in range(0, (last - first).days + 1, 7)
+        first + timedelta(days=days)
+        for first, last in spans.distinct().collect()
+        for days in range(0, (last - first).days + 1, 7)
     }
 
 

@@ -1,14 +1,14 @@
 """Parquet tables with a declared layout."""
 
 import logging
+import posixpath
 from collections.abc import Collection
-from urllib.parse import unquote
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.runtime import task_count
 from lakemart.schemas import Layout
 from lakemart.sources.folders import Folder
 
@@ -44,6 +44,20 @@ class Table:
         Folder(self.spark, self.path).create()
         return self
 
+    def declare(self, database: str) -> None:
+        """Enter the table and the partitions it has now in Spark's catalog. Dropping the entry keeps the files."""
+        name, partition_by = f"`{database}`.{self.layout.name}", self.layout.partition_by
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.layout.ddl}) USING parquet {partitioning} LOCATION :path",
+            {"path": Folder(self.spark, self.path).absolute_path()},
+        )
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {name}")
+
+    def without_gathering(self) -> "Table":
+        """The same table, written with no shuffle: for rows that already come partition by partition."""
+        return Table(self.spark, self.root, replace(self.layout, gather=False))
+
     def read(self) -> DataFrame:
         """The rows of the files that are in the table now."""
         return self.spark.read.schema(self.layout.ddl).parquet(self.path).selectExpr(*self.layout.columns)
@@ -54,8 +68,10 @@ class Table:
         schema = ", ".join(["path string, modificationTime timestamp, length bigint, content binary", *partition])
         files = self.spark.read.format("binaryFile").schema(schema).load(self.path).drop("modificationTime", "content")
         # With no folder to show them, the reader would take the partition columns for data and fail.
-        has_folders = any("=" in name for name in Folder(self.spark, self.path).names())
-        return files if has_folders or not partition else files.limit(0)
+        return files if self.has_partitions() or not partition else files.limit(0)
+
+    def has_partitions(self) -> bool:
+        return any("=" in name for name in Folder(self.spark, self.path).names())
 
     def partition_tag(self) -> Column:
         return F.to_json(F.struct(*self.layout.partition_by))
@@ -86,6 +102,8 @@ class Table:
 
         ``rows`` may be computed from the table itself: Spark swaps the files after the last task.
         """
+        if not self.has_partitions():
+            return self.replace_partitions(rows)
         filled = F.transform(F.collect_set(F.struct(*self.layout.partition_by)), lambda values: F.to_json(values))
         written = self._write(rows, "overwrite", "dynamic", filled.alias("filled"))
         if unfilled := set(partitions) - set(written["filled"]):
@@ -104,15 +122,11 @@ class Table:
         return written
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, but share out a partition that holds much of the table."""
         partition_by, sort_by = self.layout.partition_by, self.layout.sort_by
         if not partition_by:
             return rows.orderBy(*sort_by) if sort_by else rows
-        if self.layout.gather and sort_by:
-            # Ranges give each file its own span of keys, so a lookup reads one file per partition.
-            # The hash scatters the many small partitions among the large ones.
-            rows = rows.repartitionByRange(task_count(self.spark), F.xxhash64(*partition_by), *sort_by)
-        elif self.layout.gather:
+        if self.layout.gather:
+            # Unlike repartition, this lets Spark cut a partition that holds much of the table into many tasks.
             rows = rows.hint("rebalance", *partition_by)
         return rows.sortWithinPartitions(*partition_by, *sort_by)
 
@@ -122,5 +136,4 @@ class Table:
         nothing = self.read().drop(*partition_by).limit(0)
         stored = self.files().where(self.within(partitions)).groupBy(*partition_by).agg(F.min("path").alias("path"))
         for partition in stored.collect():
-            levels = unquote(partition.path).split("/")[-len(partition_by) - 1 : -1]
-            nothing.write.parquet("/".join([self.path, *levels]), mode="overwrite", compression="snappy")
+            nothing.write.parquet(posixpath.dirname(partition.path), mode="overwrite", compression="snappy")

@@ -1,6 +1,6 @@
 """Alerts from the rating feed: bursts of activity and sudden swings. Late changes correct both."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,8 +151,8 @@ class RatingSwings(FeedJob):
     def _steps(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """The unseen readings and those right after them, each with the reading before it."""
         titles = readings.select("tconst").distinct()
-        own_weeks = weeks_around(readings, "reading.changed_at")
-        logged = self._log.before(batch_id, {week for week in self._log.weeks() if own_weeks and week >= min(own_weeks)})
+        first_week = min(weeks_around(readings, "reading.changed_at"), default=date.max)
+        logged = self._log.before(batch_id, {week for week in self._log.weeks() if week >= first_week})
         recent = spread_join(logged, titles, "tconst", ["reading"], "left_semi")
         known = recent.selectExpr("tconst", "explode(array(reading, previous)) AS reading").dropna()
         known = known.union(self._newest.before(batch_id, titles))

@@ -33,10 +33,18 @@ class ExportIngest:
 
         return [start_one(dataset) for dataset in DATASETS]
 
-    def catch_up(self, landing_dir: str) -> None:
-        """Store all files that have landed since the last run, then stop."""
-        for query in self.start(landing_dir):
-            query.awaitTermination()
+    def run(self, landing_dir: str, every: str | None = None) -> None:
+        """Store the files that have landed since the last run, and go on doing so if ``every`` is given.
+
+        If one dataset's query fails, the others are stopped and its error is raised.
+        """
+        queries = self.start(landing_dir, every)
+        try:
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                pass
+        finally:
+            for query in queries:
+                query.stop()
 
     def raw(self, dataset: Dataset) -> DataFrame:
         return self.spark.read.schema(f"{dataset.layout.ddl}, file_name string").parquet(self._path(dataset))

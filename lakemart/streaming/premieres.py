@@ -32,7 +32,7 @@ _RATING_LOG = Layout(
 
 
 class FirstRatings(FeedJob):
-    """Keeps each episode that is not among ``known_episodes``, with its first rating within ``wait`` of its announcement.
+    """Keeps each episode outside ``known_episodes`` with its first rating within ``wait`` of its announcement.
 
     A rating may arrive before its episode, and a late announcement may move the waiting time. So
     ratings are logged, and an episode is matched anew whenever a batch can have changed its match.
@@ -64,7 +64,7 @@ class FirstRatings(FeedJob):
         episodes, _ = run_together(
             self.spark,
             lambda: settle(self._to_match(batch)),
-            lambda: self._log.append(batch_id, batch.dropna(subset="average_rating")),
+            lambda: self._log.append(batch_id, batch.dropna(subset="average_rating").distinct()),
         )
         ratings = self._log.before(batch_id + 1, weeks_around(episodes, "announced_at", ahead=self.wait))
         in_time = spread_join(ratings, episodes.select(_ID, "announced_at"), _ID, ["update_id"], "inner").where(

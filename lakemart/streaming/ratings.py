@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, latest, rating_changes
 from lakemart.functions.dates import utc_day
-from lakemart.functions.measures import row_count
+from lakemart.functions.measures import rating_sums, row_count
 from lakemart.plans.serving_rules import UNKNOWN_TYPE
 from lakemart.schemas import RATING_COLUMNS, Layout
 from lakemart.sources.state import ChangeLog, weeks_around
@@ -65,11 +65,7 @@ class DailyActivity(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weeks, day = weeks_around(batch, "changed_at"), utc_day("changed_at").alias("change_date")
         unseen = self._log.append_unseen(batch_id, rating_changes(batch), weeks)
-        title_days = unseen.groupBy("tconst", day).agg(
-            row_count().alias("change_count"),
-            F.count("average_rating").alias("rated_count"),
-            F.sum("average_rating").alias("rating_sum"),
-        )
+        title_days = unseen.groupBy("tconst", day).agg(row_count().alias("change_count"), *rating_sums())
         already_counted = self._log.before(batch_id, weeks).select("tconst", day, F.lit(0).alias("title_count"))
         typed = (
             title_days.join(already_counted.distinct(), ["tconst", "change_date"], "left")
@@ -81,6 +77,5 @@ class DailyActivity(FeedJob):
         fold_into(self.table, keys, batch_id, increments.withColumn("month", F.trunc("change_date", "month")), **sums)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            "change_date", "title_type", "change_count", "title_count", "try_divide(rating_sum, rated_count) AS avg_rating"
-        )
+        avg_rating = F.try_divide("rating_sum", "rated_count").alias("avg_rating")
+        return self.table.read().select("change_date", "title_type", "change_count", "title_count", avg_rating)

@@ -1,26 +1,3 @@
-import os
-from pathlib import Path
+from tests.fixtures import data_dir, empty_dir, odd_dir, sample_dir, spark, strained
 
-import pytest
-
-from lakemart.runtime import build_session
-
-TEST_SETTINGS = {
-    "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-}
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session("lakemart-tests", TEST_SETTINGS)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """The folder of a sample catalog of about ten thousand titles."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+__all__ = ["data_dir", "empty_dir", "odd_dir", "sample_dir", "spark", "strained"]

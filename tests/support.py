@@ -1,20 +1,27 @@
 """Helpers for building small inputs and comparing results."""
 
+import gzip
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakemart.schemas import DATASETS, DUMP_LINES, EPISODE_UPDATES, RATING_UPDATES, TITLE_UPDATES, Layout
+from lakemart.registry import Query
+from lakemart.schemas import DATASETS, DUMP_LINES, FEEDS, Layout
+from lakemart.statements import statement
 
-INPUTS = (*(dataset.layout for dataset in DATASETS), DUMP_LINES, TITLE_UPDATES, EPISODE_UPDATES, RATING_UPDATES)
+INPUTS = (*(dataset.layout for dataset in DATASETS), DUMP_LINES, *FEEDS)
 
 
 def at(minutes: float = 0, days: float = 0) -> datetime:
@@ -36,6 +43,15 @@ def write_parquet(path: Path, layout: Layout, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(layout.ddl, rows), path)
 
 
+def write_export(path: Path, lines: Iterable[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def sql_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with the input tables as views."""
     database = duckdb.connect()
@@ -44,6 +60,32 @@ def sql_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def stated(name: str, data_dir: str | Path) -> pa.Table:
+    """What the SQL statement of that name gives over a folder of inputs."""
+    return sql_database(data_dir).sql(statement(name)).to_arrow_table()
+
+
+def run_selected(
+    request: pytest.FixtureRequest, queries: Mapping[str, Query], spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """Run the queries that the selected tests of a module ``name``, several at once; each gives an Arrow table."""
+    tests = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    names = dict.fromkeys(test.callspec.params.get("name") for test in tests)
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names if name in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as plain tuples, in their order, with timestamps as UTC instants."""
     if isinstance(rows, DataFrame):
