@@ -50,7 +50,7 @@ def series_rating_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes rated far above or below the rest of their series."""
     dump = Dump.from_tables(spark, data_dir)
-    return episodes.episode_outliers(with_own_name(dump.episode_ratings, dump.title_names))
+    return episodes.episode_outliers(with_own_name(dump.episode_ratings, dump.titles_with("primary_title")))
 
 
 def weighted_genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +102,4 @@ def approx_active_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_common_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most reused names, which make grouping or matching by name unsafe."""
-    return sketches.common_names(Dump.from_tables(spark, data_dir).title_names)
+    return sketches.common_names(Dump.from_tables(spark, data_dir).titles_with("primary_title"))

@@ -40,28 +40,15 @@ def feed_lateness(feeds: Mapping[str, DataFrame], late_after: timedelta = LATE_A
 
     A change is *overtaken* if a later change to the same id arrived before it.
     """
-    deliveries = reduce(
-        DataFrame.union,
-        (
-            feed.select(F.lit(name).alias("feed"), present("tconst").alias("tconst"), *CHANGE_ORDER, "received_at")
-            for name, feed in feeds.items()
-        ),
-    )
-    changes = deliveries.groupBy(*deliveries.columns).agg(row_count().alias("deliveries"))
-
     # Newest first, so that the earliest arrival so far is that of a later change. Changes of one
     # moment go last arrival first, which keeps them from overtaking each other.
-    backwards = changes.selectExpr(
-        "feed",
-        "coalesce(tconst, '') AS id",
-        "-unix_micros(changed_at) AS age",
-        "unix_micros(changed_at) - unix_micros(received_at) AS promptness",
-        "update_id",
-        "deliveries",
-    )
+    keys, order = ["feed", "id"], ["age", "promptness", "update_id"]
+    deliveries = reduce(DataFrame.union, map(_deliveries, feeds, feeds.values()))
+    changes = deliveries.groupBy(*keys, *order).agg(row_count().alias("deliveries"))
+
     delay = -F.col("promptness")
     arrival = delay - F.col("age")
-    ordered = OrderedGroups.of(backwards, ["feed", "id"], ["age", "promptness", "update_id"])
+    ordered = OrderedGroups.of(changes, keys, order, keys_from=deliveries)
     compared = ordered.with_running("first_arrival", F.min, arrival).rows()
     return compared.groupBy("feed", utc_day(F.timestamp_micros(-F.col("age"))).alias("change_date")).agg(
         F.sum("deliveries").alias("delivered_rows"),
@@ -70,3 +57,14 @@ def feed_lateness(feeds: Mapping[str, DataFrame], late_after: timedelta = LATE_A
         F.count_if((F.col("id") != "") & (F.col("first_arrival") < arrival)).alias("overtaken_count"),
         (F.max(delay) / 1e6).alias("max_delay_seconds"),
     )
+
+
+def _deliveries(name: str, feed: DataFrame) -> DataFrame:
+    """A feed's rows with their time of change and their delay, both negated. A missing id becomes the empty text."""
+    return feed.select(
+        F.lit(name).alias("feed"),
+        F.coalesce(present("tconst"), F.lit("")).alias("id"),
+        F.expr("-unix_micros(changed_at) AS age"),
+        F.expr("unix_micros(changed_at) - unix_micros(received_at) AS promptness"),
+        "update_id",
+    )

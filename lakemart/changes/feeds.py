@@ -48,11 +48,5 @@ def latest(changes: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     return keep_greatest(changes, keys, prefer=CHANGE_ORDER, **measures)
 
 
-def apply_changes(table: DataFrame, deciding: DataFrame, key: str) -> DataFrame:
-    """A clean table after the ``deciding`` changes, one per key, have replaced, added or removed its rows."""
-    arriving = deciding.where("NOT removed") if "removed" in deciding.columns else deciding
-    return table.join(deciding, key, "left_anti").unionByName(arriving.select(*table.columns))
-
-
 def _with_id(feed: DataFrame, dataset: Dataset) -> DataFrame:
     return blank_to_null(feed, dataset).where("tconst IS NOT NULL")

@@ -88,7 +88,8 @@ def with_title_version(ratings: DataFrame, titles: DataFrame, title_edits: DataF
     timeline = versions.select("tconst", *CHANGE_ORDER, F.lit(False).alias("is_rating"), version).unionByName(
         rated.withColumn("is_rating", F.lit(True)), allowMissingColumns=True
     )
-    ordered = OrderedGroups.of(timeline, ["tconst"], ["changed_at", "is_rating", "update_id"])
+    ids = ratings.select("tconst").union(title_edits.select("tconst"))
+    ordered = OrderedGroups.of(timeline, ["tconst"], ["changed_at", "is_rating", "update_id"], keys_from=ids)
     labelled = ordered.with_running("current", F.max, "version").rows().where("is_rating")
     return labelled.select("update_id", "tconst", "changed_at", "average_rating", "current.state.*")
 

@@ -33,7 +33,7 @@ def upsert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = Dump.from_tables(spark, data_dir)
     lake = lake_with_episodes(spark, dump)
     feeds = [read_input(spark, data_dir, feed) for feed in FEEDS]
-    upserts.upsert_episodes(lake, dump.dated_names, dump.ratings, *feeds)
+    upserts.upsert_episodes(lake, dump.titles_with("primary_title", "start_year", "decade"), dump.ratings, *feeds)
     return lake.episodes.read()
 
 
@@ -72,8 +72,8 @@ def ratings_with_title_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten titles that gained most votes."""
-    dump = Dump.from_tables(spark, data_dir)
-    return activity.weekly_vote_gainers(read_rating_changes(spark, data_dir), dump.ratings, dump.title_names)
+    dump, changes = Dump.from_tables(spark, data_dir), read_rating_changes(spark, data_dir)
+    return activity.weekly_vote_gainers(changes, dump.ratings, dump.titles_with("primary_title"))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +83,12 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_vote_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles and periods whose rating was moved by a surge of one-sided votes."""
-    dump = Dump.from_tables(spark, data_dir)
-    return campaigns.vote_campaigns(read_rating_changes(spark, data_dir), dump.ratings, dump.title_names)
+    dump, changes = Dump.from_tables(spark, data_dir), read_rating_changes(spark, data_dir)
+    return campaigns.vote_campaigns(changes, dump.ratings, dump.titles_with("primary_title"))
 
 
 def campaign_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of each title that had a vote campaign, with and without the campaigns' votes."""
     dump, changes = Dump.from_tables(spark, data_dir), read_rating_changes(spark, data_dir)
-    return campaigns.without_campaigns(campaigns.vote_campaigns(changes, dump.ratings, dump.title_names), changes)
+    found = campaigns.vote_campaigns(changes, dump.ratings, dump.titles_with("primary_title"))
+    return campaigns.without_campaigns(found, changes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakemart.changes.feeds import CHANGE_ORDER, rating_changes, title_changes
 from lakemart.functions.dates import in_utc_month, utc_month
 from lakemart.functions.measures import total
+from lakemart.operators.joins import JoinSide
 from lakemart.plans.serving_rules import TITLE_RULES, UNKNOWN
 from lakemart.schemas import GENRE_ROLLUP, RATING_COLUMNS, Layout
 from lakemart.sources.state import START, BatchFolders, KeyedState
@@ -66,7 +67,7 @@ class IncrementalRollup:
         news = rating_changes(rating_feed).select("tconst", F.lit(None).cast(_PLACE).alias("place"), _rating())
         if title_feed is not None:
             news = news.unionByName(title_changes(title_feed).select("tconst", _place()), allowMissingColumns=True)
-        stored = self._facts.versions(batch_id, news.select("tconst").distinct())
+        stored = self._facts.versions(batch_id, JoinSide(news.select("tconst").distinct()))
         known = stored.selectExpr(*news.columns, "place AS old_place", "rating AS old_rating")
         titles = known.unionByName(news, allowMissingColumns=True).groupBy("tconst")
         facts = self._facts.update(batch_id, titles.agg(*(F.max(name).alias(name) for name in known.columns[1:])))

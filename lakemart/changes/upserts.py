@@ -6,16 +6,17 @@ the changes behind them, so their merges need every change of an id that they ar
 ``lakemart.streaming`` has the jobs that take a feed in any pieces.
 """
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.changes.feeds import apply_changes, episode_changes, latest, rating_changes, title_changes
+from lakemart.changes.feeds import episode_changes, latest, rating_changes, title_changes
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import merge
 from lakemart.operators.skew import spread_join
 from lakemart.plans.dump import Dump
-from lakemart.plans.enrich import enrich_episodes, in_role
+from lakemart.plans.enrich import OWN_NAME, OWN_RATING, SERIES, enrich_episodes
 from lakemart.plans.lake import Lake
 from lakemart.runtime import run_together, settle
 from lakemart.schemas import FEEDS, RATING_COLUMNS, RATING_ORIGIN, TITLE_COLUMNS
@@ -39,11 +40,12 @@ def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
     table = lake.merged_titles
     rating = F.struct(*RATING_ORIGIN, *RATING_COLUMNS)
     no_origin = {name: F.lit(None).cast(kind) for name, kind in RATING_ORIGIN.items()}
-    dumped = ratings.withColumns(no_origin).select("tconst", rating.alias("dumped"))
-    merged = table.read().where("rated_at IS NOT NULL").select("tconst", rating.alias("merged"))
+    deciding = JoinSide(latest(title_changes(title_feed), "tconst"))
+    dumped = deciding.narrow(ratings, "tconst").withColumns(no_origin).select("tconst", rating.alias("dumped"))
+    rerated = table.read().where("rated_at IS NOT NULL")
+    merged = deciding.narrow(rerated, "tconst").select("tconst", rating.alias("merged"))
 
-    deciding = latest(title_changes(title_feed), "tconst")
-    rated = deciding.join(dumped, "tconst", "left").join(merged, "tconst", "left")
+    rated = deciding.rows.join(dumped, "tconst", "left").join(merged, "tconst", "left")
     changed = settle(_with_newer_rating(rated, "dumped", "merged", "removed"))
     return merge(table, "tconst", changed.select("tconst"), changed.where("NOT removed"))
 
@@ -52,14 +54,14 @@ def upsert_ratings(lake: Lake, rating_feed: DataFrame) -> int:
     """Give the stored titles their newest rating and votes, nulls included. An older change overrides nothing."""
     table = lake.merged_titles
     change = F.struct(F.expr("changed_at AS rated_at"), F.expr("update_id AS rating_update_id"), *RATING_COLUMNS)
-    deciding = settle(latest(rating_changes(rating_feed), "tconst").select("tconst", change.alias("incoming")))
+    deciding = JoinSide(latest(rating_changes(rating_feed), "tconst").select("tconst", change.alias("incoming")))
     stored = table.read().withColumn("stored", F.struct(*RATING_ORIGIN, *RATING_COLUMNS))
 
     # No row enters, leaves or moves, so one join over the touched partitions is the whole merge.
-    touched = table.partitions_of(stored.join(deciding, "tconst").where("incoming > stored"))
+    touched = table.partitions_of(deciding.join_to(stored, "tconst", "inner").where("incoming > stored"))
     if not touched:
         return 0
-    rated = stored.where(table.within(touched)).join(deciding, "tconst", "left")
+    rated = deciding.join_to(stored.where(table.within(touched)), "tconst", "left")
     return table.replace_partitions(_with_newer_rating(rated, "stored", "incoming"))
 
 
@@ -73,33 +75,52 @@ def upsert_episodes(
 ) -> int:
     """Bring the wide episodes up to date; ``titles`` and ``ratings`` are the clean tables they were made from.
 
-    An episode is joined anew if its link, its own title or rating, or its series has changed.
+    Only an episode with a new or changed link is joined with those again. All others keep their
+    stored values, except where their own title or rating or their series has changed.
     """
-    title_news, link_news, rating_news = run_together(
+    title_news, link_news = run_together(
         lake.spark,
         lambda: settle(latest(title_changes(title_feed), "tconst")),
         lambda: settle(latest(episode_changes(episode_feed), "episode_tconst")),
-        lambda: settle(latest(rating_changes(rating_feed), "tconst")),
     )
-    links = lake.episodes.read().select("episode_tconst", "parent_tconst", "season_number", "episode_number")
-    changed_series = in_role(title_news, "parent_tconst", series_changed="true")
-    changed_ids = title_news.select("tconst").union(rating_news.select("tconst")).distinct()
-    outdated = (
-        spread_join(links, changed_series, "parent_tconst", spread_by=["episode_tconst"])
-        .join(in_role(changed_ids, "episode_tconst", self_changed="true"), "episode_tconst", "left")
-        .where("series_changed OR self_changed")
-        .select(*links.columns)
+    rating_news = latest(rating_changes(rating_feed), "tconst")
+    stored, new_links = lake.episodes.read(), link_news.where("NOT removed")
+
+    linked = JoinSide(new_links.select(F.explode(F.array("episode_tconst", "parent_tconst")).alias("tconst")))
+    relinked = enrich_episodes(new_links, linked.narrow(titles, "tconst"), linked.narrow(ratings, "tconst"))
+    episodes = (
+        relinked.withColumn("changed", F.lit(True))
+        .unionByName(stored.withColumn("changed", F.lit(False)))
+        .join(link_news.selectExpr("episode_tconst", "true AS replaced"), "episode_tconst", "left")
+        .where("changed OR replaced IS NULL")
     )
-    inputs = (
-        apply_changes(outdated, link_news, "episode_tconst"),
-        apply_changes(titles.select("tconst", "primary_title", "start_year", "decade"), title_news, "tconst"),
-        apply_changes(ratings, rating_news, "tconst"),
-    )
-    new_rows = settle(enrich_episodes(*run_together(lake.spark, *(partial(settle, rows) for rows in inputs))))
+    for news, columns in ((title_news, OWN_NAME), (rating_news, OWN_RATING)):
+        episodes = _take_news(episodes.join(_as_news(news, "episode_tconst", columns), "episode_tconst", "left"))
+    series_news = _as_news(title_news, "parent_tconst", SERIES)
+    parents = stored.select("parent_tconst").union(new_links.select("parent_tconst"))
+    episodes = _take_news(spread_join(episodes, series_news, "parent_tconst", ["episode_tconst"], keys_from=parents))
+
+    new_rows = settle(episodes.where("changed"))
     changed = new_rows.select("episode_tconst").union(link_news.where("removed").select("episode_tconst"))
     return merge(lake.episodes, "episode_tconst", changed, new_rows)
 
 
+def _as_news(deciding: DataFrame, id_name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Each changed id with the struct ``news`` of the values that episodes take from it; all null if it was removed."""
+    exists = ~F.col("removed") if "removed" in deciding.columns else F.lit(True)
+    news = F.struct(*(F.when(exists, F.col(source)).alias(name) for name, source in columns.items()))
+    return deciding.select(F.col("tconst").alias(id_name), news.alias("news"))
+
+
+def _take_news(episodes: DataFrame) -> DataFrame:
+    """Set the columns named in ``news`` where a row has any, and mark it as ``changed`` if they differ."""
+    names = episodes.select("news.*").columns
+    now = F.struct(*names)
+    new = F.coalesce("news", now)
+    changed = F.col("changed") | ~new.eqNullSafe(now)
+    return episodes.withColumns({"changed": changed, **{name: new[name] for name in names}}).drop("news")
+
+
 def _with_newer_rating(titles: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
     """Wide titles with the newer of two rating structs."""
     chosen = titles.select(*TITLE_COLUMNS, *keep, F.greatest(one, other).alias("rating"))

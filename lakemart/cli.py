@@ -41,7 +41,9 @@ LIVE_JOBS: dict[str, Callable[[ServingStore, Dump], FeedJob]] = {
     "latest-ratings": lambda store, dump: LatestRatings(store.spark, store.folder),
     "title-upserts": lambda store, dump: TitleUpserts(store.spark, store.folder, settle(dump.ratings)),
     "genre-rollup": lambda store, dump: GenreRollup(store.spark, store.folder, store.titles.read()),
-    "daily-activity": lambda store, dump: DailyActivity(store.spark, store.folder, settle(dump.title_types)),
+    "daily-activity": lambda store, dump: DailyActivity(
+        store.spark, store.folder, settle(dump.titles_with("title_type"))
+    ),
     "rating-bursts": lambda store, dump: RatingBursts(store.spark, store.folder),
     "rating-swings": lambda store, dump: RatingSwings(store.spark, store.folder),
     "first-ratings": lambda store, dump: FirstRatings(store.spark, store.folder, settle(dump.episode_ids)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.buckets import clamped, log_band
 from lakemart.learning.evaluation import Estimates, evaluate, held_out
 from lakemart.learning.regression import clue, with_estimate
-from lakemart.operators.skew import lookup
+from lakemart.operators.joins import JoinSide
 from lakemart.runtime import settle_and_measure
 from lakemart.schemas import RATING_SCALE
 
@@ -47,7 +47,8 @@ def impute_runtimes(titles: DataFrame, episodes: DataFrame) -> Estimates:
 
     # An exact median keeps one count per value, and there are only 600 values.
     median = F.median(F.when(~F.col("held_out"), minutes)).alias("type_median")
-    imputed = lookup(estimated, rows.groupBy("title_type").agg(median), "title_type", ["tconst"]).withColumns(
+    medians = JoinSide(rows.groupBy("title_type").agg(median))
+    imputed = medians.join_to_skewed(estimated, "title_type", ["tconst"]).withColumns(
         {
             "estimated_minutes": clamped(F.exp("estimate"), PLAUSIBLE_RUNTIMES),
             "type_median": F.coalesce("type_median", rows.select(median).scalar()),

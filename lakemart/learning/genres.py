@@ -9,8 +9,9 @@ from lakemart.functions.text import words
 from lakemart.learning.evaluation import Estimates, evaluate, held_out
 from lakemart.learning.regression import clue
 from lakemart.operators.dedupe import keep_greatest
-from lakemart.operators.skew import lookup, spread_join
-from lakemart.runtime import settle, settle_and_measure
+from lakemart.operators.joins import JoinSide
+from lakemart.operators.skew import spread_join
+from lakemart.runtime import settle_and_measure
 from lakemart.schemas import EPISODE_TYPE
 
 # A clue that moves a genre's share by less than this says nothing about it and stays out of the model.
@@ -36,8 +37,8 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     training = works.where(is_training)
 
     entries = training.select(F.explode("genres").alias("genre"), "clues")
-    shares = settle(entries.groupBy("genre").agg((row_count() / max(measured["training"], 1)).alias("share")))
-    commonest = shares.orderBy(F.desc("share"), "genre").first()
+    shares = JoinSide(entries.groupBy("genre").agg((row_count() / max(measured["training"], 1)).alias("share")))
+    commonest = shares.rows.orderBy(F.desc("share"), "genre").first()
     fallback = F.lit(commonest.genre if commonest else None).cast("string")
 
     asked = works.select("tconst", F.explode("clues").alias("clue"))
@@ -61,13 +62,13 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     )
 
 
-def _pulls(training: DataFrame, entries: DataFrame, shares: DataFrame, prior_titles: float) -> DataFrame:
+def _pulls(training: DataFrame, entries: DataFrame, shares: JoinSide, prior_titles: float) -> DataFrame:
     """Per clue, the genres it tells about: their overall ``share`` and how far the clue pulls them from there."""
     each_clue = F.explode("clues").alias("clue")
     together = entries.select("genre", each_clue).groupBy("clue", "genre").agg(row_count().alias("together"))
     uses = training.select(each_clue).groupBy("clue").agg(row_count().alias("uses"))
     pull = F.expr("together - uses * share") / (F.col("uses") + prior_titles)
-    pulls = lookup(together, shares, "genre", ["clue"]).join(uses, "clue").withColumn("pull", pull)
+    pulls = shares.join_to_skewed(together, "genre", ["clue"]).join(uses, "clue").withColumn("pull", pull)
     # A clue's pulls add up to no more than a title has genres, so few can be this strong.
     telling = pulls.where(F.abs("pull") >= _LEAST_PULL)
     return telling.groupBy("clue").agg(F.collect_list(F.struct("genre", "share", "pull")).alias("pulls"))

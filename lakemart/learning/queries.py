@@ -37,4 +37,4 @@ def forecast_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_series_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' rating without the rating level of the years in which it aired."""
     dump = Dump.from_tables(spark, data_dir)
-    return effects.adjusted_series_ratings(dump.episode_ratings, dump.dated_names)
+    return effects.adjusted_series_ratings(dump.episode_ratings, dump.titles_with("primary_title", "start_year"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakemart.functions import ColumnOrName
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import lookup, spread_join
+from lakemart.operators.joins import JoinSide
+from lakemart.operators.skew import spread_join
 from lakemart.runtime import settle_and_measure
 
 # The model has a coefficient for this many of the commonest clues, so that one pass can solve it.
@@ -28,7 +29,8 @@ def with_estimate(rows: DataFrame, key: str, clues: Column, group_prior_rows: fl
     ``group_prior_rows`` more with nothing left. Unseen clues and groups add nothing, and without any
     label the estimate is ``default``. ``rows`` are read several times: settle them if they are costly.
     """
-    explained = lookup(rows, _linear_estimates(rows, clues, default), "attributes", [key]).drop("attributes")
+    estimates = JoinSide(_linear_estimates(rows, clues, default))
+    explained = estimates.join_to_skewed(rows, "attributes", [key]).drop("attributes")
     effects = (
         explained.dropna(subset="label")
         .groupBy("group")

@@ -8,23 +8,26 @@ from lakemart.plans.dump import Dump
 
 def near_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of movies of one year whose names nearly match."""
-    return duplicates.near_duplicate_movies(Dump.from_tables(spark, data_dir).titles)
+    titles = Dump.from_tables(spark, data_dir).titles_with("title_type", "primary_title", "start_year")
+    return duplicates.near_duplicate_movies(titles)
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that have near duplicates, in groups that can each be merged under one id."""
-    return duplicates.duplicate_movie_groups(Dump.from_tables(spark, data_dir).titles)
+    titles = Dump.from_tables(spark, data_dir).titles_with("title_type", "primary_title", "start_year")
+    return duplicates.duplicate_movie_groups(titles)
 
 
 def episode_root_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that each episode really belongs to, also if it is filed under other episodes."""
     dump = Dump.from_tables(spark, data_dir)
-    return families.episode_root_series(dump.episodes, dump.title_names)
+    return families.episode_root_series(dump.episodes, dump.titles_with("primary_title"))
 
 
 def title_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-releases, remakes and translations, grouped through their shared names."""
-    return families.title_alias_clusters(Dump.from_tables(spark, data_dir).titles)
+    titles = Dump.from_tables(spark, data_dir).titles_with("title_type", "primary_title", "original_title")
+    return families.title_alias_clusters(titles)
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:

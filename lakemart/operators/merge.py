@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import JoinSide
 from lakemart.sources.tables import Table
 
 
@@ -16,18 +17,21 @@ def merge(table: Table, key: str, changed: DataFrame, new_rows: DataFrame) -> in
     If ``changed`` has the table's partition columns, they say where its keys live and the search
     through the stored keys is saved. Both frames are read twice: settle them if they are costly.
     """
+    if not table.has_partitions():
+        return table.replace_partitions(new_rows)
+
     partition_by = table.layout.partition_by
     stored = table.read()
-    changed_keys = changed.select(F.col(key).alias("_changed"))
+    changed_keys = JoinSide(changed.select(F.col(key).alias("_changed")))
     is_changed = F.col(key).eqNullSafe(F.col("_changed"))
 
     if set(partition_by) <= set(changed.columns):
         touched = table.partitions_of(changed)
     else:
-        leaving = stored.join(changed_keys, is_changed, "left_semi")
+        leaving = changed_keys.join_to(stored, is_changed, "left_semi")
         touched = table.partitions_of(leaving.select(*partition_by).union(new_rows.select(*partition_by)))
     if not touched:
         return 0
 
-    staying = stored.where(table.within(touched)).join(changed_keys, is_changed, "left_anti")
+    staying = changed_keys.join_to(stored.where(table.within(touched)), is_changed, "left_anti")
     return table.rewrite_partitions(touched, staying.unionByName(new_rows.select(*stored.columns)))

@@ -36,13 +36,21 @@ class OrderedGroups:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Compute ``rows`` once and cut up their hot groups, if there are any."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], keys_from: DataFrame | None = None
+    ) -> "OrderedGroups":
+        """Find the hot groups of ``rows``, if there are any, and cut them up.
+
+        ``rows`` are settled first, as they are read several times. Where a filter on the keys reaches
+        their scans, save that with ``keys_from``: a cheap frame in which each key is about as frequent.
+        """
         spark = rows.sparkSession
-        rows, measured = settle_and_measure(rows, rows=row_count())
-        if measured["rows"] <= hot_rows(spark):
-            return cls(keys, order, rows)
-        hot_keys = hottest(group_sizes(rows, keys), keys, hot_rows(spark))
+        if keys_from is None:
+            rows, measured = settle_and_measure(rows, rows=row_count())
+            if measured["rows"] <= hot_rows(spark):
+                return cls(keys, order, rows)
+            keys_from = rows
+        hot_keys = hottest(group_sizes(keys_from, keys), keys, hot_rows(spark))
         hot_keys, measured = settle_and_measure(hot_keys, groups=row_count())
         if not measured["groups"]:
             return cls(keys, order, rows)

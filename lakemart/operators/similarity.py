@@ -43,7 +43,7 @@ def similar_texts(texts: DataFrame, min_similarity: float, bands: int = 24, band
 def _signatures(texts: DataFrame, bands: int, band_hashes: int) -> DataFrame:
     """Each text's number of trigrams and its bucket in every band. Aggregating keeps the hashing in generated code."""
     # Short rows that take much work: sized by their bytes, they would go to too few tasks.
-    spread = texts.repartition(task_count(texts.sparkSession), "block", "text")
+    spread = texts.repartition(task_count(texts.sparkSession), "text")
     hashed = spread.withColumn("trigram", F.explode(trigrams("text"))).withColumn("trigram", F.xxhash64("trigram"))
 
     def bucket(band: int) -> str:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.plans.clean import clean_episodes, clean_ratings, clean_titles
-from lakemart.plans.enrich import enrich_episodes, enrich_titles, with_own_rating
+from lakemart.plans.enrich import SERIES, enrich_episodes, enrich_titles, with_own_rating
 from lakemart.plans.serving_rules import EPISODE_RULES, TITLE_RULES
 from lakemart.schemas import BASICS, DUMP_LINES, EPISODES, RATINGS, Dataset
 from lakemart.sources.delimited import parse_lines, read_export
@@ -43,6 +43,10 @@ class Dump:
     def titles(self) -> DataFrame:
         return clean_titles(self.raw(BASICS))
 
+    def titles_with(self, *columns: str) -> DataFrame:
+        """The clean titles' ids and just these columns, which is cheaper than selecting them from all."""
+        return clean_titles(self.raw(BASICS), columns)
+
     @cached_property
     def ratings(self) -> DataFrame:
         return clean_ratings(self.raw(RATINGS))
@@ -51,19 +55,6 @@ class Dump:
     def episodes(self) -> DataFrame:
         return clean_episodes(self.raw(EPISODES))
 
-    @cached_property
-    def title_types(self) -> DataFrame:
-        return clean_titles(self.raw(BASICS), ["title_type"])
-
-    @cached_property
-    def title_names(self) -> DataFrame:
-        return clean_titles(self.raw(BASICS), ["primary_title"])
-
-    @cached_property
-    def dated_names(self) -> DataFrame:
-        """The name, first year and decade of each clean title: all that an episode shows of one."""
-        return clean_titles(self.raw(BASICS), ["primary_title", "start_year", "decade"])
-
     @cached_property
     def episode_ids(self) -> DataFrame:
         return self.episodes.select("episode_tconst")
@@ -79,7 +70,7 @@ class Dump:
 
     @cached_property
     def wide_episodes(self) -> DataFrame:
-        return enrich_episodes(self.episodes, self.dated_names, self.ratings)
+        return enrich_episodes(self.episodes, self.titles_with(*SERIES.values()), self.ratings)
 
     @cached_property
     def serving_titles(self) -> DataFrame:

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from lakemart.operators.skew import spread_join
 from lakemart.schemas import LAKE_EPISODES
 
+# The columns that an episode takes from its own title, its own rating and its series, and their names there.
+OWN_NAME = {"episode_title": "primary_title"}
+OWN_RATING = {"average_rating": "average_rating", "num_votes": "num_votes"}
+SERIES = {"series_title": "primary_title", "series_start_year": "start_year", "decade": "decade"}
+
 
 def in_role(table: DataFrame, id_name: str, **columns: str) -> DataFrame:
     """A table keyed by ``tconst`` as seen from another: its id and chosen SQL expressions under new names."""
@@ -18,12 +23,11 @@ def enrich_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def with_own_rating(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
-    own = in_role(ratings, "episode_tconst", average_rating="average_rating", num_votes="num_votes")
-    return episodes.join(own, "episode_tconst", "left")
+    return episodes.join(in_role(ratings, "episode_tconst", **OWN_RATING), "episode_tconst", "left")
 
 
 def with_own_name(episodes: DataFrame, titles: DataFrame) -> DataFrame:
-    return episodes.join(in_role(titles, "episode_tconst", episode_title="primary_title"), "episode_tconst", "left")
+    return episodes.join(in_role(titles, "episode_tconst", **OWN_NAME), "episode_tconst", "left")
 
 
 def enrich_episodes(episodes: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -33,8 +37,6 @@ def enrich_episodes(episodes: DataFrame, titles: DataFrame, ratings: DataFrame)
     left. In the third, a series with very many episodes is spread over tasks.
     """
     described = with_own_name(with_own_rating(episodes, ratings), titles)
-    series = in_role(
-        titles, "parent_tconst", series_title="primary_title", series_start_year="start_year", decade="decade"
-    )
+    series = in_role(titles, "parent_tconst", **SERIES)
     wide = spread_join(described, series, "parent_tconst", spread_by=["episode_tconst"], keys_from=episodes)
     return wide.selectExpr(*LAKE_EPISODES.columns)

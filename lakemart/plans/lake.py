@@ -1,13 +1,11 @@
 """The lake: wide titles partitioned by type and decade, wide episodes by their series' decade."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
 from lakemart.plans.dump import Dump
-from lakemart.plans.enrich import enrich_episodes, enrich_titles
-from lakemart.runtime import run_together
+from lakemart.plans.enrich import enrich_episodes
 from lakemart.schemas import LAKE_EPISODES, LAKE_TITLES, MERGED_TITLES
 from lakemart.sources.tables import Table
 
@@ -26,20 +24,12 @@ class Lake:
         """Store a dump's wide tables over the partitions it has rows for; return the rows written per table.
 
         Each write replaces whole partitions by rows that depend on the dump alone, so a run that
-        stopped anywhere is finished by starting it again.
+        stopped anywhere is finished by starting it again. Episodes take their names from the titles
+        just stored, so the largest export is parsed and cleaned only once.
         """
-        # Both tables need these two. Caching parses them once and keeps their partitioning for the joins.
-        titles, ratings = (frame.persist(StorageLevel.MEMORY_AND_DISK) for frame in (dump.titles, dump.ratings))
-        try:
-            written = run_together(
-                self.spark,
-                lambda: self.titles.replace_partitions(enrich_titles(titles, ratings)),
-                lambda: self.episodes.replace_partitions(enrich_episodes(dump.episodes, titles, ratings)),
-            )
-        finally:
-            titles.unpersist()
-            ratings.unpersist()
-        return dict(zip(("titles", "episodes"), written))
+        titles, stored_titles = self.titles.replace_and_read(dump.wide_titles)
+        episodes = self.episodes.replace_partitions(enrich_episodes(dump.episodes, stored_titles, dump.ratings))
+        return {"titles": titles, "episodes": episodes}
 
     def summary(self) -> DataFrame:
         """Rows, rated rows and votes of every stored partition."""

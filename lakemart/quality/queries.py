@@ -42,7 +42,7 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links among titles, ratings and episodes that lead nowhere or to the wrong kind of title."""
     dump = Dump.from_tables(spark, data_dir)
-    return integrity.broken_links(dump.title_types, dump.ratings, dump.episodes)
+    return integrity.broken_links(dump.titles_with("title_type"), dump.ratings, dump.episodes)
 
 
 def episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import lookup
+from lakemart.operators.joins import JoinSide
 from lakemart.plans.serving_rules import COUNT_RANGE, TITLE_RULES, YEAR_RANGE
 from lakemart.runtime import settle
 from lakemart.schemas import LAKE_TITLES
@@ -82,7 +82,7 @@ def overwrite_impact(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(F.col("replaced"), "lost")
         .when(F.isnotnull("new"), "doubled")
     )
-    effects = lookup(sides, replaced, "old_partition", spread_by=["tconst"]).withColumn("effect", effect)
+    effects = JoinSide(replaced).join_to_skewed(sides, "old_partition", ["tconst"]).withColumn("effect", effect)
     return effects.dropna(subset="effect").selectExpr(
         "tconst",
         "effect",

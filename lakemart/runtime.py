@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     # Small shuffles still feed several tasks, which share the cost of opening a file per partition.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

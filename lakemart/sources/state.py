@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import shifted, utc_week
 from lakemart.operators.dedupe import keep_greatest
+from lakemart.operators.joins import JoinSide
 from lakemart.schemas import Layout
 from lakemart.sources.folders import Folder
 from lakemart.sources.tables import Table
@@ -64,15 +65,15 @@ class KeyedState:
     def start_with(self, rows: DataFrame) -> DataFrame:
         return self._snapshots.write(START, rows)
 
-    def versions(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
-        """The rows written before this batch and since the last snapshot, of all keys or of the distinct ``keys``."""
+    def versions(self, batch_id: int, keys: JoinSide | None = None) -> DataFrame:
+        """The rows written before this batch and since the last snapshot, of all keys or of those in ``keys``."""
         snapshot = self._snapshots.last_complete(before=batch_id)
         versions = self._changes.read(range(0 if snapshot is None else snapshot + 1, batch_id))
         if snapshot is not None:
             versions = versions.union(self._snapshots.read([snapshot]))
-        return versions if keys is None else versions.join(keys.select(self.key), self.key, "left_semi")
+        return versions if keys is None else keys.join_to(versions, self.key, "left_semi")
 
-    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+    def before(self, batch_id: int, keys: JoinSide | None = None) -> DataFrame:
         """The newest of each key's :meth:`versions`: its row as the batches before this one left it."""
         return keep_greatest(self.versions(batch_id, keys), [self.key], prefer=["batch_id"]).drop("batch_id")
 
@@ -111,9 +112,10 @@ class ChangeLog:
 
         A repeated delivery has the time of the first, so that is all of the log there is to search.
         """
-        changes = changes.distinct()
-        repeats = self.before(batch_id, weeks).join(changes, "update_id", "left_semi")
-        self.append(batch_id, changes.join(repeats, "update_id", "left_anti"))
+        logged = self.before(batch_id, weeks)
+        if weeks & self.weeks():
+            logged = JoinSide(changes.select("update_id")).narrow(logged, "update_id")
+        self.append(batch_id, changes.distinct().join(logged, "update_id", "left_anti"))
         return self._read(weeks).where(f"batch_id = {batch_id}").drop("week", "batch_id")
 
     def _read(self, weeks: set[date]) -> DataFrame:

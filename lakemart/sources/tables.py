@@ -97,6 +97,13 @@ class Table:
         """Replace each partition that gets a row and leave the files of the others as they are."""
         return self._write(rows, "overwrite", "dynamic")["rows"]
 
+    def replace_and_read(self, rows: DataFrame) -> tuple[int, DataFrame]:
+        """Like :meth:`replace_partitions`, and also return the new rows, and only those, as they were stored."""
+        if not self.has_partitions():
+            return self.replace_partitions(rows), self.read()
+        written, filled = self._fill_partitions(rows)
+        return written, self.read().where(self.within(filled))
+
     def rewrite_partitions(self, partitions: Collection[str], rows: DataFrame) -> int:
         """Like :meth:`replace_partitions`, and a tagged partition that gets no row ends up empty.
 
@@ -104,11 +111,16 @@ class Table:
         """
         if not self.has_partitions():
             return self.replace_partitions(rows)
-        filled = F.transform(F.collect_set(F.struct(*self.layout.partition_by)), lambda values: F.to_json(values))
-        written = self._write(rows, "overwrite", "dynamic", filled.alias("filled"))
-        if unfilled := set(partitions) - set(written["filled"]):
+        written, filled = self._fill_partitions(rows)
+        if unfilled := set(partitions) - filled:
             self._write_empty(unfilled)
-        return written["rows"]
+        return written
+
+    def _fill_partitions(self, rows: DataFrame) -> tuple[int, set[str]]:
+        """Replace the partitions that get rows; return the number of rows and the tags of those partitions."""
+        tags = F.transform(F.collect_set(F.struct(*self.layout.partition_by)), lambda values: F.to_json(values))
+        written = self._write(rows, "overwrite", "dynamic", tags.alias("tags"))
+        return written["rows"], set(written["tags"])
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static", *measures: Column) -> dict:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns.items()))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakemart.changes.feeds import CHANGE_ORDER, rating_changes
 from lakemart.functions.dates import time_slot, utc_week
 from lakemart.operators.intervals import number_runs, span_order
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import merge
 from lakemart.operators.ordered import OrderedGroups
-from lakemart.operators.skew import spread_join
 from lakemart.runtime import run_together, settle
 from lakemart.schemas import Layout
 from lakemart.sources.state import ChangeLog, KeyedState, weeks_around
@@ -42,7 +42,7 @@ RATING_SWINGS = Layout(
     partition_by=("week",),
 )
 _READING = "struct<changed_at: timestamp, update_id: bigint, average_rating: float>"
-_STEP_LOG = Layout("steps", {"tconst": "string", "changed_at": "timestamp", "reading": _READING, "previous": _READING})
+_STEP_LOG = Layout("steps", {"tconst": "string", "reading": _READING, "previous": _READING})
 _NEWEST = Layout("newest", {"tconst": "string", "reading": _READING})
 
 
@@ -78,7 +78,7 @@ class RatingBursts(FeedJob):
 
         earlier = self._slots(self._log.before(batch_id, weeks), "earlier")
         spans = stored.select(*_SPAN_COLUMNS, F.lit("burst").alias("kind")).union(earlier)
-        spans = spans.union(self._slots(unseen, "unseen")).join(titles, "tconst", "left_semi")
+        spans = JoinSide(titles).join_to(spans.union(self._slots(unseen, "unseen")), "tconst", "left_semi")
         burst_end = F.max(F.expr("CASE WHEN kind = 'burst' THEN ended_at END")).over(span_order(["tconst"]))
         counted_once = spans.withColumn("burst_end", burst_end).where(
             "kind != 'earlier' OR burst_end IS NULL OR burst_end < started_at"
@@ -125,10 +125,7 @@ class RatingSwings(FeedJob):
         self._newest = KeyedState(spark, self.state_dir, _NEWEST, "tconst")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rated = rating_changes(batch).dropna(subset="average_rating")
-        readings = rated.select("tconst", F.struct(*CHANGE_ORDER, "average_rating").alias("reading"))
-        steps = settle(self._steps(readings, batch_id))
-
+        steps = settle(self._steps(batch, batch_id))
         altered = steps.selectExpr("*", "reading.*")
         judged = altered.withColumns(
             {
@@ -148,18 +145,23 @@ class RatingSwings(FeedJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("week")
 
-    def _steps(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """The unseen readings and those right after them, each with the reading before it."""
-        titles = readings.select("tconst").distinct()
-        first_week = min(weeks_around(readings, "reading.changed_at"), default=date.max)
+    def _steps(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's unseen readings and those right after them, each with the reading before it."""
+        changes = rating_changes(batch)
+        reading = F.struct(*CHANGE_ORDER, "average_rating").alias("reading")
+        readings = changes.dropna(subset="average_rating").select("tconst", reading)
+
+        titles = JoinSide(changes.select("tconst").distinct())
+        first_week = min(weeks_around(changes, "changed_at"), default=date.max)
         logged = self._log.before(batch_id, {week for week in self._log.weeks() if week >= first_week})
-        recent = spread_join(logged, titles, "tconst", ["reading"], "left_semi")
+        recent = titles.join_to_skewed(logged, "tconst", ["reading"], "left_semi")
         known = recent.selectExpr("tconst", "explode(array(reading, previous)) AS reading").dropna()
         known = known.union(self._newest.before(batch_id, titles))
 
         deliveries = readings.withColumn("unseen", F.lit(True)).union(known.withColumn("unseen", F.lit(False)))
         timeline = deliveries.groupBy("tconst", "reading").agg(F.bool_and("unseen").alias("unseen"))
-        ordered = OrderedGroups.of(timeline, ["tconst"], ["reading"]).with_nearby(
+        ids = changes.select("tconst").union(titles.narrow(logged, "tconst").select("tconst"))
+        ordered = OrderedGroups.of(timeline, ["tconst"], ["reading"], keys_from=ids).with_nearby(
             1,
             lambda window: {
                 "previous": F.lag("reading").over(window),

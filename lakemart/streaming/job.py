@@ -83,7 +83,12 @@ def fold_into(table: Table, keys: Sequence[str], batch_id: int, increments: Data
     Every stored row notes in ``batch_id`` the last batch it took in. A replayed batch passes over
     the rows that already have it, so counts stay right even if only some partitions were written.
     """
-    increments = settle(increments.withColumn("batch_id", F.lit(batch_id)))
+    increments = increments.withColumn("batch_id", F.lit(batch_id))
+    if not table.has_partitions():
+        table.replace_partitions(increments)
+        return
+
+    increments = settle(increments)
     if touched := table.partitions_of(increments):
         stored = table.read().where(table.within(touched))
         pending = increments.join(stored.where(f"batch_id >= {batch_id}"), list(keys), "left_anti")

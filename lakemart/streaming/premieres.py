@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, episode_changes, rating_changes
 from lakemart.functions.dates import shifted
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import merge
-from lakemart.operators.skew import spread_join
-from lakemart.runtime import run_together, settle
+from lakemart.runtime import run_together
 from lakemart.schemas import EPISODE_UPDATES, RATING_UPDATES, Layout
 from lakemart.sources.state import ChangeLog, weeks_around
 from lakemart.streaming.job import DEFAULT_BUCKETS, BucketedTable, FeedJob
@@ -63,18 +63,18 @@ class FirstRatings(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         episodes, _ = run_together(
             self.spark,
-            lambda: settle(self._to_match(batch)),
+            lambda: JoinSide(self._to_match(batch)),
             lambda: self._log.append(batch_id, batch.dropna(subset="average_rating").distinct()),
         )
-        ratings = self._log.before(batch_id + 1, weeks_around(episodes, "announced_at", ahead=self.wait))
-        in_time = spread_join(ratings, episodes.select(_ID, "announced_at"), _ID, ["update_id"], "inner").where(
+        ratings = self._log.before(batch_id + 1, weeks_around(episodes.rows, "announced_at", ahead=self.wait))
+        in_time = episodes.join_to_skewed(ratings, _ID, ["update_id"], "inner").where(
             F.col("changed_at").between(F.col("announced_at"), shifted("announced_at", self.wait))
         )
         firsts = in_time.groupBy(_ID).agg(F.min(F.struct(*CHANGE_ORDER, "average_rating")).alias("first"))
-        matched = episodes.join(firsts, _ID, "left").selectExpr(
+        matched = episodes.rows.join(firsts, _ID, "left").selectExpr(
             "*", "first.changed_at AS first_rated_at", "first.average_rating AS first_rating"
         )
-        merge(self.table, _ID, episodes, matched)
+        merge(self.table, _ID, episodes.rows, matched)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("announcement_id", self.table.bucket_column)
@@ -83,8 +83,10 @@ class FirstRatings(FeedJob):
         """The new episodes, with their earliest announcement, for which the batch has news within the waiting time."""
         announcement = ["announced_at", "announcement_id", "parent_tconst"]
         links = batch.dropna(subset="parent_tconst").select(_ID, *CHANGE_ORDER, "parent_tconst")
-        announcements = self.table.read().select(_ID, *announcement).union(links)
+        news = JoinSide(batch.groupBy(_ID).agg(F.min("changed_at").alias("news_from")))
+        announcements = news.narrow(self.table.read(), _ID).select(_ID, *announcement).union(links)
         earliest = announcements.groupBy(_ID).agg(F.min(F.struct(*announcement)).alias("earliest"))
-        news = batch.groupBy(_ID).agg(F.min("changed_at").alias("news_from"))
-        concerned = earliest.join(news, _ID).where(F.col("news_from") <= shifted("earliest.announced_at", self.wait))
-        return self.table.with_bucket(concerned.join(self._known, _ID, "left_anti").select(_ID, "earliest.*"))
+        in_time = F.col("news_from") <= shifted("earliest.announced_at", self.wait)
+        concerned = news.join_to(earliest, _ID, "inner").where(in_time)
+        new = concerned.join(news.narrow(self._known, _ID), _ID, "left_anti")
+        return self.table.with_bucket(new.select(_ID, "earliest.*"))

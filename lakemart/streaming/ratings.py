@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakemart.changes.feeds import CHANGE_ORDER, latest, rating_changes
 from lakemart.functions.dates import utc_day
 from lakemart.functions.measures import rating_sums, row_count
+from lakemart.operators.joins import JoinSide
 from lakemart.plans.serving_rules import UNKNOWN_TYPE
 from lakemart.schemas import RATING_COLUMNS, Layout
 from lakemart.sources.state import ChangeLog, weeks_around
@@ -65,11 +66,13 @@ class DailyActivity(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weeks, day = weeks_around(batch, "changed_at"), utc_day("changed_at").alias("change_date")
         unseen = self._log.append_unseen(batch_id, rating_changes(batch), weeks)
+        titles = JoinSide(unseen.select("tconst").distinct())
         title_days = unseen.groupBy("tconst", day).agg(row_count().alias("change_count"), *rating_sums())
-        already_counted = self._log.before(batch_id, weeks).select("tconst", day, F.lit(0).alias("title_count"))
+        earlier = titles.narrow(self._log.before(batch_id, weeks), "tconst")
+        already_counted = earlier.select("tconst", day, F.lit(0).alias("title_count")).distinct()
         typed = (
-            title_days.join(already_counted.distinct(), ["tconst", "change_date"], "left")
-            .join(self._types, "tconst", "left")
+            title_days.join(already_counted, ["tconst", "change_date"], "left")
+            .join(titles.narrow(self._types, "tconst"), "tconst", "left")
             .fillna({"title_count": 1, "title_type": UNKNOWN_TYPE})
         )
         keys, sums = ["change_date", "title_type"], {name: F.sum(name) for name in _DAILY_SUMS}

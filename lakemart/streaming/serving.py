@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, latest, title_changes
 from lakemart.changes.rollup import IncrementalRollup
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import merge
 from lakemart.plans.enrich import enrich_titles
 from lakemart.plans.serving import ServingStore
@@ -36,10 +37,10 @@ class TitleUpserts(FeedJob):
         self._versions = KeyedState(spark, self.state_dir, _VERSIONS, "tconst")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = latest(title_changes(batch), "tconst").withColumn("version", F.struct(*CHANGE_ORDER))
-        known = self._versions.before(batch_id, candidates).withColumnRenamed("version", "known_version")
-        deciding = candidates.join(known, "tconst", "left").where("known_version IS NULL OR version > known_version")
-        changed = settle(enrich_titles(deciding, self._ratings))
+        candidates = JoinSide(latest(title_changes(batch), "tconst").withColumn("version", F.struct(*CHANGE_ORDER)))
+        known = self._versions.before(batch_id, candidates).withColumnRenamed("version", "known")
+        deciding = candidates.rows.join(known, "tconst", "left").where("known IS NULL OR version > known")
+        changed = settle(enrich_titles(deciding, candidates.narrow(self._ratings, "tconst")))
         accepted, refused = self.table.split(changed.where("NOT removed"))
         run_together(
             self.spark,

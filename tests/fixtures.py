@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lakemart.operators.joins import BROADCAST_BYTES_SETTING
 from lakemart.operators.skew import HOT_ROWS_SETTING
 from lakemart.runtime import build_session
 from tests.odd_catalog import odd_catalog
@@ -23,6 +24,7 @@ TEST_SETTINGS = {
 
 STRAINED_SETTINGS = {
     HOT_ROWS_SETTING: "3",
+    BROADCAST_BYTES_SETTING: "500",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -38,7 +40,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
-    """A session that treats small data as large: four rows make a hot key and Spark broadcasts nothing by itself.
+    """A session that treats small data as large: four rows make a hot key and ten are too many to broadcast.
 
     Its clock is not on UTC and changes to summer time while the feeds run.
     """

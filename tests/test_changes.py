@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, at, data_files, frame, tuples
 @pytest.fixture
 def dump(spark):
     titles = [title("m1"), title("m2", year="1950"), title("s1", "Series", kind="tvSeries"), title("v1", kind="video")]
-    return dump_of(spark, titles, [rating("m1"), rating("new", "6")], [episode("e1"), episode(None), episode("e3", "x")])
+    episodes = [episode("e1"), episode(None), episode("e3", "x")]
+    return dump_of(spark, titles, [rating("m1"), rating("new", "6")], episodes)
 
 
 @pytest.fixture

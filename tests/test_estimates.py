@@ -82,8 +82,8 @@ def test_recommendations_go_from_a_sequel_down_to_a_stranger(spark):
 
 def test_every_movie_and_series_gets_ten_others_in_falling_similarity(spark, data_dir):
     titles = Dump.from_tables(spark, data_dir).wide_titles
-    lists = defaultdict(list)
-    for tconst, *entry in tuples(similar_titles(titles).select("tconst", "similar_rank", "similarity", "similar_tconst")):
+    similar, lists = similar_titles(titles), defaultdict(list)
+    for tconst, *entry in tuples(similar.select("tconst", "similar_rank", "similarity", "similar_tconst")):
         lists[tconst].append(entry)
 
     assert len(lists) == titles.where(F.col("title_type").isin(MOVIE_TYPE, *SERIES_TYPES)).count()

@@ -38,21 +38,23 @@ def test_predicted_ratings_beat_the_mean(sample):
     estimates = predict_ratings(sample.wide_titles, sample.episodes)
     rated = estimates.rows.toPandas().query("1 <= average_rating <= 10")
     tested, training_mean = rated[rated.held_out], rated[~rated.held_out].average_rating.mean()
-    errors = [np.sqrt(((tested.average_rating - guess) ** 2).mean()) for guess in (tested.predicted_rating, training_mean)]
+    guesses = tested.predicted_rating, training_mean
+    errors = [np.sqrt(((tested.average_rating - guess) ** 2).mean()) for guess in guesses]
     assert [estimates.tested, estimates.model, estimates.baseline] == pytest.approx([len(tested), *errors], rel=1e-5)
     assert estimates.model <= 0.9 * estimates.baseline
 
 
 def test_predictions_stay_on_the_scale_and_ignore_held_out_ratings(odd):
     altered = with_other_held_out(with_other_held_out(odd.wide_titles, "average_rating", 2), "num_votes", 7)
-    one, other = (predict_ratings(rows, odd.episodes).rows.drop("average_rating") for rows in (odd.wide_titles, altered))
-    assert_same_rows(one, other)
+    one, other = (predict_ratings(rows, odd.episodes).rows for rows in (odd.wide_titles, altered))
+    assert_same_rows(one.drop("average_rating"), other.drop("average_rating"))
     assert one.where("predicted_rating BETWEEN 1 AND 10").count() == odd.titles.count()
 
 
 def test_imputed_runtimes_beat_the_median_of_the_type(sample):
     estimates = impute_runtimes(sample.titles, sample.episodes)
-    timed = estimates.rows.join(sample.title_types, "tconst").toPandas().query("1 <= runtime_minutes <= 600")
+    typed = estimates.rows.join(sample.titles_with("title_type"), "tconst")
+    timed = typed.toPandas().query("1 <= runtime_minutes <= 600")
     tested, training = timed[timed.held_out], timed[~timed.held_out]
     by_type = tested.title_type.map(training.groupby("title_type").runtime_minutes.median())
     guesses = tested.estimated_minutes, by_type.fillna(training.runtime_minutes.median())

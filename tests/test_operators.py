@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from lakemart.operators.dedupe import keep_greatest
 from lakemart.operators.graph import connected_components, follow_to_roots
 from lakemart.operators.intervals import number_runs
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.neighbours import nearest_by_traits
 from lakemart.operators.ordered import OrderedGroups
 from lakemart.operators.similarity import similar_texts
-from lakemart.operators.skew import lookup, spread_join
+from lakemart.operators.skew import spread_join
 from tests.support import assert_same_rows, at, frame, physical_plan, tuples
 
 
@@ -65,12 +66,15 @@ def test_one_key_with_all_the_rows_is_shared_among_tasks(spark):
     assert largest_task_share(ordered.with_nearby(1, lambda window: {"before": F.lag("id").over(window)}).rows()) < 0.3
 
 
-@pytest.mark.parametrize(("keys", "salted"), [(30, False), (31, True)])
-def test_a_lookup_broadcasts_only_a_table_counted_to_be_small(strained, skewed, keys, salted):
-    table = frame(strained, "key int, label string", [(key, str(key)) for key in range(keys)])
-    joined = lookup(skewed, table, "key", ["id"])
-    assert ("_salt" in physical_plan(joined)) == salted
-    assert_same_rows(joined, skewed.join(table, "key", "left"))
+@pytest.mark.parametrize(("keys", "label", "small"), [(3, "a", True), (31, "a", False), (3, "a" * 1000, False)])
+def test_a_side_is_broadcast_only_if_its_rows_are_few_and_short(strained, skewed, keys, label, small):
+    table = frame(strained, "key int, label string", [(key, label) for key in range(keys)])
+    side = JoinSide(table)
+    plain, spread = side.join_to(skewed, "key", "left"), side.join_to_skewed(skewed, "key", ["id"])
+    assert ("Broadcast" in physical_plan(plain)) == ("_salt" not in physical_plan(spread)) == small
+    for joined in (plain, spread):
+        assert_same_rows(joined, skewed.join(table, "key", "left"))
+    assert_same_rows(side.narrow(skewed, "key"), skewed.join(table, "key", "left_semi") if small else skewed)
 
 
 def test_ordered_groups_equal_plain_windows(skewed):

@@ -38,7 +38,7 @@ def test_wide_titles_shuffle_each_input_once_and_after_removing_copies(dump):
 
 
 def test_names_are_cleaned_from_two_raw_fields(dump):
-    assert details(dump.title_names, "ReadSchema") == "struct<tconst:string,primarytitle:string>"
+    assert details(dump.titles_with("primary_title"), "ReadSchema") == "struct<tconst:string,primarytitle:string>"
 
 
 def test_statistics_by_partition_read_two_columns(store):

@@ -49,6 +49,15 @@ def store(spark, tmp_path) -> ServingStore:
     return ServingStore(spark, str(tmp_path / "serving"))
 
 
+def test_a_later_dump_takes_no_names_from_the_titles_that_it_leaves_in_the_lake(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.write(dump_of(spark, [title("s1", "Old Name"), title("s2", "Withdrawn")]))
+    later = dump_of(spark, [title("s1", "New Name", year=None)], [], [episode("e1", "s1"), episode("e2", "s2")])
+    assert lake.write(later) == {"titles": 1, "episodes": 2}
+    assert lake.titles.read().count() == 3
+    assert_same_rows(lake.episodes.read().select("episode_tconst", "series_title"), [("e1", "New Name"), ("e2", None)])
+
+
 def test_flags_become_numbers_and_unknowns_get_defaults(loaded):
     movies = loaded.titles.read().where("tconst LIKE 'm%'")
     assert_same_rows(
