@@ -3,19 +3,28 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import rating_sums, row_count, total
+from lakemart.functions.measures import pooled_rating, rating_sums, row_count, total
 from lakemart.operators.skew import spread_join
 
 
 def catalog_subtotals(titles: DataFrame) -> DataFrame:
-    """Totals of the serving titles by every combination of type, decade and adult flag; null means all."""
+    """Totals of the serving titles by every combination of type, decade and adult flag; null means all.
+
+    A name that occurs in only one combination cannot be counted twice in a subtotal. That is most
+    names, so only the others are shuffled once for each of the eight groupings.
+    """
     dimensions = ["title_type", "decade", "is_adult"]
-    return titles.cube(*dimensions).agg(
-        row_count().alias("title_count"),
-        F.count("average_rating").alias("rated_count"),
-        F.count_distinct("primary_title").alias("name_count"),
-        F.avg("average_rating").alias("avg_rating"),
-        total("num_votes").alias("total_votes"),
+    names = titles.groupBy("primary_title", *dimensions).agg(
+        row_count().alias("titles"), *rating_sums(), total("num_votes").alias("votes")
+    )
+    is_shared = row_count().over(Window.partitionBy("primary_title")) > 1
+    subtotals = names.withColumn("shared_name", F.when(is_shared, F.col("primary_title"))).cube(*dimensions)
+    return subtotals.agg(
+        F.sum("titles").alias("title_count"),
+        F.sum("rated_count").alias("rated_count"),
+        (F.count_if(F.isnull("shared_name")) + F.count_distinct("shared_name")).alias("name_count"),
+        pooled_rating().alias("avg_rating"),
+        F.sum("votes").alias("total_votes"),
     )
 
 

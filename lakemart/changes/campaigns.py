@@ -70,7 +70,6 @@ def vote_campaigns(
         "started_at",
         "ended_at",
         "CASE WHEN rating_shift > 0 THEN 'up' ELSE 'down' END AS direction",
-        "change_count",
         "votes_before",
         "votes_added",
         "rating_before",
@@ -110,13 +109,12 @@ def _is_plausible() -> Column:
 
 def _periods(changes: DataFrame, ratings: DataFrame, pause: timedelta) -> DataFrame:
     """Each title's periods of activity, with its last reading in them and the one before them."""
-    readings = changes.where(_is_plausible()).distinct().withColumn("slot", time_slot("changed_at", pause))
-    slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at"), change_count=row_count())
+    readings = changes.where(_is_plausible()).withColumn("slot", time_slot("changed_at", pause))
+    slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at"))
     runs = number_runs(slots.withColumn("ended_at", F.col("changed_at")), ["tconst"], pause)
     periods = runs.groupBy("tconst", "run").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        F.sum("change_count").alias("change_count"),
         F.max_by("average_rating", "slot").alias("average_rating"),
         F.max_by("num_votes", "slot").alias("num_votes"),
     )

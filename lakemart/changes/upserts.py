@@ -37,7 +37,7 @@ def upsert_lake(spark: SparkSession, raw_dir: str, feed_dir: str, lake_dir: str)
 
 def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
     """Add, replace and remove titles. They take their rating from ``ratings``, unless a newer one was merged."""
-    table = lake.merged_titles
+    table = lake.merged_titles.recover()
     rating = F.struct(*RATING_ORIGIN, *RATING_COLUMNS)
     no_origin = {name: F.lit(None).cast(kind) for name, kind in RATING_ORIGIN.items()}
     deciding = JoinSide(latest(title_changes(title_feed), "tconst"))
@@ -52,7 +52,7 @@ def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
 
 def upsert_ratings(lake: Lake, rating_feed: DataFrame) -> int:
     """Give the stored titles their newest rating and votes, nulls included. An older change overrides nothing."""
-    table = lake.merged_titles
+    table = lake.merged_titles.recover()
     change = F.struct(F.expr("changed_at AS rated_at"), F.expr("update_id AS rating_update_id"), *RATING_COLUMNS)
     deciding = JoinSide(latest(rating_changes(rating_feed), "tconst").select("tconst", change.alias("incoming")))
     stored = table.read().withColumn("stored", F.struct(*RATING_ORIGIN, *RATING_COLUMNS))
@@ -84,7 +84,7 @@ def upsert_episodes(
         lambda: settle(latest(episode_changes(episode_feed), "episode_tconst")),
     )
     rating_news = latest(rating_changes(rating_feed), "tconst")
-    stored, new_links = lake.episodes.read(), link_news.where("NOT removed")
+    stored, new_links = lake.episodes.recover().read(), link_news.where("NOT removed")
 
     linked = JoinSide(new_links.select(F.explode(F.array("episode_tconst", "parent_tconst")).alias("tconst")))
     relinked = enrich_episodes(new_links, linked.narrow(titles, "tconst"), linked.narrow(ratings, "tconst"))

@@ -28,8 +28,9 @@ def whole_number(text: ColumnOrName) -> Column:
 def decimal_number(text: ColumnOrName) -> Column:
     """A finite decimal number as a 32-bit float. One NaN or infinity would spoil every mean above it."""
     text = as_column(text)
-    value = text.try_cast("float")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("float"))
+    # The remainder leaves a finite value as it is and turns an overflow into NaN, without parsing the text twice.
+    return F.nanvl(value % F.expr("float('inf')"), F.expr("float(NULL)"))
 
 
 def flag(text: ColumnOrName, true_text: str = "1") -> Column:

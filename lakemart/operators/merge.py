@@ -17,7 +17,7 @@ def merge(table: Table, key: str, changed: DataFrame, new_rows: DataFrame) -> in
     If ``changed`` has the table's partition columns, they say where its keys live and the search
     through the stored keys is saved. Both frames are read twice: settle them if they are costly.
     """
-    if not table.has_partitions():
+    if not table.recover().has_partitions():
         return table.replace_partitions(new_rows)
 
     partition_by = table.layout.partition_by

@@ -50,18 +50,18 @@ class OrderedGroups:
             if measured["rows"] <= hot_rows(spark):
                 return cls(keys, order, rows)
             keys_from = rows
-        hot_keys = hottest(group_sizes(keys_from, keys), keys, hot_rows(spark))
-        hot_keys, measured = settle_and_measure(hot_keys, groups=row_count())
-        if not measured["groups"]:
+        group = F.xxhash64(*keys)
+        hot_groups = hottest(group_sizes(keys_from, keys), keys, hot_rows(spark)).select(group).collect()
+        if not hot_groups:
             return cls(keys, order, rows)
 
-        hot = rows.join(F.broadcast(hot_keys), list(keys), "left_semi")
+        # One number per task at most. Unlike a join, a filter is pushed below aggregates.
+        is_hot = group.isin([number for (number,) in hot_groups])
+        hot = rows.where(is_hot)
         ranged = hot.repartitionByRange(task_count(spark), *keys, *order).sortWithinPartitions(*keys, *order)
         counted = ranged.withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         # Settling fixes the pieces for good: they stay the same if a later task has to run again.
-        pieces = settle(counted)
-        ordinary = rows.join(F.broadcast(hot_keys), list(keys), "left_anti").select(*rows.columns)
-        return cls(keys, order, ordinary, _number_across_pieces(pieces, keys))
+        return cls(keys, order, rows.where(~is_hot), _number_across_pieces(settle(counted), keys))
 
     def with_position(self, name: str) -> "OrderedGroups":
         """Add each row's place in its group, from 1."""

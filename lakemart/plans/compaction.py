@@ -23,7 +23,7 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     equal the table's in every partition do they replace the old ones. Returns ``files_before`` and
     ``files_after`` of each partition, whose values are in the struct ``partition``.
     """
-    before = settle(_file_census(table))
+    before = settle(_file_census(table.recover()))
     wanted = before.withColumn("wanted", F.ceil(F.col("bytes") / file_bytes)).where("files >= 2 * wanted")
     if partitions := table.partitions_of(wanted.select("partition.*")):
         rows = table.read().where(table.within(partitions))

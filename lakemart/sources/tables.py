@@ -14,6 +14,12 @@ from lakemart.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# Finished writes are known by their _SUCCESS file, so it is asked for even where a cluster leaves it out.
+_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# Spark writes new partitions to a hidden folder of this name and then moves them into place one by one.
+_STAGING_PREFIX = ".spark-staging-"
+
 
 def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """Read an input that is kept as ``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -42,6 +48,21 @@ class Table:
         elif (declared := declarations.read_note(name)) != self.layout.ddl:
             raise ValueError(f"{self.path} exists with other columns: {declared}")
         Folder(self.spark, self.path).create()
+        return self.recover()
+
+    def recover(self) -> "Table":
+        """Finish a replacement of partitions during which the application died.
+
+        One partition may then be missing, with its only copy among those that were not moved yet.
+        A job that computes a table's new rows from its old ones must call this before it reads them.
+        """
+        for name in Folder(self.spark, self.path).names():
+            if name.startswith(_STAGING_PREFIX):
+                staged = Table(self.spark, self.path, replace(self.layout, name=name))
+                marks = Folder(self.spark, staged.path)
+                if marks.has("_SUCCESS") and not marks.has("_RECOVERED"):
+                    self.without_gathering()._write(staged.read(), "overwrite", "dynamic")
+                    marks.add_note("_RECOVERED", "")
         return self
 
     def declare(self, database: str) -> None:
@@ -87,7 +108,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file."""
-        return self._write(rows, "append")["rows"]
+        return self.recover()._write(rows, "append")["rows"]
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all content, also by nothing."""
@@ -95,11 +116,11 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace each partition that gets a row and leave the files of the others as they are."""
-        return self._write(rows, "overwrite", "dynamic")["rows"]
+        return self.recover()._write(rows, "overwrite", "dynamic")["rows"]
 
     def replace_and_read(self, rows: DataFrame) -> tuple[int, DataFrame]:
         """Like :meth:`replace_partitions`, and also return the new rows, and only those, as they were stored."""
-        if not self.has_partitions():
+        if not self.recover().has_partitions():
             return self.replace_partitions(rows), self.read()
         written, filled = self._fill_partitions(rows)
         return written, self.read().where(self.within(filled))
@@ -109,7 +130,7 @@ class Table:
 
         ``rows`` may be computed from the table itself: Spark swaps the files after the last task.
         """
-        if not self.has_partitions():
+        if not self.recover().has_partitions():
             return self.replace_partitions(rows)
         written, filled = self._fill_partitions(rows)
         if unfilled := set(partitions) - filled:
@@ -126,9 +147,8 @@ class Table:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns.items()))
         observation = Observation()
         writer = self._arrange(typed).observe(observation, row_count().alias("rows"), *measures).write
-        writer.option("partitionOverwriteMode", scope).parquet(
-            self.path, mode=mode, partitionBy=list(self.layout.partition_by), compression="snappy"
-        )
+        writer = writer.options(partitionOverwriteMode=scope, **_WRITE_OPTIONS)
+        writer.parquet(self.path, mode=mode, partitionBy=list(self.layout.partition_by))
         written = observation.get
         log.info("Wrote %d rows to %s", written["rows"], self.path)
         return written

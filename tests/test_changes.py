@@ -118,8 +118,8 @@ def test_one_sided_rushes_are_flagged_but_not_premieres_or_corrections(voting):
     found, _ = voting
     hour = at(600, days=30), at(650, days=30)
     assert_same_rows(
-        found.select("tconst", "direction", "started_at", "ended_at", "change_count", "votes_added"),
-        [("bombed", "down", *hour, 6, 600), ("boosted", "up", *hour, 6, 600)],
+        found.select("tconst", "direction", "started_at", "ended_at", "votes_added"),
+        [("bombed", "down", *hour, 600), ("boosted", "up", *hour, 600)],
     )
 
 

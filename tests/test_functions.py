@@ -30,7 +30,7 @@ def test_whole_numbers(spark):
 
 def test_decimal_numbers(spark):
     good = {"8.5": 8.5, " 7 ": 7.0, "8.": 8.0, ".5": 0.5, "-25e-2": -0.25, "+1E1": 10.0, "10.5": 10.5}
-    bad = ["n/a", "7,5", "NaN", "Infinity", "-inf", "1e39", "7.5f", "7d", "0x1p3", ".", "e1", "", None]
+    bad = ["n/a", "7,5", "NaN", "Infinity", "-inf", "1e39", "-1e39", "7.5f", "7d", "0x1p3", ".", "e1", "", None]
     check(spark, decimal_number, "string", good | dict.fromkeys(bad))
 
 

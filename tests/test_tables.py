@@ -1,6 +1,7 @@
 """Stored tables: the ways of writing them, merging into them and compacting them."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,6 +95,17 @@ def test_a_merge_inserts_moves_and_deletes_and_can_be_repeated(table, things):
     assert data_files(f"{table.path}/kind=c") == untouched
 
 
+def test_a_swap_that_was_cut_short_is_finished_once_and_an_unfinished_write_never(spark, table, things):
+    table.replace(things((1, "moved", 1), (2, "waiting", 1)))
+    for name, rows in {"complete": [(3, "waiting", 1), (4, "taken out", 1)], "unfinished": [(5, "moved", 1)]}.items():
+        Table(spark, table.path, replace(LAYOUT, name=f".spark-staging-{name}")).replace(things(*rows))
+    Path(table.path, ".spark-staging-unfinished", "_SUCCESS").unlink()
+
+    for number in (6, 7):
+        merge(table, "id", things((number, "taken out", 1)), things((number, "taken out", 1)))
+    assert_same_rows(table.read().select("id"), [(1,), (3,), (4,), (6,), (7,)])
+
+
 def test_a_merge_empties_partitions_of_any_name(table, things):
     rows = things(*((number, kind, 1) for number, kind in enumerate(AWKWARD_KINDS)))
     table.replace(rows.union(things((99, "A", 1))))
