@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import row_count
 from lakemart.operators.ordered import OrderedGroups
 from lakemart.operators.skew import spread_join
+from lakemart.runtime import settle
 
 # Sorts after every 32-bit season or episode number.
 _UNNUMBERED = 2**31
@@ -13,7 +15,7 @@ _UNNUMBERED = 2**31
 
 def in_viewing_order(episodes: DataFrame) -> OrderedGroups:
     """Each series' episodes by season, number and id, unnumbered ones last, counted in ``sequence_no``."""
-    sortable = episodes.dropna(subset="episode_tconst").selectExpr(
+    sortable = episodes.where(not_null("episode_tconst")).selectExpr(
         "episode_tconst",
         "parent_tconst",
         "average_rating",
@@ -42,7 +44,7 @@ def episode_sequence(episodes: DataFrame, rolling_episodes: int = 5) -> DataFram
 
 def series_rating_slope(episodes: DataFrame, min_episodes: int = 10) -> DataFrame:
     """Per series, the least-squares line through the ratings of its numbered, rated episodes in viewing order."""
-    numbered = in_viewing_order(episodes.dropna(subset=["season_number", "episode_number", "average_rating"])).rows()
+    numbered = in_viewing_order(episodes.where(not_null("season_number", "episode_number", "average_rating"))).rows()
     point, varies = ("average_rating", "sequence_no"), _ratings_vary()
     explained = F.try_divide(F.regr_sxy(*point) ** 2, F.regr_sxx(*point) * F.regr_syy(*point))
     lines = numbered.groupBy("parent_tconst").agg(
@@ -57,7 +59,7 @@ def series_rating_slope(episodes: DataFrame, min_episodes: int = 10) -> DataFram
 def episode_outliers(episodes: DataFrame, min_episodes: int = 10, min_z_score: float = 2.5) -> DataFrame:
     """The episodes rated at least ``min_z_score`` standard deviations above or below their series' mean."""
     shown = ["episode_tconst", "parent_tconst", "episode_title", "average_rating"]
-    rated = episodes.dropna(subset="average_rating").select(*shown)
+    rated = settle(episodes.where(not_null("average_rating")).select(*shown))
     series = rated.groupBy("parent_tconst").agg(
         F.avg("average_rating").alias("series_mean"),
         F.stddev_pop("average_rating").alias("series_stddev"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import pooled_rating, rating_sums, row_count
 from lakemart.operators.ranking import top_per_group
 from lakemart.runtime import settle, settle_and_measure
@@ -28,7 +29,7 @@ def genre_share_by_decade(titles: DataFrame) -> DataFrame:
     """Each genre's share of a decade's titles, its rank there, and its share of the decade before."""
     # Every title also counts for the genre null, which gives the decades' totals in the same pass.
     genre_or_all = F.explode(F.array_append(F.array_distinct("genres"), F.lit(None).cast("string"))).alias("genre")
-    entries = titles.dropna(subset="decade").select("decade", genre_or_all)
+    entries = titles.where(not_null("decade")).select("decade", genre_or_all)
     counts = settle(entries.groupBy("decade", "genre").agg(row_count().alias("title_count")))
 
     def decade_before(value: str, *keys: str) -> Column:
@@ -38,7 +39,7 @@ def genre_share_by_decade(titles: DataFrame) -> DataFrame:
     totals = counts.where("genre IS NULL").select(
         "decade", F.col("title_count").alias("titles"), decade_before("title_count", "genre").alias("titles_before")
     )
-    genres = counts.dropna(subset="genre").withColumn("count_before", decade_before("title_count", "genre"))
+    genres = counts.where(not_null("genre")).withColumn("count_before", decade_before("title_count", "genre"))
     return genres.join(totals, "decade").select(
         "decade",
         "genre",
@@ -78,7 +79,7 @@ def runtime_rating_correlation(titles: DataFrame) -> DataFrame:
     Both come from the count of movies per genre, runtime and rating. That table grows with the
     number of different values, not of movies, so no genre's movies are ever ranked in one task.
     """
-    movies = _rated_movies(titles).dropna(subset="runtime_minutes")
+    movies = _rated_movies(titles).where(not_null("runtime_minutes"))
     points = movies.select(_each_genre(), F.expr("double(runtime_minutes) AS x"), F.expr("double(average_rating) AS y"))
     cells = points.groupBy("genre", "x", "y").agg(row_count().alias("movies"))
     genre, weight = Window.partitionBy("genre"), F.col("movies")
@@ -109,7 +110,7 @@ def runtime_rating_correlation(titles: DataFrame) -> DataFrame:
 
 
 def _rated_movies(titles: DataFrame) -> DataFrame:
-    return titles.where(F.col("title_type") == MOVIE_TYPE).where("average_rating IS NOT NULL")
+    return titles.where(F.col("title_type") == MOVIE_TYPE).where(not_null("average_rating"))
 
 
 def _each_genre() -> Column:

@@ -29,7 +29,7 @@ def season_renewal_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_on_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every year, the series that were running, began and ended."""
     dump = Dump.from_tables(spark, data_dir)
-    return series.series_on_air(dump.titles, dump.episodes)
+    return series.series_on_air(dump.titles_with("title_type", "start_year", "end_year"), dump.episodes)
 
 
 def series_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.dates import utc_day
 from lakemart.functions.measures import row_count
 from lakemart.schemas import Layout
@@ -20,7 +21,7 @@ _SKETCH_BITS = 14
 def vote_quantiles(titles: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The median and upper quantiles of the vote counts by type and decade; each is a count that occurs."""
     quantiles = F.percentile_approx("num_votes", list(VOTE_QUANTILES.values()), ceil(1 / rank_error))
-    groups = titles.where("num_votes IS NOT NULL").groupBy("title_type", "decade")
+    groups = titles.where(not_null("num_votes")).groupBy("title_type", "decade")
     return groups.agg(
         row_count().alias("title_count"), *(quantiles[place].alias(name) for place, name in enumerate(VOTE_QUANTILES))
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import pooled_rating, rating_sums, row_count, total
 from lakemart.operators.skew import spread_join
+from lakemart.runtime import settle
 
 
 def catalog_subtotals(titles: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def catalog_subtotals(titles: DataFrame) -> DataFrame:
 
 def yearly_rating_trend(titles: DataFrame, moving_years: int = 5) -> DataFrame:
     """Releases and ratings by type and year, with the mean over all titles of the last calendar years."""
-    dated = titles.dropna(subset="start_year")
+    dated = titles.where(not_null("start_year"))
     years = dated.groupBy("title_type", "start_year").agg(row_count().alias("title_count"), *rating_sums())
     by_year = Window.partitionBy("title_type").orderBy(F.col("start_year").cast("bigint"))
     recent = by_year.rangeBetween(1 - moving_years, Window.currentRow)
@@ -51,7 +53,7 @@ def rating_percentiles(titles: DataFrame) -> DataFrame:
     """
     shown = ["title_type", "decade", "average_rating"]
     # A struct as the join key lets a null type or decade match itself.
-    rated = titles.where("average_rating IS NOT NULL").select("tconst", F.struct(*shown).alias("level"))
+    rated = settle(titles.where(not_null("average_rating")).select("tconst", F.struct(*shown).alias("level")))
     levels = rated.groupBy("level").agg(row_count().alias("titles"))
 
     peers = Window.partitionBy("level.title_type", "level.decade")

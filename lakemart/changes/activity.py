@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, latest
+from lakemart.functions import not_null
 from lakemart.functions.dates import micros, utc_day, utc_week
 from lakemart.functions.measures import row_count
 from lakemart.functions.parsing import present
 from lakemart.operators.ordered import OrderedGroups
 from lakemart.operators.ranking import top_per_group
+from lakemart.plans.enrich import with_primary_title
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -23,7 +25,7 @@ def weekly_vote_gainers(changes: DataFrame, ratings: DataFrame, titles: DataFram
     The gains within a week add up to its closing count less the one before, so only closing counts
     are kept. A title's first week starts from its count in ``ratings``, or from 0 without one.
     """
-    counted = changes.dropna(subset="num_votes").withColumn("week_start", utc_week("changed_at"))
+    counted = changes.where(not_null("num_votes")).withColumn("week_start", utc_week("changed_at"))
     closing = latest(counted.select("tconst", "week_start", *CHANGE_ORDER, "num_votes"), "tconst", "week_start")
     weeks = closing.join(ratings.selectExpr("tconst", "num_votes AS dumped_votes"), "tconst", "left")
     week_before = F.lag("num_votes").over(Window.partitionBy("tconst").orderBy("week_start"))
@@ -31,7 +33,7 @@ def weekly_vote_gainers(changes: DataFrame, ratings: DataFrame, titles: DataFram
 
     gains = weeks.select("week_start", "tconst", gained.alias("votes_gained"))
     charts = top_per_group(gains, ["week_start"], [F.desc("votes_gained"), "tconst"], count, rank="chart_rank")
-    named = charts.join(titles.select("tconst", "primary_title"), "tconst", "left")
+    named = with_primary_title(charts, titles)
     return named.select("week_start", "chart_rank", "tconst", "primary_title", "votes_gained")
 
 

@@ -18,7 +18,7 @@ from lakemart.functions.buckets import clamped
 from lakemart.functions.dates import micros, time_slot
 from lakemart.functions.measures import row_count
 from lakemart.operators.intervals import number_runs
-from lakemart.plans.enrich import in_role
+from lakemart.plans.enrich import in_role, with_primary_title
 from lakemart.schemas import RATING_SCALE
 
 # A published rating is off by up to half its last digit, and single votes scatter by about two points.
@@ -64,7 +64,7 @@ def vote_campaigns(
         & (F.col("z_score") >= rules.min_z_score)
         & (F.col("surge") >= rules.min_surge)
     )
-    return flagged.join(titles.select("tconst", "primary_title"), "tconst", "left").selectExpr(
+    return with_primary_title(flagged, titles).selectExpr(
         "tconst",
         "primary_title",
         "started_at",

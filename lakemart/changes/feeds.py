@@ -9,6 +9,7 @@ jobs lose them for free when they pick the latest change.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.operators.dedupe import keep_greatest
 from lakemart.plans.clean import EPISODE_FIELDS, RATING_FIELDS, TITLE_FIELDS, blank_to_null, typed
 from lakemart.schemas import BASICS, EPISODES, RATING_UPDATES, RATINGS, TITLE_UPDATES, Dataset
@@ -49,4 +50,4 @@ def latest(changes: DataFrame, *keys: str, **measures: Column) -> DataFrame:
 
 
 def _with_id(feed: DataFrame, dataset: Dataset) -> DataFrame:
-    return blank_to_null(feed, dataset).where("tconst IS NOT NULL")
+    return blank_to_null(feed, dataset).where(not_null("tconst"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, latest
+from lakemart.functions import not_null
 from lakemart.functions.dates import utc_month
 from lakemart.functions.measures import names_where, row_count
 from lakemart.operators.ordered import OrderedGroups
@@ -59,17 +60,20 @@ def title_history(titles: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each title and its span. ``valid_from`` is null for the dump's, ``valid_to`` for the current."""
     edits = latest(_states(changes, TRACKED_COLUMNS), "tconst", "changed_at").drop("update_id")
     dumped = _dumped_states(titles, TRACKED_COLUMNS).drop("update_id")
-    edited_ids = edits.select("tconst").distinct()
+    edited_ids = changes.select("tconst").distinct()
+
+    def in_time_order(states: DataFrame) -> OrderedGroups:
+        return OrderedGroups.of(states, ["tconst"], ["changed_at"], keys_from=changes)
 
     # Most titles never change, and their one version needs no sorting.
-    steps = _in_time_order(dumped.join(edited_ids, "tconst", "left_semi").unionByName(edits))
+    steps = in_time_order(dumped.join(edited_ids, "tconst", "left_semi").unionByName(edits))
     steps = steps.with_nearby(1, lambda window: {"state_before": F.lag("state").over(window)})
-    turns = _in_time_order(steps.rows().where("NOT state <=> state_before").drop("state_before"))
+    turns = in_time_order(steps.rows().where("NOT state <=> state_before").drop("state_before"))
     turns = turns.with_running("version_no", F.sum, F.isnotnull("state").cast("int"))
     turns = turns.with_nearby(1, lambda window: {"valid_to": F.lead("changed_at").over(window)})
 
     unedited = dumped.join(edited_ids, "tconst", "left_anti").withColumn("version_no", F.lit(1))
-    versions = turns.rows().where("state IS NOT NULL").unionByName(unedited, allowMissingColumns=True)
+    versions = turns.rows().where(not_null("state")).unionByName(unedited, allowMissingColumns=True)
     return versions.selectExpr(
         "tconst", "CAST(version_no AS int) AS version_no", "state.*", "changed_at AS valid_from", "valid_to"
     )
@@ -99,7 +103,7 @@ def month_end_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     dated = changes.withColumn("month", utc_month("changed_at"))
     months = F.lit(sorted(month for (month,) in dated.select("month").distinct().collect())).cast("array<date>")
     closing = latest(dated.distinct(), "tconst", "month", month_changes=row_count()).drop(*CHANGE_ORDER)
-    values = closing.unionByName(ratings.dropna(subset="tconst"), allowMissingColumns=True)
+    values = closing.unionByName(ratings.where(not_null("tconst")), allowMissingColumns=True)
 
     # An id has at most one row per month here, however busy it is.
     spans = values.withColumn("until", F.lead("month").over(Window.partitionBy("tconst").orderBy("month")))
@@ -118,7 +122,3 @@ def _states(changes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def _dumped_states(titles: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     timeless = titles.selectExpr("*", "false AS removed", "timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id")
     return _states(timeless, columns)
-
-
-def _in_time_order(states: DataFrame) -> OrderedGroups:
-    return OrderedGroups.of(states, ["tconst"], ["changed_at"])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, rating_changes, title_changes
+from lakemart.functions import not_null
 from lakemart.functions.dates import in_utc_month, utc_month
 from lakemart.functions.measures import total
 from lakemart.operators.joins import JoinSide
@@ -49,7 +50,7 @@ class IncrementalRollup:
         """
         if self._tallies.last_complete() is not None:
             return
-        rows = titles if ratings is None else titles.join(ratings, "tconst", "full").dropna(subset="tconst")
+        rows = titles if ratings is None else titles.join(ratings, "tconst", "full").where(not_null("tconst"))
         dumped = rows.withColumns({"removed": F.lit(False), **dict.fromkeys(CHANGE_ORDER, F.lit(None))})
         facts = dumped.select("tconst", _place(), _rating()).selectExpr("*", "NULL AS old_place", "NULL AS old_rating")
         self._commit(START, _entries(self._facts.start_with(facts), "place", "rating"))

@@ -1,9 +1,9 @@
 """Merging the feeds into a stored lake, without rebuilding it.
 
 Each function takes raw feed rows, rewrites only the partitions they concern and returns the rows
-written. Merging the same feed twice equals merging it once. Titles and episodes keep no record of
-the changes behind them, so their merges need every change of an id that they are given at all;
-``lakemart.streaming`` has the jobs that take a feed in any pieces.
+written. Merging the same feed twice equals merging it once. The lake does not record which title
+and episode changes it has seen, so pass all changes since the dump each time. The jobs in
+``lakemart.streaming`` take a feed in pieces and in any order.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import episode_changes, latest, rating_changes, title_changes
+from lakemart.functions import not_null
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import merge
 from lakemart.operators.skew import spread_join
@@ -42,7 +43,7 @@ def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
     no_origin = {name: F.lit(None).cast(kind) for name, kind in RATING_ORIGIN.items()}
     deciding = JoinSide(latest(title_changes(title_feed), "tconst"))
     dumped = deciding.narrow(ratings, "tconst").withColumns(no_origin).select("tconst", rating.alias("dumped"))
-    rerated = table.read().where("rated_at IS NOT NULL")
+    rerated = table.read().where(not_null("rated_at"))
     merged = deciding.narrow(rerated, "tconst").select("tconst", rating.alias("merged"))
 
     rated = deciding.rows.join(dumped, "tconst", "left").join(merged, "tconst", "left")

@@ -1,5 +1,8 @@
 """Column expressions. All are made of Spark's built-in functions and stay in the JVM."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +11,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def not_null(*values: ColumnOrName) -> Column:
+    """Whether none of the values is null. Unlike ``dropna``, this filter reaches a Parquet scan."""
+    return reduce(and_, (as_column(value).isNotNull() for value in values), F.lit(True))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.dates import micros
 from lakemart.learning.evaluation import Estimates, evaluate
 from lakemart.runtime import settle
@@ -48,7 +49,7 @@ def forecast_votes(changes: DataFrame, horizon: timedelta = timedelta(hours=336)
         outlook(cutoff - ahead).alias("earlier"),
         outlook(cutoff).alias("now"),
     )
-    titles = settle(titles.dropna(subset="votes_at_cutoff"))
+    titles = settle(titles.where(not_null("votes_at_cutoff")))
 
     # At most one row per power of two.
     shares = F.broadcast(_share_of_pace_reached(titles))

@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions import ColumnOrName
+from lakemart.functions import ColumnOrName, not_null
 from lakemart.functions.measures import row_count
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.skew import spread_join
@@ -32,7 +32,7 @@ def with_estimate(rows: DataFrame, key: str, clues: Column, group_prior_rows: fl
     estimates = JoinSide(_linear_estimates(rows, clues, default))
     explained = estimates.join_to_skewed(rows, "attributes", [key]).drop("attributes")
     effects = (
-        explained.dropna(subset="label")
+        explained.where(not_null("label"))
         .groupBy("group")
         .agg((F.expr("sum(label - estimate)") / (row_count() + group_prior_rows)).alias("effect"))
     )

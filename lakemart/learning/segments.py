@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import row_count
 from lakemart.runtime import run_together, settle_and_measure
 
@@ -23,7 +24,7 @@ def cluster_series(episodes: DataFrame, segments: int = 5, min_episodes: int = 5
     scaled to unit variance. It can end in a poor local optimum, so the best of ``attempts`` is kept.
     """
     series = (
-        episodes.dropna(subset="average_rating")
+        episodes.where(not_null("average_rating"))
         .groupBy("parent_tconst")
         .agg(
             row_count().alias("rated_count"),

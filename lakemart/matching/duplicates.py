@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.text import plain_name
 from lakemart.matching.families import cluster_by_name
 from lakemart.operators.similarity import PAIRING_SHARE_ROWS, similar_texts
@@ -15,7 +16,7 @@ from lakemart.schemas import MOVIE_TYPE
 
 def movie_names(titles: DataFrame) -> DataFrame:
     """The dated movies with their ``name``: a struct of year and plain name, if that is long enough to compare."""
-    movies = titles.where(F.col("title_type") == MOVIE_TYPE).dropna(subset="start_year")
+    movies = titles.where(F.col("title_type") == MOVIE_TYPE).where(not_null("start_year"))
     name = F.struct(F.col("start_year").alias("block"), plain_name("primary_title").alias("text"))
     return movies.select("tconst", name.alias("name")).where("length(name.text) >= 3")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import row_count
 from lakemart.operators.graph import connected_components, follow_to_roots
 from lakemart.operators.skew import spread_join
@@ -13,7 +14,7 @@ from lakemart.schemas import EPISODE_TYPE
 
 def episode_root_series(episodes: DataFrame, titles: DataFrame) -> DataFrame:
     """Follow episodes that are filed under other episodes up to their real series; ``endless`` marks rings."""
-    links = episodes.selectExpr("episode_tconst AS node", "parent_tconst AS parent").dropna(subset="node")
+    links = episodes.selectExpr("episode_tconst AS node", "parent_tconst AS parent").where(not_null("node"))
     named = spread_join(follow_to_roots(links), in_role(titles, "root", root_title="primary_title"), "root", ["node"])
     return named.selectExpr(
         "node AS episode_tconst", "root AS root_tconst", "root_title", "int(depth) AS depth", "root IS NULL AS endless"

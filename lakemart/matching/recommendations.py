@@ -11,6 +11,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.buckets import log_band, period_start
 from lakemart.functions.measures import row_count
 from lakemart.functions.text import words
@@ -113,4 +114,4 @@ def _traits(described: DataFrame, by_word: bool) -> DataFrame:
     traits = [of_profile(number, profile) for number, profile in enumerate(PROFILES) if ("word" in profile) == by_word]
     by_genre = described.select("*", F.posexplode_outer("genres").alias("genre_place", "genre"))
     listed = by_genre.selectExpr("tconst AS item", "popularity", f"inline(array({', '.join(traits)}))")
-    return listed.where("trait IS NOT NULL")
+    return listed.where(not_null("trait"))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions import ColumnOrName
+from lakemart.functions import ColumnOrName, not_null
 from lakemart.functions.buckets import decade_of
 from lakemart.functions.parsing import decimal_number, flag, present, split_list, whole_number
 from lakemart.operators.dedupe import keep_greatest
@@ -95,5 +95,5 @@ def _surviving_rows(raw: DataFrame, dataset: Dataset, fields: Mapping[str, Parse
     last_wanted = max(ranking.index(parsed.field) for parsed in fields.values())
     rows = blank_to_null(raw, dataset)
     # Filtering first gives the same rows and a smaller shuffle, because null is the lowest value.
-    complete = rows.dropna(subset=list(dataset.required)) if dataset.required else rows
+    complete = rows.where(not_null(*dataset.required))
     return keep_greatest(complete.selectExpr("tconst", *ranking[: last_wanted + 1]), ["tconst"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.skew import spread_join
 from lakemart.schemas import LAKE_EPISODES
 
@@ -22,6 +23,12 @@ def enrich_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     return titles.join(ratings, "tconst", "left").select("*", F.isnotnull("average_rating").alias("has_rating"))
 
 
+def with_primary_title(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """Name each row's ``tconst``. For the few rows of a chart, no other title is shuffled."""
+    wanted = JoinSide(rows)
+    return wanted.rows.join(wanted.narrow(titles.select("tconst", "primary_title"), "tconst"), "tconst", "left")
+
+
 def with_own_rating(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
     return episodes.join(in_role(ratings, "episode_tconst", **OWN_RATING), "episode_tconst", "left")
 

@@ -55,7 +55,7 @@ class ServingTable(Table):
     def __init__(self, spark: SparkSession, serving_dir: str, rules: Conformance):
         super().__init__(spark, serving_dir, rules.target)
         self.rules = rules
-        self.refused = Table(spark, f"{self.root}/refused", replace(rules.target, sort_by=()))
+        self.refused = Table(spark, f"{self.root}/refused", replace(rules.target, sort_by=(), gather=True))
         self.ledger = Ledger(spark, f"{self.root}/_loaded/{rules.target.name}")
 
     def create(self) -> "ServingTable":

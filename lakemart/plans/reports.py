@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.buckets import range_label
 from lakemart.functions.measures import display_mean, row_count, total
 from lakemart.operators.ranking import top_per_group
@@ -53,7 +54,7 @@ def best_series(episodes: DataFrame, count: int = 20, min_episodes: int = 10) ->
     Series go by name: namesakes merge, and all episodes of unknown series form one group.
     """
     series = (
-        episodes.dropna(subset="average_rating")
+        episodes.where(not_null("average_rating"))
         .groupBy("series_title")
         .agg(
             row_count().alias("episode_count"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import names_where, row_count
 from lakemart.operators.ordered import OrderedGroups
 from lakemart.operators.skew import spread_join
@@ -12,8 +13,8 @@ from lakemart.schemas import EPISODE_TYPE, SERIES_TYPES
 def broken_links(titles: DataFrame, ratings: DataFrame, episodes: DataFrame) -> DataFrame:
     """One row per ``issue`` and id at fault, for the mismatches that the lake's left joins turn into nulls."""
     titles = titles.selectExpr("tconst", "title_type", "true AS is_title")
-    ratings = ratings.dropna(subset="tconst").selectExpr("tconst", "true AS is_rated")
-    links = episodes.selectExpr("episode_tconst AS tconst", "parent_tconst").dropna(subset="tconst")
+    ratings = ratings.where(not_null("tconst")).selectExpr("tconst", "true AS is_rated")
+    links = episodes.selectExpr("episode_tconst AS tconst", "parent_tconst").where(not_null("tconst"))
     no_title = F.isnull("is_title")
 
     own_issues = {

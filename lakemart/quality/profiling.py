@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import names_where, row_count, total
 from lakemart.functions.parsing import present
-from lakemart.operators.skew import group_sizes, spread_join
+from lakemart.operators.joins import JoinSide
+from lakemart.operators.skew import group_sizes
 from lakemart.plans.clean import blank_to_null, number_parsers
 from lakemart.plans.dump import Dump
 from lakemart.schemas import DATASETS, Dataset
@@ -25,7 +27,7 @@ def over_all_tables(dump: Dump, check: Callable[[DataFrame, Dataset], DataFrame]
 
 def cleaning_row_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Account for every raw row: dropped as a repeat of its id, filtered out as incomplete, or kept."""
-    complete = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in dataset.required)]))
+    complete = not_null(*dataset.required)
     ids = (
         blank_to_null(raw, dataset)
         .groupBy("tconst")
@@ -66,24 +68,24 @@ def rejected_numbers(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw values that are there but are no numbers, so that cleaning silently turns them into null."""
     parsers = number_parsers(dataset)
     rejected = raw.select(*(F.when(parse(name).isNull(), present(name)).alias(name) for name, parse in parsers.items()))
-    cells = rejected.unpivot([], list(parsers), "column_name", "raw_value").dropna(subset="raw_value")
+    cells = rejected.unpivot([], list(parsers), "column_name", "raw_value").where(not_null("raw_value"))
     return cells.groupBy("column_name", "raw_value").agg(row_count().alias("row_count"))
 
 
 def duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The ids with several rows: how many, how many different ones, and the columns in which they disagree."""
     rows = blank_to_null(raw, dataset).withColumn("id", F.coalesce("tconst", F.lit("")))
-    # Exact copies are merged first. Most ids are unique, which leaves few rows to compare column by column.
-    repeated_ids = group_sizes(rows, ["id"]).where("_size > 1").select("id")
-    variants = rows.groupBy("id", *dataset.columns).agg(row_count().alias("copies"))
-    variants = spread_join(variants, repeated_ids, "id", dataset.columns, "inner", keys_from=rows)
+    # Most ids are unique. Finding the others on the id alone often leaves few rows to compare column by column.
+    repeated_ids = JoinSide(group_sizes(rows, ["id"]).where("_size > 1").select("id"))
+    variants = repeated_ids.narrow(rows, "id").groupBy(*dataset.columns).agg(row_count().alias("copies"))
     disagreements = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, row_count() - 1)
         for name in dataset.columns
         if name != "tconst"
     }
-    return variants.groupBy("tconst").agg(
+    ids = variants.groupBy("tconst").agg(
         F.sum("copies").alias("copies"),
         row_count().alias("variants"),
         names_where(disagreements).alias("differing_columns"),
     )
+    return ids.where("copies > 1")

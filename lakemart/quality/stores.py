@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import not_null
 from lakemart.functions.measures import row_count
 from lakemart.operators.joins import JoinSide
 from lakemart.plans.serving_rules import COUNT_RANGE, TITLE_RULES, YEAR_RANGE
@@ -43,7 +44,7 @@ def _violations(
         *(finding(~F.col(name).between(*bounds), name, "range", F.col(name)) for name, bounds in limits.items()),
     )
     listed = rows.select(F.lit(table_name).alias("table_name"), F.col(id_column).alias("tconst"), F.inline(findings))
-    return listed.dropna(subset="problem")
+    return listed.where(not_null("problem"))
 
 
 def reconcile_titles(lake_titles: DataFrame, serving_titles: DataFrame, tolerance: float = 1e-6) -> DataFrame:
@@ -83,7 +84,7 @@ def overwrite_impact(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(F.isnotnull("new"), "doubled")
     )
     effects = JoinSide(replaced).join_to_skewed(sides, "old_partition", ["tconst"]).withColumn("effect", effect)
-    return effects.dropna(subset="effect").selectExpr(
+    return effects.where(not_null("effect")).selectExpr(
         "tconst",
         "effect",
         "old_partition.title_type AS old_title_type",

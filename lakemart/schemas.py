@@ -120,6 +120,7 @@ LAKE_EPISODES = Layout(
     },
     partition_by=("decade",),
     sort_by=("parent_tconst", "season_number", "episode_number"),
+    gather=False,
 )
 
 # Which change a title's rating comes from. Files that lack these columns read as null: the dump's rating.

@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+import secrets
 from collections.abc import Collection
 from dataclasses import replace
 
@@ -14,9 +15,6 @@ from lakemart.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# Finished writes are known by their _SUCCESS file, so it is asked for even where a cluster leaves it out.
-_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 # Spark writes new partitions to a hidden folder of this name and then moves them into place one by one.
 _STAGING_PREFIX = ".spark-staging-"
 
@@ -147,7 +145,7 @@ class Table:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns.items()))
         observation = Observation()
         writer = self._arrange(typed).observe(observation, row_count().alias("rows"), *measures).write
-        writer = writer.options(partitionOverwriteMode=scope, **_WRITE_OPTIONS)
+        writer = writer.options(compression="snappy", partitionOverwriteMode=scope, **_commit_options())
         writer.parquet(self.path, mode=mode, partitionBy=list(self.layout.partition_by))
         written = observation.get
         log.info("Wrote %d rows to %s", written["rows"], self.path)
@@ -169,3 +167,14 @@ class Table:
         stored = self.files().where(self.within(partitions)).groupBy(*partition_by).agg(F.min("path").alias("path"))
         for partition in stored.collect():
             nothing.write.parquet(posixpath.dirname(partition.path), mode="overwrite", compression="snappy")
+
+
+def _commit_options() -> dict[str, str]:
+    """Hadoop's settings for a write that is safe against lost tasks and crashes, whatever the cluster's are."""
+    return {
+        # Nothing is visible before all tasks are done, and a _SUCCESS file shows that they are.
+        "mapreduce.fileoutputcommitter.algorithm.version": "1",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Under the default of 0, a commit would also take in the files that a crashed write left behind.
+        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
+    }

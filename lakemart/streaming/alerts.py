@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, rating_changes
+from lakemart.functions import not_null
 from lakemart.functions.dates import time_slot, utc_week
 from lakemart.operators.intervals import number_runs, span_order
 from lakemart.operators.joins import JoinSide
@@ -127,7 +128,7 @@ class RatingSwings(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         steps = settle(self._steps(batch, batch_id))
         altered = steps.selectExpr("*", "reading.*")
-        judged = altered.withColumns(
+        compared = altered.withColumns(
             {
                 "previous_rating": F.col("previous.average_rating"),
                 "previous_changed_at": F.col("previous.changed_at"),
@@ -135,11 +136,12 @@ class RatingSwings(FeedJob):
                 "swings": F.expr("abs(double(average_rating) - double(previous.average_rating))") > self.min_swing,
             }
         )
+        outdated, alerts = compared.where("swings OR NOT unseen"), compared.where("swings")
         run_together(
             self.spark,
             lambda: self._log.append(batch_id, altered),
             lambda: self._newest.update(batch_id, steps.where("unseen AND is_newest")),
-            lambda: merge(self.table, "update_id", judged.where("swings OR NOT unseen"), judged.where("swings")),
+            lambda: merge(self.table, "update_id", outdated, alerts),
         )
 
     def result(self) -> DataFrame:
@@ -149,13 +151,13 @@ class RatingSwings(FeedJob):
         """The batch's unseen readings and those right after them, each with the reading before it."""
         changes = rating_changes(batch)
         reading = F.struct(*CHANGE_ORDER, "average_rating").alias("reading")
-        readings = changes.dropna(subset="average_rating").select("tconst", reading)
+        readings = changes.where(not_null("average_rating")).select("tconst", reading)
 
         titles = JoinSide(changes.select("tconst").distinct())
         first_week = min(weeks_around(changes, "changed_at"), default=date.max)
         logged = self._log.before(batch_id, {week for week in self._log.weeks() if week >= first_week})
         recent = titles.join_to_skewed(logged, "tconst", ["reading"], "left_semi")
-        known = recent.selectExpr("tconst", "explode(array(reading, previous)) AS reading").dropna()
+        known = recent.selectExpr("tconst", "explode(array(reading, previous)) AS reading").where(not_null("reading"))
         known = known.union(self._newest.before(batch_id, titles))
 
         deliveries = readings.withColumn("unseen", F.lit(True)).union(known.withColumn("unseen", F.lit(False)))

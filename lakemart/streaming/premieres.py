@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import CHANGE_ORDER, episode_changes, rating_changes
+from lakemart.functions import not_null
 from lakemart.functions.dates import shifted
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import merge
@@ -58,13 +59,13 @@ class FirstRatings(FeedJob):
     def combine(self, episode_feed: DataFrame, rating_feed: DataFrame) -> DataFrame:
         links = episode_changes(episode_feed).where("NOT removed").select(_ID, *CHANGE_ORDER, "parent_tconst")
         ratings = rating_changes(rating_feed).selectExpr(f"tconst AS {_ID}", *CHANGE_ORDER, "average_rating")
-        return links.unionByName(ratings.dropna(subset="average_rating"), allowMissingColumns=True)
+        return links.unionByName(ratings.where(not_null("average_rating")), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         episodes, _ = run_together(
             self.spark,
             lambda: JoinSide(self._to_match(batch)),
-            lambda: self._log.append(batch_id, batch.dropna(subset="average_rating").distinct()),
+            lambda: self._log.append(batch_id, batch.where(not_null("average_rating")).distinct()),
         )
         ratings = self._log.before(batch_id + 1, weeks_around(episodes.rows, "announced_at", ahead=self.wait))
         in_time = episodes.join_to_skewed(ratings, _ID, ["update_id"], "inner").where(
@@ -82,7 +83,7 @@ class FirstRatings(FeedJob):
     def _to_match(self, batch: DataFrame) -> DataFrame:
         """The new episodes, with their earliest announcement, for which the batch has news within the waiting time."""
         announcement = ["announced_at", "announcement_id", "parent_tconst"]
-        links = batch.dropna(subset="parent_tconst").select(_ID, *CHANGE_ORDER, "parent_tconst")
+        links = batch.where(not_null("parent_tconst")).select(_ID, *CHANGE_ORDER, "parent_tconst")
         news = JoinSide(batch.groupBy(_ID).agg(F.min("changed_at").alias("news_from")))
         announcements = news.narrow(self.table.read(), _ID).select(_ID, *announcement).union(links)
         earliest = announcements.groupBy(_ID).agg(F.min(F.struct(*announcement)).alias("earliest"))

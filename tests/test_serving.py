@@ -1,5 +1,7 @@
 """Loading the serving store from the lake, and the tables derived there."""
 
+from itertools import chain
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -80,8 +82,10 @@ def test_rows_out_of_range_are_set_aside(loaded):
 
 
 def test_episodes_are_stored_in_viewing_order_with_zero_for_unknown(loaded):
-    (path,) = data_files(f"{loaded.episodes.path}/decade=2000")
-    assert tuples(pq.ParquetFile(path).read(["season_number", "episode_number"])) == [(0, 0), (1, 70000), (2, 1)]
+    paths = data_files(f"{loaded.episodes.path}/decade=2000")
+    files = [tuples(pq.ParquetFile(path).read(["season_number", "episode_number"])) for path in paths]
+    assert all(numbers == sorted(numbers) for numbers in files)
+    assert_same_rows(chain(*files), [(0, 0), (1, 70000), (2, 1)])
 
 
 def test_the_rollup_counts_every_list_entry_and_keeps_the_unknown_decade(loaded):

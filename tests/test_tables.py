@@ -85,6 +85,12 @@ def test_tasks_that_fail_partway_neither_lose_nor_double_rows(spark, table):
     assert_same_rows(table.read(), rows)
 
 
+def test_an_append_ignores_what_a_crashed_one_left_behind(spark, table, things):
+    Table(spark, f"{table.path}/_temporary/0", replace(LAYOUT, name="task_1")).replace(things((1, "a", 1)))
+    table.append(things((1, "a", 1), (2, "a", 1)))
+    assert_same_rows(table.read(), [(1, "a", 1), (2, "a", 1)])
+
+
 def test_a_merge_inserts_moves_and_deletes_and_can_be_repeated(table, things):
     table.replace(things((1, "a", 1), (2, "a", 1), (3, "b", 1), (None, "b", 1), (4, "c", 1)))
     untouched = data_files(f"{table.path}/kind=c")
