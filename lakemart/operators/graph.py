@@ -62,10 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not contractions or size > few_edges:
         leaders = settle(_choose_leaders(edges, seed=len(contractions)))
         contractions.append((leaders, 2 * size))
-        for end, other in ("ab", "ba"):
-            led = spread_join(edges, leaders.toDF(end, "leader"), end, [other], known_rows=size)
-            edges = led.selectExpr(f"leader AS {end}", other)
-        edges, size = _distinct_edges(edges)
+        edges, size = _distinct_edges(_between_leaders(edges, leaders, size))
 
     labels = _unite_in_one_task(edges)
     for leaders, most_nodes in reversed(contractions):
@@ -86,6 +83,15 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
+def _between_leaders(edges: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
+    """Move both ends of each edge to their leaders. Many edges become equal, so they are spread by what they were."""
+    edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+    for end, other in ("ab", "ba"):
+        led = spread_join(edges, leaders.toDF(end, "leader"), end, ["edge"], known_rows=size)
+        edges = led.selectExpr(f"leader AS {end}", other, "edge")
+    return edges
+
+
 def _unite_in_one_task(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader = {}

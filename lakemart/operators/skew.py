@@ -24,14 +24,14 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(row_count().alias("_size"))
 
 
-def hottest(sizes: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
-    """The largest of the groups with more than ``above`` rows, at most one per shuffle task.
+def hottest(sizes: DataFrame, keys: Sequence[str], above: int, per_task: int = 1) -> DataFrame:
+    """The largest of the groups with more than ``above`` rows, at most ``per_task`` for each shuffle task.
 
-    That bound makes the result safe to broadcast at any scale. It costs no balance: a group that
-    misses the list cannot hold more than one task's fair share of the rows.
+    That bound makes the result safe to broadcast at any scale. It costs little balance: a group that
+    misses the list cannot hold more than a task's fair share of the rows, divided by ``per_task``.
     """
     large = sizes.where(F.col("_size") > above)
-    return large.orderBy(F.desc("_size"), *keys).limit(task_count(sizes.sparkSession))
+    return large.orderBy(F.desc("_size"), *keys).limit(per_task * task_count(sizes.sparkSession))
 
 
 def spread_join(
@@ -75,6 +75,6 @@ def spread_join(
 
     # Rows without a key match nothing, so they can go anywhere.
     row_shares = F.when(F.isnull(key), most_shares).when(F.isnull("_size"), 1).otherwise(shares)
-    salted = rows.join(F.broadcast(hottest(sizes, [key], share_rows)), key, "left")
+    salted = rows.join(F.broadcast(hottest(sizes, [key], share_rows, _SHARES_PER_TASK)), key, "left")
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), row_shares))
     return salted.drop("_size").join(repeated.drop("_size"), [key, "_salt"], how).drop("_salt")
