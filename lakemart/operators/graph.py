@@ -1,13 +1,10 @@
 """Chains and components of any length, in a number of passes that grows with the logarithm of that length."""
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import hot_rows, spread_join
+from lakemart.operators.skew import spread_join
 from lakemart.runtime import settle, settle_and_measure
 
 
@@ -53,18 +50,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The graph is contracted pass by pass: each node joins the member of its neighbourhood with the
     least hash, which removes a constant share of the nodes whatever the graph's shape (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Once the edges left over
-    have been counted and are few, one task finishes them.
+    Brand and Todor, "In-database connected component analysis", 2020). When no edge is left, the
+    last leaders hand their labels back down.
     """
-    few_edges = 10 * hot_rows(edges.sparkSession)
     edges, size = _distinct_edges(edges)
     contractions = []
-    while not contractions or size > few_edges:
+    while size or not contractions:
         leaders = settle(_choose_leaders(edges, seed=len(contractions)))
         contractions.append((leaders, 2 * size))
         edges, size = _distinct_edges(_between_leaders(edges, leaders, size))
 
-    labels = _unite_in_one_task(edges)
+    labels = contractions.pop()[0].toDF("node", "component")
     for leaders, most_nodes in reversed(contractions):
         labelled = spread_join(leaders, labels.toDF("leader", "component"), "leader", ["node"], known_rows=most_nodes)
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
@@ -90,24 +86,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame, size: int) -> DataFra
         led = spread_join(edges, leaders.toDF(end, "leader"), end, ["edge"], known_rows=size)
         edges = led.selectExpr(f"leader AS {end}", other, "edge")
     return edges
-
-
-def _unite_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader = {}
-
-        def find(node: Hashable) -> Hashable:
-            while leader.setdefault(node, node) != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                leader[find(a)] = find(b)
-        if leader:
-            nodes, kind = list(leader), batch["a"].type
-            yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(find, nodes), kind)})
-
-    node_type = dict(edges.dtypes)["a"]
-    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")
