@@ -28,6 +28,7 @@ class JoinSide:
         row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_BYTES
         self.rows, measured = settle_and_measure(rows, bytes=total(row_bytes))
         self.is_small = measured["bytes"] <= limit
+        self.is_empty = measured["bytes"] == 0
 
     def join_to(self, table: DataFrame, on: str | Column, how: str) -> DataFrame:
         """``table.join(rows, on, how)``."""

@@ -76,6 +76,13 @@ def settle_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFram
     return settled, observation.get
 
 
+def store_scratch(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`settle`, as Parquet: smaller for many narrow rows, and later scans read only what they need."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

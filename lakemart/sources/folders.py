@@ -42,10 +42,14 @@ class Folder:
 
     def add_note(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all."""
+        self.add_file(name, text.encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft = self._new_path(self.hadoop_path, f"{name}.draft")
         stream = self.file_system.create(draft, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self.file_system.rename(draft, self._new_path(self.hadoop_path, name)):
