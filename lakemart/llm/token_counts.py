@@ -107,11 +107,10 @@ def _disjoint_spans(sections: pa.StructArray, bounds: np.ndarray, text_bounds: n
     """The numbers, starts and ends of the sections that own a character, in order along the texts."""
     text, _ = members(np.diff(bounds))
     _, starts, ends = sections.flatten()
-    origin, length = text_bounds[text], np.diff(text_bounds)[text]
-    lows = origin + np.clip(starts.fill_null(np.iinfo(np.int64).max).to_numpy(), 0, length)
-    highs = origin + np.clip(ends.fill_null(0).to_numpy(), 0, length)
+    starts, ends = starts.fill_null(np.iinfo(np.int64).max).to_numpy(), ends.fill_null(0).to_numpy()
+    lows, highs = (text_bounds[text] + np.clip(places, 0, np.diff(text_bounds)[text]) for places in (starts, ends))
     order = np.flatnonzero(lows < highs)
-    order = order[np.argsort(lows[order], kind="stable")]
+    order = order[np.lexsort((starts[order], text[order]))]
     lows, highs = lows[order], highs[order]
     lows[1:] = np.maximum(lows[1:], np.maximum.accumulate(highs)[:-1])
     owning = lows < highs
