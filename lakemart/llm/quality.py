@@ -42,26 +42,26 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """For each ``lang`` among all ``docs``: its ``class_shares``, ``common_words``, ``word_shares`` and ``n_words``.
 
     Class shares are medians over documents, which neither junk nor a large group of copies can drag far. The last
-    word share is that of all other words. Rows with a null ``lang`` get class shares of their own, but no words.
+    word share is that of all other words. Rows with a null ``lang`` or an empty text are ignored.
     """
-    texts = docs.select(_language().alias("language"), text_or_empty().alias("text")).where("text != ''")
-    shares = texts.select("language", fields_of(F.struct(_as_shares(_class_counts(F.col("text"))).alias("shares"))))
+    texts = docs.select(_language(), text_or_empty().alias("text")).where("lang IS NOT NULL AND text != ''")
+    shares = texts.select("lang", fields_of(F.struct(_as_shares(_class_counts(F.col("text"))).alias("shares"))))
     # An exact median keeps a count for each distinct value, so rounding bounds its memory.
     medians = (F.median(F.round(F.col("shares")[place], 3)) for place in range(_CLASS_COUNT))
-    classes = shares.groupBy("language").agg(F.array(*medians).alias("medians"))
+    classes = shares.groupBy("lang").agg(F.array(*medians).alias("medians"))
 
     # The null before each text's words counts them all, and ranks first.
-    listed = texts.where("language.lang IS NOT NULL").select("language", _words(F.col("text")).alias("words"))
-    words = listed.select("language", F.size("words").alias("size"), F.explode(F.array_prepend("words", F.lit(None))))
-    counts = words.groupBy("language", "col").agg(F.expr("-sum(if(col IS NULL, size, 1))").alias("rarity"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("rarity", "col"))
+    listed = texts.select("lang", _words(F.col("text")).alias("words"))
+    words = listed.select("lang", F.size("words").alias("size"), F.explode(F.array_prepend("words", F.lit(None))))
+    counts = words.groupBy("lang", "col").agg(F.expr("-sum(if(col IS NULL, size, 1))").alias("rarity"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("rarity", "col"))
     common = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
-    lists = common.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("rarity", "col"))).alias("top"))
+    lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rarity", "col"))).alias("top"))
 
     n_words, top = -F.col("top")[0].rarity, F.slice("top", 2, common_words)
     uses = F.transform(top, lambda word: -word.rarity)
-    return classes.join(lists, "language", "left").select(
-        "language.lang",
+    return classes.join(lists, "lang", "left").select(
+        "lang",
         _as_shares(F.col("medians")).alias("class_shares"),
         top["col"].alias("common_words"),
         _as_shares(_with_rest(uses, n_words)).alias("word_shares"),
@@ -83,8 +83,8 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     A null text has no words and fails. Repeated rows give repeated results.
     """
     reference = F.struct("class_shares", "common_words", "word_shares", "n_words").alias("usual")
-    usual = JoinSide(references.select(_language().alias("language"), reference))
-    rows = usual.join_to_skewed(packed(docs.drop(*_OUTPUTS), _language().alias("language")), "language", ["row"])
+    usual = JoinSide(references.where(F.col("n_words") >= limits.min_reference_words).select(_language(), reference))
+    rows = usual.join_to_skewed(packed(docs.drop(*_OUTPUTS), _language()), "lang", ["row.text"])
     rows = rows.withColumn("text", F.coalesce("row.text", F.lit("")))
     text = F.col("text")
 
@@ -95,8 +95,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
         n_words, n_chars = F.size(words), F.length(text)
         counts = [n_words, n_chars - classes[1], _count(text, _MARKUP_SYMBOLS)]
         counts += [_repeated_lines(text), _repeated_words(words)]
-        has_chars = n_chars >= limits.min_chars_for_classes
-        has_words = (n_words >= limits.min_words_for_words) & (F.col("usual.n_words") >= limits.min_reference_words)
+        has_chars, has_words = n_chars >= limits.min_chars_for_classes, n_words >= limits.min_words_for_words
         uses = _with_rest(_uses(words, F.col("usual.common_words")), n_words)
         return F.struct(
             *(count.cast("bigint").alias(name) for count, name in zip(counts, _COUNTS)),
@@ -131,8 +130,7 @@ def _beyond(distances: Column, limit: float, bins: Column, size: Column) -> Colu
 
 
 def _language() -> Column:
-    """``lang`` in a struct, in which null joins with null."""
-    return F.struct(F.col("lang").cast("string").alias("lang"))
+    return F.col("lang").cast("string").alias("lang")
 
 
 def _words(text: Column) -> Column:
