@@ -3,28 +3,37 @@
 Every field is read as text, by position. The header and blank lines are skipped, missing fields are
 null and extra ones are dropped. Quotes are ordinary characters: names hold unclosed ones, and a
 reader that honoured them would shift the rest of the line into the wrong columns.
+
+Files are read as whole lines. Spark's CSV reader always has some quote character, and takes
+lines of control characters for blank ones.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.parsing import NULL_TOKEN, present
+from lakemart.functions.parsing import present
+from lakemart.runtime import task_count
 from lakemart.schemas import Dataset
 from lakemart.sources.folders import Folder
 
-EXPORT_FORMAT = {"sep": "\t", "header": "true", "nullValue": NULL_TOKEN, "quote": "", "mode": "PERMISSIVE"}
-
 
 def read_export(spark: SparkSession, raw_dir: str, dataset: Dataset) -> DataFrame:
     """Read one dataset of a raw folder, which holds it as one named file or as a folder of files.
 
-    A gzip file is read by one task, so a large dataset should come as a folder of many.
+    A gzip file is unpacked by one task, so a large dataset should come as a folder of many. The lines
+    of a single file are dealt out, which leaves that task nothing else to do.
     """
     folder = Folder(spark, raw_dir)
     paths = [f"{folder.path}/{name}" for name in (dataset.file_name, dataset.name) if folder.has(name)]
     if not paths:
         raise FileNotFoundError(f"{raw_dir} holds neither {dataset.file_name} nor a folder {dataset.name}")
-    return spark.read.schema(dataset.layout.ddl).options(**EXPORT_FORMAT).csv(paths, recursiveFileLookup=True)
+    files = spark.read.text(paths, recursiveFileLookup=True)
+    lines = _after_headers(files)
+    return _split(lines.repartition(task_count(spark)) if len(files.inputFiles()) == 1 else lines, dataset)
 
 
 def stream_export(spark: SparkSession, landing_dir: str, dataset: Dataset) -> DataFrame:
@@ -37,8 +46,8 @@ def stream_export(spark: SparkSession, landing_dir: str, dataset: Dataset) -> Da
     depth = folder.file_system.makeQualified(folder.hadoop_path).depth()
     segments = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/")
     file_name = F.url_decode(F.replace(segments[depth + 1], F.lit("+"), F.lit("%2B")))
-    reader = spark.readStream.schema(dataset.layout.ddl).options(**EXPORT_FORMAT)
-    return reader.csv(folder.path, recursiveFileLookup=True).withColumn("file_name", file_name)
+    files = spark.readStream.text(folder.path, recursiveFileLookup=True)
+    return _split(_after_headers(files, file_name.alias("file_name")), dataset, "file_name")
 
 
 def is_header() -> Column:
@@ -55,7 +64,30 @@ def line_fields() -> Column:
 
 def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw rows of one dataset from a table of ``dataset``, ``line_no`` and ``line``."""
-    records = lines.where((F.col("dataset") == dataset.name) & ~is_header() & ~is_blank())
-    return records.select(line_fields().alias("fields")).select(
-        *(present(F.get("fields", place)).alias(name) for place, name in enumerate(dataset.columns))
-    )
+    return _split(lines.where((F.col("dataset") == dataset.name) & ~is_header()), dataset)
+
+
+def _split(lines: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
+    records = lines.where(~is_blank()).select(line_fields().alias("fields"), *kept)
+    fields = (present(F.get("fields", place)).alias(name) for place, name in enumerate(dataset.columns))
+    return records.select(*fields, *kept)
+
+
+def _after_headers(files: DataFrame, *kept: Column) -> DataFrame:
+    """Every ``line`` of text files but each one's first.
+
+    A task reads its files one after another, so a header is where the file changes. No SQL expression can see the
+    row before without a shuffle; Python gets one number per line for it, and none of the text.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_last(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for values in batches:
+            yield pc.not_equal(values, pa.concat_arrays([last, values[:-1]])).fill_null(True)
+            last = values[-1:]
+
+    offset = F.col("_metadata.file_block_start")
+    opens_block = differs_from_last.asNondeterministic()(F.xxhash64("_metadata.file_path", offset))
+    marked = files.select(F.col("value").alias("line"), *kept, (opens_block & (offset == 0)).alias("is_header"))
+    return marked.where("NOT is_header").drop("is_header")

@@ -4,6 +4,7 @@ import pytest
 
 from lakemart.schemas import DUMP_LINES, RATINGS
 from lakemart.sources.delimited import parse_lines, read_export
+from lakemart.streaming.exports import ExportIngest
 from tests.support import assert_same_rows, frame, write_export
 
 HEADER = "any\theader"
@@ -19,6 +20,10 @@ LINES = {
     "\t NULL \t0047": (None, " NULL ", "0047"),
     "#t7\tback\\\tЗима😀": ("#t7", "back\\", "Зима😀"),
     f"t8\t{'long ' * 20_000}\t1": ("t8", "long " * 20_000, "1"),
+    "t9\t\0A\tB\0": ("t9", "\0A", "B\0"),
+    "\0\t\0A": ("\0", "\0A", None),
+    "\f": ("\f", None, None),
+    "\x01\t\x1f": ("\x01", "\x1f", None),
     HEADER: ("any", "header", None),
 }
 BLANK_LINES = ["", " \t \t"]
@@ -35,6 +40,22 @@ def test_a_table_of_lines_is_read_like_files(spark):
     assert_same_rows(parse_lines(frame(spark, DUMP_LINES.ddl, [*lines, other_dataset]), RATINGS), LINES.values())
 
 
+def test_a_blank_first_line_is_the_header_for_files_and_streams(spark, tmp_path):
+    write_export(tmp_path / "landing" / RATINGS.name / "a.tsv.gz", ["", *LINES])
+    assert_same_rows(read_export(spark, str(tmp_path / "landing"), RATINGS), LINES.values())
+    ingest = ExportIngest(spark, str(tmp_path / "raw"))
+    ingest.run(str(tmp_path / "landing"))
+    assert_same_rows(ingest.raw(RATINGS).drop("file_name"), LINES.values())
+
+
+def test_a_file_that_several_tasks_read_has_one_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    (tmp_path / RATINGS.name).mkdir()
+    (tmp_path / RATINGS.name / "plain.tsv").write_text("\n".join(map(str, range(300))))
+    assert {int(row.tconst) for row in read_export(session, str(tmp_path), RATINGS).collect()} == set(range(1, 300))
+
+
 def test_a_dataset_can_be_a_folder_of_files_and_repeats_stay(spark, tmp_path):
     for name in ("a.tsv.gz", "later/b.tsv.gz"):
         write_export(tmp_path / RATINGS.name / name, [HEADER, "t1\t7.5\t10"])
