@@ -5,6 +5,9 @@ them: the change in ``rating * votes`` over the change in ``votes``. A campaign
 which that mean lies far toward one end of the scale, by more than chance and the one-decimal ratings
 explain, while votes come in much faster than is usual for the title. A premiere brings as many votes
 but no such lean, and a corrected rating leans without the votes.
+
+Time is cut into fixed slots, and each slot's pace is held against the title's usual one. Fast slots that
+lie close together form a period, so a title whose readings never pause is judged like any other.
 """
 
 from dataclasses import dataclass
@@ -31,14 +34,16 @@ class CampaignRules:
     """What a period must show to be flagged.
 
     Attributes:
-        pause: Changes at most this far apart belong to one period.
+        slot: The unit of time in which the pace of votes is measured.
+        pause: Fast slots at most this far apart belong to one period.
         min_votes: The least number of votes added.
         min_shift: The least move of the rating.
         min_lean: How far the added votes' mean lies on the way from the old rating to the end of the scale.
         min_z_score: The least distance of that mean from the old rating, in standard errors.
-        min_surge: The least ratio of the period's votes per hour to the title's at other times.
+        min_surge: The least ratio of a fast slot's votes per hour to the title's at other times.
     """
 
+    slot: timedelta = timedelta(minutes=15)
     pause: timedelta = timedelta(hours=3)
     min_votes: int = 20
     min_shift: float = 0.25
@@ -55,14 +60,12 @@ def vote_campaigns(
     ``rating_before`` is what a chart can show in place of the moved rating, and ``votes_added`` at
     ``added_mean`` is what it can take out of a later one.
     """
-    periods = _periods(changes, ratings, rules.pause)
-    feed_span = changes.select(F.unix_micros(F.max("changed_at")) - F.unix_micros(F.min("changed_at"))).scalar()
-    busy = _with_surge(periods, feed_span, rules.pause).where(F.col("votes_added") >= max(rules.min_votes, 1))
+    fast = _slots(changes, ratings, rules).where(F.col("surge") >= rules.min_surge)
+    busy = _periods(fast, rules.pause).where(F.col("votes_added") >= max(rules.min_votes, 1))
     flagged = _with_lean(busy).where(
         (F.abs("rating_shift") >= rules.min_shift)
         & (F.col("lean") >= rules.min_lean)
         & (F.col("z_score") >= rules.min_z_score)
-        & (F.col("surge") >= rules.min_surge)
     )
     return with_primary_title(flagged, titles).selectExpr(
         "tconst",
@@ -107,33 +110,36 @@ def _is_plausible() -> Column:
     return F.col("average_rating").between(*RATING_SCALE) & (F.col("num_votes") > 0)
 
 
-def _periods(changes: DataFrame, ratings: DataFrame, pause: timedelta) -> DataFrame:
-    """Each title's periods of activity, with its last reading in them and the one before them."""
-    readings = changes.where(_is_plausible()).withColumn("slot", time_slot("changed_at", pause))
-    slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at"))
-    runs = number_runs(slots.withColumn("ended_at", F.col("changed_at")), ["tconst"], pause)
-    periods = runs.groupBy("tconst", "run").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.max_by("average_rating", "slot").alias("average_rating"),
-        F.max_by("num_votes", "slot").alias("num_votes"),
-    )
+def _slots(changes: DataFrame, ratings: DataFrame, rules: CampaignRules) -> DataFrame:
+    """Each title's slots that have readings: the last one in them, the one before them, and their ``surge``."""
+    readings = changes.where(_is_plausible()).withColumn("slot", time_slot("changed_at", rules.slot))
+    slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at")).withColumnRenamed("changed_at", "ended_at")
     dumped = in_role(ratings.where(_is_plausible()), "tconst", rating_before="average_rating", votes_before="num_votes")
-    in_order = Window.partitionBy("tconst").orderBy("run")
+    in_order = Window.partitionBy("tconst").orderBy("slot")
+    # After a long silence it is unknown when the votes came, so they are taken to be at most one pause old.
+    waited = F.unix_micros("ended_at") - F.unix_micros(F.lag("ended_at").over(in_order))
     before = {
         "rating_before": F.coalesce(F.lag("average_rating").over(in_order), "rating_before"),
         "votes_before": F.coalesce(F.lag("num_votes").over(in_order), "votes_before"),
+        "length": F.greatest(F.least(waited, F.lit(micros(rules.pause))), F.lit(micros(rules.slot))),
     }
-    compared = periods.join(dumped, "tconst", "left").withColumns(before)
-    return compared.withColumn("votes_added", F.col("num_votes") - F.col("votes_before"))
+    feed_span = changes.select(F.unix_micros(F.max("changed_at")) - F.unix_micros(F.min("changed_at"))).scalar()
+    gained = F.greatest(F.col("num_votes") - F.col("votes_before"), F.lit(0))
+    gained_otherwise = F.sum(gained).over(Window.partitionBy("tconst")) - gained
+    usual_pace = (gained_otherwise + 1) / F.greatest(feed_span - F.col("length"), F.lit(micros(rules.pause)))
+    compared = slots.join(dumped, "tconst", "left").withColumns(before)
+    return compared.withColumn("surge", gained / F.col("length") / usual_pace)
 
 
-def _with_surge(periods: DataFrame, feed_span: Column, pause: timedelta) -> DataFrame:
-    length = F.unix_micros("ended_at") - F.unix_micros("started_at") + micros(pause)
-    gained = F.greatest("votes_added", F.lit(0))
-    gained_otherwise = F.sum(gained).over(Window.partitionBy("tconst")) - gained
-    usual_pace = (gained_otherwise + 1) / F.greatest(feed_span - length, F.lit(micros(pause)))
-    return periods.withColumn("surge", gained / length / usual_pace)
+def _periods(slots: DataFrame, pause: timedelta) -> DataFrame:
+    """Runs of slots, each with its last reading, the one before it and its highest ``surge``."""
+    periods = number_runs(slots, ["tconst"], pause).groupBy("tconst", "run")
+    return periods.agg(
+        F.min("started_at").alias("started_at"),
+        *(F.max(name).alias(name) for name in ("ended_at", "surge")),
+        *(F.min_by(name, "slot").alias(name) for name in ("rating_before", "votes_before")),
+        *(F.max_by(name, "slot").alias(name) for name in ("average_rating", "num_votes")),
+    ).withColumn("votes_added", F.col("num_votes") - F.col("votes_before"))
 
 
 def _with_lean(periods: DataFrame) -> DataFrame:
