@@ -107,9 +107,9 @@ def month_end_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
 
     # An id has at most one row per month here, however busy it is.
     spans = values.withColumn("until", F.lead("month").over(Window.partitionBy("tconst").orderBy("month")))
-    standing = spans.withColumn("month_start", F.explode(months)).where(
-        "coalesce(month_start >= month, true) AND coalesce(month_start < until, true)"
-    )
+    first = F.coalesce(F.array_position(months, F.col("month")), F.lit(1))
+    end = F.coalesce(F.array_position(months, F.col("until")), F.size(months) + 1)
+    standing = spans.withColumn("month_start", F.explode(F.slice(months, first.cast("int"), (end - first).cast("int"))))
     change_count = F.expr("CASE WHEN month_start = month THEN month_changes ELSE 0 END")
     return standing.withColumn("change_count", change_count).select(*MONTH_END_RATINGS.columns)
 

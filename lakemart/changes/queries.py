@@ -1,15 +1,32 @@
 """The jobs over the change feeds, each run from a folder of Parquet inputs."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemart.changes import activity, campaigns, history, upserts
+from lakemart.changes import activity, campaigns, history, refresh, upserts
 from lakemart.changes.feeds import read_rating_changes, read_title_changes
 from lakemart.changes.rollup import IncrementalRollup, apply_by_month
+from lakemart.plans import serving
 from lakemart.plans.dump import Dump
-from lakemart.plans.scratch import lake_with_episodes, lake_with_titles
-from lakemart.runtime import scratch_folder
+from lakemart.plans.lake import Lake
+from lakemart.plans.publish import store_reports
+from lakemart.plans.queries import FEATURED_SERIES
+from lakemart.plans.scratch import lake_with_episodes, lake_with_titles, new_lake, new_store, store_with_titles
+from lakemart.runtime import run_together, scratch_folder, settle
 from lakemart.schemas import FEEDS, RATING_UPDATES, TITLE_UPDATES
 from lakemart.sources.tables import Table, read_input
+from lakemart.streaming.serving import TitleUpserts
+
+# When the second and the third batch of a refresh start to arrive.
+BATCH_STARTS = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 4, 1, tzinfo=UTC))
+
+# A genre, a lowest rating and a lowest number of votes: a broad search, a narrow one and a very narrow one.
+Search = tuple[str, float, int]
+SEARCHES = (("Drama", 7, 100), ("Western", 6, 1000), ("Thriller", 8, 100_000))
 
 
 def upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,14 +34,14 @@ def upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = Dump.from_tables(spark, data_dir)
     lake = lake_with_titles(spark, dump)
     upserts.upsert_titles(lake, read_input(spark, data_dir, TITLE_UPDATES), dump.ratings)
-    return lake.titles.read()
+    return lake.titles.fold().read()
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored title's rating, and the time it was given, after the newest ratings have been merged in."""
     lake = lake_with_titles(spark, Dump.from_tables(spark, data_dir))
     upserts.upsert_ratings(lake, read_input(spark, data_dir, RATING_UPDATES))
-    titles = lake.merged_titles.read()
+    titles = lake.titles.fold().read_stored()
     return titles.select("tconst", "title_type", "decade", "average_rating", "num_votes", "has_rating", "rated_at")
 
 
@@ -34,7 +51,61 @@ def upsert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_episodes(spark, dump)
     feeds = [read_input(spark, data_dir, feed) for feed in FEEDS]
     upserts.upsert_episodes(lake, dump.titles_with("primary_title", "start_year", "decade"), dump.ratings, *feeds)
-    return lake.episodes.read()
+    return lake.episodes.fold().read()
+
+
+def refresh_published_catalog(spark: SparkSession, data_dir: str, series_id: str = FEATURED_SERIES) -> DataFrame:
+    """The totals of the serving tables and the reports after each of three batches of changes has gone through."""
+    dump, lake, store = Dump.from_tables(spark, data_dir), new_lake(spark), new_store(spark)
+    report_dir, feeds = scratch_folder(spark, "reports"), [read_input(spark, data_dir, feed) for feed in FEEDS]
+    lake.write(dump)
+    serving.build_marts(spark, lake.folder, store.folder)
+    store_reports(store, report_dir, series_id)
+
+    totals, batch_no = [], 1 + sum((F.col("received_at") >= start).cast("int") for start in BATCH_STARTS)
+    for number in range(1, len(BATCH_STARTS) + 2):
+        refresh.refresh(lake, store, report_dir, series_id, dump, [feed.where(batch_no == number) for feed in feeds])
+        totals.append(settle(refresh.stored_totals(store, report_dir).select(F.lit(number).alias("batch_no"), "*")))
+    return reduce(DataFrame.union, totals)
+
+
+def sync_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of one store as it loads two lakes, then the first after the feeds, then the second emptied."""
+    dump, delivery = Dump.from_tables(spark, data_dir), Dump.from_line_table(spark, data_dir)
+    first, second, store, totals = new_lake(spark), new_lake(spark), new_store(spark), []
+
+    def load(lake: Lake) -> None:
+        serving.build_marts(spark, lake.folder, store.folder)
+        totals.append(settle(store.totals().select(F.lit(len(totals) + 1).alias("load_no"), "*")))
+
+    run_together(spark, partial(first.write, dump), partial(second.write, delivery))
+    load(first)
+    load(second)
+    refresh.merge_batch(first, dump, [read_input(spark, data_dir, feed) for feed in FEEDS])
+    load(first)
+    for table in (second.titles, second.episodes):
+        table.clear()
+    load(second)
+    return reduce(DataFrame.union, totals)
+
+
+def maintain_search_summaries(spark: SparkSession, data_dir: str, searches: Sequence[Search] = SEARCHES) -> DataFrame:
+    """What some searches find, and how few partitions they open, after a load, a merge and an append."""
+    dump, results = Dump.from_tables(spark, data_dir), []
+    store = store_with_titles(spark, dump)
+
+    def run_searches() -> None:
+        measured = reduce(DataFrame.union, run_together(spark, *(partial(store.search_costs, *s) for s in searches)))
+        results.append(settle(measured.select(F.lit(len(results) + 1).alias("stage_no"), "*")))
+
+    store.refresh_statistics()
+    run_searches()
+    TitleUpserts(spark, store.folder, dump.ratings).apply(read_input(spark, data_dir, TITLE_UPDATES), batch_id=0)
+    store.fold()
+    run_searches()
+    store.append_titles(lake_with_titles(spark, Dump.from_line_table(spark, data_dir)))
+    run_searches()
+    return reduce(DataFrame.union, results)
 
 
 def incremental_genre_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,69 +1,49 @@
 """Merging the feeds into a stored lake, without rebuilding it.
 
-Each function takes raw feed rows, rewrites only the partitions they concern and returns the rows
-written. Merging the same feed twice equals merging it once. The lake does not record which title
-and episode changes it has seen, so pass all changes since the dump each time. The jobs in
-``lakemart.streaming`` take a feed in pieces and in any order.
+Each function takes raw feed rows, writes only the rows that they change and returns their number.
+Merging the same feed twice equals merging it once. These functions do not know which title and episode
+changes were merged before; ``lakemart.changes.refresh`` does, and takes batches in any order.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import episode_changes, latest, rating_changes, title_changes
 from lakemart.functions import not_null
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.merge import merge
 from lakemart.operators.skew import spread_join
-from lakemart.plans.dump import Dump
 from lakemart.plans.enrich import OWN_NAME, OWN_RATING, SERIES, enrich_episodes
 from lakemart.plans.lake import Lake
 from lakemart.runtime import run_together, settle
-from lakemart.schemas import FEEDS, RATING_COLUMNS, RATING_ORIGIN, TITLE_COLUMNS
-from lakemart.sources.tables import read_input
-
-
-def upsert_lake(spark: SparkSession, raw_dir: str, feed_dir: str, lake_dir: str) -> dict[str, int]:
-    """Merge the three feeds into a lake that was built from ``raw_dir``; return the rows written per merge."""
-    lake, dump = Lake(spark, lake_dir), Dump.from_files(spark, raw_dir)
-    titles, ratings = run_together(spark, lambda: settle(dump.titles), lambda: settle(dump.ratings))
-    title_feed, episode_feed, rating_feed = (read_input(spark, feed_dir, feed) for feed in FEEDS)
-    return {
-        "titles": upsert_titles(lake, title_feed, ratings),
-        "ratings": upsert_ratings(lake, rating_feed),
-        "episodes": upsert_episodes(lake, titles, ratings, title_feed, episode_feed, rating_feed),
-    }
+from lakemart.schemas import RATING_COLUMNS, RATING_ORIGIN, TITLE_COLUMNS
 
 
 def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
     """Add, replace and remove titles. They take their rating from ``ratings``, unless a newer one was merged."""
-    table = lake.merged_titles.recover()
+    table = lake.titles.recover()
     rating = F.struct(*RATING_ORIGIN, *RATING_COLUMNS)
     no_origin = {name: F.lit(None).cast(kind) for name, kind in RATING_ORIGIN.items()}
     deciding = JoinSide(latest(title_changes(title_feed), "tconst"))
     dumped = deciding.narrow(ratings, "tconst").withColumns(no_origin).select("tconst", rating.alias("dumped"))
-    rerated = table.read().where(not_null("rated_at"))
+    rerated = table.read_stored().where(not_null("rated_at"))
     merged = deciding.narrow(rerated, "tconst").select("tconst", rating.alias("merged"))
 
     rated = deciding.rows.join(dumped, "tconst", "left").join(merged, "tconst", "left")
     changed = settle(_with_newer_rating(rated, "dumped", "merged", "removed"))
-    return merge(table, "tconst", changed.select("tconst"), changed.where("NOT removed"))
+    return table.merge(changed.select("tconst"), changed.where("NOT removed"))
 
 
 def upsert_ratings(lake: Lake, rating_feed: DataFrame) -> int:
     """Give the stored titles their newest rating and votes, nulls included. An older change overrides nothing."""
-    table = lake.merged_titles.recover()
+    table = lake.titles.recover()
     change = F.struct(F.expr("changed_at AS rated_at"), F.expr("update_id AS rating_update_id"), *RATING_COLUMNS)
     deciding = JoinSide(latest(rating_changes(rating_feed), "tconst").select("tconst", change.alias("incoming")))
-    stored = table.read().withColumn("stored", F.struct(*RATING_ORIGIN, *RATING_COLUMNS))
-
-    # No row enters, leaves or moves, so one join over the touched partitions is the whole merge.
-    touched = table.partitions_of(deciding.join_to(stored, "tconst", "inner").where("incoming > stored"))
-    if not touched:
-        return 0
-    rated = deciding.join_to(stored.where(table.within(touched)), "tconst", "left")
-    return table.replace_partitions(_with_newer_rating(rated, "stored", "incoming"))
+    stored = deciding.narrow(table.read_stored(), "tconst")
+    rated = deciding.join_to(stored.withColumn("stored", F.struct(*RATING_ORIGIN, *RATING_COLUMNS)), "tconst", "inner")
+    changed = settle(_with_newer_rating(rated.where("incoming > stored"), "stored", "incoming"))
+    return table.merge(changed.select("tconst"), changed)
 
 
 def upsert_episodes(
@@ -103,7 +83,7 @@ def upsert_episodes(
 
     new_rows = settle(episodes.where("changed"))
     changed = new_rows.select("episode_tconst").union(link_news.where("removed").select("episode_tconst"))
-    return merge(lake.episodes, "episode_tconst", changed, new_rows)
+    return lake.episodes.merge(changed, new_rows)
 
 
 def _as_news(deciding: DataFrame, id_name: str, columns: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.changes.upserts import upsert_lake
+from lakemart.changes.refresh import refresh_catalog, upsert_lake
 from lakemart.plans.compaction import compact_lake
 from lakemart.plans.dump import Dump
 from lakemart.plans.lake import Lake, build_lake
@@ -78,10 +78,25 @@ def reconcile(spark: SparkSession, lake_dir: str, serving_dir: str) -> DataFrame
     return reconcile_titles(*sides).orderBy("agrees", "title_type", "decade")
 
 
-def stream(spark: SparkSession, job: str, landing_dir: str, serving_dir: str, raw_dir: str, every: str | None) -> None:
+def fold(spark: SparkSession, serving_dir: str) -> None:
+    """Put the merged changes of the serving store into its partitions, for readers of plain Parquet."""
+    ServingStore(spark, serving_dir).fold()
+
+
+def arrange_series(spark: SparkSession, serving_dir: str, files: int) -> None:
+    """Lay the serving episodes out in a number of sorted files, with a directory of each series' files."""
+    ServingStore(spark, serving_dir).directory.arrange(files)
+
+
+def series(spark: SparkSession, serving_dir: str, series_id: str) -> DataFrame:
+    """List the serving episodes of one series."""
+    return ServingStore(spark, serving_dir).directory.lookup(series_id)
+
+
+def stream(spark: SparkSession, job: str, landing_dir: str, serving_dir: str, raw_dir: str, **pacing: object) -> None:
     """Keep a table of the serving store current from the live feeds."""
     live = LIVE_JOBS[job](ServingStore(spark, serving_dir), Dump.from_files(spark, raw_dir))
-    live.start(landing_dir, every).awaitTermination()
+    live.start(landing_dir, **pacing).awaitTermination()
 
 
 def ingest(spark: SparkSession, landing_dir: str, table_dir: str, every: str | None) -> None:
@@ -144,7 +159,17 @@ def build_parser() -> argparse.ArgumentParser:
     query("reconcile", reconcile, "lake", "serving")
     command("upsert", upsert_lake, "raw", "feed", "lake")
     query("compact", compact_lake, "lake")
-    live("stream", stream, "serving", "raw").add_argument("job", choices=LIVE_JOBS)
+    command("fold", fold, "serving")
+    command("arrange-series", arrange_series, "serving").add_argument("--files", type=int, required=True)
+    query("series", series, "serving").add_argument("series_id")
+
+    options = command("refresh", refresh_catalog, "raw", "feed", "lake", "serving", "report")
+    options.add_argument("--series-id", required=True, help="the series that season_trend follows")
+
+    options = live("stream", stream, "serving", "raw")
+    options.add_argument("job", choices=LIVE_JOBS)
+    options.add_argument("--files-per-batch", type=int, metavar="FILES", help="work off a backlog in batches")
+
     live("ingest", ingest, "table")
     query("run", run, "data").add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser

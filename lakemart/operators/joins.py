@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import total
+from lakemart.functions.measures import row_count, total
 from lakemart.operators.skew import spread_join
 from lakemart.runtime import settle_and_measure
 
@@ -15,22 +15,27 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 # About what a row takes in a broadcast hash table, on top of its values.
 _ROW_BYTES = 64
 
+# Up to this many keys are looked up by a filter, which reaches the scan and lets it skip row groups and pages.
+_FILTER_KEYS = 1000
+
 
 class JoinSide:
     """Rows that are computed once and measured on the way, so that they are broadcast only if they are small.
 
     Adaptive execution also finds out that a side is small, but only after it has shuffled the large
     one. That would make every batch of changes cost a shuffle of the whole table.
+
+    ``measured`` holds the number of ``rows``, their ``bytes`` and the further aggregates ``measures``.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, /, **measures: Column):
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_BYTES
-        self.rows, measured = settle_and_measure(rows, bytes=total(row_bytes))
-        self.is_small = measured["bytes"] <= limit
-        self.is_empty = measured["bytes"] == 0
+        self.rows, self.measured = settle_and_measure(rows, rows=row_count(), bytes=total(row_bytes), **measures)
+        self.is_small = self.measured["bytes"] <= limit
+        self.is_empty = self.measured["rows"] == 0
 
-    def join_to(self, table: DataFrame, on: str | Column, how: str) -> DataFrame:
+    def join_to(self, table: DataFrame, on: str | list[str] | Column, how: str) -> DataFrame:
         """``table.join(rows, on, how)``."""
         return table.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
@@ -40,4 +45,10 @@ class JoinSide:
 
     def narrow(self, table: DataFrame, key: str) -> DataFrame:
         """``table`` without the keys that the rows lack if that takes no shuffle, and otherwise all of it."""
-        return self.join_to(table, key, "left_semi") if self.is_small else table
+        return self.look_up(table, key) if self.is_small else table
+
+    def look_up(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows of ``table`` whose key the rows have."""
+        if self.is_small and self.measured["rows"] <= _FILTER_KEYS:
+            return table.where(F.col(key).isin([value for (value,) in self.rows.select(key).dropna().collect()]))
+        return self.join_to(table, key, "left_semi")

@@ -1,27 +1,124 @@
 """Inserts, updates and deletes on a partitioned Parquet table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import JoinSide
+from lakemart.schemas import Layout
+from lakemart.sources.folders import Folder
+from lakemart.sources.state import BatchFolders
 from lakemart.sources.tables import Table
 
+FOLD_EVERY_SETTING = "spark.lakemart.foldEvery"
+DEFAULT_FOLD_EVERY = 32
+DEFAULT_BUCKETS = 16
+
+
+class KeyedTable(Table):
+    """A table that takes a batch of changes at the cost of writing that batch.
+
+    Changes that are spread over the keys touch every file, so putting each batch into the partitions would rewrite
+    the table each time. Batches are instead kept beside it, in ``<root>/_changes/<name>``, and every read applies
+    them. Now and then, and before any other kind of write, they are folded into the partitions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, key: str):
+        super().__init__(spark, root, layout)
+        self.key = key
+        # A batch has a ``cleared`` row for each key that it changes, and the new rows of those keys.
+        batch = Layout(layout.name, {**layout.columns, "cleared": "boolean"}, hidden=layout.hidden)
+        self._batches = BatchFolders(spark, f"{self.root}/_changes", batch)
+        self._marks = Folder(spark, f"{self.root}/_changes/{layout.name}.marks")
+
+    def merge(self, changed: DataFrame, new_rows: DataFrame) -> int:
+        """Replace the rows of every key in ``changed`` by ``new_rows``, and return the number of those.
+
+        A changed key without a new row is a delete; a null key matches a null key. The batch counts whole or not
+        at all, and merging the same rows again changes nothing.
+        """
+        batch = new_rows.withColumn("cleared", F.lit(False)).unionByName(
+            changed.withColumn("cleared", F.lit(True)), allowMissingColumns=True
+        )
+        number = self.batch_count()
+        written = self._batches.table(number).replace_and_measure(batch, new=F.count_if(~F.col("cleared")))
+        if written["rows"]:
+            self._marks.add_note(f"{number + 1}.merged", "")
+        if len(self.pending()) >= int(self.spark.conf.get(FOLD_EVERY_SETTING, str(DEFAULT_FOLD_EVERY))):
+            self.fold()
+        return written["new"]
+
+    def fold(self) -> "KeyedTable":
+        """Put the pending batches into the partitions. Until that is marked as done, reads still apply them."""
+        self.recover()
+        if pending := self.pending():
+            changes, files = self.changes(pending), Table(self.spark, self.root, self.layout)
+            rewrite(files, self.key, changes.where("cleared").select(self.key), changes.where("NOT cleared"))
+            self._marks.add_note(f"{pending.stop}.folded", "")
+        return self
+
+    def read_stored(self) -> DataFrame:
+        stored, pending = super().read_stored(), self.pending()
+        if not pending:
+            return stored
+        cleared = self._batches.read(pending).where("cleared").select(F.col(self.key).alias("_changed"))
+        unchanged = stored.join(cleared, F.col(self.key).eqNullSafe(F.col("_changed")), "left_anti")
+        return unchanged.union(self.changes(pending).where("NOT cleared").select(*stored.columns))
+
+    def changes(self, batches: Sequence[int]) -> DataFrame:
+        """The net effect of these batches: of each key, the rows of the last one that changed it."""
+        rows = self._batches.read(batches)
+        if len(batches) > 1:
+            last = F.max("batch_id").over(Window.partitionBy(self.key))
+            rows = rows.withColumn("_last", last).where("batch_id = _last")
+        return rows.select(*self._batches.layout.stored.columns)
+
+    def batch_count(self) -> int:
+        """How many batches have been merged so far; they are numbered from 0."""
+        return self._last_mark(".merged")
+
+    def pending(self) -> range:
+        """The batches that are not in the partitions yet."""
+        return range(self._last_mark(".folded"), self.batch_count())
+
+    def _last_mark(self, suffix: str) -> int:
+        return max((int(name.removesuffix(suffix)) for name in self._marks.names() if name.endswith(suffix)), default=0)
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table that has no natural partitions. It gets them from a hash of its key, and is sorted by the key.
+
+    The number of buckets is part of the column's name, which makes opening the table with another an error.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, key: str, buckets: int = DEFAULT_BUCKETS):
+        self.buckets, self.bucket_column = buckets, f"bucket_of_{buckets}"
+        bucketed = replace(layout, columns={**layout.columns, self.bucket_column: "int"}, sort_by=(key,))
+        super().__init__(spark, root, replace(bucketed, partition_by=(self.bucket_column,), by_range=True), key)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def merge(self, changed: DataFrame, new_rows: DataFrame) -> int:
+        return super().merge(changed.select(self.key), self.with_bucket(new_rows))
+
 
-def merge(table: Table, key: str, changed: DataFrame, new_rows: DataFrame) -> int:
-    """Take out the stored rows of every ``key`` in ``changed``, put in ``new_rows`` and return the rows written.
+def rewrite(table: Table, key: str, changed: DataFrame, new_rows: DataFrame) -> int:
+    """Like :meth:`KeyedTable.merge`, straight into the partitions; return all rows written.
 
-    A changed key without a new row is a delete; a null key matches a null key. Only partitions that
-    lose or gain a row are rewritten, so a row that moves leaves no copy behind, even where its old
-    partition ends up empty. Merging the same rows again changes nothing.
+    Only partitions that lose or gain a row are rewritten, so a row that moves leaves no copy behind,
+    even where its old partition ends up empty.
 
     If ``changed`` has the table's partition columns, they say where its keys live and the search
     through the stored keys is saved. Both frames are read twice: settle them if they are costly.
     """
-    if not table.recover().has_partitions():
+    if not table.fold().has_partitions():
         return table.replace_partitions(new_rows)
 
     partition_by = table.layout.partition_by
-    stored = table.read()
+    stored = table.read_stored()
     changed_keys = JoinSide(changed.select(F.col(key).alias("_changed")))
     is_changed = F.col(key).eqNullSafe(F.col("_changed"))
 

@@ -4,51 +4,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
+from lakemart.operators.ordered import OrderedGroups
 from lakemart.plans.lake import Lake
 from lakemart.runtime import scratch_folder, settle, task_count
 from lakemart.sources.tables import Table
 
-# A little under one Parquet row group, so that every file is read by exactly one task.
-FILE_BYTES = 100 << 20
+# A few hundred megabytes of titles.
+FILE_ROWS = 5_000_000
+
+# A staged file is one row group, so that no two tasks share it when it is copied into place.
+_STAGED_ROW_GROUP = {"parquet.block.size": 1 << 30}
 
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold the table's rows. The table has not been touched."""
 
 
-def compact(table: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Compact every partition whose number of files can at least be halved.
+def compact(table: Table, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Rewrite every partition that has more files than its rows need, as consecutive stretches of ``file_rows``.
 
     The new files are written to the shared folder first. Only when their row counts and checksums
     equal the table's in every partition do they replace the old ones. Returns ``files_before`` and
     ``files_after`` of each partition, whose values are in the struct ``partition``.
     """
-    before = settle(_file_census(table.recover()))
-    wanted = before.withColumn("wanted", F.ceil(F.col("bytes") / file_bytes)).where("files >= 2 * wanted")
-    if partitions := table.partitions_of(wanted.select("partition.*")):
-        rows = table.read().where(table.within(partitions))
-        staged = Table(table.spark, scratch_folder(table.spark, "compaction"), table.layout).without_gathering()
-        staged.replace(_one_task_per_file(table, rows, wanted))
-        _check_same_rows(table, rows, staged.read())
-        table.without_gathering().replace_partitions(staged.read())
+    before = settle(_file_census(table.fold()))
+    sizes = table.read().groupBy(_partition(table)).agg(row_count().alias("rows"))
+    scattered = before.join(sizes, "partition").where(F.col("files") > F.ceil(F.col("rows") / file_rows))
+    if partitions := table.partitions_of(scattered.select("partition.*")):
+        rows = table.read_stored().where(table.within(partitions))
+        staged = Table(table.spark, scratch_folder(table.spark, "compaction"), table.layout)
+        dealt = _one_task_per_file(table, rows, file_rows)
+        staged.as_dealt(maxRecordsPerFile=file_rows, **_STAGED_ROW_GROUP).replace(dealt)
+        _check_same_rows(table, rows, staged.read_stored())
+        table.as_dealt(maxRecordsPerFile=file_rows).replace_partitions(staged.read_stored())
 
     after = _file_census(table).selectExpr("partition", "files AS files_after")
     return before.selectExpr("partition", "files AS files_before").join(after, "partition")
 
 
 def compact_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Compact both tables of a lake and count each partition's files before and after."""
+    """Fold in the merged changes of both lake tables, compact them, and count each partition's files before and after."""
     lake = Lake(spark, lake_dir)
     titles, episodes = (
         compact(table).select(F.lit(table.layout.name).alias("table_name"), "partition.*", "*").drop("partition")
-        for table in (lake.merged_titles, lake.episodes)
+        for table in (lake.titles, lake.episodes)
     )
     return titles.unionByName(episodes, allowMissingColumns=True)
 
 
-def compact_titles(titles: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact_titles(titles: Table, file_rows: int = FILE_ROWS) -> DataFrame:
     """Compact a titles table and describe each partition afterwards: rows, id range, votes and files."""
-    files = compact(titles, file_bytes)
+    files = compact(titles, file_rows)
     contents = (
         titles.read()
         .groupBy(_partition(titles))
@@ -67,14 +73,14 @@ def _partition(table: Table) -> Column:
 
 
 def _file_census(table: Table) -> DataFrame:
-    return table.files().groupBy(_partition(table)).agg(row_count().alias("files"), F.sum("length").alias("bytes"))
+    return table.files().groupBy(_partition(table)).agg(row_count().alias("files"))
 
 
-def _one_task_per_file(table: Table, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    # One row per folder: less than the file listing that Spark holds in memory to read the table at all.
-    planned = rows.select("*", _partition(table)).join(F.broadcast(wanted.select("partition", "wanted")), "partition")
-    file_number = F.pmod(F.xxhash64(*(table.layout.sort_by or rows.columns)), F.col("wanted"))
-    return planned.repartition(task_count(table.spark), "partition", file_number)
+def _one_task_per_file(table: Table, rows: DataFrame, file_rows: int) -> DataFrame:
+    keyed = rows.select("*", _partition(table))
+    ordered = OrderedGroups.of(keyed, ["partition"], table.layout.sort_by or rows.columns, keys_from=keyed)
+    numbered = ordered.with_position("position").rows()
+    return numbered.repartition(task_count(table.spark), "partition", F.expr(f"(position - 1) div {file_rows}"))
 
 
 def _check_same_rows(table: Table, old: DataFrame, new: DataFrame) -> None:

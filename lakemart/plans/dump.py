@@ -4,8 +4,10 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemart.plans.clean import clean_episodes, clean_ratings, clean_titles
+from lakemart.operators.joins import JoinSide
+from lakemart.plans.clean import blank_to_null, clean_episodes, clean_ratings, clean_titles
 from lakemart.plans.enrich import SERIES, enrich_episodes, enrich_titles, with_own_rating
 from lakemart.plans.serving_rules import EPISODE_RULES, TITLE_RULES
 from lakemart.schemas import BASICS, DUMP_LINES, EPISODES, RATINGS, Dataset
@@ -79,3 +81,15 @@ class Dump:
     @cached_property
     def serving_episodes(self) -> DataFrame:
         return EPISODE_RULES.accepted(self.wide_episodes)
+
+    def rated_episodes_of(self, series_id: str) -> DataFrame:
+        """One series' serving episodes without names. Only the raw rows of it and of its episodes are cleaned."""
+        links = blank_to_null(self.raw(EPISODES), EPISODES)
+        ids = JoinSide(links.where(F.col("parenttconst") == series_id).selectExpr("tconst AS wanted").distinct())
+        # All copies of an id are needed, since the one that survives may name another series.
+        links = ids.join_to(links, F.expr("tconst <=> wanted"), "left_semi")
+        ratings = ids.join_to(self.raw(RATINGS), F.expr("tconst = wanted"), "left_semi")
+        series = clean_titles(self.raw(BASICS).where(F.col("tconst") == series_id), ["decade"])
+        episodes = clean_episodes(links).where(F.col("parent_tconst") == series_id)
+        rated = with_own_rating(episodes, clean_ratings(ratings)).withColumn("decade", series.select("decade").scalar())
+        return EPISODE_RULES.convert(rated.where(EPISODE_RULES.fits()))

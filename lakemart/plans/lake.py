@@ -4,21 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
+from lakemart.operators.merge import BucketedTable, KeyedTable
 from lakemart.plans.dump import Dump
 from lakemart.plans.enrich import enrich_episodes
-from lakemart.schemas import LAKE_EPISODES, LAKE_TITLES, MERGED_TITLES
-from lakemart.sources.tables import Table
+from lakemart.schemas import FEEDS, LAKE_EPISODES, LAKE_TITLES, RATING_COLUMNS, Layout
+from lakemart.sources.folders import Folder
+
+_RATINGS = Layout("ratings", {"tconst": "string", **RATING_COLUMNS})
+_VERSION = {"tconst": "string", "changed_at": "timestamp", "update_id": "bigint"}
 
 
 class Lake:
-    """The two tables of a lake folder. ``merged_titles`` are the same titles with the origin of their ratings."""
+    """The two tables of a lake folder.
+
+    One that follows the feeds also keeps all current ``ratings``, those of unknown titles too, and for each feed
+    the ``versions``: the latest change of each id that it has merged.
+    """
 
     def __init__(self, spark: SparkSession, lake_dir: str):
         self.spark = spark
         self.folder = lake_dir
-        self.titles = Table(spark, lake_dir, LAKE_TITLES)
-        self.merged_titles = Table(spark, lake_dir, MERGED_TITLES)
-        self.episodes = Table(spark, lake_dir, LAKE_EPISODES)
+        self.titles = KeyedTable(spark, lake_dir, LAKE_TITLES, "tconst")
+        self.episodes = KeyedTable(spark, lake_dir, LAKE_EPISODES, "episode_tconst")
+        state_dir = f"{lake_dir}/_state"
+        self.ratings = BucketedTable(spark, state_dir, _RATINGS, "tconst")
+        self.versions = {
+            feed.name: BucketedTable(spark, state_dir, Layout(feed.name, _VERSION), "tconst") for feed in FEEDS
+        }
 
     def write(self, dump: Dump) -> dict[str, int]:
         """Store a dump's wide tables over the partitions it has rows for; return the rows written per table.
@@ -29,8 +41,21 @@ class Lake:
         """
         titles, stored_titles = self.titles.replace_and_read(dump.wide_titles)
         episodes = self.episodes.replace_partitions(enrich_episodes(dump.episodes, stored_titles, dump.ratings))
+        if self.ratings.exists():
+            self._forget_changes(dump)
         return {"titles": titles, "episodes": episodes}
 
+    def start_following(self, dump: Dump) -> None:
+        """Make the tables that following the feeds needs, unless that has been done."""
+        if not Folder(self.spark, self.ratings.path).has("_SUCCESS"):
+            self._forget_changes(dump)
+
+    def _forget_changes(self, dump: Dump) -> None:
+        for versions in self.versions.values():
+            if versions.create().batch_count():
+                versions.clear()
+        self.ratings.replace(self.ratings.with_bucket(dump.ratings))
+
     def summary(self) -> DataFrame:
         """Rows, rated rows and votes of every stored partition."""
         titles = self.titles.read().withColumn("table_name", F.lit("titles"))

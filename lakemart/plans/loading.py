@@ -1,16 +1,18 @@
 """Loading one lake table into its serving table."""
 
+import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.conform import Conformance
+from lakemart.operators.merge import KeyedTable
 from lakemart.runtime import run_together
 from lakemart.sources.folders import Folder
 from lakemart.sources.tables import Table
@@ -18,7 +20,7 @@ from lakemart.sources.tables import Table
 log = logging.getLogger(__name__)
 
 # About this much of the lake is loaded between two entries in the ledger, and so is at stake in a crash.
-STEP_BYTES = 1 << 40
+STEP_BYTES = 1 << 38
 
 
 @dataclass(frozen=True)
@@ -33,93 +35,172 @@ class LoadReport:
 
 
 class Ledger:
-    """For each loaded partition, a fingerprint of the lake files it was made from. Entries are only ever added."""
+    """What a serving table has taken from one lake. Entries are only ever added.
+
+    A partition's *progress* is the number and the fingerprint of its loaded files, which are the first ones by name.
+    It is null while a write is under way, so that a restart knows not to trust what it finds there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Folder(spark, folder)
+        self.partitions, self.batch_count = {}, 0
+        for name in self._entries():
+            self._take_in(json.loads(self._folder.read_note(name)))
+
+    def begin(self, partitions: Iterable[str]) -> None:
+        self._add({"partitions": dict.fromkeys(partitions), "batch_count": self.batch_count})
+
+    def enter(self, progress: Mapping[str, list], batch_count: int) -> None:
+        """Record finished partitions, and how many of the lake's merged batches the table now reflects."""
+        self._add({"partitions": progress, "batch_count": batch_count})
 
-    def loaded(self) -> dict[str, int]:
-        entries = (json.loads(self._folder.read_note(name)) for name in self._entries())
-        return {tag: fingerprint for entry in entries for tag, fingerprint in entry.items()}
+    def _add(self, entry: dict) -> None:
+        self._folder.add_note(f"{len(self._entries()):09d}.json", json.dumps(entry))
+        self._take_in(entry)
 
-    def enter(self, fingerprints: dict[str, int]) -> None:
-        self._folder.add_note(f"{len(self._entries()):09d}.json", json.dumps(fingerprints))
+    def _take_in(self, entry: dict) -> None:
+        self.partitions |= entry["partitions"]
+        self.batch_count = entry["batch_count"]
 
     def _entries(self) -> list[str]:
         return [name for name in self._folder.names() if name.endswith(".json")]
 
 
-class ServingTable(Table):
-    """A serving table with its rules, the rows it refused and the ledger of what it has loaded."""
+class ServingTable(KeyedTable):
+    """A serving table with its rules and the rows it refused. Each row notes the lake that it was loaded from."""
 
-    def __init__(self, spark: SparkSession, serving_dir: str, rules: Conformance):
-        super().__init__(spark, serving_dir, rules.target)
+    def __init__(self, spark: SparkSession, serving_dir: str, rules: Conformance, key: str):
+        super().__init__(spark, serving_dir, rules.target, key)
         self.rules = rules
-        self.refused = Table(spark, f"{self.root}/refused", replace(rules.target, sort_by=(), gather=True))
-        self.ledger = Ledger(spark, f"{self.root}/_loaded/{rules.target.name}")
+        self.refused = KeyedTable(spark, f"{self.root}/refused", replace(rules.target, sort_by=(), by_range=False), key)
 
     def create(self) -> "ServingTable":
         self.refused.create()
         super().create()
         return self
 
-    def load(self, source: Table, step_bytes: int = STEP_BYTES, max_steps: int | None = None) -> LoadReport:
-        """Bring the table level with the lake table ``source``, loading only what is missing.
+    def load(self, source: KeyedTable, step_bytes: int = STEP_BYTES, max_steps: int | None = None) -> LoadReport:
+        """Bring the rows that come from the lake table ``source`` level with it, loading only what is missing.
 
-        A serving partition is due when its lake files are not those in the ledger. Each step replaces
-        some due partitions whole and then enters them. Unfinished writes are invisible, and a step
-        that was cut short is simply done again, so no restart loses or doubles a row. The lake has
-        the same partitions, so the rows need no shuffle. ``max_steps`` ends the sitting early; the
-        next call goes on from there.
+        Each step appends a group of files and enters it in the ledger; a large partition takes several steps. Where
+        loaded files have left the lake, or a step was cut short, the partition's rows from this lake are replaced.
+        So no restart loses or doubles a row. ``max_steps`` ends the sitting early; the next call goes on from there.
+
+        Rows of other lakes and of appended deliveries stay. So does every change that a live feed has made, since
+        a change counts as later than any dump.
         """
-        self.create()
-        accepted, refused = self.split(source.read())
-        report = LoadReport()
-        for step in islice(_steps(self._due(source), step_bytes), max_steps):
-            in_step = self.within(step)
-            report += self._write_both(
-                partial(self.without_gathering().rewrite_partitions, step, accepted.where(in_step)),
-                partial(self.refused.rewrite_partitions, step, refused.where(in_step)),
-            )
-            self.ledger.enter(step)
+        ledger, files = self.create()._ledger(source), self._files_by_partition(source.fold())
+        outdated = {
+            tag
+            for tag, progress in ledger.partitions.items()
+            if progress is None or progress != _progress(files.get(tag, [])[: progress[0]])
+        }
+        if vanished := outdated - files.keys():
+            ledger.begin(vanished)
+            self._store(source, source.read().limit(0), vanished, replacing=vanished)
+            ledger.enter(dict.fromkeys(vanished, _progress([])), ledger.batch_count)
+
+        done = {tag: progress[0] for tag, progress in ledger.partitions.items() if tag not in outdated}
+        report, steps = LoadReport(), _steps(files, done, step_bytes)
+        for step in islice(steps, max_steps):
+            ledger.begin(step)
+            report += self._store(source, self._rows_of(source, files, step), step, outdated & step.keys())
+            ledger.enter({tag: _progress(files[tag][: part.stop]) for tag, part in step.items()}, ledger.batch_count)
+        if next(steps, None) is None and ledger.batch_count != source.batch_count():
+            ledger.enter({}, source.batch_count())
+        return report
+
+    def follow(self, source: KeyedTable) -> LoadReport:
+        """Take over the batches that were merged into the loaded lake table ``source`` since the last call or load."""
+        ledger, batch_count = self.create()._ledger(source), source.batch_count()
+        if ledger.batch_count == batch_count:
+            return LoadReport()
+        changes = source.changes(range(ledger.batch_count, batch_count)).withColumn("lake_id", F.lit(_id_of(source)))
+        new_rows = changes.where("NOT cleared")
+        # These partitions will hold rows from no loaded file, which the next load has to replace.
+        ledger.begin(self.partitions_of(self.rules.convert(new_rows)))
+        report = self.take_changes(changes.where("cleared").select(self.key, "lake_id"), new_rows)
+        ledger.enter({}, batch_count)
         return report
 
     def add(self, source: Table) -> LoadReport:
         """Append the lake table of a further delivery. Nothing is merged: a row delivered twice is stored twice."""
-        self.create()
-        accepted, refused = self.split(source.read())
-        return self._write_both(
-            partial(self.without_gathering().append, accepted), partial(self.refused.append, refused)
-        )
-
-    def split(self, lake_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows for this table and those to set aside, both in serving form."""
-        return self.rules.accepted(lake_rows), self.rules.convert(self.rules.refused(lake_rows))
-
-    def _due(self, source: Table) -> list[Row]:
-        """The ``tag``, ``bytes`` and ``fingerprint`` of each partition that has to be loaded."""
-        partitions = (
-            self.rules.convert(source.files())
-            .groupBy(self.partition_tag().alias("tag"))
-            .agg(F.sum("length").alias("bytes"), F.bit_xor(F.xxhash64("path", "length")).alias("fingerprint"))
-        )
-        loaded = self.ledger.loaded()
-        return [partition for partition in partitions.collect() if loaded.get(partition.tag) != partition.fingerprint]
-
-    def _write_both(self, write_accepted: Callable[[], int], write_refused: Callable[[], int]) -> LoadReport:
-        report = LoadReport(*run_together(self.spark, write_accepted, write_refused))
+        return self.create()._write_both(source.read(), lambda table, rows: table.without_gathering().append(rows))
+
+    def take_changes(self, changed: DataFrame, lake_rows: DataFrame) -> LoadReport:
+        """Merge rows in lake form. One that no longer fits moves to the refused rows, and back when it is corrected."""
+        return self._write_both(lake_rows, lambda table, rows: table.merge(changed, rows))
+
+    def _ledger(self, source: Table) -> Ledger:
+        return Ledger(self.spark, f"{self.root}/_loaded/{self.layout.name}/{_id_of(source)}")
+
+    def _files_by_partition(self, source: Table) -> dict[str, list[Row]]:
+        """The ``name`` and ``bytes`` of the lake's files, which is less than Spark itself lists in order to read them."""
+        name = F.substring_index("path", "/", -1).alias("name")
+        named = self.rules.convert(source.files()).groupBy(self.partition_tag().alias("tag"), name)
+        files = {}
+        for file in sorted(named.agg(F.sum("length").alias("bytes")).collect()):
+            files.setdefault(file.tag, []).append(file)
+        return files
+
+    def _rows_of(self, source: Table, files: Mapping[str, list[Row]], step: Mapping[str, range]) -> DataFrame:
+        """The rows of a step's files. Only its first and its last partition can be partial."""
+        rows = self.rules.convert(source.read_by_file())
+        partial_tags = [tag for tag, part in step.items() if len(part) < len(files[tag])]
+        scans = [rows.where(self.within(step.keys() - partial_tags))]
+        for tag in partial_tags:
+            first, last = (files[tag][step[tag][end]].name for end in (0, -1))
+            scans.append(rows.where(self.within([tag]) & F.col("file_name").between(first, last)))
+        return reduce(DataFrame.union, scans)
+
+    def _store(self, source: Table, rows: DataFrame, tags: Collection[str], replacing: Collection[str]) -> LoadReport:
+        """Add a lake's ``rows`` to the partitions ``tags``, in some of them ``replacing`` its earlier ones."""
+        lake_id = F.lit(_id_of(source))
+        if batch_count := self.batch_count():
+            live = self.changes(range(batch_count)).where("cleared AND lake_id IS NULL")
+            rows = rows.join(live.select(self.key), self.key, "left_anti")
+
+        def write(table: Table, new_rows: DataFrame) -> int:
+            if not replacing:
+                return table.without_gathering().append(new_rows)
+            is_replaced = F.col("lake_id").eqNullSafe(lake_id) & self.within(replacing)
+            staying = table.fold().read_stored().where(self.within(tags) & ~is_replaced)
+            stayed = staying.count()
+            return table.rewrite_partitions(tags, staying.union(new_rows.select(*staying.columns))) - stayed
+
+        return self._write_both(rows.withColumn("lake_id", lake_id), write)
+
+    def _write_both(self, lake_rows: DataFrame, write: Callable[[KeyedTable, DataFrame], int]) -> LoadReport:
+        """Convert rows, and write those that fit to this table and the others to the refused ones."""
+        rows, fits = self.rules.convert(lake_rows), self.rules.fits()
+        writes = partial(write, self, rows.where(fits)), partial(write, self.refused, rows.where(~fits))
+        report = LoadReport(*run_together(self.spark, *writes))
         log.info("Loaded %d rows into %s and refused %d", report.loaded, self.path, report.refused)
         return report
 
 
-def _steps(due: Iterable[Row], step_bytes: int) -> Iterator[dict[str, int]]:
-    """The due partitions' fingerprints by tag, largest first, in steps that end once they reach ``step_bytes``."""
+def _id_of(source: Table) -> str:
+    """A lake is known by its place, so one that is rebuilt there replaces its earlier rows."""
+    return _digest(Folder(source.spark, source.root).absolute_path())
+
+
+def _progress(files: list[Row]) -> list:
+    return [len(files), _digest([(file.name, file.bytes) for file in files])]
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(json.dumps(value).encode()).hexdigest()[:16]
+
+
+def _steps(files: Mapping[str, list[Row]], done: Mapping[str, int], step_bytes: int) -> Iterator[dict[str, range]]:
+    """The numbers of each partition's missing files, in steps that end once they reach ``step_bytes``."""
     step, size = {}, 0
-    for partition in sorted(due, key=lambda partition: (-partition.bytes, partition.tag)):
-        step[partition.tag] = partition.fingerprint
-        size += partition.bytes
-        if size >= step_bytes:
-            yield step
-            step, size = {}, 0
+    for tag, listed in files.items():
+        for number in range(done.get(tag, 0), len(listed)):
+            step[tag] = range(step[tag].start if tag in step else number, number + 1)
+            size += listed[number].bytes
+            if size >= step_bytes:
+                yield step
+                step, size = {}, 0
     if step:
         yield step

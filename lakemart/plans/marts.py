@@ -26,6 +26,7 @@ PARTITION_STATISTICS = Layout(
         "max_votes": "int",
         "genres": "array<string>",
     },
+    hidden={"fingerprint": "bigint"},
 )
 
 
@@ -48,7 +49,7 @@ def title_genres(titles: DataFrame) -> DataFrame:
 def partition_statistics(titles: DataFrame) -> DataFrame:
     """Per partition, its size, the extremes of ratings and votes, and the genres that occur in it."""
     entries = titles.select("*", F.posexplode_outer("genres").alias("offset", "genre"))
-    statistics = entries.groupBy(*_PARTITION_COLUMNS).agg(
+    return entries.groupBy(*_PARTITION_COLUMNS).agg(
         F.count_if(F.coalesce("offset", F.lit(0)) == 0).alias("row_count"),
         F.min("average_rating").alias("min_rating"),
         F.max("average_rating").alias("max_rating"),
@@ -56,13 +57,11 @@ def partition_statistics(titles: DataFrame) -> DataFrame:
         F.max("num_votes").alias("max_votes"),
         F.sort_array(F.collect_set("genre")).alias("genres"),
     )
-    row_share = F.col("row_count") / titles.select(row_count()).scalar()
-    return statistics.withColumn("row_share", row_share).select(*PARTITION_STATISTICS.columns)
 
 
-def partitions_to_search(statistics: DataFrame, genre: str, min_rating: float, min_votes: int) -> DataFrame:
-    """The partitions whose statistics leave room for a match of :func:`search_titles`."""
-    return statistics.where(_reaches(genre, "max_rating", min_rating, "max_votes", min_votes))
+def leaves_room(genre: str, min_rating: float, min_votes: int) -> Column:
+    """Whether a partition's statistics allow for a match of :func:`search_titles`."""
+    return _reaches(genre, "max_rating", min_rating, "max_votes", min_votes)
 
 
 def search_titles(titles: DataFrame, genre: str, min_rating: float, min_votes: int) -> DataFrame:

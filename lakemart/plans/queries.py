@@ -68,7 +68,7 @@ def serving_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the episodes in two sittings, the first ending after one partition, and measure each decade."""
+    """Load the episodes in two sittings, the first ending after one file, and measure each decade."""
     lake, store = lake_with_episodes(spark, Dump.from_tables(spark, data_dir)), new_store(spark)
     store.episodes.load(lake.episodes, step_bytes=1, max_steps=1)
     ServingStore(spark, store.folder).episodes.load(lake.episodes)
@@ -114,7 +114,17 @@ def title_search(
     spark: SparkSession, data_dir: str, genre: str = "Drama", min_rating: float = 7, min_votes: int = 100
 ) -> DataFrame:
     """The stored serving titles of one genre that reach a rating and a number of votes."""
-    return store_with_titles(spark, Dump.from_tables(spark, data_dir)).search(genre, min_rating, min_votes)
+    store = store_with_titles(spark, Dump.from_tables(spark, data_dir))
+    store.refresh_statistics()
+    return store.search(genre, min_rating, min_votes)
+
+
+def series_file_directory(spark: SparkSession, data_dir: str, file_target: int = 32) -> DataFrame:
+    """For each series, the first and last of the sorted episode files that hold it."""
+    store = new_store(spark)
+    store.episodes.create().append(Dump.from_tables(spark, data_dir).serving_episodes)
+    store.directory.arrange(file_target)
+    return store.directory.series.read()
 
 
 def type_decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +154,7 @@ def best_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_trend(spark: SparkSession, data_dir: str, series_id: str = FEATURED_SERIES) -> DataFrame:
     """The rating of one series season by season."""
-    return reports.season_trend(Dump.from_tables(spark, data_dir).serving_episodes, series_id)
+    return reports.season_trend(Dump.from_tables(spark, data_dir).rated_episodes_of(series_id), series_id)
 
 
 def runtime_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,36 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
+from lakemart.operators.merge import KeyedTable
 from lakemart.plans import marts
+from lakemart.plans.directory import SeriesDirectory
 from lakemart.plans.lake import Lake
 from lakemart.plans.loading import LoadReport, ServingTable
 from lakemart.plans.serving_rules import EPISODE_RULES, TITLE_RULES, UNKNOWN
-from lakemart.runtime import run_together
-from lakemart.schemas import GENRE_ROLLUP
-from lakemart.sources.tables import Table
+from lakemart.runtime import run_together, settle
+from lakemart.schemas import GENRE_ROLLUP, SERVING_TITLES
+from lakemart.sources.tables import Table, no_rows
 
 log = logging.getLogger(__name__)
 
+_PARTITION = list(SERVING_TITLES.partition_by)
+
+
+@dataclass(frozen=True)
+class TableReport:
+    """The rows that a job stored in a table, those that it set aside, and all that the table holds now."""
+
+    loaded: int
+    refused: int
+    total: int
+
 
 class ServingStore:
     """The tables of a serving folder."""
@@ -25,11 +39,12 @@ class ServingStore:
     def __init__(self, spark: SparkSession, serving_dir: str):
         self.spark = spark
         self.folder = serving_dir
-        self.titles = ServingTable(spark, serving_dir, TITLE_RULES)
-        self.episodes = ServingTable(spark, serving_dir, EPISODE_RULES)
+        self.titles = ServingTable(spark, serving_dir, TITLE_RULES, "tconst")
+        self.episodes = ServingTable(spark, serving_dir, EPISODE_RULES, "episode_tconst")
         self.rollup = Table(spark, serving_dir, GENRE_ROLLUP)
         self.title_genres = Table(spark, serving_dir, marts.TITLE_GENRES)
         self.statistics = Table(spark, serving_dir, marts.PARTITION_STATISTICS)
+        self.directory = SeriesDirectory(self.episodes)
 
     def create(self) -> "ServingStore":
         """Make the titles, episodes and rollup tables where they are missing."""
@@ -44,27 +59,55 @@ class ServingStore:
     def refresh_title_genres(self) -> int:
         return self.title_genres.replace(marts.title_genres(self.titles.read()))
 
-    def refresh_statistics(self) -> int:
-        return self.statistics.replace(marts.partition_statistics(self.titles.read()))
+    def refresh_statistics(self) -> None:
+        """Summarise the partitions of the titles whose files have changed since their last summary."""
+        known = settle(self._partitions_with_statistics())
+        outdated = self.titles.partitions_of(known.where("NOT is_current"))
+        fresh = marts.partition_statistics(self.titles.read_by_file().where(self.titles.within(outdated)))
+        fresh = fresh.join(known.select(*_PARTITION, "fingerprint"), _PARTITION)
+        summaries = settle(known.where("is_current").select(*fresh.columns).union(fresh))
+        row_share = F.col("row_count") / summaries.select(F.sum("row_count")).scalar()
+        self.statistics.replace(summaries.withColumn("row_share", row_share))
+
+    def refresh_summaries(self) -> int:
+        """Refresh the rollup and the statistics after a change to the titles; return the rows of the rollup."""
+        return run_together(self.spark, self.refresh_rollup, self.refresh_statistics)[0]
+
+    def fold(self) -> None:
+        """Put all merged changes into the partitions, where readers of plain Parquet and the statistics see them."""
+        tables = self.titles, self.titles.refused, self.episodes, self.episodes.refused
+        run_together(self.spark, *(table.fold for table in tables))
+        self.refresh_statistics()
 
     def append_titles(self, lake: Lake) -> LoadReport:
         """Add the titles of a further lake to the stored ones and rebuild the rollup over all of them."""
         report = self.titles.add(lake.titles)
-        stored, _ = run_together(self.spark, self.titles.read().count, self.refresh_rollup)
+        stored, _ = run_together(self.spark, self.titles.read().count, self.refresh_summaries)
         log.info("%s now holds %d rows", self.titles.path, stored)
         return report
 
-    def search(self, genre: str, min_rating: float, min_votes: int, use_statistics: bool = False) -> DataFrame:
-        """Search the stored titles.
-
-        With ``use_statistics``, partitions that cannot hold a match are not opened. That needs a
-        :meth:`refresh_statistics` after the last change to the titles.
-        """
-        titles = self.titles.read()
-        if use_statistics:
-            promising = marts.partitions_to_search(self.statistics.read(), genre, min_rating, min_votes)
-            titles = titles.where(self.titles.within(self.titles.partitions_of(promising)))
-        return marts.search_titles(titles, genre, min_rating, min_votes)
+    def search(self, genre: str, min_rating: float, min_votes: int) -> DataFrame:
+        """Search the stored titles, leaving the partitions that cannot hold a match unopened."""
+        return self._search_in(self.partitions_to_search(genre, min_rating, min_votes), genre, min_rating, min_votes)
+
+    def partitions_to_search(self, genre: str, min_rating: float, min_votes: int) -> list[str]:
+        """A partition is ruled out only by a summary of the very files that it has now, and by no merged row."""
+        known = self._partitions_with_statistics()
+        promising = known.where(~F.col("is_current") | marts.leaves_room(genre, min_rating, min_votes))
+        merged = marts.search_titles(self.titles.changes(self.titles.pending()), genre, min_rating, min_votes)
+        return self.titles.partitions_of(promising.select(_PARTITION).union(merged.select(_PARTITION)))
+
+    def search_costs(self, genre: str, min_rating: float, min_votes: int) -> DataFrame:
+        """One row for a search: its matches, their votes, the partitions with rows, and those that it opens."""
+        opened = self.partitions_to_search(genre, min_rating, min_votes)
+        partitions = self.titles.read().select(_PARTITION).distinct()
+        return self._search_in(opened, genre, min_rating, min_votes).select(
+            F.lit(genre).alias("genre"),
+            row_count().alias("match_count"),
+            total("num_votes").alias("total_votes"),
+            partitions.select(row_count()).scalar().alias("partition_count"),
+            partitions.where(self.titles.within(opened)).select(row_count()).scalar().alias("partitions_read"),
+        )
 
     def declare(self, database: str) -> None:
         """Make the three tables known to Spark's catalog, so that other applications can query them by name."""
@@ -94,26 +137,48 @@ class ServingStore:
         loaded = [measure(table, "num_votes", table.refused) for table in (self.titles, self.episodes)]
         return reduce(DataFrame.union, [*loaded, measure(self.rollup, "total_votes")])
 
+    def totals(self) -> DataFrame:
+        """Rows, different ids and votes of each stored table. An id that two lakes have is stored twice."""
+
+        def measure(table: Table, key: str, votes: str) -> DataFrame:
+            return table.read().select(F.lit(table.layout.name), row_count(), F.count_distinct(key), total(votes))
+
+        loaded = [measure(table, table.key, "num_votes") for table in (self.titles, self.episodes)]
+        measured = reduce(DataFrame.union, [*loaded, measure(self.rollup, "genre", "total_votes")])
+        return measured.toDF("table_name", "row_count", "id_count", "total_votes")
+
+    def _search_in(self, partitions: list[str], genre: str, min_rating: float, min_votes: int) -> DataFrame:
+        titles = self.titles.read().where(self.titles.within(partitions))
+        return marts.search_titles(titles, genre, min_rating, min_votes)
+
+    def _partitions_with_statistics(self) -> DataFrame:
+        """Each partition of the titles with the ``fingerprint`` of its files, and its summary if that ``is_current``."""
+        fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length")).alias("fingerprint")
+        partitions = self.titles.files().groupBy(_PARTITION).agg(fingerprint)
+        columns = self.statistics.layout.stored.columns
+        summaries = self.statistics.read_stored() if self.statistics.exists() else no_rows(self.spark, columns)
+        known = partitions.join(summaries, [*_PARTITION, "fingerprint"], "left")
+        return known.withColumn("is_current", F.isnotnull("row_count"))
+
 
 def build_marts(
     spark: SparkSession, lake_dir: str, serving_dir: str, append: bool = False, database: str | None = None
-) -> dict[str, LoadReport]:
-    """Load both lake tables into ``serving_dir`` and rebuild the rollup; return what each table took.
+) -> dict[str, TableReport]:
+    """Load both lake tables into ``serving_dir`` and rebuild the rollup; return what each table took and holds.
 
-    The store is brought level with the lake, so the job can be restarted or repeated at will.
-    With ``append`` the lake is instead a further delivery, whose rows are added to the stored ones.
-    With ``database`` the tables are also declared in Spark's catalog.
+    The rows from this lake are brought level with it, so the job can be restarted or repeated at will,
+    and one store can follow several lakes. With ``append`` the lake is instead a further delivery, whose
+    rows are added for good. With ``database`` the tables are also declared in Spark's catalog.
     """
     lake, store = Lake(spark, lake_dir), ServingStore(spark, serving_dir).create()
 
-    def load(target: ServingTable, source: Table) -> LoadReport:
-        return target.add(source) if append else target.load(source)
+    def load(target: ServingTable, source: KeyedTable) -> TableReport:
+        report = target.add(source) if append else target.load(source)
+        return TableReport(report.loaded, report.refused, target.read().count())
 
-    (titles, rollup), episodes = run_together(
-        spark,
-        lambda: (load(store.titles, lake.titles), LoadReport(store.refresh_rollup())),
-        lambda: load(store.episodes, lake.episodes),
-    )
+    loads = partial(load, store.titles, lake.titles), partial(load, store.episodes, lake.episodes)
+    titles, episodes = run_together(spark, *loads)
+    rollup = store.refresh_summaries()
     if database:
         store.declare(database)
-    return {"titles": titles, "episodes": episodes, GENRE_ROLLUP.name: rollup}
+    return {"titles": titles, "episodes": episodes, GENRE_ROLLUP.name: TableReport(rollup, 0, rollup)}

@@ -1,11 +1,2 @@
--- uses: lake_episodes
-SELECT *
-FROM (
-    SELECT * REPLACE (
-        coalesce(season_number, 0) AS season_number,
-        coalesce(episode_number, 0) AS episode_number,
-        coalesce(decade, 0) AS decade
-    )
-    FROM lake_episodes
-)
-WHERE season_number >= 0 AND episode_number >= 0 AND decade BETWEEN 0 AND 65535
+-- uses: serving_episode_editions
+SELECT * EXCLUDE (edition) FROM serving_episode_editions WHERE edition = 'dump'

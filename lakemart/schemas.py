@@ -1,7 +1,7 @@
 """Declared layouts of the inputs, the lake and the serving store. No schema is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -9,7 +9,11 @@ class Layout:
     """A table's name, its columns with their Spark types, and how its files are arranged.
 
     ``gather`` brings the rows of a partition together before they are written. It keeps the number
-    of files low, and is not worth its shuffle for a table with only a handful of partitions.
+    of files low. ``by_range`` instead gives each file one unbroken stretch of the sort order, so that
+    a filter on its first column skips nearly all files.
+
+    ``hidden`` columns are bookkeeping that is stored with the rows but is no part of the table as its
+    users see it. Files that lack them read as null.
     """
 
     name: str
@@ -17,6 +21,17 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     gather: bool = True
+    by_range: bool = False
+    hidden: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return *self.partition_by, *self.sort_by
+
+    @property
+    def stored(self) -> "Layout":
+        """The same table with its hidden columns in view."""
+        return replace(self, columns={**self.columns, **self.hidden}, hidden={})
 
     @property
     def ddl(self) -> str:
@@ -102,11 +117,15 @@ TITLE_COLUMNS = {
 }
 RATING_COLUMNS = {"average_rating": "float", "num_votes": "int"}
 
+# Which change a title's rating comes from; null for the dump's rating.
+RATING_ORIGIN = {"rated_at": "timestamp", "rating_update_id": "bigint"}
+
 LAKE_TITLES = Layout(
     "titles",
     {**TITLE_COLUMNS, **RATING_COLUMNS, "has_rating": "boolean"},
     partition_by=("title_type", "decade"),
     sort_by=("tconst",),
+    hidden=RATING_ORIGIN,
 )
 LAKE_EPISODES = Layout(
     "episodes",
@@ -119,16 +138,17 @@ LAKE_EPISODES = Layout(
         **RATING_COLUMNS,
     },
     partition_by=("decade",),
-    sort_by=("parent_tconst", "season_number", "episode_number"),
-    gather=False,
+    sort_by=("parent_tconst", "season_number", "episode_number", "episode_tconst"),
+    by_range=True,
 )
 
-# Which change a title's rating comes from. Files that lack these columns read as null: the dump's rating.
-RATING_ORIGIN = {"rated_at": "timestamp", "rating_update_id": "bigint"}
-MERGED_TITLES = replace(LAKE_TITLES, columns={**LAKE_TITLES.columns, **RATING_ORIGIN})
+# Which lake a serving row was loaded from; null for one that was appended or came from a live feed.
+_LOADED_FROM = {"lake_id": "string"}
 
-SERVING_TITLES = replace(LAKE_TITLES, columns={**LAKE_TITLES.columns, "is_adult": "int", "has_rating": "int"})
-SERVING_EPISODES = LAKE_EPISODES
+SERVING_TITLES = replace(
+    LAKE_TITLES, columns={**LAKE_TITLES.columns, "is_adult": "int", "has_rating": "int"}, hidden=_LOADED_FROM
+)
+SERVING_EPISODES = replace(LAKE_EPISODES, hidden=_LOADED_FROM)
 GENRE_ROLLUP = Layout(
     "genre_decade_stats",
     {"genre": "string", "decade": "int", "title_count": "bigint", "avg_rating": "float", "total_votes": "bigint"},

@@ -17,7 +17,7 @@ from lakemart.operators.dedupe import keep_greatest
 from lakemart.operators.joins import JoinSide
 from lakemart.schemas import Layout
 from lakemart.sources.folders import Folder
-from lakemart.sources.tables import Table
+from lakemart.sources.tables import Table, no_rows
 
 # The number under which a job's starting state is kept, before its first batch, number 0.
 START = -1
@@ -31,16 +31,19 @@ class BatchFolders:
         self.layout = layout
         self.folder = Folder(spark, f"{root}/{layout.name}")
 
+    def table(self, batch_id: int) -> Table:
+        return Table(self.spark, self.folder.path, replace(self.layout, name=f"batch_id={batch_id}"))
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, in place of those of an earlier attempt, and return them as stored."""
-        table = Table(self.spark, self.folder.path, replace(self.layout, name=f"batch_id={batch_id}"))
+        table = self.table(batch_id)
         table.replace(rows)
         return table.read()
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
         names = [f"batch_id={batch_id}" for batch_id in batch_ids]
-        return _read_folders(self.spark, self.folder.path, names, {**self.layout.columns, "batch_id": "bigint"})
+        return _read_folders(self.spark, self.folder.path, names, {**self.layout.stored.columns, "batch_id": "bigint"})
 
     def last_complete(self, before: float = float("inf")) -> int | None:
         """The greatest batch number below ``before`` whose write has finished."""
@@ -53,14 +56,16 @@ class KeyedState:
     """The newest row of every key.
 
     A batch writes only the keys it changes. Every ``snapshot_every`` batches all keys are written
-    out once, so that a reader never opens more than one snapshot and that many batches.
+    out once, so that a reader never opens more than one snapshot and that many batches. A snapshot
+    is sorted by key, so that a lookup of a few keys skips nearly all of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout, key: str, snapshot_every: int = 32):
         self.key = key
         self.snapshot_every = snapshot_every
         self._changes = BatchFolders(spark, f"{root}/{layout.name}", replace(layout, name="changes"))
-        self._snapshots = BatchFolders(spark, f"{root}/{layout.name}", replace(layout, name="snapshots"))
+        snapshot = replace(layout, name="snapshots", sort_by=(key,))
+        self._snapshots = BatchFolders(spark, f"{root}/{layout.name}", snapshot)
 
     def start_with(self, rows: DataFrame) -> DataFrame:
         return self._snapshots.write(START, rows)
@@ -71,7 +76,7 @@ class KeyedState:
         versions = self._changes.read(range(0 if snapshot is None else snapshot + 1, batch_id))
         if snapshot is not None:
             versions = versions.union(self._snapshots.read([snapshot]))
-        return versions if keys is None else keys.join_to(versions, self.key, "left_semi")
+        return versions if keys is None else keys.look_up(versions, self.key)
 
     def before(self, batch_id: int, keys: JoinSide | None = None) -> DataFrame:
         """The newest of each key's :meth:`versions`: its row as the batches before this one left it."""
@@ -137,7 +142,6 @@ def weeks_around(
 
 def _read_folders(spark: SparkSession, base: str, names: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     if not names:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-        return spark.range(1).selectExpr(*nulls).limit(0)
+        return no_rows(spark, columns)
     reader = spark.read.schema(Layout(base, columns).ddl).option("basePath", base)
     return reader.parquet(*(f"{base}/{name}" for name in names)).selectExpr(*columns)

@@ -3,7 +3,7 @@
 import logging
 import posixpath
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +24,10 @@ def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return spark.read.schema(layout.ddl).parquet(f"{data_dir}/{layout.name}.parquet")
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())).limit(0)
+
+
 class Table:
     """A Snappy Parquet table in the folder ``<root>/<layout.name>``.
 
@@ -32,8 +36,9 @@ class Table:
     values, in which null is a value like any other.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, **write_options: object):
         self.spark = spark
+        self._write_options = write_options
         self.root = str(root).rstrip("/")
         self.layout = layout
         self.path = f"{self.root}/{layout.name}"
@@ -59,13 +64,22 @@ class Table:
                 staged = Table(self.spark, self.path, replace(self.layout, name=name))
                 marks = Folder(self.spark, staged.path)
                 if marks.has("_SUCCESS") and not marks.has("_RECOVERED"):
-                    self.without_gathering()._write(staged.read(), "overwrite", "dynamic")
+                    in_place = Table(self.spark, self.root, replace(self.layout, gather=False))
+                    in_place._write(staged.read_stored(), "overwrite", "dynamic")
                     marks.add_note("_RECOVERED", "")
         return self
 
+    def fold(self) -> "Table":
+        """Make the table's files its whole content, as every write needs them to be."""
+        return self.recover()
+
+    def pending(self) -> range:
+        """The batches of changes that are not in the files yet. Only a keyed table can have any."""
+        return range(0)
+
     def declare(self, database: str) -> None:
         """Enter the table and the partitions it has now in Spark's catalog. Dropping the entry keeps the files."""
-        name, partition_by = f"`{database}`.{self.layout.name}", self.layout.partition_by
+        name, partition_by = f"`{database}`.{self.layout.name}", self.fold().layout.partition_by
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.layout.ddl}) USING parquet {partitioning} LOCATION :path",
@@ -74,12 +88,27 @@ class Table:
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {name}")
 
     def without_gathering(self) -> "Table":
-        """The same table, written with no shuffle: for rows that already come partition by partition."""
-        return Table(self.spark, self.root, replace(self.layout, gather=False))
+        """The same table, not gathered when written: for rows that already come partition by partition."""
+        return Table(self.spark, self.fold().root, replace(self.layout, gather=False))
+
+    def as_dealt(self, **write_options: object) -> "Table":
+        """The same table, for rows that the caller has dealt out to tasks as the files should be."""
+        return Table(self.spark, self.fold().root, replace(self.layout, gather=False, by_range=False), **write_options)
+
+    def exists(self) -> bool:
+        return Folder(self.spark, self.root).has(self.layout.name)
 
     def read(self) -> DataFrame:
-        """The rows of the files that are in the table now."""
-        return self.spark.read.schema(self.layout.ddl).parquet(self.path).selectExpr(*self.layout.columns)
+        """The rows that are in the table now."""
+        return self.read_stored().drop(*self.layout.hidden)
+
+    def read_stored(self) -> DataFrame:
+        """Like :meth:`read`, with the hidden columns."""
+        return self._scan().selectExpr(*self.layout.stored.columns)
+
+    def read_by_file(self) -> DataFrame:
+        """The rows of the files, each with its ``file_name``. A filter on that leaves all other files unopened."""
+        return self._scan().selectExpr(*self.layout.columns, "_metadata.file_name")
 
     def files(self) -> DataFrame:
         """One row per data file, with its ``path``, ``length`` and partition values. No file is opened."""
@@ -106,19 +135,26 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file."""
-        return self.recover()._write(rows, "append")["rows"]
+        return self.fold()._write(rows, "append")["rows"]
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all content, also by nothing."""
-        return self._write(rows, "overwrite")["rows"]
+        return self.replace_and_measure(rows)["rows"]
+
+    def clear(self) -> None:
+        self.replace(no_rows(self.spark, self.layout.columns))
+
+    def replace_and_measure(self, rows: DataFrame, /, **measures: Column) -> dict:
+        """Like :meth:`replace`, and return the aggregates ``measures`` beside the number of ``rows``."""
+        return self.fold()._write(rows, "overwrite", "static", *(value.alias(name) for name, value in measures.items()))
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace each partition that gets a row and leave the files of the others as they are."""
-        return self.recover()._write(rows, "overwrite", "dynamic")["rows"]
+        return self.fold()._write(rows, "overwrite", "dynamic")["rows"]
 
     def replace_and_read(self, rows: DataFrame) -> tuple[int, DataFrame]:
         """Like :meth:`replace_partitions`, and also return the new rows, and only those, as they were stored."""
-        if not self.recover().has_partitions():
+        if not self.fold().has_partitions():
             return self.replace_partitions(rows), self.read()
         written, filled = self._fill_partitions(rows)
         return written, self.read().where(self.within(filled))
@@ -128,7 +164,7 @@ class Table:
 
         ``rows`` may be computed from the table itself: Spark swaps the files after the last task.
         """
-        if not self.recover().has_partitions():
+        if not self.fold().has_partitions():
             return self.replace_partitions(rows)
         written, filled = self._fill_partitions(rows)
         if unfilled := set(partitions) - filled:
@@ -141,20 +177,25 @@ class Table:
         written = self._write(rows, "overwrite", "dynamic", tags.alias("tags"))
         return written["rows"], set(written["tags"])
 
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(self.layout.stored.ddl).parquet(self.path)
+
     def _write(self, rows: DataFrame, mode: str, scope: str = "static", *measures: Column) -> dict:
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns.items()))
+        hidden = {name: kind for name, kind in self.layout.hidden.items() if name in rows.columns}
+        columns = {**self.layout.columns, **hidden}
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
         observation = Observation()
         writer = self._arrange(typed).observe(observation, row_count().alias("rows"), *measures).write
         writer = writer.options(compression="snappy", partitionOverwriteMode=scope, **_commit_options())
-        writer.parquet(self.path, mode=mode, partitionBy=list(self.layout.partition_by))
+        writer.options(**self._write_options).parquet(self.path, mode=mode, partitionBy=list(self.layout.partition_by))
         written = observation.get
         log.info("Wrote %d rows to %s", written["rows"], self.path)
         return written
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         partition_by, sort_by = self.layout.partition_by, self.layout.sort_by
-        if not partition_by:
-            return rows.orderBy(*sort_by) if sort_by else rows
+        if self.layout.by_range or not partition_by:
+            return rows.orderBy(*self.layout.order) if sort_by else rows
         if self.layout.gather:
             # Unlike repartition, this lets Spark cut a partition that holds much of the table into many tasks.
             rows = rows.hint("rebalance", *partition_by)

@@ -1,6 +1,7 @@
 """Alerts from the rating feed: bursts of activity and sudden swings. Late changes correct both."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from lakemart.functions import not_null
 from lakemart.functions.dates import time_slot, utc_week
 from lakemart.operators.intervals import number_runs, span_order
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.merge import merge
+from lakemart.operators.merge import DEFAULT_BUCKETS, BucketedTable, rewrite
 from lakemart.operators.ordered import OrderedGroups
 from lakemart.runtime import run_together, settle
 from lakemart.schemas import Layout
 from lakemart.sources.state import ChangeLog, KeyedState, weeks_around
 from lakemart.sources.tables import Table
-from lakemart.streaming.job import DEFAULT_BUCKETS, BucketedTable, FeedJob
+from lakemart.streaming.job import FeedJob
 from lakemart.streaming.ratings import RATING_LOG
 
 _SPAN_COLUMNS = {
@@ -43,7 +44,7 @@ RATING_SWINGS = Layout(
     partition_by=("week",),
 )
 _READING = "struct<changed_at: timestamp, update_id: bigint, average_rating: float>"
-_STEP_LOG = Layout("steps", {"tconst": "string", "reading": _READING, "previous": _READING})
+_STEP_LOG = Layout("steps", {"tconst": "string", "reading": _READING, "previous": _READING}, sort_by=("tconst",))
 _NEWEST = Layout("newest", {"tconst": "string", "reading": _READING})
 
 
@@ -88,8 +89,8 @@ class RatingBursts(FeedJob):
         bursts = runs.where(F.col("change_count") >= self.min_changes).withColumn("batch_id", F.lit(batch_id))
 
         # Bursts only grow, so every title that has stored ones to replace also has new ones.
-        bursts = settle(self.table.with_bucket(bursts))
-        merge(self.table, "tconst", bursts, bursts)
+        bursts = settle(bursts)
+        self.table.merge(bursts.select("tconst").distinct(), bursts)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*_SPAN_COLUMNS)
@@ -112,8 +113,8 @@ class RatingSwings(FeedJob):
     """Keeps one alert for each change whose rating is more than ``min_swing`` away from the title's last.
 
     A late change can raise an alert and alter or withdraw that of the change after it. Every logged
-    reading names the one before it, so a batch needs the log only from its own earliest week on;
-    a title that has nothing there continues from its newest reading.
+    reading names the one before it, so a title needs the log only from the week of its earliest new
+    change on; one that has nothing there continues from its newest reading.
     """
 
     name = RATING_SWINGS.name
@@ -141,7 +142,7 @@ class RatingSwings(FeedJob):
             self.spark,
             lambda: self._log.append(batch_id, altered),
             lambda: self._newest.update(batch_id, steps.where("unseen AND is_newest")),
-            lambda: merge(self.table, "update_id", outdated, alerts),
+            lambda: rewrite(self.table, "update_id", outdated, alerts),
         )
 
     def result(self) -> DataFrame:
@@ -153,16 +154,14 @@ class RatingSwings(FeedJob):
         reading = F.struct(*CHANGE_ORDER, "average_rating").alias("reading")
         readings = changes.where(not_null("average_rating")).select("tconst", reading)
 
-        titles = JoinSide(changes.select("tconst").distinct())
-        first_week = min(weeks_around(changes, "changed_at"), default=date.max)
-        logged = self._log.before(batch_id, {week for week in self._log.weeks() if week >= first_week})
-        recent = titles.join_to_skewed(logged, "tconst", ["reading"], "left_semi")
+        titles = JoinSide(changes.groupBy("tconst").agg(F.min(utc_week("changed_at")).alias("since")))
+        recent = self._logged_since(titles, batch_id)
         known = recent.selectExpr("tconst", "explode(array(reading, previous)) AS reading").where(not_null("reading"))
         known = known.union(self._newest.before(batch_id, titles))
 
         deliveries = readings.withColumn("unseen", F.lit(True)).union(known.withColumn("unseen", F.lit(False)))
         timeline = deliveries.groupBy("tconst", "reading").agg(F.bool_and("unseen").alias("unseen"))
-        ids = changes.select("tconst").union(titles.narrow(logged, "tconst").select("tconst"))
+        ids = changes.select("tconst").union(recent.select("tconst"))
         ordered = OrderedGroups.of(timeline, ["tconst"], ["reading"], keys_from=ids).with_nearby(
             1,
             lambda window: {
@@ -172,3 +171,15 @@ class RatingSwings(FeedJob):
             },
         )
         return ordered.rows().where("unseen OR follows_unseen")
+
+    def _logged_since(self, titles: JoinSide, batch_id: int) -> DataFrame:
+        """Each title's logged steps from its week ``since`` on. An old week is searched only for the late titles."""
+        starts = sorted(week for (week,) in titles.rows.select("since").distinct().collect())
+        steps, logged_weeks = self._log.before(batch_id, set()), self._log.weeks()
+        for start, end in pairwise([*starts, date.max]):
+            if weeks := {week for week in logged_weeks if start <= week < end}:
+                wanted, logged = JoinSide(titles.rows.where(F.col("since") <= start)), self._log.before(batch_id, weeks)
+                steps = steps.unionByName(
+                    wanted.join_to_skewed(wanted.narrow(logged, "tconst"), "tconst", ["reading"], "left_semi")
+                )
+        return steps

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,6 @@ from lakemart.schemas import RATING_UPDATES, Layout
 from lakemart.sources.folders import Folder
 from lakemart.sources.tables import Table
 
-DEFAULT_BUCKETS = 16
-
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run a batch at an interval such as ``"10 minutes"``; without one, take what has landed and stop."""
@@ -62,21 +59,6 @@ class FeedJob(ABC):
         self.start(landing_dir, files_per_batch=files_per_batch).awaitTermination()
 
 
-class BucketedTable(Table):
-    """A table partitioned by a hash of its key, so that a batch rewrites only the buckets of its own keys.
-
-    The number of buckets is part of the column's name, which makes opening the table with another an error.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, layout: Layout, key: str, buckets: int):
-        self.key, self.buckets, self.bucket_column = key, buckets, f"bucket_of_{buckets}"
-        columns = {**layout.columns, self.bucket_column: "int"}
-        super().__init__(spark, root, replace(layout, columns=columns, partition_by=(self.bucket_column,)))
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
-
-
 def fold_into(table: Table, keys: Sequence[str], batch_id: int, increments: DataFrame, **combined: Column) -> None:
     """Combine a batch's ``increments``, one per key, with the stored rows by the aggregates ``combined``.
 

@@ -9,11 +9,11 @@ from lakemart.changes.feeds import CHANGE_ORDER, episode_changes, rating_changes
 from lakemart.functions import not_null
 from lakemart.functions.dates import shifted
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.merge import merge
+from lakemart.operators.merge import DEFAULT_BUCKETS, BucketedTable
 from lakemart.runtime import run_together
 from lakemart.schemas import EPISODE_UPDATES, RATING_UPDATES, Layout
 from lakemart.sources.state import ChangeLog, weeks_around
-from lakemart.streaming.job import DEFAULT_BUCKETS, BucketedTable, FeedJob
+from lakemart.streaming.job import FeedJob
 
 _ID = "episode_tconst"
 FIRST_RATINGS = Layout(
@@ -75,7 +75,7 @@ class FirstRatings(FeedJob):
         matched = episodes.rows.join(firsts, _ID, "left").selectExpr(
             "*", "first.changed_at AS first_rated_at", "first.average_rating AS first_rating"
         )
-        merge(self.table, _ID, episodes.rows, matched)
+        self.table.merge(episodes.rows, matched)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("announcement_id", self.table.bucket_column)
@@ -90,4 +90,4 @@ class FirstRatings(FeedJob):
         in_time = F.col("news_from") <= shifted("earliest.announced_at", self.wait)
         concerned = news.join_to(earliest, _ID, "inner").where(in_time)
         new = concerned.join(news.narrow(self._known, _ID), _ID, "left_anti")
-        return self.table.with_bucket(new.select(_ID, "earliest.*"))
+        return new.select(_ID, "earliest.*")

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.changes.feeds import CHANGE_ORDER, latest, rating_changes
+from lakemart.changes.feeds import latest, rating_changes
 from lakemart.functions.dates import utc_day
 from lakemart.functions.measures import rating_sums, row_count
 from lakemart.operators.joins import JoinSide
+from lakemart.operators.merge import DEFAULT_BUCKETS, BucketedTable
 from lakemart.plans.serving_rules import UNKNOWN_TYPE
+from lakemart.runtime import settle
 from lakemart.schemas import RATING_COLUMNS, Layout
 from lakemart.sources.state import ChangeLog, weeks_around
 from lakemart.sources.tables import Table
-from lakemart.streaming.job import DEFAULT_BUCKETS, BucketedTable, FeedJob, fold_into
+from lakemart.streaming.job import FeedJob, fold_into
 
 RATING_LOG = Layout(
     "rating_changes", {"tconst": "string", **RATING_COLUMNS, "update_id": "bigint", "changed_at": "timestamp"}
@@ -38,15 +40,13 @@ class LatestRatings(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self._log.append_unseen(batch_id, rating_changes(batch), weeks_around(batch, "changed_at"))
-        newest = F.max(F.struct(*CHANGE_ORDER, *RATING_COLUMNS))
-        fold_into(
-            self.table,
-            ["tconst"],
-            batch_id,
-            self.table.with_bucket(latest(unseen, "tconst", change_count=row_count())),
-            change_count=F.sum("change_count"),
-            **{name: newest[name] for name in (*CHANGE_ORDER, *RATING_COLUMNS)},
-        )
+        news = JoinSide(latest(unseen, "tconst", change_count=row_count()).withColumn("batch_id", F.lit(None)))
+        stored = news.look_up(self.table.read(), "tconst").select(*news.rows.columns)
+        both = latest(stored.union(news.rows), "tconst", total=F.sum("change_count"), last_batch=F.max("batch_id"))
+        # On a replay, rows that have taken in this batch are left alone.
+        due = both.where(f"last_batch IS NULL OR last_batch < {batch_id}")
+        changed = settle(due.withColumns({"change_count": F.col("total"), "batch_id": F.lit(batch_id)}))
+        self.table.merge(changed, changed)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*RATING_LOG.columns, "change_count")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lakemart.changes.feeds import CHANGE_ORDER, latest, title_changes
 from lakemart.changes.rollup import IncrementalRollup
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.merge import merge
 from lakemart.plans.enrich import enrich_titles
 from lakemart.plans.serving import ServingStore
 from lakemart.runtime import run_together, settle
@@ -32,7 +31,8 @@ class TitleUpserts(FeedJob):
 
     def __init__(self, spark: SparkSession, serving_dir: str, ratings: DataFrame):
         super().__init__(spark, serving_dir)
-        self.table = ServingStore(spark, serving_dir).titles.create()
+        self._store = ServingStore(spark, serving_dir)
+        self.table = self._store.titles.create()
         self._ratings = ratings
         self._versions = KeyedState(spark, self.state_dir, _VERSIONS, "tconst")
 
@@ -41,13 +41,13 @@ class TitleUpserts(FeedJob):
         known = self._versions.before(batch_id, candidates).withColumnRenamed("version", "known")
         deciding = candidates.rows.join(known, "tconst", "left").where("known IS NULL OR version > known")
         changed = settle(enrich_titles(deciding, candidates.narrow(self._ratings, "tconst")))
-        accepted, refused = self.table.split(changed.where("NOT removed"))
         run_together(
             self.spark,
             partial(self._versions.update, batch_id, changed),
-            partial(merge, self.table, "tconst", changed.select("tconst"), accepted),
-            partial(merge, self.table.refused, "tconst", changed.select("tconst"), refused),
+            partial(self.table.take_changes, changed.select("tconst"), changed.where("NOT removed")),
         )
+        if not self.table.pending():
+            self._store.refresh_statistics()
 
     def result(self) -> DataFrame:
         return self.table.read()

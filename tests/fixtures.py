@@ -53,6 +53,8 @@ def strained(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of a sample catalog of about ten thousand titles."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables' folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

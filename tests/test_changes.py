@@ -49,7 +49,7 @@ def test_a_merged_rating_outlasts_older_ratings_title_edits_and_compaction(spark
     lake.titles.append(dump_of(spark, [title("m3")]).wide_titles)
     assert compact_lake(spark, lake.folder).where("files_after < files_before").count() == 1
 
-    stored = lake.merged_titles.read().where("tconst = 'm1'")
+    stored = lake.titles.read_stored().where("tconst = 'm1'")
     assert tuples(stored.select("primary_title", "average_rating", "rated_at")) == [("Renamed", 9.0, at(10))]
 
 
@@ -129,3 +129,23 @@ def test_taking_campaigns_out_restores_the_rating(voting):
     for row in adjusted:
         assert abs(row.average_rating - 7) > 0.5
         assert (row.adjusted_rating, row.adjusted_votes) == (pytest.approx(7, abs=0.15), 1300)
+
+
+def test_a_campaign_is_found_however_often_the_title_is_read(spark):
+    """Made-up voting: 20 votes an hour at 7.0 for thirty days, and on day 15 another 6000 within an hour."""
+    start, readings = 15 * 1440 + 607, []
+    cases = {f"{mean} every {interval}": (mean, interval) for mean in (1, 7) for interval in (1440, 120, 60, 1)}
+    for name, (mean, interval) in cases.items():
+        for minute in {*range(0, 30 * 1440 + 1, interval), *range(start + 10, start + 61, 10)}:
+            usual, rushed = 7000 + minute // 3, 100 * min(max(minute - start, 0), 60)
+            readings.append((name, f"{(7 * usual + mean * rushed) / (usual + rushed):.1f}", at(minute), str(usual + rushed)))
+
+    dump = dump_of(spark, map(title, cases), [rating(name, "7.0", "7000") for name in cases])
+    feed = frame(spark, RATING_UPDATES.ddl, [rating_change(number, *row) for number, row in enumerate(readings)])
+    found = campaigns.vote_campaigns(rating_changes(feed), dump.ratings, dump.titles)
+    periods = tuples(found.select("tconst", "started_at", "ended_at"))
+    assert sorted(name for name, _, _ in periods) == sorted(name for name in cases if cases[name][0] == 1)
+    for _, first, last in periods:
+        assert at(start - 15) <= first <= at(start + 10) and at(start + 60) <= last <= at(start + 75)
+    adjusted = campaigns.without_campaigns(found, rating_changes(feed)).collect()
+    assert [row.adjusted_rating for row in adjusted] == pytest.approx([7] * 4, abs=0.15)

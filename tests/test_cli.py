@@ -114,7 +114,9 @@ def test_a_lake_is_built_merged_and_loaded_with_its_counts_reported(spark, raw_d
 
     capsys.readouterr()
     lakemart("build-marts", lake_dir=lake.folder, serving_dir=tmp_path / "serving")
-    assert sum(json.loads(capsys.readouterr().out)["titles"].values()) == len(merged)
+    counts = json.loads(capsys.readouterr().out)["titles"]
+    assert counts["loaded"] + counts["refused"] == len(merged)
+    assert counts["total"] == counts["loaded"]
 
 
 @pytest.mark.parametrize("job", LIVE_JOBS)

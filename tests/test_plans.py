@@ -66,3 +66,7 @@ def test_partition_tags_filter_folders_and_not_rows(store):
 
 def test_leaderboards_do_not_sort_all_groups(store):
     assert "TakeOrderedAndProject" in operators(reports.best_series(store.episodes.read()))
+
+
+def test_one_series_is_picked_from_the_raw_titles_before_they_are_cleaned(dump):
+    assert "EqualTo(tconst,s1)" in details(dump.rated_episodes_of("s1"), "PushedFilters")

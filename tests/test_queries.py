@@ -10,6 +10,8 @@ STATED = [name for name in QUERIES if name in statement_files()]
 
 # The queries that SQL cannot state, with the columns that identify a row. Each has tests of its own.
 KEYS = {
+    "series_file_directory": ["parent_tconst"],
+    "refresh_published_catalog": ["batch_no", "table_name"],
     "detect_vote_campaigns": ["tconst", "started_at"],
     "campaign_adjusted_ratings": ["tconst"],
     "approx_vote_quantiles": ["title_type", "decade"],
@@ -41,6 +43,14 @@ def test_query_without_a_statement_has_one_row_per_key(results, name):
     assert len(set(keys)) == len(keys)
 
 
+@pytest.mark.parametrize("name", ["refresh_published_catalog"])
+def test_a_refresh_in_batches_ends_with_the_totals_of_all_changes(results, data_dir, name):
+    totals = {table: (rows, votes) for _, table, rows, _, votes in sorted(tuples(results[name].result()))}
+    for table, statement in {"titles": "serving_title_editions", "episodes": "serving_episode_editions"}.items():
+        merged = [row for row in stated(statement, data_dir).to_pylist() if row["edition"] == "merged"]
+        assert totals[table] == (len(merged), sum(row["num_votes"] or 0 for row in merged))
+
+
 def test_every_query_is_covered_and_described():
     assert sorted([*STATED, *KEYS]) == sorted(QUERIES)
     assert all(query.__doc__ for query in QUERIES.values())

@@ -7,10 +7,12 @@ import pytest
 
 from lakemart.plans.lake import Lake
 from lakemart.plans.loading import Ledger, LoadReport
-from lakemart.plans.serving import ServingStore, build_marts
+from lakemart.plans.serving import ServingStore, TableReport, build_marts
 from lakemart.plans.serving_rules import TITLE_RULES
-from tests.rows import dump_of, episode, rating, title
-from tests.support import assert_same_rows, data_files, frame, tuples
+from lakemart.schemas import TITLE_UPDATES
+from lakemart.streaming.serving import TitleUpserts
+from tests.rows import change, deletion, dump_of, episode, rating, title
+from tests.support import assert_same_rows, at, data_files, frame, tuples
 
 TITLES = [
     title("m1", genres="Drama,Drama,War"),
@@ -42,7 +44,8 @@ def lake(spark, tmp_path_factory) -> Lake:
 def loaded(spark, lake, tmp_path_factory) -> ServingStore:
     store = ServingStore(spark, str(tmp_path_factory.mktemp("serving")))
     reports = build_marts(spark, lake.folder, store.folder)
-    assert reports == {"titles": LoadReport(5, 1), "episodes": LoadReport(5, 1), "genre_decade_stats": LoadReport(3)}
+    assert reports["titles"] == reports["episodes"] == TableReport(loaded=5, refused=1, total=5)
+    assert reports["genre_decade_stats"] == TableReport(3, 0, 3)
     return store
 
 
@@ -96,7 +99,7 @@ def test_the_rollup_counts_every_list_entry_and_keeps_the_unknown_decade(loaded)
 def test_a_second_load_writes_nothing(spark, lake, loaded):
     before = data_files(loaded.titles.path) | data_files(loaded.episodes.path)
     reports = build_marts(spark, lake.folder, loaded.folder)
-    assert reports["titles"] == reports["episodes"] == LoadReport()
+    assert reports["titles"] == reports["episodes"] == TableReport(loaded=0, refused=0, total=5)
     assert data_files(loaded.titles.path) | data_files(loaded.episodes.path) == before
     assert loaded.rollup.read().count() == 3
 
@@ -111,7 +114,7 @@ def test_a_stopped_load_goes_on_with_what_is_missing(lake, loaded, store):
 
 
 def test_a_crash_between_the_write_and_its_ledger_entry_doubles_nothing(lake, loaded, store, monkeypatch):
-    def crash(ledger, fingerprints):
+    def crash(ledger, progress, batch_count):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -142,6 +145,57 @@ def test_an_appended_delivery_is_stored_beside_the_first(spark, lake, store):
     )
 
 
+def lake_of(spark, folder, *titles: tuple) -> Lake:
+    lake = Lake(spark, str(folder))
+    lake.titles.replace(dump_of(spark, titles, [rating(row[0]) for row in titles]).wide_titles)
+    return lake
+
+
+def test_a_rebuilt_lake_replaces_only_its_own_rows_even_in_vanished_partitions(spark, store, tmp_path):
+    store.titles.load(lake_of(spark, tmp_path / "a", title("a1"), title("a2", year="1950")).titles)
+    store.titles.add(lake_of(spark, tmp_path / "b", title("b1")).titles)
+    store.titles.load(lake_of(spark, tmp_path / "c", title("a1"), title("c1", year="1950")).titles)
+    rebuilt = lake_of(spark, tmp_path / "a", title("a1"), title("a2", year="2000"))
+    assert store.titles.load(rebuilt.titles) == LoadReport(2)
+    expected = [("a1", 1990), ("a1", 1990), ("a2", 2000), ("b1", 1990), ("c1", 1950)]
+    assert_same_rows(store.titles.read().select("tconst", "decade"), expected)
+
+
+def test_a_load_does_not_undo_live_changes(spark, store, tmp_path):
+    titles = [title("kept"), title("moved"), title("deleted")]
+    store.titles.load(lake_of(spark, tmp_path / "lake", *titles).titles)
+    changes = [change(1, title("moved", year="2000"), at()), deletion(2, "deleted", at()), change(3, title("new"), at())]
+    TitleUpserts(spark, store.folder, dump_of(spark).ratings).apply(frame(spark, TITLE_UPDATES.ddl, changes), 0)
+    store.titles.load(lake_of(spark, tmp_path / "lake", *titles).titles)
+    assert_same_rows(store.titles.read().select("tconst", "decade"), [("kept", 1990), ("moved", 2000), ("new", 1990)])
+
+
+def test_a_load_can_stop_within_a_partition(spark, store, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for number in range(3):
+        lake.titles.append(dump_of(spark, [title(f"t{number}")]).wide_titles)
+    assert store.titles.load(lake.titles, step_bytes=1, max_steps=1) == LoadReport(1)
+    kept = data_files(store.titles.path)
+    assert store.titles.load(lake.titles) == LoadReport(2)
+    assert kept < data_files(store.titles.path)
+    assert_same_rows(store.titles.read().select("tconst"), lake.titles.read().select("tconst"))
+
+
+def test_a_search_skips_partitions_but_no_match_after_an_append_or_a_merge(spark, store, tmp_path):
+    def search() -> tuple[set[str], int]:
+        return {row.tconst for row in store.search("War", 7, 1).collect()}, len(store.partitions_to_search("War", 7, 1))
+
+    titles = [title("t1"), title("t2", year="1950"), title("t3", year="1960"), title("t4", year="1970", genres="War")]
+    store.titles.load(lake_of(spark, tmp_path / "a", *titles).titles)
+    store.refresh_statistics()
+    assert search() == ({"t4"}, 1)
+    store.titles.add(lake_of(spark, tmp_path / "b", title("t5", genres="War")).titles)
+    assert search() == ({"t4", "t5"}, 2)
+    edit = frame(spark, TITLE_UPDATES.ddl, [change(1, title("t2", year="1950", genres="War"), at())])
+    TitleUpserts(spark, store.folder, dump_of(spark, ratings=[rating("t2")]).ratings).apply(edit, 0)
+    assert search() == ({"t2", "t4", "t5"}, 3)
+
+
 def test_a_refresh_without_rated_titles_empties_the_rollup(loaded, store):
     store.create().rollup.replace(loaded.rollup.read())
     assert store.refresh_rollup() == 0
@@ -149,11 +203,9 @@ def test_a_refresh_without_rated_titles_empties_the_rollup(loaded, store):
 
 
 def test_a_search_includes_its_limits_and_statistics_rule_out_no_match(loaded):
-    loaded.refresh_statistics()
-    for use_statistics in (False, True):
-        assert tuples(loaded.search("Drama", 7.1, 100, use_statistics).select("tconst")) == [("m1",)]
-        assert loaded.search("Dram", 1, 0, use_statistics).isEmpty()
-        assert loaded.search("Drama", 7.1, 101, use_statistics).isEmpty()
+    assert tuples(loaded.search("Drama", 7.1, 100).select("tconst")) == [("m1",)]
+    assert loaded.search("Dram", 1, 0).isEmpty()
+    assert loaded.search("Drama", 7.1, 101).isEmpty()
 
 
 def test_sql_binds_values_instead_of_pasting_them(loaded):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from lakemart.operators.joins import JoinSide
 from lakemart.plans.serving import ServingStore
 from lakemart.schemas import BASICS, EPISODE_UPDATES, RATING_UPDATES, RATINGS, TITLE_UPDATES, Layout
 from lakemart.sources.state import KeyedState
@@ -20,7 +21,7 @@ from lakemart.streaming.premieres import FirstRatings
 from lakemart.streaming.ratings import DailyActivity, LatestRatings
 from lakemart.streaming.serving import GenreRollup, TitleUpserts
 from tests.rows import change, deletion, dump_of, episode, rating, rating_change, title
-from tests.support import assert_same_rows, at, frame, write_export, write_parquet
+from tests.support import assert_same_rows, at, frame, physical_plan, write_export, write_parquet
 
 
 class Deliveries:
@@ -163,3 +164,19 @@ def test_keyed_state_reads_no_further_back_than_its_last_snapshot(spark, folder)
     assert_same_rows(state.before(1), [(-1, 0), (0, 0)])
     assert_same_rows(state.before(3), [(-1, 2), (0, 0), (1, 0), (2, 0)])
     assert not any("batch_id=0" in path for path in state.before(3).inputFiles())
+
+
+def test_a_lookup_of_few_keys_reaches_the_scan_of_the_snapshot(spark, folder):
+    state = KeyedState(spark, folder, Layout("counts", {"key": "int"}), "key")
+    state.start_with(frame(spark, "key int", zip(range(100))))
+    found = state.before(0, JoinSide(frame(spark, "key int", [(7,), (None,), (700,)])))
+    assert_same_rows(found, [(7,)])
+    assert "In(key, [7,700])" in physical_plan(found)
+
+
+def test_a_late_change_rereads_only_its_own_titles_history(spark, folder):
+    job, days = RatingSwings(spark, folder), [0, 14, 28]
+    history = [rating_change(day + number, f"t{number}", "5", at(days=day)) for day in days for number in (1, 2)]
+    job.apply(frame(spark, RATING_UPDATES.ddl, history), 0)
+    titles = frame(spark, "tconst string, since date", [("t1", date(2024, 12, 30)), ("t2", date(2025, 1, 27))])
+    assert_same_rows(job._logged_since(JoinSide(titles), 1).groupBy("tconst").count(), [("t1", 3), ("t2", 1)])

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from lakemart.operators.merge import merge
+from lakemart.operators.merge import FOLD_EVERY_SETTING, KeyedTable, rewrite
 from lakemart.plans import compaction
 from lakemart.schemas import Layout
+from lakemart.sources.folders import Folder
 from lakemart.sources.tables import Table
 from tests.support import assert_same_rows, data_files, frame
 
@@ -96,7 +97,7 @@ def test_a_merge_inserts_moves_and_deletes_and_can_be_repeated(table, things):
     untouched = data_files(f"{table.path}/kind=c")
     changed = things(*((key, None, None) for key in (1, 3, None, 5, 6))).select("id")
     for _ in range(2):
-        merge(table, "id", changed, things((1, "d", 2), (5, "a", 1)))
+        rewrite(table, "id", changed, things((1, "d", 2), (5, "a", 1)))
         assert_same_rows(table.read(), [(1, "d", 2), (2, "a", 1), (4, "c", 1), (5, "a", 1)])
     assert data_files(f"{table.path}/kind=c") == untouched
 
@@ -108,17 +109,54 @@ def test_a_swap_that_was_cut_short_is_finished_once_and_an_unfinished_write_neve
     Path(table.path, ".spark-staging-unfinished", "_SUCCESS").unlink()
 
     for number in (6, 7):
-        merge(table, "id", things((number, "taken out", 1)), things((number, "taken out", 1)))
+        rewrite(table, "id", things((number, "taken out", 1)), things((number, "taken out", 1)))
     assert_same_rows(table.read().select("id"), [(1,), (3,), (4,), (6,), (7,)])
 
 
 def test_a_merge_empties_partitions_of_any_name(table, things):
     rows = things(*((number, kind, 1) for number, kind in enumerate(AWKWARD_KINDS)))
     table.replace(rows.union(things((99, "A", 1))))
-    merge(table, "id", rows, things())
+    rewrite(table, "id", rows, things())
     assert_same_rows(table.read(), [(99, "A", 1)])
 
 
+def test_merged_batches_show_at_once_and_reach_the_files_later(spark, tmp_path, things, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(FOLD_EVERY_SETTING, "3")
+    table = KeyedTable(session, str(tmp_path), LAYOUT, "id")
+    table.replace(things((1, "a", 1), (2, "a", 1), (None, "b", 1)))
+    files, expected = data_files(table.path), [(1, "d", 1), (1, "e", 1), (2, "a", 1)]
+
+    def merge(keys: list, *rows: tuple) -> None:
+        table.merge(frame(spark, "id int", zip(keys)), things(*rows))
+
+    def crash_on_fold(folder: Folder, name: str, text: str) -> None:
+        if name.endswith(".folded"):
+            raise OSError("stopped")
+        folder.add_file(name, b"")
+
+    merge([1, 3], (1, "c", 1), (3, "c", 1))
+    merge([])
+    merge([1, 3, None], *expected[:2])
+    assert_same_rows(table.read(), expected)
+    assert data_files(table.path) == files
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "add_note", crash_on_fold)
+        merge([4])
+    assert_same_rows(table.read(), expected)
+    table.append(things((3, "a", 1)))
+    assert_same_rows(Table(spark, table.root, LAYOUT).read(), [*expected, (3, "a", 1)])
+    assert not table.pending()
+
+
+def test_few_rows_become_one_file_however_wide_they_are(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(LAYOUT, columns={**LAYOUT.columns, "name": "string"}))
+    name = "array_join(transform(sequence(1, 40), n -> sha2(concat(id, ' ', n), 512)), '') name"
+    table.without_gathering().append(spark.range(30_000, numPartitions=4).selectExpr("id", "'a' kind", "1 era", name))
+    assert compaction.compact(table).first().files_after == 1
+
+
 def test_compaction_keeps_rows_and_passes_over_compact_partitions(table, things):
     rows = [(number, None, 1) for number in (3, 1, 1, 2)] + [(9, "b", 1)]
     for row in rows:
@@ -134,9 +172,10 @@ def test_compaction_keeps_rows_and_passes_over_compact_partitions(table, things)
 def test_compaction_gives_a_large_partition_several_files(spark, table):
     rows = spark.range(24_000, numPartitions=12).selectExpr("int(id) id", "'a' kind", "1 era")
     table.without_gathering().append(rows)
-    stored_bytes = sum(path.stat().st_size for path in data_files(table.path))
-    files = compaction.compact(table, file_bytes=stored_bytes // 3).first()
-    assert (files.files_before, 1 < files.files_after <= 4) == (12, True)
+    files = compaction.compact(table, file_rows=9000).first()
+    assert (files.files_before, files.files_after) == (12, 3)
+    ids = sorted(pq.ParquetFile(path).read()["id"].to_pylist() for path in data_files(table.path))
+    assert ids == [list(range(24_000)[start : start + 9000]) for start in (0, 9000, 18_000)]
     assert_same_rows(table.read(), rows)
 
 
@@ -144,7 +183,7 @@ def test_a_compaction_that_loses_a_row_leaves_the_table_alone(table, things, mon
     for number in range(2):
         table.append(things((number, "a", 1)))
     before = data_files(table.path)
-    monkeypatch.setattr(compaction, "_one_task_per_file", lambda table, rows, wanted: rows.where("id > 0"))
+    monkeypatch.setattr(compaction, "_one_task_per_file", lambda table, rows, file_rows: rows.where("id > 0"))
     with pytest.raises(compaction.CompactionError):
         compaction.compact(table)
     assert data_files(table.path) == before
