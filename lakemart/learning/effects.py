@@ -5,30 +5,23 @@ Given the year effects, each series' effect is a shrunk mean of its own episodes
 leaves a linear system with one unknown per year, however many series there are.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import spread_join
+from lakemart.learning.solver import solve
+from lakemart.operators.joins import JoinSide
 from lakemart.plans.enrich import in_role
-from lakemart.runtime import settle_and_measure
+from lakemart.runtime import settle, settle_and_measure
 from lakemart.schemas import RATING_SCALE
 
 # Stands for all unknown years; no 32-bit year equals it.
 _NO_YEAR = 2**31
 
-# Up to this many different years, the system's matrix (2 MB) is summed up in one pass and solved at once.
-DIRECT_YEARS = 500
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-10
 
 
-def adjusted_series_ratings(
-    episodes: DataFrame, titles: DataFrame, penalty: float = 5.0, direct_years: int = DIRECT_YEARS
-) -> DataFrame:
+def adjusted_series_ratings(episodes: DataFrame, titles: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Per series with rated episodes: the mean of all episode ratings plus the series' own effect."""
     rated = episodes.where(F.col("average_rating").between(*RATING_SCALE))
     dated = rated.join(in_role(titles, "episode_tconst", year="start_year"), "episode_tconst", "left")
@@ -38,12 +31,8 @@ def adjusted_series_ratings(
     cells, measured = settle_and_measure(cells, mean=F.expr("coalesce(sum(rating_sum) / sum(episodes), 0)"))
     cells = cells.withColumn("excess", F.col("rating_sum") - F.col("episodes") * measured["mean"])
 
-    years = sorted(year for (year,) in cells.select("year").distinct().limit(direct_years + 1).collect())
-    if len(years) <= direct_years:
-        effects = F.map_from_arrays(F.lit(years).cast("array<bigint>"), F.lit(_solve_directly(cells, years, penalty)))
-        cells = cells.withColumn("effect", effects[F.col("year")])
-    else:
-        cells = spread_join(cells, _solve_by_iteration(cells, penalty), "year", ["parent_tconst"])
+    year_effects = JoinSide(_year_effects(cells, penalty))
+    cells = year_effects.join_to_skewed(cells, "year", ["parent_tconst"])
 
     own_effect = F.expr("sum(excess - episodes * effect)") / (F.sum("episodes") + penalty)
     series = cells.groupBy("parent_tconst").agg(
@@ -53,54 +42,13 @@ def adjusted_series_ratings(
     return named.select("parent_tconst", "series_title", "rated_count", "adjusted_rating")
 
 
-def _solve_directly(cells: DataFrame, years: list[int], penalty: float) -> np.ndarray:
-    """The year effects. Every task sums its series' part of the system; the last column is its right side."""
-    size = len(years)
-
-    def partial_system(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            counts, excess = np.zeros((2, batch.num_rows, size))
-            places = batch["year"].value_parent_indices(), np.searchsorted(years, batch["year"].flatten())
-            counts[places], excess[places] = batch["episodes"].flatten(), batch["excess"].flatten()
-            shrunk = counts / (counts.sum(axis=1, keepdims=True) + penalty)
-            system += np.column_stack([np.diag(counts.sum(axis=0)), excess.sum(axis=0)])
-            system -= shrunk.T @ np.column_stack([counts, excess.sum(axis=1)])
-        filled = np.flatnonzero(system)
-        yield pa.record_batch({"place": filled, "value": system.flat[filled]})
-
-    # A series has at most one cell per year, so its lists are as short as ``years``.
-    lists = (F.collect_list(name).alias(name) for name in ("year", "episodes", "excess"))
-    parts = cells.groupBy("parent_tconst").agg(*lists).mapInArrow(partial_system, "place bigint, value double")
-    summed = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    system = np.zeros((size, size + 1))
-    system.flat[summed["place"].to_numpy()] = summed["value"].to_numpy()
-    return np.linalg.solve(system[:, :size] + penalty * np.eye(size), system[:, size])
-
-
-def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
-    """The ``effect`` of each ``year`` by conjugate gradients, with every vector kept as a table."""
-
-    def left_to_years(values: DataFrame) -> DataFrame:
-        """The cells' ``value`` by year, after each series has taken its shrunk mean out of its own."""
-        taken = values.groupBy("parent_tconst").agg((F.sum("value") / (F.sum("episodes") + penalty)).alias("taken"))
-        left = spread_join(values, taken, "parent_tconst", ["year"]).groupBy("year")
-        return left.agg(F.expr("sum(value - episodes * taken) AS left"), (F.sum("episodes") + penalty).alias("scale"))
-
-    norms = {"fit": F.expr("sum(residual * residual / scale)"), "error": F.expr("max(abs(residual / scale))")}
-    right_side = left_to_years(cells.withColumn("value", F.col("excess")))
-    state = right_side.selectExpr("year", "scale", "0D AS effect", "left AS residual", "0D AS step")
-    state, now = settle_and_measure(state, **norms)
-    momentum = 0.0
-    while now["error"] > _TOLERANCE:
-        state = state.withColumn("step", F.expr("residual / scale") + momentum * F.col("step"))
-        stepped = spread_join(cells, state.select("year", "step"), "year", ["parent_tconst"])
-        pushed = left_to_years(stepped.withColumn("value", F.expr("episodes * step"))).drop("scale")
-        state = state.join(pushed, "year").withColumn("push", F.col("left") + penalty * F.col("step")).drop("left")
-        state, along = settle_and_measure(state, curvature=F.expr("sum(step * push)"))
-        length, before = now["fit"] / along["curvature"], now
-        state = state.withColumn("effect", F.col("effect") + length * F.col("step"))
-        state = state.withColumn("residual", F.col("residual") - length * F.col("push"))
-        state, now = settle_and_measure(state, **norms)
-        momentum = now["fit"] / before["fit"]
-    return state.select("year", "effect")
+def _year_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each series takes its shrunk mean out of its cells, of which it has one per year; the years fit the rest."""
+    series = Window.partitionBy("parent_tconst")
+    sums = {"weight": -1 / (F.sum("episodes").over(series) + penalty), "series_excess": F.sum("excess").over(series)}
+    names = {"parent_tconst": "row", "year": "unknown", "episodes": "entry"}
+    entries = settle(cells.withColumns(sums).withColumnsRenamed(names))
+    years = entries.groupBy("unknown").agg(
+        (F.sum("entry") + penalty).alias("diagonal"), F.expr("sum(excess + entry * weight * series_excess) AS target")
+    )
+    return solve(years, entries, _TOLERANCE).toDF("year", "effect")

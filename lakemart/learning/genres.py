@@ -10,13 +10,9 @@ from lakemart.learning.evaluation import Estimates, evaluate, held_out
 from lakemart.learning.regression import clue
 from lakemart.operators.dedupe import keep_greatest
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.skew import spread_join
-from lakemart.runtime import settle_and_measure
+from lakemart.runtime import settle_and_measure, task_count
 from lakemart.schemas import EPISODE_TYPE
 
-# A clue that moves a genre's share by less than this says nothing about it and stays out of the model.
-_LEAST_PULL = 0.03
-
 
 def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     """A genre for every clean title but episodes, measured against always suggesting the commonest one.
@@ -41,9 +37,9 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     commonest = shares.rows.orderBy(F.desc("share"), "genre").first()
     fallback = F.lit(commonest.genre if commonest else None).cast("string")
 
-    asked = works.select("tconst", F.explode("clues").alias("clue"))
-    answered = spread_join(asked, _pulls(training, entries, shares, prior_titles), "clue", ["tconst"], "inner")
-    votes = answered.repartition("tconst").select("tconst", F.inline("pulls"))
+    pulls = JoinSide(_pulls(training, entries, shares, prior_titles))
+    asked = works.repartition(task_count(titles.sparkSession), "tconst").withColumn("clue", F.explode("clues"))
+    votes = pulls.join_to_skewed(asked.select("tconst", "clue"), "clue", ["tconst"], "inner")
     # Cutting the last digits keeps the order of summation from deciding between equal scores.
     scores = votes.groupBy("tconst", "genre").agg(F.expr("bigint((max(share) + sum(pull)) * 1e9) AS score"))
     best = keep_greatest(scores, ["tconst"], prefer=["score"])
@@ -63,12 +59,10 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
 
 
 def _pulls(training: DataFrame, entries: DataFrame, shares: JoinSide, prior_titles: float) -> DataFrame:
-    """Per clue, the genres it tells about: their overall ``share`` and how far the clue pulls them from there."""
+    """Per clue and genre seen with it: the genre's overall ``share`` and how far the clue pulls it from there."""
     each_clue = F.explode("clues").alias("clue")
     together = entries.select("genre", each_clue).groupBy("clue", "genre").agg(row_count().alias("together"))
     uses = training.select(each_clue).groupBy("clue").agg(row_count().alias("uses"))
     pull = F.expr("together - uses * share") / (F.col("uses") + prior_titles)
     pulls = shares.join_to_skewed(together, "genre", ["clue"]).join(uses, "clue").withColumn("pull", pull)
-    # A clue's pulls add up to no more than a title has genres, so few can be this strong.
-    telling = pulls.where(F.abs("pull") >= _LEAST_PULL)
-    return telling.groupBy("clue").agg(F.collect_list(F.struct("genre", "share", "pull")).alias("pulls"))
+    return pulls.select("clue", "genre", "share", "pull")

@@ -1,19 +1,17 @@
 """A linear model over categorical attributes, with an effect of its own for each group."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import ColumnOrName, not_null
 from lakemart.functions.measures import row_count
+from lakemart.learning.solver import solve
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.skew import spread_join
-from lakemart.runtime import settle_and_measure
+from lakemart.runtime import settle, settle_and_measure
 
-# The model has a coefficient for this many of the commonest clues, so that one pass can solve it.
-_COEFFICIENTS = 512
 _RIDGE_ROWS = 10.0
+_TOLERANCE = 0.002
 
 
 def clue(name: str, value: ColumnOrName) -> Column:
@@ -41,22 +39,21 @@ def with_estimate(rows: DataFrame, key: str, clues: Column, group_prior_rows: fl
 
 
 def _linear_estimates(rows: DataFrame, clues: Column, default: float) -> DataFrame:
-    """One ``estimate`` per combination of ``attributes``. Each is one weighted example, which gives the same fit."""
-    combinations = rows.groupBy("attributes").agg(F.avg("label").alias("label"), F.count("label").alias("labelled"))
-    combinations, measured = settle_and_measure(combinations.withColumn("clues", clues), labelled=F.sum("labelled"))
-    if not measured["labelled"]:
-        return combinations.select("attributes", F.lit(default).alias("estimate"))
+    """One ``estimate`` per combination of ``attributes``. Each is one weighted example, which gives the same fit.
 
-    examples = combinations.where("labelled > 0")
-    uses = examples.withColumn("clue", F.explode("clues")).groupBy("clue").agg(F.sum("labelled").alias("uses"))
-    vocabulary = [use.clue for use in uses.orderBy(F.desc("uses"), "clue").limit(_COEFFICIENTS).collect()]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features", binary=True)
-    regression = LinearRegression(
-        weightCol="labelled",
-        predictionCol="estimate",
-        solver="normal",
-        standardization=False,
-        regParam=_RIDGE_ROWS / measured["labelled"],
+    Every clue gets a coefficient. They are a table from start to end, so there can be any number of them.
+    """
+    combinations = rows.groupBy("attributes").agg(F.avg("label").alias("label"), F.count("label").alias("weight"))
+    combinations, measured = settle_and_measure(
+        combinations.withColumns({"row": F.monotonically_increasing_id(), "clues": F.array_distinct(clues)}),
+        mean=F.expr("try_divide(sum(label * weight), sum(weight))"),
     )
-    model = regression.fit(encoder.transform(examples))
-    return model.transform(encoder.transform(combinations)).select("attributes", "estimate")
+    if (mean := measured["mean"]) is None:
+        return combinations.select("attributes", F.lit(default).alias("estimate"))
+
+    uses = combinations.select("row", "label", "weight", F.explode("clues").alias("unknown"))
+    examples = settle(uses.where("weight > 0").withColumn("entry", F.lit(1.0)))
+    targets = examples.groupBy("unknown").agg(F.sum((F.col("label") - mean) * F.col("weight")).alias("target"))
+    coefficients = JoinSide(solve(targets.withColumn("diagonal", F.lit(_RIDGE_ROWS)), examples, _TOLERANCE))
+    sums = coefficients.join_to_skewed(uses, "unknown", ["row"], "inner").groupBy("row").agg(F.sum("value").alias("sum"))
+    return combinations.join(sums, "row", "left").select("attributes", (F.zeroifnull("sum") + mean).alias("estimate"))

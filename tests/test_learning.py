@@ -15,6 +15,7 @@ from lakemart.learning.evaluation import held_out
 from lakemart.learning.forecast import forecast_votes
 from lakemart.learning.genres import suggest_genres
 from lakemart.learning.segments import cluster_series
+from lakemart.learning.solver import SolverError, solve
 from lakemart.plans.dump import Dump
 from tests.rows import dump_of, episode, rating, title
 from tests.support import assert_same_rows, frame, stated, tuples
@@ -163,9 +164,34 @@ def test_adjusted_ratings_are_the_ridge_minimum(request, catalog):
     assert_same_rows(adjusted.drop("series_title"), ridge_solution(dump))
 
 
-def test_iterating_over_many_years_reaches_the_same_minimum(spark):
+def test_episodes_without_a_year_share_one_in_the_minimum(spark):
     titles = [title(f"e{number}", year=str(1990 + number % 2)) for number in range(9)]
     ratings = [rating(f"e{number}", str(1 + number * 7 % 10)) for number in range(12)]
     dump = dump_of(spark, titles, ratings, [episode(f"e{number}", f"s{number // 5}") for number in range(12)])
-    adjusted = adjusted_series_ratings(dump.episode_ratings, dump.titles, direct_years=1)
+    adjusted = adjusted_series_ratings(dump.episode_ratings, dump.titles)
     assert_same_rows(adjusted.drop("series_title"), ridge_solution(dump))
+
+
+def test_a_solver_that_stalls_says_so(spark):
+    unknowns = frame(spark, "unknown int, diagonal double, target double", [(1, 1.0, 1.0), (2, 5.0, -3.0)])
+    entries = frame(spark, "row int, unknown int, entry double, weight double", [(0, 1, 2.0, 1.0), (0, 2, 3.0, 1.0)])
+    expected = np.linalg.solve([[5, 6], [6, 14]], [1, -3]).tolist()
+    assert_same_rows(solve(unknowns, entries, 1e-9), enumerate(expected, 1))
+    with pytest.raises(SolverError, match="after 2 passes"):
+        solve(unknowns, entries, 1e-9, max_passes=2)
+
+
+def test_every_one_of_thousands_of_genres_gets_a_coefficient(spark):
+    labels = [number // 10 for number in range(40_000)]
+    titles = [title(f"t{number}", genres=f"g{label}") for number, label in enumerate(labels)]
+    ratings = [rating(f"t{number}", "8.5" if label % 2 else "2.5") for number, label in enumerate(labels)]
+    dump = dump_of(spark, titles, ratings)
+    estimates = predict_ratings(dump.wide_titles, dump.episodes)
+    assert estimates.model <= 0.6 * estimates.baseline
+
+
+def test_a_weak_clue_decides_between_genres_that_are_about_as_common(spark):
+    counts = {("Day", "Drama"): 520, ("Day", "War"): 480, ("Night", "Drama"): 490, ("Night", "War"): 510}
+    titles = [title(f"{key}{number}1", key[0], genres=key[1]) for key in counts for number in range(counts[key])]
+    suggested = suggest_genres(dump_of(spark, [*titles, title("t0", "Night", genres=None)]).titles).rows
+    assert suggested.where("tconst = 't0'").first().suggested_genre == "War"
