@@ -47,6 +47,8 @@ def duplicate_movie_groups(titles: DataFrame, min_similarity: float = 0.7) -> Da
 
     Groups are linked by the pairs of :func:`near_duplicate_movies`, but those are never formed: a
     million copies of one film give a million rows here, not half a trillion.
+
+    The groups are candidates for a merge, not proof: a film and its sequel of the same year have alike names too.
     """
 
     def as_text(name: str) -> str:

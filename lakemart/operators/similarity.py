@@ -1,12 +1,12 @@
 """Finding nearly equal texts without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
 from lakemart.functions.text import jaccard, trigrams
 from lakemart.operators.skew import group_sizes, spread_join
-from lakemart.runtime import settle, task_count
+from lakemart.runtime import settle, settle_and_measure, task_count
 
 # In a join that multiplies rows, a key is hot long before it has many of them.
 PAIRING_SHARE_ROWS = 256
@@ -21,21 +21,29 @@ def similar_texts(texts: DataFrame, min_similarity: float, bands: int = 24, band
     0.14 percent at 0.7, and less than one in 100,000 from 0.8. No bucket is capped; a large one is
     spread over tasks. Returns ``block``, ``text_a``, ``text_b`` and ``similarity``.
     """
-    signatures = settle(_signatures(texts, bands, band_hashes))
-    buckets = signatures.selectExpr("block", "text", "size", "explode(buckets) AS bucket")
-    shared = settle(buckets.join(group_sizes(buckets, ["bucket"]).where("_size > 1"), "bucket", "left_semi"))
+    signatures = settle(_signatures(texts, bands, band_hashes).withColumn("id", F.monotonically_increasing_id()))
+    buckets = signatures.selectExpr("id", "size", "posexplode(buckets) AS (band, bucket)")
+    shared = buckets.join(group_sizes(buckets, ["bucket"]).where("_size > 1"), "bucket", "left_semi")
+    # Two texts are paired only in the first bucket that they have in common, so each pair is shuffled once.
+    before = Window.partitionBy("id").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    shared = settle(shared.select("bucket", "id", "size", F.collect_list("bucket").over(before).alias("earlier")))
     met = spread_join(
-        shared.toDF("bucket", "block", "text_a", "size_a"),
-        shared.toDF("bucket", "block_b", "text_b", "size_b"),
+        shared.toDF("bucket", "a", "size_a", "earlier_a"),
+        shared.toDF("bucket", "b", "size_b", "earlier_b"),
         "bucket",
-        ["text_a"],
+        ["a"],
         "inner",
         share_rows=PAIRING_SHARE_ROWS,
     )
     sizes_allow = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= min_similarity
-    candidates = met.where(F.expr("block = block_b AND text_a < text_b") & sizes_allow)
-    # Settling keeps Spark from moving the costly check before the distinct, where it would run once per band.
-    pairs = settle(candidates.select("block", "text_a", "text_b").distinct())
+    candidates = met.where(F.expr("a < b") & sizes_allow & ~F.arrays_overlap("earlier_a", "earlier_b"))
+    pairs, measured = settle_and_measure(candidates.select("a", "b"), rows=row_count())
+    for end, other in ("ab", "ba"):
+        named = signatures.selectExpr(f"id AS {end}", f"block AS block_{end}", f"text AS text_{end}")
+        pairs = spread_join(pairs, named, end, [other], "inner", known_rows=measured["rows"])
+    pairs = pairs.where("block_a = block_b").selectExpr(
+        "block_a AS block", "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b"
+    )
     checked = pairs.withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
     return checked.where(F.col("similarity") >= min_similarity)
 

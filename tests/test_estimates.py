@@ -92,3 +92,11 @@ def test_every_movie_and_series_gets_ten_others_in_falling_similarity(spark, dat
         assert ranks == tuple(range(1, 11))
         assert [1, *scores, 0] == sorted([1, *scores, 0], reverse=True)
         assert len({tconst, *others}) == 11
+
+
+def test_a_close_match_without_votes_beats_popular_loose_ones(spark):
+    close = [title(name, name, year="1971", runtime="200", genres="Drama,War") for name in ("one", "other")]
+    popular = [title(f"hit{number}", f"Hit{number}", year="1979", genres="Drama,War") for number in range(30)]
+    dump = dump_of(spark, close + popular, [rating(row[0], votes="900000") for row in popular])
+    first = similar_titles(dump.wide_titles).where("tconst = 'one' AND similar_rank = 1").first()
+    assert first.similar_tconst == "other"
