@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
-from lakemart.operators.skew import spread_join
-from lakemart.runtime import settle, settle_and_measure
+from lakemart.operators.joins import JoinSide
+from lakemart.operators.skew import spread_join, tasks_for
+from lakemart.runtime import settle_and_measure
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -53,24 +54,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020). When no edge is left, the
     last leaders hand their labels back down.
     """
-    edges, size = _distinct_edges(edges)
+    edges, measured = settle_and_measure(_distinct_edges(edges), edges=row_count())
     contractions = []
-    while size or not contractions:
-        leaders = settle(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append((leaders, 2 * size))
-        edges, size = _distinct_edges(_between_leaders(edges, leaders, size))
+    while measured["edges"] or not contractions:
+        tasks = tasks_for(edges.sparkSession, measured["edges"])
+        edges = edges.coalesce(tasks)
+        leaders = JoinSide(_choose_leaders(edges, seed=len(contractions)).coalesce(tasks))
+        contractions.append(leaders)
+        contracted = _distinct_edges(_between_leaders(edges, leaders)).coalesce(tasks)
+        edges, measured = settle_and_measure(contracted, edges=row_count())
 
-    labels = contractions.pop()[0].toDF("node", "component")
-    for leaders, most_nodes in reversed(contractions):
-        labelled = spread_join(leaders, labels.toDF("leader", "component"), "leader", ["node"], known_rows=most_nodes)
-        labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
-    return labels
+    labels = contractions.pop()
+    for leaders in reversed(contractions):
+        labelled = labels.join_to_skewed(leaders.rows.toDF("member", "node"), "node", ["member"])
+        labels = JoinSide(labelled.selectExpr("member AS node", "coalesce(leader, node) AS leader"))
+    return labels.rows.toDF("node", "component")
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    settled, measured = settle_and_measure(distinct, edges=row_count())
-    return settled, measured["edges"]
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -79,10 +81,10 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: JoinSide) -> DataFrame:
     """Move both ends of each edge to their leaders. Many edges become equal, so they are spread by what they were."""
     edges = edges.withColumn("edge", F.xxhash64("a", "b"))
     for end, other in ("ab", "ba"):
-        led = spread_join(edges, leaders.toDF(end, "leader"), end, ["edge"], known_rows=size)
+        led = leaders.join_to_skewed(edges.withColumnRenamed(end, "node"), "node", ["edge"])
         edges = led.selectExpr(f"leader AS {end}", other, "edge")
     return edges

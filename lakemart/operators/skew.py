@@ -20,6 +20,11 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks a counted number of rows is worth. The late passes of an iteration need far fewer than all."""
+    return min(rows // hot_rows(spark) + 1, task_count(spark))
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(row_count().alias("_size"))
 
