@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import row_count, total
 from lakemart.llm.corpus import packed
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.skew import hot_rows, spread_join
+from lakemart.operators.skew import hot_rows, spread_join, tasks_for
 from lakemart.runtime import settle, settle_and_measure
 
 ALLOW, BLOCK = "allow", "block"
@@ -107,26 +107,29 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, hops: i
     edges = links.select(F.inline(both_ways))
     edges = edges.selectExpr("struct(trusted, host) AS node", "struct(trusted, next AS host) AS next")
     edges, measured = settle_and_measure(edges, rows=row_count())
+    tasks = tasks_for(links.sparkSession, measured["rows"])
 
     # The edges of a hub are cut into shares once, and what the hub hands on is sent to each of them.
-    degrees = settle(edges.groupBy("node").agg(row_count().alias("degree")))
+    degrees = settle(edges.groupBy("node").agg(row_count().alias("degree")).coalesce(tasks))
     shares = F.ceil(F.col("degree") / hot_rows(links.sparkSession))
     edges = spread_join(edges, degrees, "node", ["next"], known_rows=measured["rows"])
-    edges = settle(edges.select("node", F.pmod(F.xxhash64("next"), shares).alias("share"), "next"))
-
-    arriving = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusted, amount)")
-    arriving = arriving.selectExpr("struct(trusted, host) AS node", "amount")
-    received = None
-    for _ in range(hops + 1):
-        gathered = arriving.unionByName(degrees, allowMissingColumns=True).groupBy("node")
-        wave = gathered.agg(F.sum("amount").alias("amount"), F.max("degree").alias("degree")).where("amount > 0")
-        wave, measured = settle_and_measure(wave, onward=F.count("degree"))
-        received = wave if received is None else received.union(wave)
+    edges = settle(edges.select("node", F.pmod(F.xxhash64("next"), shares).alias("share"), "next").coalesce(tasks))
+
+    def gather(arriving: DataFrame) -> DataFrame:
+        by_node = arriving.unionByName(degrees, allowMissingColumns=True).groupBy("node")
+        return by_node.agg(F.sum("amount").alias("amount"), F.max("degree").alias("degree")).where("amount > 0")
+
+    seeded = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusted, amount)")
+    seeded = gather(seeded.selectExpr("struct(trusted, host) AS node", "amount"))
+    wave, measured = settle_and_measure(seeded, onward=F.count("degree"))
+    received, part = wave, (damping * F.col("amount") / F.col("degree")).alias("amount")
+    for _ in range(hops):
         if not measured["onward"]:
             break
-        part = (damping * F.col("amount") / F.col("degree")).alias("amount")
         offers = wave.select("node", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), part)
-        arriving = edges.join(offers, ["node", "share"]).selectExpr("next AS node", "amount")
+        arrived = gather(edges.join(offers, ["node", "share"]).selectExpr("next AS node", "amount"))
+        wave, measured = settle_and_measure(arrived.coalesce(tasks), onward=F.count("degree"))
+        received = received.union(wave)
 
     sums = (F.round(total(F.when(F.col("node.trusted") == kind, F.col("amount"))), 9) for kind in (True, False))
     return received.groupBy("node.host").agg(*sums).toDF("host", "trust", "distrust")
