@@ -13,7 +13,7 @@ def near_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that have near duplicates, in groups that can each be merged under one id."""
+    """The movies that have near duplicates, in groups that are candidates for a merge."""
     titles = Dump.from_tables(spark, data_dir).titles_with("title_type", "primary_title", "start_year")
     return duplicates.duplicate_movie_groups(titles)
 
