@@ -6,6 +6,7 @@ for faster thresholded similarity search", 2018). The chain of length 1 allows n
 key of a bucket. The longer chains prune the bucket's candidates before the full distance is taken.
 """
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -75,8 +76,9 @@ def chain_budgets(ring: int, first_segment: int, max_distance: int) -> list[tupl
 
 def _file_by_segment(rows: DataFrame, rings: set[int], segments: int) -> DataFrame:
     """Each row once for each segment of its ring, in the bucket of those that agree with it there."""
-    masks = [{"ring": ring, "segment": segment} for ring in rings for segment in ring_segments(ring, segments)]
-    filed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(masks))), "ring")
+    masks = json.dumps({ring: ring_segments(ring, segments) for ring in rings})
+    of_ring = F.from_json(F.lit(masks), "map<string, array<bigint>>").cast("map<bigint, array<bigint>>")
+    filed = rows.withColumn("segment", F.explode(of_ring[F.col("ring")]))
     return filed.withColumn("bucket", F.expr("xxhash64(bucket, segment, fingerprint & segment)"))
 
 
