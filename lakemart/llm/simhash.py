@@ -14,7 +14,7 @@ from lakemart.llm.hamming import hamming_links
 from lakemart.llm.tasks import as_bytes, derive
 from lakemart.operators.graph import connected_components
 from lakemart.operators.joins import JoinSide
-from lakemart.operators.skew import spread_join
+from lakemart.operators.skew import tasks_for
 from lakemart.runtime import settle, settle_and_measure
 
 _SEED = 42
@@ -79,13 +79,15 @@ def _with_first_of_group(texts: DataFrame, shingle_words: int, max_distance: int
     # The fingerprint takes the place of the text, which then does not travel back from Python.
     prints = derive(texts.toDF("key", "text"), ["text"], {"text": "bigint"}, fingerprints).toDF("key", "fingerprint")
     prints, counted = settle_and_measure(prints, rows=row_count())
+    tasks = tasks_for(texts.sparkSession, counted["rows"])
 
     # Copies, however many, are one point in the search.
-    points = settle(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    points = prints.groupBy("fingerprint").agg(F.min("key").alias("first"), row_count().alias("copies"))
+    points = settle(points.coalesce(tasks))
     labels = connected_components(hamming_links(points, max_distance)).toDF("fingerprint", "component")
-    linked, measured = settle_and_measure(points.join(labels, "fingerprint"), rows=row_count())
-    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-    led = spread_join(linked.drop("first"), firsts, "component", ["fingerprint"], known_rows=measured["rows"])
-    leaders = points.unionByName(led.drop("component")).groupBy("fingerprint").agg(F.min("first").alias("first"))
-    joined = spread_join(prints, leaders, "fingerprint", ["key"], known_rows=counted["rows"])
-    return joined.select("key", "fingerprint", "first")
+    grouped = points.join(labels, "fingerprint", "left").where("copies > 1 OR component IS NOT NULL")
+    grouped = settle(grouped.withColumn("component", F.coalesce("component", "fingerprint")).coalesce(tasks))
+    firsts = JoinSide(grouped.groupBy("component").agg(F.min("first").alias("first")).coalesce(tasks))
+    leaders = JoinSide(firsts.join_to_skewed(grouped.select("fingerprint", "component"), "component", ["fingerprint"]))
+    joined = leaders.join_to_skewed(prints, "fingerprint", ["key"])
+    return joined.select("key", "fingerprint", F.coalesce("first", "key").alias("first"))
