@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lakemart.llm.corpus import packed
 from lakemart.llm.tasks import Batches, boundaries, from_buffer, map_batches, members, slices
 from lakemart.llm.tokens import library_encoder, resident, share_tokenizer
-from lakemart.runtime import settle, settle_and_measure, task_count
+from lakemart.operators.skew import tasks_for
+from lakemart.runtime import settle, settle_and_measure
 
 # What a sweep reports. A piece has a sequence if it was placed and a rank among the unplaced ones if not. A gap has
 # spare slots and the rank of the first of them. A last row with neither piece nor sequence holds the two totals.
@@ -81,7 +82,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         fresh = pieces.sparkSession.range(next_sequence, next_sequence + opened)
         next_sequence += opened
         entries = entries.where(F.col("size") >= int(sizes[0])).union(fresh.select(F.lit(None), "id", F.lit(capacity)))
-        outcome = settle(_update_gaps(_match(entries, largest=int(sizes[-1])), capacity))
+        tasks = tasks_for(pieces.sparkSession, int(waiting.sum() + gaps.sum()) + opened)
+        outcome = settle(_update_gaps(_match(entries, int(sizes[-1]), tasks), capacity).coalesce(tasks))
         places = places.union(outcome.where("offset IS NOT NULL").select("piece", "sequence", "offset"))
         entries = outcome.where("offset IS NULL").drop("offset")
 
@@ -120,11 +122,11 @@ def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(lacking)
 
 
-def _match(entries: DataFrame, largest: int) -> DataFrame:
+def _match(entries: DataFrame, largest: int, tasks: int) -> DataFrame:
     """All pieces and gaps of a round; a piece that found a gap has its ``sequence`` and its size as ``gap``."""
     spark = entries.sparkSession
     order = [F.desc("size"), F.asc_nulls_first("piece"), F.asc("sequence")]
-    ranges = entries.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    ranges = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     swept = map_batches(ranges, lambda batches: _in_batches(_sweep(batches, largest)), _longs(_SWEPT))
     totals = F.collect_set(F.when(F.isnull("size"), F.struct("range", "rank", "slots")))
     swept, measured = settle_and_measure(swept.withColumn("range", F.spark_partition_id()), totals=totals)
