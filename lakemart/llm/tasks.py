@@ -64,6 +64,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Batches:
             end = max(start + 1, int(np.searchsorted(ends, used + SLICE_BYTES)))
             yield batch.slice(start, end - start)
             start = end
+            pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -28,7 +28,10 @@ T = TypeVar("T")
 # Token ids are stored as binary values of little-endian unsigned 32-bit integers, as trainers read them.
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO_BYTES = 128 << 20
+_MEMO_BYTES = 96 << 20
+
+# New chunks are tokenized this many at a time, as each takes a kilobyte until it is in the memo.
+_CHUNKS_AT_ONCE = 5000
 
 # The next to last bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xC2]
@@ -125,9 +128,10 @@ class ChunkMemo:
 
         new = by_hash[~known[by_hash]]
         entries[new] = len(self._chunks) + np.arange(len(new))
-        lists = self._tokenize([chunk.decode(errors="replace") for chunk in values[new]])
+        groups = np.array_split(values[new], len(new) // _CHUNKS_AT_ONCE + 1)
+        lists = [self._tokenize([chunk.decode(errors="replace") for chunk in group]) for group in groups]
         self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
-        self._lists = pa.concat_arrays([self._lists, lists])
+        self._lists = pa.concat_arrays([self._lists, *lists])
         slots = np.searchsorted(self._hashes, hashes[new])
         self._hashes = np.insert(self._hashes, slots, hashes[new])
         self._by_hash = np.insert(self._by_hash, slots, entries[new])
