@@ -16,6 +16,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ACTIONS_AT_ONCE = 16
+
 # No result depends on these settings; every job also runs in a session that the caller made.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -85,7 +87,7 @@ def store_scratch(rows: DataFrame, label: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

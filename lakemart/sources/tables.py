@@ -1,15 +1,18 @@
 """Parquet tables with a declared layout."""
 
+import json
 import logging
 import posixpath
 import secrets
 from collections.abc import Collection, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
+from lakemart.runtime import run_together
 from lakemart.schemas import Layout
 from lakemart.sources.folders import Folder
 
@@ -130,8 +133,17 @@ class Table:
         return [tag for (tag,) in partitions.select(self.partition_tag()).collect()]
 
     def within(self, partitions: Collection[str]) -> Column:
-        """A filter for the tagged partitions, which Spark answers by skipping all other folders."""
-        return self.partition_tag().isin(list(partitions))
+        """A filter for the tagged partitions, which Spark answers by skipping all other folders.
+
+        It does without ``to_json``, which is not safe when two jobs that share the filter list their files at once.
+        """
+        names = self.layout.partition_by
+
+        def spelled(values: dict) -> str:
+            return "/".join(str(values[name]).encode().hex().upper() if name in values else "-" for name in names)
+
+        own = F.concat_ws("/", *(F.expr(f"coalesce(hex(string({name})), '-')") for name in names))
+        return own.isin([spelled(json.loads(tag)) for tag in partitions])
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file."""
@@ -206,8 +218,8 @@ class Table:
         partition_by = self.layout.partition_by
         nothing = self.read().drop(*partition_by).limit(0)
         stored = self.files().where(self.within(partitions)).groupBy(*partition_by).agg(F.min("path").alias("path"))
-        for partition in stored.collect():
-            nothing.write.parquet(posixpath.dirname(partition.path), mode="overwrite", compression="snappy")
+        folders = [posixpath.dirname(partition.path) for partition in stored.collect()]
+        run_together(self.spark, *(partial(nothing.write.parquet, folder, mode="overwrite") for folder in folders))
 
 
 def _commit_options() -> dict[str, str]:
