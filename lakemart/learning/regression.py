@@ -55,5 +55,6 @@ def _linear_estimates(rows: DataFrame, clues: Column, default: float) -> DataFra
     examples = settle(uses.where("weight > 0").withColumn("entry", F.lit(1.0)))
     targets = examples.groupBy("unknown").agg(F.sum((F.col("label") - mean) * F.col("weight")).alias("target"))
     coefficients = JoinSide(solve(targets.withColumn("diagonal", F.lit(_RIDGE_ROWS)), examples, _TOLERANCE))
-    sums = coefficients.join_to_skewed(uses, "unknown", ["row"], "inner").groupBy("row").agg(F.sum("value").alias("sum"))
+    terms = coefficients.join_to_skewed(uses, "unknown", ["row"], "inner")
+    sums = terms.groupBy("row").agg(F.sum("value").alias("sum"))
     return combinations.join(sums, "row", "left").select("attributes", (F.zeroifnull("sum") + mean).alias("estimate"))

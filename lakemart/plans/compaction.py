@@ -43,7 +43,7 @@ def compact(table: Table, file_rows: int = FILE_ROWS) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Fold in the merged changes of both lake tables, compact them, and count each partition's files before and after."""
+    """Fold and compact both tables of a lake, and count each partition's files before and after."""
     lake = Lake(spark, lake_dir)
     titles, episodes = (
         compact(table).select(F.lit(table.layout.name).alias("table_name"), "partition.*", "*").drop("partition")

@@ -106,6 +106,7 @@ class ServingTable(KeyedTable):
             ledger.begin(step)
             report += self._store(source, self._rows_of(source, files, step), step, outdated & step.keys())
             ledger.enter({tag: _progress(files[tag][: part.stop]) for tag, part in step.items()}, ledger.batch_count)
+            outdated -= step.keys()
         if next(steps, None) is None and ledger.batch_count != source.batch_count():
             ledger.enter({}, source.batch_count())
         return report
@@ -135,7 +136,7 @@ class ServingTable(KeyedTable):
         return Ledger(self.spark, f"{self.root}/_loaded/{self.layout.name}/{_id_of(source)}")
 
     def _files_by_partition(self, source: Table) -> dict[str, list[Row]]:
-        """The ``name`` and ``bytes`` of the lake's files, which is less than Spark itself lists in order to read them."""
+        """The ``name`` and ``bytes`` of the lake's files, which is less than Spark lists in order to read them."""
         name = F.substring_index("path", "/", -1).alias("name")
         named = self.rules.convert(source.files()).groupBy(self.partition_tag().alias("tag"), name)
         files = {}

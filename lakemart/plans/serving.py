@@ -152,7 +152,7 @@ class ServingStore:
         return marts.search_titles(titles, genre, min_rating, min_votes)
 
     def _partitions_with_statistics(self) -> DataFrame:
-        """Each partition of the titles with the ``fingerprint`` of its files, and its summary if that ``is_current``."""
+        """Each partition of the titles with its files' ``fingerprint``, and its summary if that ``is_current``."""
         fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length")).alias("fingerprint")
         partitions = self.titles.files().groupBy(_PARTITION).agg(fingerprint)
         columns = self.statistics.layout.stored.columns

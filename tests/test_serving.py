@@ -164,8 +164,8 @@ def test_a_rebuilt_lake_replaces_only_its_own_rows_even_in_vanished_partitions(s
 def test_a_load_does_not_undo_live_changes(spark, store, tmp_path):
     titles = [title("kept"), title("moved"), title("deleted")]
     store.titles.load(lake_of(spark, tmp_path / "lake", *titles).titles)
-    changes = [change(1, title("moved", year="2000"), at()), deletion(2, "deleted", at()), change(3, title("new"), at())]
-    TitleUpserts(spark, store.folder, dump_of(spark).ratings).apply(frame(spark, TITLE_UPDATES.ddl, changes), 0)
+    edits = [change(1, title("moved", year="2000"), at()), deletion(2, "deleted", at()), change(3, title("new"), at())]
+    TitleUpserts(spark, store.folder, dump_of(spark).ratings).apply(frame(spark, TITLE_UPDATES.ddl, edits), 0)
     store.titles.load(lake_of(spark, tmp_path / "lake", *titles).titles)
     assert_same_rows(store.titles.read().select("tconst", "decade"), [("kept", 1990), ("moved", 2000), ("new", 1990)])
 
@@ -180,6 +180,10 @@ def test_a_load_can_stop_within_a_partition(spark, store, tmp_path):
     assert kept < data_files(store.titles.path)
     assert_same_rows(store.titles.read().select("tconst"), lake.titles.read().select("tconst"))
 
+    lake_of(spark, lake.folder, title("u1")).titles.append(dump_of(spark, [title("u2")]).wide_titles)
+    assert store.titles.load(lake.titles, step_bytes=1) == LoadReport(2)
+    assert_same_rows(store.titles.read().select("tconst"), [("u1",), ("u2",)])
+
 
 def test_a_search_skips_partitions_but_no_match_after_an_append_or_a_merge(spark, store, tmp_path):
     def search() -> tuple[set[str], int]:
