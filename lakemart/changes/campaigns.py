@@ -63,7 +63,8 @@ def vote_campaigns(
     fast = _slots(changes, ratings, rules).where(F.col("surge") >= rules.min_surge)
     busy = _periods(fast, rules.pause).where(F.col("votes_added") >= max(rules.min_votes, 1))
     flagged = _with_lean(busy).where(
-        (F.abs("rating_shift") >= rules.min_shift)
+        F.col("is_possible")
+        & (F.abs("rating_shift") >= rules.min_shift)
         & (F.col("lean") >= rules.min_lean)
         & (F.col("z_score") >= rules.min_z_score)
     )
@@ -113,7 +114,7 @@ def _is_plausible() -> Column:
 def _slots(changes: DataFrame, ratings: DataFrame, rules: CampaignRules) -> DataFrame:
     """Each title's slots that have readings: the last one in them, the one before them, and their ``surge``."""
     readings = changes.where(_is_plausible()).withColumn("slot", time_slot("changed_at", rules.slot))
-    slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at")).withColumnRenamed("changed_at", "ended_at")
+    slots = latest(readings, "tconst", "slot", started_at=F.min("changed_at"), ended_at=F.max("changed_at"))
     dumped = in_role(ratings.where(_is_plausible()), "tconst", rating_before="average_rating", votes_before="num_votes")
     in_order = Window.partitionBy("tconst").orderBy("slot")
     # After a long silence it is unknown when the votes came, so they are taken to be at most one pause old.
@@ -149,12 +150,14 @@ def _with_lean(periods: DataFrame) -> DataFrame:
     leverage = F.col("num_votes") / added
     added_mean = clamped(before + shift * leverage, RATING_SCALE)
     distance = F.abs(added_mean - before)
-    certain_distance = F.least(distance, (F.abs(shift) - 2 * _RATING_ERROR) * leverage)
+    needed_distance = (F.abs(shift) - 2 * _RATING_ERROR) * leverage
     return periods.withColumns(
         {
             "rating_shift": shift,
             "added_mean": added_mean,
             "lean": F.try_divide(distance, F.when(shift > 0, highest - before).otherwise(before - lowest)),
-            "z_score": certain_distance * F.sqrt(added) / _VOTE_SPREAD,
+            "z_score": F.least(distance, needed_distance) * F.sqrt(added) / _VOTE_SPREAD,
+            # A move that no votes on the scale could have caused is a faulty or a corrected reading.
+            "is_possible": needed_distance <= highest - lowest,
         }
     )

@@ -1,11 +1,13 @@
 """Merging the feeds into the lake, the catalog's history, and vote campaigns."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.changes import campaigns, history, upserts
-from lakemart.changes.feeds import rating_changes, title_changes
+from lakemart.changes.feeds import rating_changes, read_rating_changes, title_changes
 from lakemart.changes.rollup import IncrementalRollup
 from lakemart.plans.compaction import compact_lake
+from lakemart.plans.dump import Dump
 from lakemart.plans.lake import Lake
 from lakemart.schemas import EPISODE_UPDATES, RATING_UPDATES, TITLE_UPDATES
 from tests.rows import change, deletion, dump_of, episode, rating, rating_change, title
@@ -138,7 +140,8 @@ def test_a_campaign_is_found_however_often_the_title_is_read(spark):
     for name, (mean, interval) in cases.items():
         for minute in {*range(0, 30 * 1440 + 1, interval), *range(start + 10, start + 61, 10)}:
             usual, rushed = 7000 + minute // 3, 100 * min(max(minute - start, 0), 60)
-            readings.append((name, f"{(7 * usual + mean * rushed) / (usual + rushed):.1f}", at(minute), str(usual + rushed)))
+            votes, points = usual + rushed, 7 * usual + mean * rushed
+            readings.append((name, f"{points / votes:.1f}", at(minute), str(votes)))
 
     dump = dump_of(spark, map(title, cases), [rating(name, "7.0", "7000") for name in cases])
     feed = frame(spark, RATING_UPDATES.ddl, [rating_change(number, *row) for number, row in enumerate(readings)])
@@ -149,3 +152,20 @@ def test_a_campaign_is_found_however_often_the_title_is_read(spark):
         assert at(start - 15) <= first <= at(start + 10) and at(start + 60) <= last <= at(start + 75)
     adjusted = campaigns.without_campaigns(found, rating_changes(feed)).collect()
     assert [row.adjusted_rating for row in adjusted] == pytest.approx([7] * 4, abs=0.15)
+
+
+def test_a_campaign_on_the_busiest_title_of_the_sample_is_found(spark, sample_dir):
+    dump, changes = Dump.from_tables(spark, sample_dir), read_rating_changes(spark, sample_dir)
+    titles = changes.groupBy("tconst").agg(F.median("num_votes").alias("votes"), F.count("tconst").alias("readings"))
+    busiest = titles.orderBy(F.desc("readings")).first()
+    # Made up for the test: within six hours, one-star votes add a quarter to what the title has.
+    progress = (F.unix_seconds("changed_at") - at(days=40).timestamp()) / (6 * 3600)
+    added = F.floor(F.least(F.greatest(progress, F.lit(0)), F.lit(1)) * busiest.votes / 4)
+    votes, points = F.col("num_votes") + added, F.expr("average_rating * num_votes") + added
+    own = changes.where((F.col("tconst") == busiest.tconst) & (F.col("num_votes") > 0))
+    attacked = own.withColumns({"average_rating": F.round(points / votes, 1), "num_votes": votes})
+
+    found = campaigns.vote_campaigns(attacked, dump.ratings, dump.titles)
+    periods = tuples(found.select("direction", "started_at", "ended_at", "votes_added"))
+    assert all(way == "down" and at(-15, days=40) <= first <= last <= at(days=41) for way, first, last, _ in periods)
+    assert sum(added for *_, added in periods) == pytest.approx(busiest.votes / 4, rel=0.1)
