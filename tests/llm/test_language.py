@@ -54,7 +54,8 @@ def test_dictionaries_are_bounded_and_depend_on_neither_order_nor_copies(spark):
 
 def test_no_language_one_language_and_a_tie(spark, dictionaries):
     def judge(**known: bytes) -> tuple:
-        return tuple(identify_language(documents(spark, [prose(1000, 50)]), known).select("lang_pred", "rejected").first())
+        row = identify_language(documents(spark, [prose(1000, 50)]), known).first()
+        return row.lang_pred, row.rejected
 
     assert train_dictionaries(frame(spark, COLUMNS, [])) == {}
     assert judge() == (UNDETERMINED, True)

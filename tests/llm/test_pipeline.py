@@ -31,7 +31,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     planted += [passage, f"{prose(503, 100)} {key}"]
     texts = [*clean, *((text, None) for text in planted)]
     rows = [(doc_id, text, lang, None, len(text or "")) for doc_id, (text, lang) in enumerate(texts)]
-    changes = [{45: None, 46: None}, {47: None}, {49: f" {prose(502, 200)}", 50: None}, {51: f"{prose(503, 100)} [SECRET]"}]
+    changes = [{45: None, 46: None}, {47: None}, {49: f" {prose(502, 200)}", 50: None}]
+    changes += [{51: f"{prose(503, 100)} [SECRET]"}]
 
     docs, expected = with_clutter(frame(spark, DOCUMENTS.ddl, rows), "score", "secrets"), dict(row[:2] for row in rows)
     for (name, stage), changed in zip(corpus_pipeline.STAGES, changes):
