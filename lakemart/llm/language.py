@@ -33,7 +33,7 @@ def train_dictionaries(docs: DataFrame, sample_docs: int = 500, dictionary_chars
     """A raw-content dictionary for each ``lang``, commonest first: excerpts of texts chosen by their hashes.
 
     Rows without a label or without a letter are ignored, and copies count once. At most ``sample_docs`` excerpts
-    and ``dictionary_chars`` characters of each language reach the driver.
+    and ``dictionary_chars`` characters of each language are collected.
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text").alias("lot"))

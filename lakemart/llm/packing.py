@@ -1,12 +1,12 @@
-"""Best-fit packing of documents into training sequences, in bulk-synchronous rounds.
+"""Best-fit packing of documents into training sequences, in bulk-synchronous passes.
 
-In a round, the waiting pieces and the gaps of the open sequences are sorted together by size, from large to small,
+In a pass, the waiting pieces and the gaps of the open sequences are sorted together by size, from large to small,
 and cut into ranges. Each task sweeps one range with a stack of the gaps that it has passed: the top is the next
 piece's successor, the smallest gap that still fits it. Pieces that find the stack empty compete for the gaps that
-earlier ranges have left over, and get them in order of rank. Then the gaps shrink and the next round starts.
+earlier ranges have left over, and get them in order of rank. Then the gaps shrink and the next pass starts.
 
 Any piece can go to any gap, wherever they are stored, so the number of sequences does not depend on the
-partitioning. The driver sees only counts: one per size and two per range.
+partitioning. Only counts are collected: one per size and two per range.
 """
 
 from collections.abc import Iterable, Iterator
@@ -58,7 +58,7 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are filled from offset 0 without holes. Every row gets a place of its own, also a repeated
     one; equal lengths go in input order. A row whose length is null, not positive or over ``capacity`` fits
-    nowhere and gets nulls. The rounds move only numbers, but all columns are stored and shuffled once.
+    nowhere and gets nulls. The passes move only numbers, but all columns are stored and shuffled once.
     """
     length = F.col("length").try_cast("bigint")
     size = F.when(length.between(1, capacity), length).alias("size")
@@ -123,7 +123,7 @@ def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray) -> int:
 
 
 def _match(entries: DataFrame, largest: int, tasks: int) -> DataFrame:
-    """All pieces and gaps of a round; a piece that found a gap has its ``sequence`` and its size as ``gap``."""
+    """All pieces and gaps of a pass; a piece that found a gap has its ``sequence`` and its size as ``gap``."""
     spark = entries.sparkSession
     order = [F.desc("size"), F.asc_nulls_first("piece"), F.asc("sequence")]
     ranges = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

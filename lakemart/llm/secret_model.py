@@ -54,7 +54,7 @@ class RandomnessModel:
     def train(cls, samples: DataFrame) -> "RandomnessModel":
         """Count the transitions in all rows of ``token`` and ``is_random``; rows with a null are ignored.
 
-        The driver gets one count per label and pair of characters. With no samples, every score is 0.
+        One count per label and pair of characters is collected. With no samples, every score is 0.
         """
         pairs = samples.select("is_random", F.explode(_transitions(F.col("token"))).alias("pair"))
         counts = {True: Counter(), False: Counter()}
