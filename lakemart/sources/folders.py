@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,9 +11,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self.hadoop_path = self._new_path(self.path)
-        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _new_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def hadoop_path(self):
+        return self._new_path(self.path)
+
+    @cached_property
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
         return self.file_system.makeQualified(self.hadoop_path).toString()
