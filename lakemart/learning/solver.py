@@ -20,7 +20,7 @@ def solve(unknowns: DataFrame, entries: DataFrame, tolerance: float, max_passes:
 
     This is the form that ridge regressions take. It is solved by conjugate gradients, scaled by the system's
     diagonal, in the arrangement that needs one pass per step (Chronopoulos and Gear, "s-step iterative methods for
-    symmetric linear systems", 1989). The driver holds three numbers.
+    symmetric linear systems", 1989). A pass reports three numbers and collects nothing.
 
     Args:
         unknowns: One row per ``unknown``, with its ``diagonal`` in D and its ``target`` in b.
