@@ -81,7 +81,8 @@ def sync_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, partial(first.write, dump), partial(second.write, delivery))
     load(first)
     load(second)
-    refresh.merge_batch(first, dump, [read_input(spark, data_dir, feed) for feed in FEEDS])
+    upserts.upsert_titles(first, read_input(spark, data_dir, TITLE_UPDATES), dump.ratings)
+    upserts.upsert_episodes(first, first.titles.read(), dump.ratings, *(read_input(spark, data_dir, f) for f in FEEDS))
     load(first)
     for table in (second.titles, second.episodes):
         table.clear()
