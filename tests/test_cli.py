@@ -12,6 +12,7 @@ from lakemart.plans.publish import REPORTS, report_table
 from lakemart.plans.serving import ServingStore
 from lakemart.schemas import DATASETS, FEEDS, RATINGS
 from lakemart.sources.tables import Table
+from tests.rows import dump_of, episode
 from tests.support import assert_same_rows, data_files, stated, tuples, write_export, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -124,7 +125,8 @@ def test_a_live_job_catches_up_and_stops(spark, raw_dir, tmp_path, job):
     store = ServingStore(spark, str(tmp_path / "serving")).create()
     for feed in FEEDS:
         write_parquet(tmp_path / "landing" / feed.name / "no-news.parquet", feed, [])
-    lakemart("stream", job, landing_dir=tmp_path / "landing", serving_dir=store.folder, raw_dir=raw_dir)
+    folders = {"landing_dir": tmp_path / "landing", "serving_dir": store.folder, "raw_dir": raw_dir}
+    lakemart("stream", job, files_per_batch=1, **folders)
     assert list(Path(store.folder).glob("_state/*/checkpoint/commits/0"))
     assert not spark.streams.active
 
@@ -134,3 +136,13 @@ def test_ingest(tmp_path):
     lakemart("ingest", landing_dir=tmp_path / "landing", table_dir=tmp_path / "tables")
     (stored,) = data_files(tmp_path / "tables" / RATINGS.layout.name)
     assert tuples(pq.read_table(stored)) == [("t1", "7", "5", "a.tsv.gz")]
+
+
+def test_a_store_is_folded_and_arranged_and_a_series_looked_up(spark, tmp_path, result_of):
+    store = ServingStore(spark, str(tmp_path / "serving")).create()
+    episodes = dump_of(spark, episodes=[episode("e1", "s1"), episode("e2", "s2")]).wide_episodes
+    store.episodes.take_changes(episodes.select("episode_tconst"), episodes)
+    lakemart("fold", serving_dir=store.folder)
+    assert spark.read.parquet(store.episodes.path).count() == 2
+    lakemart("arrange-series", serving_dir=store.folder, files=2)
+    assert tuples(result_of("series", "s2", serving_dir=store.folder).select("episode_tconst")) == [("e2",)]
