@@ -1,4 +1,4 @@
--- uses: lake_titles, serving_titles, serving_episodes, genre_rollup
+-- uses: lake_episodes, lake_titles, serving_titles, serving_episodes, genre_rollup
 SELECT
     'titles' AS table_name, count(*) AS row_count, count(*) FILTER (decade = 0) AS unknown_decade_count,
     coalesce(sum(num_votes), 0)::BIGINT AS total_votes, (SELECT count(*) FROM lake_titles) - count(*) AS refused_count
