@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import row_count
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.skew import spread_join, tasks_for
-from lakemart.runtime import settle_and_measure
+from lakemart.runtime import settle_and_measure, store_and_measure
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _jump_to_roots(links: DataFrame) -> DataFrame:
     jumps = links.selectExpr("node", "parent AS target", "1L AS depth", "false AS arrived")
     under_way = None
     while True:
-        jumps, measured = settle_and_measure(jumps, under_way=F.count_if(~F.col("arrived")))
+        jumps, measured = store_and_measure(jumps, "jumps", under_way=F.count_if(~F.col("arrived")))
         if measured["under_way"] in (0, under_way):
             return jumps
         under_way = measured["under_way"]
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = JoinSide(_choose_leaders(edges, seed=len(contractions)).coalesce(tasks))
         contractions.append(leaders)
         contracted = _distinct_edges(_between_leaders(edges, leaders)).coalesce(tasks)
-        edges, measured = settle_and_measure(contracted, edges=row_count())
+        edges, measured = store_and_measure(contracted, "edges", edges=row_count())
 
     labels = contractions.pop()
     for leaders in reversed(contractions):

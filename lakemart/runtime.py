@@ -79,12 +79,23 @@ def settle_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFram
 
 
 def store_scratch(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`settle`, as Parquet: smaller for many narrow rows, and later scans read only what they need."""
+    """Like :func:`settle`, as Parquet: smaller for many narrow rows, and later scans read only what they need.
+
+    A loop that joins its rows with something made of them must use this. A checkpoint keeps Spark's estimate of its
+    size, which such a join squares, so that after twenty passes the planner would work on numbers of a million digits.
+    """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`store_scratch`, and evaluate the aggregates ``measures`` in the same pass."""
+    observation = Observation()
+    stored = store_scratch(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
+    return stored, observation.get
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:

@@ -151,3 +151,8 @@ def test_neighbours_equal_those_of_comparing_all_pairs(strained):
     ranked = sorted((a, -(max(traits[a] & traits[b]) // 2), -popularity[b], b) for a, b in permutations(traits, 2))
     expected = [(a, b, place % 59 + 1) for place, (a, _, _, b) in enumerate(ranked) if place % 59 < 10]
     assert_same_rows(nearest_by_traits(rows, 10).select("item", "neighbour", "rank"), expected)
+
+
+def test_a_path_that_takes_many_passes_is_one_component(spark):
+    labels = connected_components(spark.range(30_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert [row["count"] for row in labels.groupBy("component").count().collect()] == [30_001]
