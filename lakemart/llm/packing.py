@@ -21,7 +21,7 @@ from lakemart.llm.corpus import packed
 from lakemart.llm.tasks import Batches, boundaries, from_buffer, map_batches, members, slices
 from lakemart.llm.tokens import library_encoder, resident, share_tokenizer
 from lakemart.operators.skew import tasks_for
-from lakemart.runtime import settle, settle_and_measure
+from lakemart.runtime import settle_and_measure, store_scratch
 
 # What a sweep reports. A piece has a sequence if it was placed and a rank among the unplaced ones if not. A gap has
 # spare slots and the rank of the first of them. A last row with neither piece nor sequence holds the two totals.
@@ -83,7 +83,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         next_sequence += opened
         entries = entries.where(F.col("size") >= int(sizes[0])).union(fresh.select(F.lit(None), "id", F.lit(capacity)))
         tasks = tasks_for(pieces.sparkSession, int(waiting.sum() + gaps.sum()) + opened)
-        outcome = settle(_update_gaps(_match(entries, int(sizes[-1]), tasks), capacity).coalesce(tasks))
+        matched = _match(entries, int(sizes[-1]), tasks)
+        outcome = store_scratch(_update_gaps(matched, capacity).coalesce(tasks), "packing")
         places = places.union(outcome.where("offset IS NOT NULL").select("piece", "sequence", "offset"))
         entries = outcome.where("offset IS NULL").drop("offset")
 
