@@ -2,16 +2,23 @@
 
 Each stage takes a session, what the stage before it kept, and the corpus folder. All but the last return the columns
 that they were given. A null or letterless text goes in the first stage; given to a later one, it is treated as that
-stage's operator says. An empty table stays empty.
+stage's operator says. Texts of any length are worked on whole. Repeated rows are alike to every stage but the second,
+which keeps one. Further columns pass through whatever their names, and an empty table stays empty.
+
+Run as a script, it stores the cleaned documents and the sequences themselves.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import language, queries, secret_scan, simhash, suffixes
+from lakemart.llm import language, packing, queries, secret_scan, simhash, suffixes
 from lakemart.llm.corpus import DOCUMENTS, WORD, with_new_text, with_text_apart
 from lakemart.llm.secret_model import RandomnessModel, labelled_samples
-from lakemart.runtime import store_scratch
+from lakemart.llm.tokens import tokenizer_file
+from lakemart.runtime import build_session, store_scratch
 from lakemart.sources.tables import read_input
 
 
@@ -55,7 +62,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read back by the next."""
-    docs = read_input(spark, sf_dir, DOCUMENTS)
-    for name, stage in STAGES:
-        docs = store_scratch(stage(spark, docs, sf_dir), name)
+    return _apply(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, corpus_dir: str, output_dir: str, tokenizer_path: str | None = None) -> None:
+    """Store the cleaned ``documents`` in ``output_dir``, and as ``sequences`` their packed token ids.
+
+    It is an error if either table exists already.
+    """
+    *earlier, (_, last_cleaning), _ = STAGES
+    cleaned = last_cleaning(spark, _apply(spark, corpus_dir, earlier), corpus_dir)
+    cleaned.write.parquet(f"{output_dir}/{DOCUMENTS.name}.parquet")
+    tokenizer_path = tokenizer_path or tokenizer_file(queries.WORD_TOKENIZER)
+    pieces = packing.cut_pieces(read_input(spark, output_dir, DOCUMENTS), tokenizer_path)
+    packing.assemble_sequences(packing.best_fit(pieces)).write.parquet(f"{output_dir}/sequences.parquet")
+
+
+def _apply(spark: SparkSession, corpus_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    docs = read_input(spark, corpus_dir, DOCUMENTS)
+    for name, stage in stages:
+        docs = store_scratch(stage(spark, docs, corpus_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where documents.parquet and sequences.parquet are written")
+    parser.add_argument("--tokenizer-path", help=f"default: $TOKENIZER_DIR/{queries.WORD_TOKENIZER}")
+    arguments = parser.parse_args()
+    export(build_session("corpus-pipeline"), **vars(arguments))

@@ -3,15 +3,18 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakemart.llm import queries
 from lakemart.llm.corpus import DOCUMENTS
+from lakemart.llm.tokens import tokenizer_file
 from lakemart.runtime import store_scratch
 from lakemart.statements import statement
-from tests.llm.texts import LANGUAGES, by_id, has_clutter, prose, with_clutter
+from tests.llm.texts import LANGUAGES, ODD_TEXTS, by_id, has_clutter, prose, with_clutter
 from tests.support import assert_same_rows, frame, run_selected, write_parquet
 
 PER_DOCUMENT = """packed_pieces simhash_groups repeated_passages bpe_round_trip line_token_counts secret_spans
@@ -43,6 +46,40 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, "unused").collect()} == set(expected)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_each_stage_takes_odd_and_repeated_rows_and_clashing_columns(spark, stage):
+    long_text = prose(600, 30_000)
+    rows = [(seed, prose(seed, 120, name), name, "web", None) for seed, name in enumerate([*LANGUAGES] * 10)]
+    rows += [(100 + place, text, None, None, None) for place, text in enumerate(ODD_TEXTS)] * 2
+    rows += [(200, long_text, None, None, None), (None, prose(601, 80), None, None, None), (None,) * 5]
+    clashing = ["rejected", "fingerprint", "removed_words", "stretches", "secrets", "length", "offset"]
+    docs = with_clutter(frame(spark, DOCUMENTS.ddl, rows), *clashing)
+
+    result = store_scratch(stage(spark, docs, "unused"), "odd")
+    assert {row.doc_id for row in result.collect()} >= {*range(30), 200, None}
+    if stage is not corpus_pipeline.pack_sequences:
+        assert result.dtypes == docs.dtypes and has_clutter(result)
+        assert_same_rows(result.where("doc_id = 200").select("text", *clashing), [(long_text, *clashing)])
+
+
+def test_exported_sequences_hold_the_tokens_of_the_cleaned_documents(spark, tmp_path):
+    texts = [(prose(seed, 60 * seed + 20, name), name) for seed, name in enumerate([*LANGUAGES] * 8)]
+    rows = [(doc_id, text, lang, None, len(text)) for doc_id, (text, lang) in enumerate([*texts, texts[0]])]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    corpus_pipeline.export(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(pq.read_table(tmp_path / "out" / "documents.parquet"), rows[:-1])
+
+    pieces = {}
+    for sequence in pq.read_table(tmp_path / "out" / "sequences.parquet").to_pylist():
+        ids = np.frombuffer(sequence["ids"], "<u4").tolist()
+        assert len(ids) == sequence["length"] <= 2048
+        for part in sequence["pieces"]:
+            pieces[part["doc_id"], part["piece"]] = ids[part["offset"] : part["offset"] + part["length"]]
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    expected = [token for text, _ in texts for token in (*tokenizer.encode(text, add_special_tokens=False).ids, 0)]
+    assert [token for place in sorted(pieces) for token in pieces[place]] == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)] * 2])
 def test_an_empty_or_all_null_corpus_gives_no_sequence(spark, tmp_path, rows):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, rows)
