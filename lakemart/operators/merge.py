@@ -77,14 +77,14 @@ class KeyedTable(Table):
 
     def batch_count(self) -> int:
         """How many batches have been merged so far; they are numbered from 0."""
-        return self._last_mark(".merged")
+        return self._marks.count_numbered(lambda batch: f"{batch + 1}.merged")
 
     def pending(self) -> range:
         """The batches that are not in the partitions yet."""
-        return range(self._last_mark(".folded"), self.batch_count())
-
-    def _last_mark(self, suffix: str) -> int:
-        return max((int(name.removesuffix(suffix)) for name in self._marks.names() if name.endswith(suffix)), default=0)
+        merged = folded = self.batch_count()
+        while folded and not self._marks.has(f"{folded}.folded"):
+            folded -= 1
+        return range(folded, merged)
 
 
 class BucketedTable(KeyedTable):

@@ -35,7 +35,7 @@ class LoadReport:
 
 
 class Ledger:
-    """What a serving table has taken from one lake. Entries are only ever added.
+    """What a serving table has taken from one lake. Entries are only ever added, and the last one says it all.
 
     A partition's *progress* is the number and the fingerprint of its loaded files, which are the first ones by name.
     It is null while a write is under way, so that a restart knows not to trust what it finds there.
@@ -43,27 +43,24 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Folder(spark, folder)
+        self._entries = self._folder.count_numbered(_entry_name)
         self.partitions, self.batch_count = {}, 0
-        for name in self._entries():
-            self._take_in(json.loads(self._folder.read_note(name)))
+        if self._entries:
+            last = json.loads(self._folder.read_note(_entry_name(self._entries - 1)))
+            self.partitions, self.batch_count = last["progress"], last["batch_count"]
 
     def begin(self, partitions: Iterable[str]) -> None:
-        self._add({"partitions": dict.fromkeys(partitions), "batch_count": self.batch_count})
+        self._add(dict.fromkeys(partitions), self.batch_count)
 
     def enter(self, progress: Mapping[str, list], batch_count: int) -> None:
         """Record finished partitions, and how many of the lake's merged batches the table now reflects."""
-        self._add({"partitions": progress, "batch_count": batch_count})
+        self._add(progress, batch_count)
 
-    def _add(self, entry: dict) -> None:
-        self._folder.add_note(f"{len(self._entries()):09d}.json", json.dumps(entry))
-        self._take_in(entry)
-
-    def _take_in(self, entry: dict) -> None:
-        self.partitions |= entry["partitions"]
-        self.batch_count = entry["batch_count"]
-
-    def _entries(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _add(self, progress: Mapping[str, list | None], batch_count: int) -> None:
+        partitions = {**self.partitions, **progress}
+        entry = {"progress": partitions, "batch_count": batch_count}
+        self._folder.add_note(_entry_name(self._entries), json.dumps(entry))
+        self.partitions, self.batch_count, self._entries = partitions, batch_count, self._entries + 1
 
 
 class ServingTable(KeyedTable):
@@ -180,6 +177,10 @@ class ServingTable(KeyedTable):
         return report
 
 
+def _entry_name(number: int) -> str:
+    return f"{number:09d}.json"
+
+
 def _id_of(source: Table) -> str:
     """A lake is known by its place, so one that is rebuilt there replaces its earlier rows."""
     return _digest(Folder(source.spark, source.root).absolute_path())

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from bisect import bisect_left
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -44,6 +46,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
 
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many entries there are of a series that is numbered from 0 without gaps.
+
+        The end is found by doubling and halving, so a million entries take forty lookups and no listing.
+        """
+        end = 1
+        while self.has(name_of(end - 1)):
+            end *= 2
+        return bisect_left(range(end - 1), True, lo=end // 2, key=lambda number: not self.has(name_of(number)))
+
     def read_note(self, name: str) -> str:
         stream = self.file_system.open(self._new_path(self.hadoop_path, name))
         try:

@@ -1,6 +1,7 @@
 """Loading the serving store from the lake, and the tables derived there."""
 
 from itertools import chain
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from lakemart.plans.loading import Ledger, LoadReport
 from lakemart.plans.serving import ServingStore, TableReport, build_marts
 from lakemart.plans.serving_rules import TITLE_RULES
 from lakemart.schemas import TITLE_UPDATES
+from lakemart.sources.folders import Folder
 from lakemart.streaming.serving import TitleUpserts
 from tests.rows import change, deletion, dump_of, episode, rating, title
 from tests.support import assert_same_rows, at, data_files, frame, tuples
@@ -125,6 +127,18 @@ def test_a_crash_between_the_write_and_its_ledger_entry_doubles_nothing(lake, lo
     assert store.episodes.refused.read().count() == 1
 
 
+def test_a_long_ledger_is_opened_by_reading_one_entry(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.enter({"early": [1, "a"], "late": [1, "b"]}, 0)
+    for batch in range(1, 20):
+        ledger.enter({"busy": [batch, "c"]}, batch)
+    ledger.begin(["late"])
+    with mock.patch.object(Folder, "read_note", autospec=True, side_effect=Folder.read_note) as reads:
+        reopened = Ledger(spark, str(tmp_path))
+    assert reopened.partitions == {"early": [1, "a"], "late": None, "busy": [19, "c"]}
+    assert (reopened.batch_count, reads.call_count) == (19, 1)
+
+
 def test_a_load_follows_the_lake_partitions_that_changed(spark, store, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.episodes.replace_partitions(dump_of(spark, TITLES, [], EPISODES).wide_episodes)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -187,3 +188,21 @@ def test_a_compaction_that_loses_a_row_leaves_the_table_alone(table, things, mon
     with pytest.raises(compaction.CompactionError):
         compaction.compact(table)
     assert data_files(table.path) == before
+
+
+def test_numbered_entries_are_counted_at_every_length(spark, tmp_path):
+    assert Folder(spark, str(tmp_path / "missing")).count_numbered(str) == 0
+    for count in range(35):
+        assert Folder(spark, str(tmp_path)).count_numbered(str) == count
+        (tmp_path / str(count)).touch()
+
+
+def test_pending_batches_are_found_without_going_through_all_earlier_ones(spark, tmp_path, monkeypatch):
+    marks = tmp_path / "_changes" / "things.marks"
+    marks.mkdir(parents=True)
+    for name in [*(f"{count}.merged" for count in range(1, 5001)), "32.folded", "4992.folded"]:
+        (marks / name).touch()
+    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail(f"{folder.path} was listed"))
+    with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as lookups:
+        assert KeyedTable(spark, str(tmp_path), LAYOUT, "id").pending() == range(4992, 5000)
+    assert lookups.call_count < 40
