@@ -48,7 +48,7 @@ class JoinSide:
         return self.look_up(table, key) if self.is_small else table
 
     def look_up(self, table: DataFrame, key: str) -> DataFrame:
-        """The rows of ``table`` whose key the rows have."""
+        """The rows of ``table`` whose key the rows have, with its columns in their own order."""
         if self.is_small and self.measured["rows"] <= _FILTER_KEYS:
             return table.where(F.col(key).isin([value for (value,) in self.rows.select(key).dropna().collect()]))
-        return self.join_to(table, key, "left_semi")
+        return self.join_to(table, key, "left_semi").select(table.columns)

@@ -74,7 +74,15 @@ def test_a_side_is_broadcast_only_if_its_rows_are_few_and_short(strained, skewed
     assert ("Broadcast" in physical_plan(plain)) == ("_salt" not in physical_plan(spread)) == small
     for joined in (plain, spread):
         assert_same_rows(joined, skewed.join(table, "key", "left"))
-    assert_same_rows(side.narrow(skewed, "key"), skewed.join(table, "key", "left_semi") if small else skewed)
+    matching = skewed.join(table, "key", "left_semi").select(skewed.columns)
+    assert_same_rows(side.narrow(skewed, "key"), matching if small else skewed)
+    assert_same_rows(side.look_up(skewed, "key"), matching)
+
+
+@pytest.mark.parametrize("keys", [0, 3, 1500])
+def test_a_lookup_gives_the_same_columns_for_any_number_of_keys(spark, keys):
+    table = spark.range(2000).selectExpr("-id AS value", "id AS key")
+    assert_same_rows(JoinSide(spark.range(keys).toDF("key")).look_up(table, "key"), table.where(f"key < {keys}"))
 
 
 def test_ordered_groups_equal_plain_windows(skewed):
