@@ -2,6 +2,9 @@
 
 Prose has a steady mix of character classes and of its language's commonest words. Menus, symbol noise, shouting and
 keyword lists do not. The Jensen-Shannon distance from a reference measures both, from 0 to 1.
+
+The common words are those that make up half of a language's running words. They are counted in a few bands of rank:
+with a bin for each word, a short text would leave most bins empty and be as far from the reference as gibberish.
 """
 
 import math
@@ -10,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions.measures import row_count
 from lakemart.llm.arrays import fields_of, let, places
 from lakemart.llm.corpus import SPACE, WORD, packed, text_or_empty
 from lakemart.operators.joins import JoinSide
+from lakemart.runtime import settle
 
 # Character classes, after lower-case or caseless letters and white space. Whatever is left over is a symbol.
 _RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r""".,;:?'"\p{Pd}\p{Pi}\p{Pf}()¿、。，""")
@@ -20,6 +25,16 @@ _CLASS_COUNT = len(_RARER_CLASSES) + 3
 _COMMON_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _MARKUP_SYMBOLS = "#*$%&|<>"
 
+_LETTER_WORD = r"^[\p{L}\p{M}]+\z"
+_COMMON_SHARE, _WORD_BANDS = 0.5, 5
+# A word is not common if it may owe its rank to luck, or if most books would lack it.
+_LEAST_USES, _LEAST_SHARE = 10, 1e-6
+_WORDS_PER_SLOT = 2
+
+# By chance alone, a sample's squared distance times its size is this much of a chi-squared variable.
+_CHANCE = 1 / (8 * math.log(2))
+_QUARTILE_DEVIATIONS = 0.6745
+
 _WINDOW_WORDS = 5
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _OUTPUTS = (*_COUNTS, "base_failed", "kept", "class_distance", "word_distance")
@@ -27,7 +42,11 @@ _OUTPUTS = (*_COUNTS, "base_failed", "kept", "class_distance", "word_distance")
 
 @dataclass(frozen=True)
 class Limits:
-    """When a document fails. Shorter texts and smaller references than named here are not judged by distance."""
+    """When a document fails. Shorter texts and smaller references than named here are not judged by distance.
+
+    A word distance within ``max_word_distance`` still fails if it is ``max_word_deviations`` above the median of the
+    language's documents of like length, unless it is within ``harmless_word_distance``.
+    """
 
     min_words: int = 10
     max_repeated_percent: int = 20
@@ -36,37 +55,47 @@ class Limits:
     min_chars_for_classes: int = 100
     min_words_for_words: int = 30
     min_reference_words: int = 1000
+    max_word_deviations: float = 4.0
+    harmless_word_distance: float = 0.15
 
 
-def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
-    """For each ``lang`` among all ``docs``: its ``class_shares``, ``common_words``, ``word_shares`` and ``n_words``.
+def language_references(docs: DataFrame) -> DataFrame:
+    """What is usual for each ``lang`` among all ``docs``. Copies of a text count once.
 
-    Class shares are medians over documents, which neither junk nor a large group of copies can drag far. The last
-    word share is that of all other words. Rows with a null ``lang`` or an empty text are ignored.
+    - ``class_shares``: medians over documents, which junk cannot drag far.
+    - ``common_words``: words of letters only, commonest first, that make up half of the language's ``n_words``.
+    - ``word_bands``: the band of each common word, as a hash table.
+    - ``word_shares``: the share of each band, and last that of all other words.
+    - ``word_spreads``: for each doubling of length, the lower quartile and the median of the documents' word distances
+      times the root of their length. Junk lies above both.
+
+    Rows with a null ``lang`` or an empty text are ignored.
     """
     texts = docs.select(_language(), text_or_empty().alias("text")).where("lang IS NOT NULL AND text != ''")
-    shares = texts.select("lang", fields_of(F.struct(_as_shares(_class_counts(F.col("text"))).alias("shares"))))
-    # An exact median keeps a count for each distinct value, so rounding bounds its memory.
+    texts = texts.withColumn("digest", F.xxhash64("lang", "text"))
+    vocabularies = settle(_vocabularies(texts))
+    rows = JoinSide(vocabularies.drop("common_words")).join_to_skewed(texts, "lang", ["digest"])
+
+    def measure(words: Column) -> Column:
+        return F.struct(
+            _as_shares(_class_counts(F.col("text"))).alias("shares"),
+            F.size(words).alias("size"),
+            _word_distance(words, F.col("word_bands"), F.col("word_shares")).alias("distance"),
+        )
+
+    measured = rows.select("lang", "digest", fields_of(let(_words(F.col("text")), measure)))
+    measured = settle(measured.distinct())
+
+    # An exact percentile keeps a count for each distinct value, so rounding bounds its memory.
     medians = (F.median(F.round(F.col("shares")[place], 3)) for place in range(_CLASS_COUNT))
-    classes = shares.groupBy("lang").agg(F.array(*medians).alias("medians"))
-
-    # The null before each text's words counts them all, and ranks first.
-    listed = texts.select("lang", _words(F.col("text")).alias("words"))
-    words = listed.select("lang", F.size("words").alias("size"), F.explode(F.array_prepend("words", F.lit(None))))
-    counts = words.groupBy("lang", "col").agg(F.expr("-sum(if(col IS NULL, size, 1))").alias("rarity"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("rarity", "col"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
-    lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rarity", "col"))).alias("top"))
-
-    n_words, top = -F.col("top")[0].rarity, F.slice("top", 2, common_words)
-    uses = F.transform(top, lambda word: -word.rarity)
-    return classes.join(lists, "lang", "left").select(
-        "lang",
-        _as_shares(F.col("medians")).alias("class_shares"),
-        top["col"].alias("common_words"),
-        _as_shares(_with_rest(uses, n_words)).alias("word_shares"),
-        n_words.alias("n_words"),
-    )
+    classes = measured.groupBy("lang").agg(F.array(*medians).alias("medians"))
+    quartiles = F.percentile(F.round(F.col("distance") * F.sqrt("size"), 2), [0.25, 0.5]).alias("quartiles")
+    lengths = measured.where("distance IS NOT NULL").groupBy("lang", _length_class(F.col("size")).alias("length"))
+    by_length = F.map_from_entries(F.collect_list(F.struct("length", "quartiles"))).alias("word_spreads")
+    spreads = lengths.agg(quartiles).groupBy("lang").agg(by_length)
+
+    references = classes.join(vocabularies, "lang", "left").join(spreads, "lang", "left")
+    return references.withColumn("class_shares", _as_shares(F.col("medians"))).drop("medians")
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -78,11 +107,12 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     - ``base_failed``: too few words, or too many of them repeated.
     - ``class_distance`` and ``word_distance`` from the language's reference. Each is null, and no reason to fail, if
       the text is too short for it or the reference is missing or too small.
-    - ``kept``: not ``base_failed``, and neither distance is over its limit by more than chance explains.
+    - ``kept``: not ``base_failed``, and neither distance is over its limit by more than chance explains, nor does
+      the word distance stand out among the language's documents of like length.
 
     A null text has no words and fails. Repeated rows give repeated results.
     """
-    reference = F.struct("class_shares", "common_words", "word_shares", "n_words").alias("usual")
+    reference = F.struct("class_shares", "word_bands", "word_shares", "word_spreads").alias("usual")
     usual = JoinSide(references.where(F.col("n_words") >= limits.min_reference_words).select(_language(), reference))
     rows = usual.join_to_skewed(packed(docs.drop(*_OUTPUTS), _language()), "lang", ["row.text"])
     rows = rows.withColumn("text", F.coalesce("row.text", F.lit("")))
@@ -96,20 +126,20 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
         counts = [n_words, n_chars - classes[1], _count(text, _MARKUP_SYMBOLS)]
         counts += [_repeated_lines(text), _repeated_words(words)]
         has_chars, has_words = n_chars >= limits.min_chars_for_classes, n_words >= limits.min_words_for_words
-        uses = _with_rest(_uses(words, F.col("usual.common_words")), n_words)
         return F.struct(
             *(count.cast("bigint").alias(name) for count, name in zip(counts, _COUNTS)),
             n_chars.alias("n_chars"),
             F.when(has_chars, distance(classes, F.col("usual.class_shares"))).alias("class_distance"),
-            F.when(has_words, distance(uses, F.col("usual.word_shares"))).alias("word_distance"),
+            F.when(has_words, _word_fit(words, F.col("usual"), limits)).alias("fit"),
         )
 
-    measured = rows.select("row", F.size("usual.word_shares").alias("word_bins"), fields_of(let(_words(text), measure)))
+    measured = rows.select("row", fields_of(let(_words(text), measure)))
+    measured = measured.withColumn("word_distance", F.col("fit.distance"))
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * n_words)
-    odd_classes = _beyond(F.col("class_distance"), limits.max_class_distance, F.lit(_CLASS_COUNT), F.col("n_chars"))
-    odd_words = _beyond(F.col("word_distance"), limits.max_word_distance, F.col("word_bins"), n_words)
-    kept = ~(base_failed | odd_classes | odd_words)
+    class_limit = _with_chance(limits.max_class_distance, F.lit(_CLASS_COUNT), F.col("n_chars"))
+    is_odd = (F.col("class_distance") > class_limit) | (F.col("word_distance") > F.col("fit.limit"))
+    kept = ~(base_failed | F.coalesce(is_odd, F.lit(False)))
     return measured.withColumns({"base_failed": base_failed, "kept": kept}).select("row.*", *_OUTPUTS)
 
 
@@ -123,10 +153,82 @@ def distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
-def _beyond(distances: Column, limit: float, bins: Column, size: Column) -> Column:
-    """Whether a distance is over its limit, after allowing twice the divergence that chance gives a sample."""
-    chance = F.try_divide(bins - 1, 8 * math.log(2) * size)
-    return F.coalesce(distances * distances > limit**2 + 2 * chance, F.lit(False))
+def _vocabularies(texts: DataFrame) -> DataFrame:
+    """The ``common_words``, ``word_bands``, ``word_shares`` and ``n_words`` of each ``lang``."""
+    # Copies share a weight of 1, which spares the shuffle of texts that dropping them would take.
+    copies = JoinSide(texts.groupBy("digest").agg(row_count().alias("copies")).where("copies > 1"))
+    listed = copies.join_to_skewed(texts.withColumn("part", F.spark_partition_id()), "digest", ["part"])
+    listed = listed.select("lang", F.expr("1 / ifnull(copies, 1) AS weight"), _words(F.col("text")).alias("words"))
+
+    # The null before each text's words counts them all.
+    word = F.explode(F.array_prepend("words", F.lit(None))).alias("word")
+    words = listed.withColumn("size", F.size("words")).select("lang", "weight", "size", word)
+    counts = words.groupBy("lang", "word").agg(F.expr("bigint(rint(sum(weight * if(word IS NULL, size, 1)))) AS uses"))
+    word, uses, n_words = F.col("word"), F.col("uses"), F.col("n_words")
+    counts = settle(counts.where(word.isNull() | ((uses >= _LEAST_USES) & word.rlike(_LETTER_WORD))))
+    totals = counts.where(word.isNull()).select("lang", uses.alias("n_words"))
+    frequent = JoinSide(totals).join_to_skewed(counts.where(word.isNotNull()), "lang", ["word"])
+
+    covered = (F.sum(uses).over(Window.partitionBy("lang").orderBy(uses.desc(), word)) - uses) / n_words
+    band = F.floor(covered * (_WORD_BANDS / _COMMON_SHARE)).cast("int")
+    ranked = frequent.where(uses >= _LEAST_SHARE * n_words).withColumn("band", band)
+    common = ranked.where(F.col("band") < _WORD_BANDS)
+    common = settle(common.withColumn("slots", F.ceil(row_count().over(Window.partitionBy("lang")) / _WORDS_PER_SLOT)))
+    band_uses = (F.sum(F.when(F.col("band") == number, uses).otherwise(0)) for number in range(_WORD_BANDS))
+    lists = common.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct(-uses, word)))["word"].alias("common_words"),
+        F.array(*band_uses).alias("uses"),
+    )
+    vocabularies = totals.join(lists, "lang", "left").join(_band_tables(common), "lang", "left")
+    return vocabularies.withColumn("word_shares", _as_shares(_with_rest(uses, n_words))).drop("uses")
+
+
+def _band_tables(common: DataFrame) -> DataFrame:
+    """``word_bands`` for each ``lang``: a small map per slot, since Spark searches a single map entry by entry."""
+    entries = common.select("lang", _slot(F.col("word"), F.col("slots")), F.struct("word", "band"))
+    empty = common.select("lang", "slots").distinct().select("lang", F.explode(places(F.col("slots"))), F.lit(None))
+    slots = entries.union(empty).toDF("lang", "slot", "entry").groupBy("lang", "slot")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "entries")))
+    table = F.transform(in_order, lambda slot: F.map_from_entries(slot.entries)).alias("word_bands")
+    return slots.agg(F.collect_list("entry").alias("entries")).groupBy("lang").agg(table)
+
+
+def _slot(word: Column, slots: Column) -> Column:
+    return F.pmod(F.hash(word), slots)
+
+
+def _word_distance(words: Column, table: Column, shares: Column) -> Column:
+    def count(bands: Column) -> Column:
+        return F.array(*(F.size(bands) - F.size(F.array_remove(bands, band)) for band in range(_WORD_BANDS)))
+
+    def look_up(table: Column) -> Column:
+        return F.transform(words, lambda word: F.get(table, _slot(word, F.size(table)))[word])
+
+    return distance(_with_rest(let(F.array_compact(let(table, look_up)), count), F.size(words)), shares)
+
+
+def _word_fit(words: Column, usual: Column, limits: Limits) -> Column:
+    """The word ``distance`` from one language, and its ``limit`` for a text of this length."""
+    size, bins = F.size(words), F.lit(_WORD_BANDS + 1)
+    quartiles = F.try_element_at(usual.word_spreads, _length_class(size))
+    # Where documents are few or much alike, they are taken to spread as far as chance alone would make them.
+    median = F.greatest(quartiles[1], F.lit(math.sqrt(_WORD_BANDS * _CHANCE)))
+    deviation = F.greatest((quartiles[1] - quartiles[0]) / _QUARTILE_DEVIATIONS, F.lit(math.sqrt(_CHANCE / 2)))
+    outlying = F.try_divide(median + limits.max_word_deviations * deviation, F.sqrt(size))
+    outlying = F.greatest(outlying, F.lit(limits.harmless_word_distance))
+    return F.struct(
+        _word_distance(words, usual.word_bands, usual.word_shares).alias("distance"),
+        F.least(outlying, _with_chance(limits.max_word_distance, bins, size)).alias("limit"),
+    )
+
+
+def _with_chance(limit: float, bins: Column, size: Column) -> Column:
+    """A limit on a distance, widened by twice the divergence that chance gives a sample."""
+    return F.sqrt(limit**2 + 2 * _CHANCE * F.try_divide(bins - 1, size))
+
+
+def _length_class(n_words: Column) -> Column:
+    return F.length(F.bin(n_words))
 
 
 def _language() -> Column:
@@ -151,15 +253,6 @@ def _class_counts(text: Column) -> Column:
     return let(F.regexp_replace(text, f"[{_COMMON_LETTERS}]+", ""), count)
 
 
-def _uses(words: Column, common: Column) -> Column:
-    """How often each of the ``common`` words occurs."""
-
-    def count(ranks: Column) -> Column:
-        return F.transform(common, lambda _, place: F.size(ranks) - F.size(F.array_remove(ranks, place + 1)))
-
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word).cast("int")), 0), count)
-
-
 def _repeated_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))

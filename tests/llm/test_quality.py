@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,6 +16,12 @@ from tests.llm.texts import LANGUAGES, ODD_TEXTS, by_id, has_clutter, is_native,
 from tests.support import frame
 
 CORPUS = [(prose(seed, 200, language), language) for seed in range(30) for language in LANGUAGES]
+VOCABULARY = ["".join(random.Random(rank).choices(ascii_lowercase, k=6)) for rank in range(5000)]
+
+
+def varied_words(seed: int, size: int) -> list[str]:
+    """Words of an invented language whose frequencies fall with rank, as those of real ones do."""
+    return random.Random(seed).choices(VOCABULARY, [1 / (rank + 5) for rank in range(len(VOCABULARY))], k=size)
 
 
 def labelled(spark, rows: list[tuple]) -> DataFrame:
@@ -35,6 +42,15 @@ def plain_counts(text: str) -> list:
     return [*counts, repeated, len(words) < 10 or 100 * repeated > 20 * len(words)]
 
 
+def plain_bands(uses: Counter) -> list[list[str]]:
+    bands, covered = [[] for _ in range(5)], 0
+    for word in sorted(uses, key=lambda word: (-uses[word], word)):
+        if word.isalpha() and uses[word] >= 10 and 2 * covered < uses.total():
+            bands[10 * covered // uses.total()].append(word)
+            covered += uses[word]
+    return bands
+
+
 def test_counts_are_exact(strained, references):
     chance = random.Random(1)
     jumbles = ["".join(chance.choices(["a ", "é\n", "#|", " \n", "\r", "😀 "], k=size)) for size in range(150)]
@@ -47,10 +63,45 @@ def test_counts_are_exact(strained, references):
 
 def test_references_count_the_words_of_all_documents(references):
     uses = Counter(word for text, language in CORPUS if language == "de" for word in text.split())
-    common = sorted(uses, key=lambda word: (-uses[word], word))[:16]
+    bands = plain_bands(uses)
     german = references.where("lang = 'de'").first()
-    assert (german.common_words, german.n_words) == (common, uses.total())
-    assert german.word_shares[:-1] == pytest.approx([uses[word] / uses.total() for word in common])
+    assert (german.common_words, german.n_words) == (sum(bands, []), uses.total())
+    assert german.word_shares[:-1] == pytest.approx([sum(map(uses.get, band)) / uses.total() for band in bands])
+
+
+def test_common_words_cover_half_whatever_copies_and_symbols_there_are(strained):
+    texts = [" ".join(varied_words(seed, 500)) for seed in range(60)] + [" | ".join(VOCABULARY[2000:2400])]
+    uses = Counter(" ".join(texts).split())
+    docs = labelled(strained, [(text, "en") for text in texts + texts[-2:] * 29])
+    english = language_references(docs).where("lang = 'en'").first()
+    assert (english.common_words, english.n_words) == (sum(plain_bands(uses), []), uses.total())
+    assert english.word_shares[-1] == pytest.approx(0.5, abs=0.005)
+
+
+def test_junk_of_ordinary_length_is_dropped(spark):
+    sizes, chance = (50, 100, 200, 300), random.Random(3)
+    corpus = [(" ".join(varied_words(seed, size)), "en") for seed, size in enumerate(sizes * 60)]
+    clean = [" ".join(varied_words(seed, size)) for seed, size in enumerate(sizes * 10, 1000)]
+    # Keyword lists, gibberish, menus and prose without its commonest words, all made up for the test.
+    junk = [separator.join(chance.sample(VOCABULARY, size)) for size in sizes for separator in (" ", " | ")]
+    junk += [" ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(size)) for size in sizes]
+    stripped = [word for word in varied_words(2000, 500) if word not in VOCABULARY[:16]]
+    junk += [" ".join(stripped[:size]) for size in sizes]
+    references = language_references(labelled(spark, corpus))
+    rows = by_id(judge_quality(labelled(spark, [(text, "en") for text in clean + junk]), references))
+    assert not any(row["base_failed"] for row in rows)
+    assert [row["kept"] for row in rows] == [True] * len(clean) + [False] * len(junk)
+
+
+def test_the_word_limit_follows_the_spread_of_the_language(spark):
+    def with_jargon(seed: int, rare: int) -> str:
+        return " ".join(varied_words(seed, 400 - rare) + random.Random(seed).sample(VOCABULARY[1000:], rare))
+
+    corpus = [(with_jargon(seed, 120), "steady") for seed in range(80)]
+    corpus += [(with_jargon(seed, 3 * seed), "varied") for seed in range(80)]
+    docs = labelled(spark, [(with_jargon(100, 250), language) for language in ("steady", "varied")])
+    rows = by_id(judge_quality(docs, language_references(labelled(spark, corpus))))
+    assert [row["kept"] for row in rows] == [False, True]
 
 
 def test_prose_is_kept_and_junk_is_not(strained, references):
