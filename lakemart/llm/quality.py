@@ -42,7 +42,7 @@ _OUTPUTS = (*_COUNTS, "base_failed", "kept", "class_distance", "word_distance")
 
 @dataclass(frozen=True)
 class Limits:
-    """When a document fails. Shorter texts and smaller references than named here are not judged by distance.
+    """When a document fails. Shorter texts than named here are not judged by distance; smaller references go unused.
 
     A word distance within ``max_word_distance`` still fails if it is ``max_word_deviations`` above the median of the
     language's documents of like length, unless it is within ``harmless_word_distance``.
@@ -69,16 +69,17 @@ def language_references(docs: DataFrame) -> DataFrame:
     - ``word_spreads``: for each doubling of length, the lower quartile and the median of the documents' word distances
       times the root of their length. Junk lies above both.
 
-    Rows with a null ``lang`` or an empty text are ignored.
+    The row whose ``lang`` is null has the ``class_shares`` and ``n_words`` of the whole corpus, labelled or not. Empty
+    texts are ignored.
     """
-    texts = docs.select(_language(), text_or_empty().alias("text")).where("lang IS NOT NULL AND text != ''")
+    texts = docs.select(_language(), text_or_empty().alias("text")).where("text != ''")
     texts = texts.withColumn("digest", F.xxhash64("lang", "text"))
-    vocabularies = settle(_vocabularies(texts))
+    vocabularies = settle(_vocabularies(texts.where("lang IS NOT NULL")))
     rows = JoinSide(vocabularies.drop("common_words")).join_to_skewed(texts, "lang", ["digest"])
 
     def measure(words: Column) -> Column:
         return F.struct(
-            _as_shares(_class_counts(F.col("text"))).alias("shares"),
+            _as_shares(_class_counts(F.col("text"), words)).alias("shares"),
             F.size(words).alias("size"),
             _word_distance(words, F.col("word_bands"), F.col("word_shares")).alias("distance"),
         )
@@ -88,7 +89,8 @@ def language_references(docs: DataFrame) -> DataFrame:
 
     # An exact percentile keeps a count for each distinct value, so rounding bounds its memory.
     medians = (F.median(F.round(F.col("shares")[place], 3)) for place in range(_CLASS_COUNT))
-    classes = measured.groupBy("lang").agg(F.array(*medians).alias("medians"))
+    groups = measured.where("lang IS NOT NULL").union(measured.withColumn("lang", F.lit(None))).groupBy("lang")
+    classes = groups.agg(F.array(*medians).alias("medians"), F.sum("size").alias("n_words"))
     quartiles = F.percentile(F.round(F.col("distance") * F.sqrt("size"), 2), [0.25, 0.5]).alias("quartiles")
     lengths = measured.where("distance IS NOT NULL").groupBy("lang", _length_class(F.col("size")).alias("length"))
     by_length = F.map_from_entries(F.collect_list(F.struct("length", "quartiles"))).alias("word_spreads")
@@ -105,32 +107,33 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in a window of five that occurs twice or more, first occurrence included.
     - ``base_failed``: too few words, or too many of them repeated.
-    - ``class_distance`` and ``word_distance`` from the language's reference. Each is null, and no reason to fail, if
-      the text is too short for it or the reference is missing or too small.
+    - ``class_distance`` and ``word_distance`` from the language's reference. If ``lang`` is null, or its reference is
+      missing or too small, they are from the whole corpus's classes and from the nearest language's words, so prose in
+      a language that has no reference fails too. Each is null, and no reason to fail, if the text is too short for it
+      or there is nothing to compare with: too small a corpus, or no common words.
     - ``kept``: not ``base_failed``, and neither distance is over its limit by more than chance explains, nor does
       the word distance stand out among the language's documents of like length.
 
     A null text has no words and fails. Repeated rows give repeated results.
     """
-    reference = F.struct("class_shares", "word_bands", "word_shares", "word_spreads").alias("usual")
-    usual = JoinSide(references.where(F.col("n_words") >= limits.min_reference_words).select(_language(), reference))
-    rows = usual.join_to_skewed(packed(docs.drop(*_OUTPUTS), _language()), "lang", ["row.text"])
+    rows = _with_reference(packed(docs.drop(*_OUTPUTS), _language()), references, limits)
     rows = rows.withColumn("text", F.coalesce("row.text", F.lit("")))
     text = F.col("text")
 
     def measure(words: Column) -> Column:
-        return let(_class_counts(text), lambda classes: measures(words, classes))
+        return let(_class_counts(text, words), lambda classes: measures(words, classes))
 
     def measures(words: Column, classes: Column) -> Column:
         n_words, n_chars = F.size(words), F.length(text)
         counts = [n_words, n_chars - classes[1], _count(text, _MARKUP_SYMBOLS)]
         counts += [_repeated_lines(text), _repeated_words(words)]
         has_chars, has_words = n_chars >= limits.min_chars_for_classes, n_words >= limits.min_words_for_words
+        fits = F.transform("usual.vocabularies", lambda vocabulary: _word_fit(words, vocabulary, limits))
         return F.struct(
             *(count.cast("bigint").alias(name) for count, name in zip(counts, _COUNTS)),
             n_chars.alias("n_chars"),
             F.when(has_chars, distance(classes, F.col("usual.class_shares"))).alias("class_distance"),
-            F.when(has_words, _word_fit(words, F.col("usual"), limits)).alias("fit"),
+            F.when(has_words, F.array_min(fits)).alias("fit"),
         )
 
     measured = rows.select("row", fields_of(let(_words(text), measure)))
@@ -153,6 +156,22 @@ def distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
+def _with_reference(rows: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    """Each ``row`` with what is ``usual`` for it: ``class_shares``, and the ``vocabularies`` that it may be in."""
+    large = settle(references.where(F.col("n_words") >= limits.min_reference_words))
+    classes, vocabulary = F.col("class_shares"), F.struct("word_bands", "word_shares", "word_spreads")
+
+    def usual(classes: Column, vocabularies: Column) -> Column:
+        return F.struct(classes.alias("class_shares"), vocabularies.alias("vocabularies"))
+
+    own = large.where("lang IS NOT NULL").select(_language(), usual(classes, F.array(vocabulary)).alias("own"))
+    corpus_classes = F.first(F.when(F.isnull("lang"), classes), ignorenulls=True)
+    vocabularies = F.collect_list(F.when(F.isnotnull("word_bands"), vocabulary))
+    general = F.broadcast(large.agg(usual(corpus_classes, vocabularies).alias("general")))
+    rows = JoinSide(own).join_to_skewed(rows, "lang", ["row.text"]).crossJoin(general)
+    return rows.select("row", F.coalesce("own", "general").alias("usual"))
+
+
 def _vocabularies(texts: DataFrame) -> DataFrame:
     """The ``common_words``, ``word_bands``, ``word_shares`` and ``n_words`` of each ``lang``."""
     # Copies share a weight of 1, which spares the shuffle of texts that dropping them would take.
@@ -180,7 +199,7 @@ def _vocabularies(texts: DataFrame) -> DataFrame:
         F.array(*band_uses).alias("uses"),
     )
     vocabularies = totals.join(lists, "lang", "left").join(_band_tables(common), "lang", "left")
-    return vocabularies.withColumn("word_shares", _as_shares(_with_rest(uses, n_words))).drop("uses")
+    return vocabularies.withColumn("word_shares", _as_shares(_with_rest(uses, n_words))).drop("uses", "n_words")
 
 
 def _band_tables(common: DataFrame) -> DataFrame:
@@ -243,14 +262,17 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _class_counts(text: Column) -> Column:
-    """Common letters, white space, the rarer classes and symbols. Only the first step reads the whole text."""
+def _class_counts(text: Column, words: Column) -> Column:
+    """Common letters, white space, the rarer classes and symbols. Only one pattern reads the whole text."""
+
+    def count(rest: Column, word_chars: Column) -> Column:
+        n_chars, rarer = F.length(text), (_count(rest, characters) for characters in _RARER_CLASSES)
+        return _with_rest(F.array(word_chars - F.length(rest), n_chars - word_chars, *rarer), n_chars)
 
-    def count(rest: Column) -> Column:
-        counts = (_count(rest, characters) for characters in (SPACE, *_RARER_CLASSES))
-        return _with_rest(F.array(F.length(text) - F.length(rest), *counts), F.length(text))
+    def split(joined: Column) -> Column:
+        return let(F.regexp_replace(joined, f"[{_COMMON_LETTERS}]+", ""), lambda rest: count(rest, F.length(joined)))
 
-    return let(F.regexp_replace(text, f"[{_COMMON_LETTERS}]+", ""), count)
+    return let(F.array_join(words, ""), split)
 
 
 def _repeated_lines(text: Column) -> Column:

@@ -114,14 +114,36 @@ def test_prose_is_kept_and_junk_is_not(strained, references):
     assert [row["kept"] for row in rows] == [True] * len(clean) + [False] * len(junk)
 
 
-def test_short_texts_and_missing_references_are_not_judged_by_distance(strained, references):
+def test_only_short_texts_are_not_judged_by_distance(strained, references):
     rows = [("A B C D E F G H I J", "en"), (prose(1, 99), "new"), (prose(1, 99), "xx"), (prose(1, 99, "de"), None)]
     judged = judge_quality(with_clutter(labelled(strained, rows * 2), "kept", "usual", "n_chars"), references)
-    verdicts = [(row["kept"], row["class_distance"] is None, row["word_distance"]) for row in by_id(judged)]
-    assert verdicts == [(True, True, None)] * 8
+    verdicts = [(row["kept"], row["class_distance"] is None, row["word_distance"] is None) for row in by_id(judged)]
+    assert verdicts == [(True, True, True), *[(True, False, False)] * 3] * 2
     assert has_clutter(judged)
 
 
+def test_junk_without_a_known_language_is_dropped(strained, references):
+    # Deliberately corrupted prose and gibberish, made up for the test.
+    junk = ["&&& ".join(prose(2000, 150).split()), prose(2000, 150).upper(), " ".join(VOCABULARY[:150])]
+    docs = labelled(strained, [(text, language) for text in junk for language in (None, "new", "xx")])
+    verdicts = [(row["base_failed"], row["kept"]) for row in by_id(judge_quality(docs, references))]
+    assert verdicts == [(False, False)] * 9
+
+
+def test_unlabelled_prose_is_measured_against_its_own_language(strained, references):
+    pairs = [(prose(2000, 150, language), label) for language in LANGUAGES for label in (language, None)]
+    rows = by_id(judge_quality(labelled(strained, pairs), references))
+    assert [row["word_distance"] for row in rows[::2]] == [row["word_distance"] for row in rows[1::2]]
+    assert all(row["kept"] for row in rows)
+
+
+def test_a_corpus_without_any_label_is_judged_by_its_character_classes(spark):
+    # The last text is deliberately corrupted prose, made up for the test.
+    docs = labelled(spark, [*((text, None) for text, _ in CORPUS), ("&&& ".join(prose(2000, 150).split()), None)])
+    rows = by_id(judge_quality(docs, language_references(docs)))
+    assert [row["kept"] for row in rows] == [True] * len(CORPUS) + [False]
+
+
 def test_known_distances(spark):
     pairs = [([2, 2], [0.5, 0.5]), ([3, 0], [0.0, 1.0]), ([1, 0], [0.5, 0.5])]
     distances = spark.range(1).select(*(distance(F.lit(counts), F.lit(shares)) for counts, shares in pairs)).first()
