@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import let, places
 
+_SEPARATORS = "+/_=-"
+
 # The characters of keys and identifiers. State 0 stands for the start of a string and for any other character.
-ALPHABET = ascii_letters + digits + "+/_=-"
+ALPHABET = ascii_letters + digits + _SEPARATORS
 _STATES = len(ALPHABET) + 1
 
 # The alphabets in which keys are usually written: hexadecimal, base 32, base 36, base 62 and both kinds of base 64.
@@ -43,6 +45,9 @@ _CODE_WORDS = """
 _IDENTIFIERS_PER_TEXT = 20
 _UNIFORM_SHARE = 0.05
 
+# Of the many stretches of a long name, one may look random by luck. So an end that is not at a separator costs bits.
+_CUT_BITS = 8.0
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -65,10 +70,37 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a string in bits per character; null for a null or empty one."""
-        ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        bits = F.aggregate(_transitions(token), F.lit(0.0), lambda done, pair: done + ratios[pair])
+        bits = F.aggregate(self._bits(token), F.lit(0.0), lambda done, bits: done + bits)
         return F.try_divide(bits, F.length(token))
 
+    def has_random_stretch(self, token: Column, min_length: int, min_bits: float) -> Column:
+        """Whether any ``min_length`` or more characters in a row score over ``min_bits`` each. It takes one pass."""
+        gains = F.transform(self._bits(token), lambda bits: bits - min_bits)
+        costs = F.transform(F.split(token, ""), lambda character: F.when(~character.isin(*_SEPARATORS), _CUT_BITS))
+
+        def at(numbers: Column, place: Column) -> Column:
+            return F.ifnull(F.get(numbers, place), F.lit(0.0))
+
+        def state(shortest: Column, ending: Column, best: Column) -> Column:
+            """The gains of the shortest and of the best stretch that end here, and of the best one so far."""
+            return F.struct(shortest.alias("shortest"), ending.alias("ending"), best.alias("best"))
+
+        def search(gains: Column, costs: Column) -> Column:
+            def step(done: Column, place: Column) -> Column:
+                before = place - min_length
+                shortest = done.shortest + gains[place] - at(gains, before)
+                ending = F.greatest(done.ending + gains[place], F.when(before >= -1, shortest - at(costs, before)))
+                return state(shortest, ending, F.greatest(done.best, ending - at(costs, place + 1)))
+
+            start = state(F.lit(0.0), F.lit(None).cast("double"), F.lit(0.0))
+            return F.aggregate(places(F.size(gains)), start, step).best > 0
+
+        return let(gains, lambda gains: let(costs, lambda costs: search(gains, costs)))
+
+    def _bits(self, token: Column) -> Column:
+        ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        return F.transform(_transitions(token), lambda pair: ratios[pair])
+
 
 def labelled_samples(docs: DataFrame, size: int = 40_000) -> DataFrame:
     """Training rows for a corpus that has no labelled secrets: at most ``size`` of each label.

@@ -28,8 +28,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each find in ``text``, by start and then by kind.
 
     Places are code points from 0, with the end excluded. Finds of one kind are the leftmost that do not overlap;
-    those of different kinds may overlap. An assignment spans its name and its value. A run of ``min_length`` or more
-    key characters is ``random`` if the model gives it over ``min_bits`` per character.
+    those of different kinds may overlap. An assignment spans its name and its value. A run of key characters is
+    ``random`` if the model gives any stretch of ``min_length`` or more of them over ``min_bits`` per character. The
+    find spans the whole run, since the model cannot tell exactly where a key begins.
 
     A null or empty text has no secrets, and repeated rows give repeated results.
     """
@@ -37,7 +38,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
         (ASSIGNMENT, lambda found: F.length(F.regexp_extract(found, ASSIGNMENT, 2)) >= SHORTEST_VALUE),
         (ACCESS_KEY, lambda found: F.lit(True)),
         (HEXADECIMAL, lambda found: F.lit(True)),
-        (f"[A-Za-z0-9+/_=-]{{{min_length},}}", lambda found: model.score(found) > min_bits),
+        (f"[A-Za-z0-9+/_=-]{{{min_length},}}", lambda found: model.has_random_stretch(found, min_length, min_bits)),
     ]
     spans = F.concat(*(_spans(text_or_empty(), kind, *search) for kind, search in enumerate(searches)))
     kinds = F.lit([*PATTERN_KINDS, MODEL_KIND])

@@ -69,6 +69,23 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, model):
     assert flagged_share(spark, model, names) == 0
 
 
+@pytest.mark.parametrize(
+    "form", ["aws_secret_access_key={}", "storage_account_access_key={}", "service/account/{}/download", "accesskey{}"]
+)
+def test_a_long_name_does_not_hide_a_key(spark, model, form):
+    # Random keys, made up for the test.
+    chance, alphabets = random.Random(3), [ascii_letters + digits + more for more in ("", "+/", "-_")]
+    keys = ["".join(chance.choices(alphabet, k=size)) for alphabet in alphabets * 20 for size in (20, 24, 32)]
+    redacted = redact(find_secrets(documents(spark, [f"Use {form.format(key)} here." for key in keys]), model))
+    assert redacted.where("text = 'Use [SECRET] here.'").count() >= 0.98 * len(keys)
+
+
+def test_a_long_name_with_an_ordinary_or_short_value_is_no_secret(spark, model):
+    # Settings made up for the test.
+    settings = ["storage_account_access_key=default_value", "storage_account_container_name=x7Qz"]
+    assert flagged_share(spark, model, settings) == 0
+
+
 def test_a_model_learns_from_the_labels_that_it_is_given(spark):
     samples = [("abababab", True), ("aaaabbbb", False), (None, True), ("", False), ("abab", None)]
     trained = RandomnessModel.train(frame(spark, "token string, is_random boolean", samples * 20))
