@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
+from lakemart.llm.arrays import let, places
 from lakemart.llm.corpus import packed
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.skew import hot_rows, spread_join, tasks_for
@@ -22,7 +23,10 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
-_PARENT_DOMAIN = r"^[^.]+\.([^.]+\..*[^0-9.])\z"
+_DOMAIN = r"^[^.]+\..*[^0-9.]\z"
+# The usual names under which a country registers unrelated sites, such as co.uk.
+_COUNTRY_SUFFIX = r"^(ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}\z"
+_MOST_DNS_LABELS = 127
 _OUTPUTS = ("host", "path", "rule", "verdict", "trust", "distrust")
 
 
@@ -80,17 +84,19 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Distinct edges from ``source`` to ``target``: hyperlinks, and both ways between a host and its parent domain.
 
     The second kind lets a site answer for its subdomains, which cost a spammer nothing and need not link each other.
+    It goes on from parent to parent up to the registered domain, whether or not they have pages.
     """
     linked = F.coalesce(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), F.array())
-    hosts = pages.select(_host().alias("host"), linked.alias("linked"))
-    host, parent = F.col("host"), F.regexp_extract("host", _PARENT_DOMAIN, 1)
+    targets = pages.select(_host().alias("source"), F.explode(F.array_distinct(linked)).alias("target"))
+    hyperlinks = targets.withColumn("target", _lower(F.col("target")))
 
-    def edge(source: Column, target: Column) -> Column:
-        return F.struct(source.alias("source"), target.alias("target"))
+    def steps(chain: Column) -> Column:
+        return F.transform(chain, lambda host, at: F.struct(host.alias("host"), F.get(chain, at + 1).alias("parent")))
 
-    hyperlinks = F.transform(F.array_distinct("linked"), lambda target: edge(host, _lower(target)))
-    edges = hosts.select(F.inline(F.concat(hyperlinks, F.array(edge(host, parent), edge(parent, host)))))
-    return edges.where("source != '' AND target != '' AND source != target").distinct()
+    hosts = pages.select(_host().alias("host")).distinct()
+    upward = hosts.select(F.inline(let(_with_parents(F.col("host")), steps)))
+    both_ways = upward.selectExpr("stack(2, host, parent, parent, host)")
+    return hyperlinks.union(both_ways).where("source != '' AND target != '' AND source != target").distinct()
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, hops: int = 20) -> DataFrame:
@@ -144,6 +150,19 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _with_parents(host: Column) -> Column:
+    """A host and the domains above it, nearest first. An ending with more labels than DNS allows is no domain."""
+
+    def endings(labels: Column) -> Column:
+        lengths = F.reverse(places(F.least(F.size(labels), F.lit(_MOST_DNS_LABELS + 1))))
+        return F.transform(lengths, lambda size: F.array_join(F.slice(labels, F.size(labels) - size + 1, size), "."))
+
+    def is_domain(name: Column) -> Column:
+        return name.rlike(_DOMAIN) & ~name.rlike(_COUNTRY_SUFFIX)
+
+    return F.array_prepend(F.filter(let(F.split(host, r"\."), endings), is_domain), host)
+
+
 def _host() -> Column:
     return _lower(_url_part(1))
 

@@ -45,6 +45,22 @@ def test_edges_are_hyperlinks_between_hosts_and_ties_to_the_parent_domain(spark)
     assert_same_rows(host_links(pages), expected)
 
 
+def test_parent_edges_go_up_to_the_registered_domain_and_no_further(spark):
+    chains = [["a.m.x.example.net", "m.x.example.net", "x.example.net", "example.net"], ["www.b.co.uk", "b.co.uk"]]
+    upward = [edge for chain in chains for edge in zip(chain, chain[1:])]
+    links = host_links(frame(spark, PAGES.ddl, [page(chain[0]) for chain in chains]))
+    assert_same_rows(links, upward + [edge[::-1] for edge in upward])
+    deep = host_links(frame(spark, PAGES.ddl, [page("a." * 50_000 + "example.net")]))
+    assert_same_rows(deep.where("source = 'example.net'"), [("example.net", "a.example.net")])
+
+
+def test_distrust_passes_through_domains_without_pages(spark):
+    pages = frame(spark, PAGES.ddl, [page("m.bad.example.net"), page("m.other.example.net"), page("m.x.example.org")])
+    judged = filter_urls(pages, [Rule(BLOCK, "bad.example.net")], hops=4).where("rule IS NULL")
+    expected = [("m.other.example.net", True), ("m.x.example.org", False)]
+    assert_same_rows(judged.selectExpr("host", "distrust > 0"), expected)
+
+
 def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
     bad, good = ["bad1.org", "bad2.org", "bad3.org"], ["good1.org", "good2.org"]
     pages = [page("farm.org", *bad), page("news.org", *bad), page("victim.org"), page("bad1.org", "victim.org")]
