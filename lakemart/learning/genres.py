@@ -10,9 +10,13 @@ from lakemart.learning.evaluation import Estimates, evaluate, held_out
 from lakemart.learning.regression import clue
 from lakemart.operators.dedupe import keep_greatest
 from lakemart.operators.joins import JoinSide
+from lakemart.operators.skew import spread_join
 from lakemart.runtime import settle_and_measure, task_count
 from lakemart.schemas import EPISODE_TYPE
 
+# A task sums about this many scores of a title and a genre, which it can do without spilling.
+_SCORES_PER_TASK = 500_000
+
 
 def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     """A genre for every clean title but episodes, measured against always suggesting the commonest one.
@@ -29,7 +33,7 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
         "tconst", held_out(), F.expr("size(genres) > 0 AS labelled"), F.array_distinct("genres").alias("genres"), clues
     )
     is_training = F.expr("labelled AND NOT held_out")
-    works, measured = settle_and_measure(works, training=F.count_if(is_training))
+    works, measured = settle_and_measure(works, works=row_count(), training=F.count_if(is_training))
     training = works.where(is_training)
 
     entries = training.select(F.explode("genres").alias("genre"), "clues")
@@ -37,9 +41,9 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
     commonest = shares.rows.orderBy(F.desc("share"), "genre").first()
     fallback = F.lit(commonest.genre if commonest else None).cast("string")
 
-    pulls = JoinSide(_pulls(training, entries, shares, prior_titles))
-    asked = works.repartition(task_count(titles.sparkSession), "tconst").withColumn("clue", F.explode("clues"))
-    votes = pulls.join_to_skewed(asked.select("tconst", "clue"), "clue", ["tconst"], "inner")
+    model = JoinSide(_pulls(training, entries, shares, prior_titles))
+    tasks = max(task_count(titles.sparkSession), measured["works"] * shares.measured["rows"] // _SCORES_PER_TASK)
+    votes = _pulls_by_title(works.select("tconst", "clues"), model, tasks).select("tconst", F.inline("pulls"))
     # Cutting the last digits keeps the order of summation from deciding between equal scores.
     scores = votes.groupBy("tconst", "genre").agg(F.expr("bigint((max(share) + sum(pull)) * 1e9) AS score"))
     best = keep_greatest(scores, ["tconst"], prefer=["score"])
@@ -59,10 +63,29 @@ def suggest_genres(titles: DataFrame, prior_titles: float = 3.0) -> Estimates:
 
 
 def _pulls(training: DataFrame, entries: DataFrame, shares: JoinSide, prior_titles: float) -> DataFrame:
-    """Per clue and genre seen with it: the genre's overall ``share`` and how far the clue pulls it from there."""
+    """Per clue its ``uses`` and ``pulls``: each genre seen with it, its overall share and how far the clue pulls it."""
     each_clue = F.explode("clues").alias("clue")
     together = entries.select("genre", each_clue).groupBy("clue", "genre").agg(row_count().alias("together"))
     uses = training.select(each_clue).groupBy("clue").agg(row_count().alias("uses"))
     pull = F.expr("together - uses * share") / (F.col("uses") + prior_titles)
     pulls = shares.join_to_skewed(together, "genre", ["clue"]).join(uses, "clue").withColumn("pull", pull)
-    return pulls.select("clue", "genre", "share", "pull")
+    return pulls.groupBy("clue", "uses").agg(F.collect_list(F.struct("genre", "share", "pull")).alias("pulls"))
+
+
+def _pulls_by_title(works: DataFrame, model: JoinSide, tasks: int) -> DataFrame:
+    """The ``pulls`` of every clue of every title, with all of a title's in one of ``tasks`` tasks.
+
+    Common clues are seen with most genres and asked for by most titles. They are broadcast and looked up after the
+    titles have been dealt out, so that their pulls are never shuffled. Only those of the remaining clues are.
+    """
+    if model.is_small:
+        asked = works.repartition(tasks, "tconst").withColumn("clue", F.explode("clues"))
+        return model.join_to(asked, "clue", "inner").select("tconst", "pulls")
+
+    common, rare = (part.drop("uses") for part in model.split("uses"))
+    asked = works.select("tconst", F.explode("clues").alias("clue"))
+    remaining = asked.join(F.broadcast(common.select("clue")), "clue", "left_anti")
+    fetched = spread_join(remaining, rare, "clue", ["tconst"], "inner").selectExpr("tconst", "pulls AS fetched")
+    dealt = works.unionByName(fetched, allowMissingColumns=True).repartition(tasks, "tconst")
+    looked_up = dealt.withColumn("clue", F.explode_outer("clues")).join(F.broadcast(common), "clue", "left")
+    return looked_up.select("tconst", F.coalesce("pulls", "fetched").alias("pulls"))

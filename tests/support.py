@@ -5,9 +5,10 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakemart.operators.joins import BROADCAST_BYTES_SETTING
 from lakemart.registry import Query
 from lakemart.schemas import DATASETS, DUMP_LINES, FEEDS, Layout
 from lakemart.statements import statement
@@ -86,6 +88,42 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def shuffling_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Fail if the jobs inside write more than ``limit`` bytes of shuffle files."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, sizes, done = [Path(folder.getPath()) for folder in blocks.localDirs()], {}, Event()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def watch(earlier: set[Path]) -> None:
+        """Spark frees finished shuffles whenever it likes, so one look at the end would miss some."""
+        is_last = False
+        while not is_last:
+            is_last = done.wait(0.2)
+            for path in shuffle_files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch, shuffle_files())
+        try:
+            yield
+        finally:
+            done.set()
+        watching.result()
+    assert sum(sizes.values()) <= limit, f"shuffled {sum(sizes.values())} bytes, more than {limit}"
+
+
+def session_with(spark: SparkSession, broadcast_bytes: int) -> SparkSession:
+    """A session that broadcasts nothing but what the library has measured to be within ``broadcast_bytes``."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, str(broadcast_bytes))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as plain tuples, in their order, with timestamps as UTC instants."""
     if isinstance(rows, DataFrame):

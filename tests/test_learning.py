@@ -18,7 +18,7 @@ from lakemart.learning.segments import cluster_series
 from lakemart.learning.solver import SolverError, solve
 from lakemart.plans.dump import Dump
 from tests.rows import dump_of, episode, rating, title
-from tests.support import assert_same_rows, frame, stated, tuples
+from tests.support import assert_same_rows, frame, session_with, shuffling_at_most, stated, tuples
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +195,12 @@ def test_a_weak_clue_decides_between_genres_that_are_about_as_common(spark):
     titles = [title(f"{key}{number}1", key[0], genres=key[1]) for key in counts for number in range(counts[key])]
     suggested = suggest_genres(dump_of(spark, [*titles, title("t0", "Night", genres=None)]).titles).rows
     assert suggested.where("tconst = 't0'").first().suggested_genre == "War"
+
+
+def test_a_model_too_large_to_broadcast_suggests_the_same_without_shuffling_every_vote(spark):
+    # Every title has the same eight words, seen with all 99 genres, and a rare one that gives its genre away.
+    titles = [title(f"t{n}", f"a b c d e f g h rare{n // 4}", genres=f"g{n // 4 % 99}") for n in range(4000)]
+    session = session_with(spark, broadcast_bytes=120_000)
+    with shuffling_at_most(session, 4_000_000):
+        suggested = suggest_genres(dump_of(session, titles).titles).rows
+    assert_same_rows(suggested.select("tconst", "suggested_genre"), [(row[0], row[-1]) for row in titles])
