@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakemart.changes import upserts
 from lakemart.changes.feeds import CHANGE_ORDER, latest, rating_changes
 from lakemart.functions.measures import row_count, total
+from lakemart.operators.bitmaps import sift
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import KeyedTable
 from lakemart.plans.dump import Dump
@@ -78,7 +79,7 @@ def _deciding(versions: KeyedTable, feed: DataFrame) -> DataFrame:
     """Each id's latest row, unless an earlier batch had a later one. An equal one counts, so that a replay is whole."""
     version = F.struct(*CHANGE_ORDER)
     newest = JoinSide(latest(feed.where("tconst IS NOT NULL"), "tconst"))
-    known = newest.narrow(versions.read(), "tconst").select("tconst", version.alias("known"))
+    (known,) = sift(newest, "tconst", versions.read().select("tconst", version.alias("known")))
     deciding = settle(newest.rows.join(known, "tconst", "left").where(F.isnull("known") | (version >= F.col("known"))))
     versions.merge(deciding.select("tconst"), deciding)
     return deciding.select(*feed.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.changes.feeds import episode_changes, latest, rating_changes, title_changes
 from lakemart.functions import not_null
+from lakemart.operators.bitmaps import KeyFilter, sift
 from lakemart.operators.joins import JoinSide
 from lakemart.operators.skew import spread_join
 from lakemart.plans.enrich import OWN_NAME, OWN_RATING, SERIES, enrich_episodes
@@ -26,9 +27,9 @@ def upsert_titles(lake: Lake, title_feed: DataFrame, ratings: DataFrame) -> int:
     rating = F.struct(*RATING_ORIGIN, *RATING_COLUMNS)
     no_origin = {name: F.lit(None).cast(kind) for name, kind in RATING_ORIGIN.items()}
     deciding = JoinSide(latest(title_changes(title_feed), "tconst"))
-    dumped = deciding.narrow(ratings, "tconst").withColumns(no_origin).select("tconst", rating.alias("dumped"))
-    rerated = table.read_stored().where(not_null("rated_at"))
-    merged = deciding.narrow(rerated, "tconst").select("tconst", rating.alias("merged"))
+    ratings, rerated = sift(deciding, "tconst", ratings, table.read_stored().where(not_null("rated_at")))
+    dumped = ratings.withColumns(no_origin).select("tconst", rating.alias("dumped"))
+    merged = rerated.select("tconst", rating.alias("merged"))
 
     rated = deciding.rows.join(dumped, "tconst", "left").join(merged, "tconst", "left")
     changed = settle(_with_newer_rating(rated, "dumped", "merged", "removed"))
@@ -40,7 +41,7 @@ def upsert_ratings(lake: Lake, rating_feed: DataFrame) -> int:
     table = lake.titles.recover()
     change = F.struct(F.expr("changed_at AS rated_at"), F.expr("update_id AS rating_update_id"), *RATING_COLUMNS)
     deciding = JoinSide(latest(rating_changes(rating_feed), "tconst").select("tconst", change.alias("incoming")))
-    stored = deciding.narrow(table.read_stored(), "tconst")
+    (stored,) = sift(deciding, "tconst", table.read_stored())
     rated = deciding.join_to(stored.withColumn("stored", F.struct(*RATING_ORIGIN, *RATING_COLUMNS)), "tconst", "inner")
     changed = settle(_with_newer_rating(rated.where("incoming > stored"), "stored", "incoming"))
     return table.merge(changed.select("tconst"), changed)
@@ -65,10 +66,11 @@ def upsert_episodes(
         lambda: settle(latest(episode_changes(episode_feed), "episode_tconst")),
     )
     rating_news = latest(rating_changes(rating_feed), "tconst")
-    stored, new_links = lake.episodes.recover().read(), link_news.where("NOT removed")
+    stored = _concerned(lake.episodes.recover().read(), title_news, rating_changes(rating_feed))
+    new_links = link_news.where("NOT removed")
 
     linked = JoinSide(new_links.select(F.explode(F.array("episode_tconst", "parent_tconst")).alias("tconst")))
-    relinked = enrich_episodes(new_links, linked.narrow(titles, "tconst"), linked.narrow(ratings, "tconst"))
+    relinked = enrich_episodes(new_links, *sift(linked, "tconst", titles, ratings))
     episodes = (
         relinked.withColumn("changed", F.lit(True))
         .unionByName(stored.withColumn("changed", F.lit(False)))
@@ -86,6 +88,16 @@ def upsert_episodes(
     return lake.episodes.merge(changed, new_rows)
 
 
+def _concerned(episodes: DataFrame, title_news: DataFrame, rating_news: DataFrame) -> DataFrame:
+    """The episodes whose own title, own rating or series has news, and few others, found without shuffling any."""
+    titles = title_news.select("tconst")
+    own, series = run_together(
+        episodes.sparkSession, lambda: KeyFilter(titles.union(rating_news.select("tconst"))), lambda: KeyFilter(titles)
+    )
+    marked = series.mark(own.mark(episodes, "episode_tconst", "by_own_id"), "parent_tconst", "by_series")
+    return marked.where("by_own_id OR by_series").select(episodes.columns)
+
+
 def _as_news(deciding: DataFrame, id_name: str, columns: Mapping[str, str]) -> DataFrame:
     """Each changed id with the struct ``news`` of the values that episodes take from it; all null if it was removed."""
     exists = ~F.col("removed") if "removed" in deciding.columns else F.lit(True)
