@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count, total
+from lakemart.operators.bitmaps import sift
+from lakemart.operators.joins import JoinSide
 from lakemart.operators.merge import BucketedTable, KeyedTable
 from lakemart.plans.dump import Dump
 from lakemart.plans.enrich import enrich_episodes
-from lakemart.schemas import FEEDS, LAKE_EPISODES, LAKE_TITLES, RATING_COLUMNS, Layout
+from lakemart.runtime import run_together
+from lakemart.schemas import EPISODES, FEEDS, LAKE_EPISODES, LAKE_TITLES, RATING_COLUMNS, Layout
 from lakemart.sources.folders import Folder
 
 _RATINGS = Layout("ratings", {"tconst": "string", **RATING_COLUMNS})
@@ -39,8 +42,14 @@ class Lake:
         stopped anywhere is finished by starting it again. Episodes take their names from the titles
         just stored, so the largest export is parsed and cleaned only once.
         """
-        titles, stored_titles = self.titles.replace_and_read(dump.wide_titles)
-        episodes = self.episodes.replace_partitions(enrich_episodes(dump.episodes, stored_titles, dump.ratings))
+        (titles, stored_titles), parent_ids = run_together(
+            self.spark,
+            lambda: self.titles.replace_and_read(dump.wide_titles),
+            lambda: JoinSide(dump.raw(EPISODES).selectExpr("parenttconst AS tconst").distinct()),
+        )
+        (parents,) = sift(parent_ids, "tconst", stored_titles)
+        wide_episodes = enrich_episodes(dump.episodes, stored_titles, dump.ratings, parents)
+        episodes = self.episodes.replace_partitions(wide_episodes)
         if self.ratings.exists():
             self._forget_changes(dump)
         return {"titles": titles, "episodes": episodes}

@@ -164,7 +164,8 @@ class ServingTable(KeyedTable):
             is_replaced = F.col("lake_id").eqNullSafe(lake_id) & self.within(replacing)
             staying = table.fold().read_stored().where(self.within(tags) & ~is_replaced)
             stayed = staying.count()
-            return table.rewrite_partitions(tags, staying.union(new_rows.select(*staying.columns))) - stayed
+            both = staying.union(new_rows.select(*staying.columns))
+            return table.without_gathering().rewrite_partitions(tags, both) - stayed
 
         return self._write_both(rows.withColumn("lake_id", lake_id), write)
 

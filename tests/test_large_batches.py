@@ -10,6 +10,7 @@ from lakemart.changes import upserts
 from lakemart.operators.bitmaps import Bitmap
 from lakemart.operators.merge import KeyedTable
 from lakemart.plans.lake import Lake
+from lakemart.plans.serving import ServingStore
 from lakemart.schemas import FEEDS, LAKE_EPISODES, LAKE_TITLES, Layout
 from lakemart.sources.tables import Table
 from tests.rows import rating_change
@@ -82,3 +83,25 @@ def test_many_new_ratings_shuffle_only_the_titles_and_episodes_that_they_concern
     for table in (lake.titles, lake.episodes):
         expected = [(str(number), None if number % 25 else 9.0) for number in range(ROWS)]
         assert_same_rows(table.read().select(table.key, "average_rating"), expected)
+
+
+def test_folding_a_large_batch_finds_the_rows_that_stay_without_shuffling_them(session, tmp_path):
+    table = KeyedTable(session, str(tmp_path), THINGS, "id")
+    table.replace(things(session, 1))
+    table.merge(things(session, 2, every=10).select("id"), things(session, 2, every=20))
+    with shuffling_at_most(session, A_THIRD_OF_THE_TABLE):
+        table.fold()
+    expected = [(n or None, 1 if n % 10 else 2) for n in range(ROWS) if n % 20 != 10]
+    assert_same_rows(Table(session, table.root, THINGS).read().select("id", "era"), expected)
+
+
+def test_reloading_one_of_two_lakes_shuffles_the_titles_of_neither(session, tmp_path):
+    store, lakes = ServingStore(session, str(tmp_path)), [Lake(session, str(tmp_path / name)) for name in "ab"]
+    titles = wide_rows(session, LAKE_TITLES, tconst="id", primary_title=NAME)
+    for lake in lakes:
+        lake.titles.replace(titles)
+        store.titles.load(lake.titles)
+    lakes[0].titles.replace(titles.where("tconst != '0'"))
+    with shuffling_at_most(session, A_THIRD_OF_THE_TABLE):
+        assert store.titles.load(lakes[0].titles).loaded == ROWS - 1
+    assert_same_rows(store.titles.read().select("tconst"), [(str(n),) for n in [*range(ROWS), *range(1, ROWS)]])
