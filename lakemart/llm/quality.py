@@ -8,14 +8,16 @@ with a bin for each word, a short text would leave most bins empty and be as far
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import row_count
 from lakemart.llm.arrays import fields_of, let, places
-from lakemart.llm.corpus import SPACE, WORD, packed, text_or_empty
+from lakemart.llm.corpus import SPACE, packed, text_or_empty
 from lakemart.operators.joins import JoinSide
 from lakemart.runtime import settle
 
@@ -77,14 +79,14 @@ def language_references(docs: DataFrame) -> DataFrame:
     vocabularies = settle(_vocabularies(texts.where("lang IS NOT NULL")))
     rows = JoinSide(vocabularies.drop("common_words")).join_to_skewed(texts, "lang", ["digest"])
 
-    def measure(words: Column) -> Column:
+    def measure(parts: Column) -> Column:
         return F.struct(
-            _as_shares(_class_counts(F.col("text"), words)).alias("shares"),
-            F.size(words).alias("size"),
-            _word_distance(words, F.col("word_bands"), F.col("word_shares")).alias("distance"),
+            _as_shares(_class_counts(parts)).alias("shares"),
+            F.size(parts.words).alias("size"),
+            _word_distance(parts.words, F.col("word_bands"), F.col("word_shares")).alias("distance"),
         )
 
-    measured = rows.select("lang", "digest", fields_of(let(_words(F.col("text")), measure)))
+    measured = rows.select("lang", "digest", fields_of(_with_parts(F.col("text"), measure)))
     measured = settle(measured.distinct())
 
     # An exact percentile keeps a count for each distinct value, so rounding bounds its memory.
@@ -120,12 +122,10 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     rows = rows.withColumn("text", F.coalesce("row.text", F.lit("")))
     text = F.col("text")
 
-    def measure(words: Column) -> Column:
-        return let(_class_counts(text, words), lambda classes: measures(words, classes))
-
-    def measures(words: Column, classes: Column) -> Column:
-        n_words, n_chars = F.size(words), F.length(text)
-        counts = [n_words, n_chars - classes[1], _count(text, _MARKUP_SYMBOLS)]
+    def measure(parts: Column) -> Column:
+        words, classes = parts.words, _class_counts(parts)
+        n_words, n_chars = F.size(words), parts.n_chars
+        counts = [n_words, parts.word_chars, _count(parts.rest, _MARKUP_SYMBOLS)]
         counts += [_repeated_lines(text), _repeated_words(words)]
         has_chars, has_words = n_chars >= limits.min_chars_for_classes, n_words >= limits.min_words_for_words
         fits = F.transform("usual.vocabularies", lambda vocabulary: _word_fit(words, vocabulary, limits))
@@ -136,7 +136,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
             F.when(has_words, F.array_min(fits)).alias("fit"),
         )
 
-    measured = rows.select("row", fields_of(let(_words(text), measure)))
+    measured = rows.select("row", fields_of(_with_parts(text, measure)))
     measured = measured.withColumn("word_distance", F.col("fit.distance"))
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * n_words)
@@ -254,25 +254,45 @@ def _language() -> Column:
     return F.col("lang").cast("string").alias("lang")
 
 
+def _with_blanks(text: Column) -> Column:
+    """The text with a blank for each white space character. Splitting at blanks is far cheaper than matching words."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(_with_blanks(text), " "), "")
 
 
-def _count(text: Column, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+def _with_parts(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct: a text's ``words``, ``n_chars``, ``word_chars`` and the ``rest`` after common letters."""
+
+    def parts(blanked: Column, pieces: Column, others: Column) -> Column:
+        plain_chars = F.octet_length(blanked) - F.octet_length(others)
+        return F.struct(
+            F.array_remove(pieces, "").alias("words"),
+            F.length(text).alias("n_chars"),
+            (plain_chars + F.length(others) - (F.size(pieces) - 1)).alias("word_chars"),
+            F.regexp_replace(others, f"[{_COMMON_LETTERS}]+", "").alias("rest"),
+        )
+
+    def split(blanked: Column) -> Column:
+        # Characters that are listed one by one are looked up in a table, which spares them the Unicode classes.
+        others = F.regexp_replace(blanked, f"[{ascii_lowercase} ]+", "")
+        cut = F.struct(F.split(blanked, " ").alias("pieces"), others.alias("others"))
+        return let(cut, lambda cut: let(parts(blanked, cut.pieces, cut.others), use))
 
+    return let(_with_blanks(text), split)
 
-def _class_counts(text: Column, words: Column) -> Column:
-    """Common letters, white space, the rarer classes and symbols. Only one pattern reads the whole text."""
 
-    def count(rest: Column, word_chars: Column) -> Column:
-        n_chars, rarer = F.length(text), (_count(rest, characters) for characters in _RARER_CLASSES)
-        return _with_rest(F.array(word_chars - F.length(rest), n_chars - word_chars, *rarer), n_chars)
+def _count(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
-    def split(joined: Column) -> Column:
-        return let(F.regexp_replace(joined, f"[{_COMMON_LETTERS}]+", ""), lambda rest: count(rest, F.length(joined)))
 
-    return let(F.array_join(words, ""), split)
+def _class_counts(parts: Column) -> Column:
+    """Common letters, white space, the rarer classes and symbols."""
+    letters, spaces = parts.word_chars - F.length(parts.rest), parts.n_chars - parts.word_chars
+    rarer = (_count(parts.rest, characters) for characters in _RARER_CLASSES)
+    return _with_rest(F.array(letters, spaces, *rarer), parts.n_chars)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -281,24 +301,49 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
+    """Only windows that share their hash with another are put together and compared as text."""
+
     def window(first: Column) -> Column:
-        return F.concat_ws(" ", *(words[first + step] for step in range(_WINDOW_WORDS)))
+        text = F.concat_ws(" ", *(words[first + step] for step in range(_WINDOW_WORDS)))
+        return F.struct(text.alias("text"), first.alias("place"))
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("place"))))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(ordered, repeated_places), covered)).otherwise(0)
+    def covered(starts: Column) -> Column:
+        return _sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS))))
 
-    def repeated_places(ordered: Column) -> Column:
-        def equals_neighbour(entry: Column, at: Column) -> Column:
-            return (entry.text == F.get(ordered, at - 1).text) | (entry.text == F.get(ordered, at + 1).text)
+    suspects = F.transform(let(_window_hashes(words), _places_of_repeats), window)
+    repeated = _with_twins(suspects, lambda one, other: one.text == other.text)
+    return let(F.sort_array(repeated["place"]), covered)
 
-        return F.sort_array(F.filter(ordered, equals_neighbour)["place"])
 
-    def covered(starts: Column) -> Column:
-        return _sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS))))
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash for each window, and at least one. With each word hashed to a byte, a window is a short slice."""
+
+    def hashes(codes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(codes) - _WINDOW_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.hash(F.substring(codes, start, _WINDOW_WORDS)))
+
+    ascii_codes = F.transform(words, lambda word: F.char(F.xxhash64(word).bitwiseAND(0x7F)))
+    return let(F.array_join(ascii_codes, "").cast("binary"), hashes)
+
+
+def _places_of_repeats(hashes: Column) -> Column:
+    """Where the hashes stand that occur twice or more. Hash and place form one number, which sorts quickly."""
+    entries = F.transform(hashes, lambda value, at: F.shiftleft(value.cast("bigint"), 32).bitwiseOR(at))
+    repeated = _with_twins(entries, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    found = F.transform(repeated, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), found).otherwise(F.array())
+
+
+def _with_twins(entries: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The entries that have a twin. Twins must be neighbours once the entries are sorted."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return are_twins(entry, F.get(ordered, at - 1)) | are_twins(entry, F.get(ordered, at + 1))
+
+        return F.filter(ordered, has_twin)
 
-    return let(F.transform(places(F.size(words) - _WINDOW_WORDS + 1), window), count)
+    return let(F.sort_array(entries), keep)
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:

@@ -61,6 +61,27 @@ def test_counts_are_exact(strained, references):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_windows_that_differ_in_one_word_are_no_repeats(strained, references):
+    # Made up for the test: more endings than a byte has values, so that different windows share a hash.
+    alike = " ".join(f"it is of the {word} {number} {-number}" for number, word in enumerate(VOCABULARY[:600]))
+    texts = [alike, f"{alike} it is of the {VOCABULARY[300]}", "a b c d e\ta\vb\fc\rd\n\ne", "ab c d e f a bc d e f"]
+    rows = by_id(judge_quality(labelled(strained, [(text, "en") for text in texts]), references))
+    assert [row["n_repeat_words"] for row in rows] == [0, 10, 10, 0]
+
+
+def test_windows_that_occur_once_are_not_put_together(strained, references, monkeypatch):
+    join = F.concat_ws
+
+    def join_refrain_only(separator: str, *words):
+        window = join(separator, *words)
+        return F.when(window == "and so it goes on", window).otherwise(F.raise_error(window))
+
+    monkeypatch.setattr(F, "concat_ws", join_refrain_only)
+    verses = [" ".join(VOCABULARY[start : start + 100]) for start in (0, 100, 200)]
+    docs = labelled(strained, [(separator.join(verses), "en") for separator in (" ", " and so it goes on ")])
+    assert [row["n_repeat_words"] for row in by_id(judge_quality(docs, references))] == [0, 10]
+
+
 def test_references_count_the_words_of_all_documents(references):
     uses = Counter(word for text, language in CORPUS if language == "de" for word in text.split())
     bands = plain_bands(uses)
